@@ -7,14 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.numbers import (
-    amount_or_zero,
-    percent,
-    ratio,
-    rounded,
-    rounded_mean,
-    rounded_ratio,
-)
+from haulscope.functions.numbers import amount_or_zero, percent, ratio, rounded_mean, rounded_ratio
 from haulscope.operators.skew import broadcast_if_small
 from haulscope.sources.catalog import Source, read_tables
 
@@ -104,7 +97,7 @@ def inventory_turnover_by_category(spark: SparkSession, source: Source) -> DataF
     units, counts = F.sum("quantity_on_hand"), F.count("quantity_on_hand")
     mean_stock = F.try_divide(units.cast("decimal(20,0)"), counts).cast("decimal(28,18)")
     stock = inventory.groupBy("product_id").agg(mean_stock.alias("stock"))
-    total_stock = F.round(F.sum("stock"), 14)
+    total_stock = F.sum("stock")
     return (
         products.join(shipped, "product_id", "left")
         .join(stock, "product_id", "left")
@@ -120,8 +113,17 @@ def inventory_turnover_by_category(spark: SparkSession, source: Source) -> DataF
 
 
 def _rounded_ratio_of_means(numerator: Column, denominator: Column, places: int) -> Column:
-    """Means such as 1/3 have no exact decimal. Dropping the last digits restores exact halves."""
-    return rounded(ratio(numerator, denominator).cast("decimal(38,9)"), places)
+    """Like ``rounded_ratio``, for sums of means such as 1/3 that are only right to 18 decimals.
+
+    Whether the quotient reaches the next half is decided by multiplying out and comparing to six
+    decimals, so the error in the last digits can hide neither an exact half nor a zero.
+    """
+    shift = 10**places
+    quotient = ratio(numerator, F.when(F.round(denominator, 9) != 0, denominator))
+    below = F.floor(F.abs(quotient) * shift)
+    half_way = F.round(F.abs(denominator) * (below.cast("decimal(19,0)") * 2 + 1), 6)
+    rounds_up = F.round(F.abs(numerator) * Decimal(2 * shift), 6) >= half_way
+    return (below + rounds_up.cast("int")) * F.signum(quotient).cast("int") / shift
 
 
 def stockout_rate_by_category(spark: SparkSession, source: Source) -> DataFrame:

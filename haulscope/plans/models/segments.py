@@ -94,12 +94,11 @@ def _find_centres(
             F.count("*").alias("weight"),
         )
     )
-    if cells.isEmpty():
-        return [[0.0] * len(axes)]
-    models = concurrently(
-        habits.sparkSession,
-        lambda n: KMeans(k=segments, weightCol="weight", seed=seed + n, maxIter=60, tol=0.005).fit(cells),
-        range(ATTEMPTS),
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+    centres = [cell.features.toArray() for cell in cells.take(segments + 1)]
+    if len(centres) > segments:
+        settings = {"k": segments, "weightCol": "weight", "maxIter": 60, "tol": 0.005}
+        learners = [KMeans(seed=seed + attempt, **settings) for attempt in range(ATTEMPTS)]
+        models = concurrently(habits.sparkSession, lambda learner: learner.fit(cells), learners)
+        centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    by_spend = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
+    return by_spend or [[0.0] * len(axes)]

@@ -6,14 +6,18 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -73,6 +77,29 @@ def records(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def csv_file(file_id: int, table_name: str, *lines: str) -> list[dict]:
+    """One file as rows of ``csv_lines``."""
+    numbered = ((file_id, number, table_name, line) for number, line in enumerate(lines, start=1))
+    return records("file_id line_no table_name line_text", *numbered)
+
+
+@contextmanager
+def stopping_at(table: str, batch_id: int | None = None, committed: bool = False) -> Iterator[None]:
+    """Make the job in the block stop when it commits a table: just before, or just after."""
+    commit = Table._commit
+
+    def interrupted(self: Table, manifest) -> None:
+        is_due = self.path.endswith(f"/{table}") and self._batch_id == batch_id
+        if committed or not is_due:
+            commit(self, manifest)
+        if is_due:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Table, "_commit", interrupted):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 def tuples(rows: DataFrame | Iterable[dict], *columns: str) -> list[tuple]:
     dicts = rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows
     return [tuple(row[name] for name in columns or row) for row in dicts]
