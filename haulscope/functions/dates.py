@@ -5,30 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_FORM = _DATE_FORM + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
-
-
-def _strictly(column: str, form: str, data_type: str) -> str:
-    """A cast alone would accept ``2024`` or ``2024-01-05 tbc``, so the form is checked first."""
-    return rf"CASE WHEN {column} RLIKE r'^{form}\z' THEN try_cast({column} AS {data_type}) END"
+from haulscope.functions.text import strict_cast
 
+DATE_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME_FORM = DATE_FORM + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # The bodies of SQL functions of one argument, ``text``, that equal their namesakes below.
 SQL_FUNCTIONS = {
-    "text_date": _strictly("text", _DATE_FORM, "DATE"),
-    "text_time": _strictly("text", _TIME_FORM, "TIMESTAMP_NTZ"),
+    "text_date": strict_cast("text", DATE_FORM, "DATE"),
+    "text_time": strict_cast("text", TIME_FORM, "TIMESTAMP_NTZ"),
 }
 
 
 def text_date(column: str) -> Column:
     """The date if the column's text is exactly a real ``yyyy-MM-dd``, else null."""
-    return F.expr(_strictly(column, _DATE_FORM, "DATE"))
+    return F.expr(strict_cast(column, DATE_FORM, "DATE"))
 
 
 def text_time(column: str) -> Column:
-    """The time, without a zone, if the text is exactly a real ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.expr(_strictly(column, _TIME_FORM, "TIMESTAMP_NTZ"))
+    """The zoneless time if the text is exactly a real ``yyyy-MM-dd HH:mm:ss``, else null."""
+    return F.expr(strict_cast(column, TIME_FORM, "TIMESTAMP_NTZ"))
 
 
 def month_of(day: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Text normalisation that touches only ASCII letters and plain spaces."""
+"""Reading and comparing text. Normalisation touches only ASCII letters and plain spaces."""
 
 from __future__ import annotations
 
@@ -22,6 +22,15 @@ def folded(text: Column | str) -> Column:
     return ascii_lower(F.trim(text))
 
 
+def strict_cast(text: str, form: str, data_type: str, value: str | None = None) -> str:
+    """SQL that casts ``value``, by default the text itself, only if the whole text has the form.
+
+    A cast alone is lenient: it would read ``2024`` and ``2024-01-05 tbc`` as dates.
+    """
+    cast = f"try_cast({value or text} AS {data_type})"
+    return rf"CASE WHEN {text} RLIKE r'^{form}\z' THEN {cast} END"
+
+
 def look_up(text: Column, values: Mapping[str, object], otherwise: object = None) -> Column:
     """The value that a short, fixed mapping gives for the text, compared exactly."""
     entries = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))

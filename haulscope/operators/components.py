@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.chance import ticket
+from haulscope.operators.joins import attach
 from haulscope.sources.scratch import materialize, materialize_and_measure
 
 
@@ -21,7 +22,7 @@ def edges_to_anchor(
     memberships: DataFrame, stored_anchors: DataFrame, member: str, token: str
 ) -> DataFrame:
     """Connect the members that share a token with one edge each, instead of one per pair."""
-    return memberships.join(stored_anchors.where("shared"), token).select(member, "anchor")
+    return attach(memberships, stored_anchors.where("shared"), token).select(member, "anchor")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node moves to the node with the lowest random ticket among itself and its
     neighbours. The graph shrinks by a constant factor on average, so a chain of any length takes a
     logarithmic number of passes, each smaller than the last. A node with very many neighbours is
-    reduced before the shuffle when choosing, and split by adaptive execution when renaming.
+    reduced before the shuffle when choosing, and salted when renaming.
     """
     moves: list[DataFrame] = []
     edges, remaining = _simplify(edges)
@@ -41,17 +42,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         move = materialize(_choose_targets(edges, seed=len(moves)))
         moves.append(move)
-        edges, remaining = _simplify(
-            edges.join(move.toDF("low", "low_target"), "low")
-            .join(move.toDF("high", "high_target"), "high")
-            .select("low_target", "high_target")
-        )
+        moved = edges
+        for end in edges.columns:
+            moved = attach(moved, move.toDF(end, f"{end}_target"), end, like=edges)
+        edges, remaining = _simplify(moved.drop(*edges.columns))
 
     components = moves.pop().toDF("node", "component")
     for move in reversed(moves):
-        components = move.join(components.toDF("target", "component"), "target", "left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
+        onward = attach(move, components.toDF("target", "component"), "target", "left")
+        components = onward.select("node", F.coalesce("component", "target").alias("component"))
     return materialize(components)
 
 

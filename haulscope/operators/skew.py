@@ -1,4 +1,4 @@
-"""Joins and windows that stay spread out when one key holds a large share of the rows."""
+"""Finding the keys that are too large for one task, and giving them a plan of their own."""
 
 from __future__ import annotations
 
@@ -7,30 +7,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulscope.operators.summaries import grand_total
 from haulscope.session import shuffle_partitions
-from haulscope.sources.files import Location
 
 HOT_KEY_SETTING = "spark.haulscope.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
-BROADCAST_BYTES = 8 * 1024 * 1024
-BROADCAST_FILES = 64
-
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with more than about ``spark.haulscope.hotKeyRows`` rows.
+    """The values of ``key`` that alone would fill over half of an average shuffle partition.
 
-    They are estimated from a sample of that one column. At most one key per shuffle partition is
-    returned; any further key holds less than an average partition. The answer only chooses a plan
-    in :func:`by_key_size` and never changes a result.
+    That bounds their number by twice the partitions. A key with fewer rows than the setting
+    ``spark.haulscope.hotKeyRows`` is never hot. Sizes are estimated from a sample of the one
+    column; the answer only chooses a plan and never changes a result.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.take(shuffle_partitions(spark))]
+    sizes = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    half_a_partition = grand_total(sizes, "count") / (2 * shuffle_partitions(spark))
+    hot = sizes.where(F.col("count") > F.greatest(half_a_partition, F.lit(limit * fraction)))
+    return sorted(row[key] for row in hot.collect())
 
 
 def by_key_size(
@@ -49,26 +47,3 @@ def by_key_size(
         return ordinary(rows)
     is_hot = F.col(key).isin(*hot)
     return ordinary(rows.where(~is_hot)).unionByName(spread(rows.where(is_hot)))
-
-
-def mark_matches(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the flag ``name``: whether any row of ``others`` has the row's key.
-
-    ``others`` is reduced to one row per key before the shuffle, so a hot key does no harm.
-    """
-    keys = others.select(key).distinct().withColumn(name, F.lit(True))
-    return rows.join(keys, key, "left").withColumn(name, F.col(name).isNotNull())
-
-
-def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key no row of ``others`` has; safe when ``others`` has a hot key."""
-    return rows.join(others.select(key).distinct(), key, "left_anti")
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small; else leave the choice to Spark."""
-    files = table.inputFiles()
-    if not 0 < len(files) <= BROADCAST_FILES:
-        return table
-    size = sum(Location.from_uri(table.sparkSession, file).size() for file in files)
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table

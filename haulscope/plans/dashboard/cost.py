@@ -11,8 +11,8 @@ from haulscope.operators.percentiles import describe
 from haulscope.plans.routes import with_route
 from haulscope.sources.catalog import Source, read_table, read_tables
 
-# A band of costs holds at most 100,000 different amounts, and a month at most 200,000 bands.
-COST_BAND = 1000
+# A band of costs holds at most 10,000 different amounts, and the column's range 2 million bands.
+COST_BAND = 100
 
 
 def cost_by_carrier_route(spark: SparkSession, source: Source) -> DataFrame:

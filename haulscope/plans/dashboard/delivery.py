@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.dates import days_between, month_of
 from haulscope.functions.logistics import actual_date, is_delay, is_delivered, is_failure
 from haulscope.functions.numbers import percent, rounded, rounded_ratio
+from haulscope.operators.joins import attach
 from haulscope.operators.percentiles import describe
 from haulscope.operators.summaries import grand_total
 from haulscope.plans.routes import with_route
@@ -94,7 +95,7 @@ def delay_reasons_by_route(spark: SparkSession, source: Source) -> DataFrame:
         spark, source, "delivery_events", "shipments", "warehouses"
     )
     counts = (
-        with_route(events.where(is_delay()).join(shipments, "shipment_id"), warehouses)
+        with_route(attach(events.where(is_delay()), shipments, "shipment_id"), warehouses)
         .groupBy("delay_reason", "route_type")
         .agg(F.count("*").alias("event_count"))
     )
@@ -108,8 +109,7 @@ def failed_delivery_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Failed delivery attempts by the reason given, each with its share of all of them."""
     events, shipments = read_tables(spark, source, "delivery_events", "shipments")
     counts = (
-        events.where(is_failure())
-        .join(shipments, "shipment_id", "left_semi")
+        attach(events.where(is_failure()), shipments, "shipment_id", "left_semi")
         .groupBy("delay_reason")
         .agg(F.count("*").alias("failed_count"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.dates import days_between, month_of
 from haulscope.functions.logistics import actual_date, is_delivered
 from haulscope.functions.numbers import rounded, rounded_ratio
+from haulscope.operators.joins import attach
 from haulscope.operators.percentiles import describe
 from haulscope.sources.catalog import Source, read_table, read_tables
 
@@ -32,14 +33,16 @@ def count_waits(spark: SparkSession, source: Source, *details: str) -> DataFrame
         spark, source, "customer_orders", "order_shipments", "shipments"
     )
     arrivals = shipments.where(is_delivered()).select("shipment_id", actual_date().alias("arrival"))
+    prioritised = orders.where(F.col("order_priority").isNotNull())
     waits = (
-        links.join(arrivals, "shipment_id")
-        .join(orders.where(F.col("order_priority").isNotNull()), "order_id")
-        .withColumns({"days": days_between("order_date", "arrival"), "month": month_of("order_date")})
+        attach(attach(links, arrivals, "shipment_id"), prioritised, "order_id", like=links)
+        .withColumn("month", month_of("order_date"))
+        .withColumn("days", days_between("order_date", "arrival"))
         .where(F.col("days") >= 0)
     )
     if "customer_type" in details:
-        waits = waits.join(read_table(spark, source, "customers"), "customer_id", "left")
+        customers = read_table(spark, source, "customers")
+        waits = attach(waits, customers, "customer_id", "left", like=orders)
     return waits.groupBy("order_priority", *details, "days").agg(F.count("*").alias("links"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import amount_or_zero, percent, ratio, rounded_mean, rounded_ratio
-from haulscope.operators.skew import broadcast_if_small
+from haulscope.operators.joins import attach, broadcast_if_small
 from haulscope.sources.catalog import Source, read_tables
 
 # Kilograms per square foot above and below which a warehouse is flagged.
@@ -25,10 +25,10 @@ def warehouse_utilization(spark: SparkSession, source: Source) -> DataFrame:
     warehouses, inventory, products = read_tables(
         spark, source, "warehouses", "inventory", "products"
     )
+    units = F.sum("quantity_on_hand").alias("units")
+    held = inventory.groupBy("warehouse_id", "product_id").agg(units)
     load = (
-        inventory.join(products, "product_id", "left")
-        .groupBy("warehouse_id", "product_id", "weight_kg")
-        .agg(F.sum("quantity_on_hand").alias("units"))
+        held.join(products, "product_id", "left")
         .groupBy("warehouse_id")
         .agg(
             F.count("units").alias("products"),
@@ -71,7 +71,7 @@ def utilization_by_warehouse_type(spark: SparkSession, source: Source) -> DataFr
     )
     quantity = F.col("quantity_on_hand")
     load = (
-        inventory.join(products, "product_id")
+        attach(inventory, products, "product_id")
         .groupBy("warehouse_id")
         .agg(F.sum(quantity).alias("units"), F.sum(quantity * F.col("weight_kg")).alias("weight"))
     )
@@ -133,8 +133,7 @@ def stockout_rate_by_category(spark: SparkSession, source: Source) -> DataFrame:
     )
     quantity = F.col("quantity_on_hand")
     return (
-        inventory.where(quantity.isNotNull())
-        .join(products, "product_id")
+        attach(inventory.where(quantity.isNotNull()), products, "product_id")
         .join(broadcast_if_small(warehouses), "warehouse_id")
         .groupBy("product_category", "warehouse_type")
         .agg(

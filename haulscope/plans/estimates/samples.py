@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from haulscope.functions.chance import DEFAULT_SEED, uniform
 from haulscope.functions.logistics import arrived_before_leaving
 from haulscope.functions.numbers import cents, ratio
+from haulscope.operators.joins import attach, mark_matches
 from haulscope.operators.sampling import draw_by_weight
-from haulscope.operators.skew import mark_matches
 from haulscope.sources.catalog import Source, read_table, read_tables
 
 SAMPLE_SHARE = 0.1
@@ -41,7 +41,7 @@ def sampled_quality_rates(
         spark, source, "shipments", "shipment_items", "products", "delivery_events"
     )
     is_drawn = uniform("shipment_id", seed, "quality sample") < share
-    orphans = items.where(is_drawn).join(products, "product_id", "left_anti")
+    orphans = attach(items.where(is_drawn), products, "product_id", "left_anti")
     sample = mark_matches(shipments.where(is_drawn), events.where(is_drawn), "shipment_id", "scanned")
     sample = mark_matches(sample, orphans, "shipment_id", "has_orphan")
     defects = {

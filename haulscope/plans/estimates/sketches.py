@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.dates import month_of
+from haulscope.operators.joins import attach
 from haulscope.session import shuffle_partitions
 from haulscope.sources.catalog import Source, read_table, read_tables
 from haulscope.sources.published import Output
@@ -33,7 +34,7 @@ def approx_active_customers(
     """
     orders, customers = read_tables(spark, source, "customer_orders", "customers")
     monthly = (
-        orders.join(customers, "customer_id")
+        attach(orders, customers, "customer_id")
         .groupBy("customer_type", month_of("order_date"))
         .agg(
             F.count("*").alias("order_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.dates import month_of
 from haulscope.functions.logistics import is_delay, is_failure, is_true
 from haulscope.functions.numbers import amount_or_zero
+from haulscope.plans.items import with_products
 from haulscope.plans.routes import with_route
 from haulscope.sources.catalog import Source, read_tables
 from haulscope.sources.published import Output
@@ -24,14 +25,13 @@ def shipment_fact_table(
     items, links, events = read_tables(
         spark, source, "shipment_items", "order_shipments", "delivery_events"
     )
-    prices = products.select("product_id", "unit_cost", F.lit(True).alias("catalogued"))
     contents = (
-        items.join(prices, "product_id", "left")
+        with_products(items, products)
         .groupBy("shipment_id")
         .agg(
             F.count("*").alias("item_lines"),
             F.sum("quantity").alias("units"),
-            F.count_if(F.col("catalogued").isNull()).alias("orphan_lines"),
+            F.count_if("is_orphan").alias("orphan_lines"),
             F.sum(F.col("quantity") * F.col("unit_cost")).alias("goods_value"),
         )
     )

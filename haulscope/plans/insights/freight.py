@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.logistics import is_true
 from haulscope.functions.numbers import AMOUNT, amount_or_zero, cents, off_by_more_than, ratio
 from haulscope.functions.text import look_up
+from haulscope.operators.joins import attach
 from haulscope.operators.ordering import rank_in_group
 from haulscope.operators.skew import hot_keys
 from haulscope.plans.routes import crosses_border, route_is_known, with_origin, with_route
@@ -69,12 +70,9 @@ def freight_cost_per_order(spark: SparkSession, source: Source) -> DataFrame:
     costs = shipments.where(F.col("shipment_cost").isNotNull()).select(
         "shipment_id", cents("shipment_cost").alias("cents")
     )
-    pairs = (
-        links.join(orders, "order_id", "left_semi")
-        .join(costs, "shipment_id")
-        .select("shipment_id", "order_id", "cents")
-        .distinct()
-    )
+    pairs = links.select("shipment_id", "order_id").distinct()
+    pairs = attach(pairs, orders, "order_id", "left_semi", like=links)
+    pairs = attach(pairs, costs, "shipment_id", like=links)
     size, sharers = F.abs("cents"), F.col("group_size")
     extra_cent = (F.col("group_rank") <= size % sharers).cast("int")
     share = (F.call_function("div", size, sharers) + extra_cent) * F.signum("cents").cast("int")

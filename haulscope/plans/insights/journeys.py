@@ -17,7 +17,7 @@ from haulscope.sources.catalog import Source, read_table, read_tables
 REASON_PRECEDENCE = ["weather", "capacity", "customs", "address_issue"]
 
 SECONDS_PER_HOUR = 3600
-SECONDS_PER_BAND = 7 * 24 * SECONDS_PER_HOUR
+SECONDS_PER_BAND = 6 * SECONDS_PER_HOUR
 
 
 def primary_delay_reason_by_season(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,9 +16,8 @@ from haulscope.functions.logistics import (
 )
 from haulscope.functions.numbers import ratio
 from haulscope.operators.expand import expand_range
-from haulscope.operators.skew import mark_matches
+from haulscope.operators.joins import attach, mark_matches
 from haulscope.sources.catalog import Source, read_tables
-from haulscope.sources.scratch import materialize
 
 
 def perfect_order_rate(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,7 +35,7 @@ def perfect_order_rate(spark: SparkSession, source: Source) -> DataFrame:
         "spoiled",
     )
     per_order = (
-        links.join(materialize(outcomes), "shipment_id")
+        attach(links, outcomes, "shipment_id")
         .groupBy("order_id")
         .agg(
             F.bool_and("delivered").alias("delivered"),
@@ -106,10 +105,8 @@ def carrier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 def expand_claim_units(spark: SparkSession, source: Source) -> DataFrame:
     """One claim row for each unit that arrived damaged or went missing, with its catalogue cost."""
     items, products = read_tables(spark, source, "shipment_items", "products")
-    claimed = (
-        items.where(is_claimable())
-        .join(products, "product_id", "left")
-        .select("shipment_item_id", "shipment_id", "product_id", "quantity", "unit_cost")
+    claimed = attach(items.where(is_claimable()), products, "product_id", "left").select(
+        "shipment_item_id", "shipment_id", "product_id", "quantity", "unit_cost"
     )
     return expand_range(claimed, F.lit(1), F.col("quantity"), "unit_no").select(
         "shipment_item_id", F.col("unit_no").cast("int"), "shipment_id", "product_id", "unit_cost"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import ratio
-from haulscope.operators.skew import broadcast_if_small
+from haulscope.operators.joins import broadcast_if_small
 from haulscope.operators.summaries import grand_total
 from haulscope.sources.catalog import Source, read_tables
 from haulscope.sources.published import Output

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.text import folded
 from haulscope.operators.components import anchors, connected_components, edges_to_anchor
+from haulscope.operators.joins import attach
 from haulscope.sources.catalog import Source, read_table, read_tables
 from haulscope.sources.scratch import materialize
 
@@ -41,8 +42,9 @@ def duplicate_customer_clusters(spark: SparkSession, source: Source) -> DataFram
     Two accounts match by their email address, or by name, country and city; matches chain.
     """
     customers, orders = read_tables(spark, source, "customers", "customer_orders")
-    by_email = F.when(F.col("email").contains("@"), F.array(folded("email")))
-    by_address = F.when(F.col("city").isNotNull(), F.array("customer_name", "country", "city"))
+    email, address = F.array(folded("email")), F.array("customer_name", "country", "city")
+    by_email = F.when(F.col("email").contains("@"), F.to_json(email))
+    by_address = F.when(F.col("city").isNotNull(), F.to_json(address))
     identities = customers.select(
         "customer_id", F.explode(F.array(by_email, by_address)).alias("identity")
     ).where(F.col("identity").isNotNull())
@@ -67,4 +69,4 @@ def _group_figures(components: DataFrame, tallies: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum("tally")).alias("group_tally"),
         )
     )
-    return components.join(materialize(figures), "component").drop("component")
+    return attach(components, materialize(figures), "component").drop("component")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.logistics import actual_date, is_damaged
+from haulscope.operators.joins import attach
 from haulscope.operators.latest import first_per_key
 from haulscope.operators.paths import earliest_arrivals, shortest_routes
 from haulscope.operators.percentiles import describe
@@ -55,7 +56,7 @@ def damaged_product_trace(spark: SparkSession, source: Source) -> DataFrame:
         F.col("dest_warehouse_id").alias("next_place"),
         actual_date().alias("arrives"),
     )
-    carried = items.join(journeys, "shipment_id").withColumnRenamed("product_id", "subject")
+    carried = attach(items, journeys, "shipment_id").withColumnRenamed("product_id", "subject")
     damaged = carried.where(is_damaged()).select("subject", "place", "leaves", "shipment_id")
     sources = materialize(
         first_per_key(damaged, ["subject"], ["leaves", "shipment_id"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.dates import text_time
 from haulscope.functions.numbers import ratio
+from haulscope.operators.joins import attach
 from haulscope.operators.latest import last_per_key
 from haulscope.sources.catalog import Source, read_tables
 
@@ -30,9 +31,9 @@ def reorder_list(spark: SparkSession, source: Source, demand_days: int = DEMAND_
     low = last_per_key(counts, pair, ["time", "inventory_id"]).where(quantity < F.col("reorder_level"))
 
     first_day = shipments.agg(F.date_sub(F.max("shipment_date"), demand_days - 1)).scalar()
+    recent = shipments.where(F.col("shipment_date") >= first_day)
     demand = (
-        items.where(F.col("quantity") > 0)
-        .join(shipments.where(F.col("shipment_date") >= first_day), "shipment_id")
+        attach(items.where(F.col("quantity") > 0), recent, "shipment_id")
         .groupBy(F.col("origin_warehouse_id").alias("warehouse_id"), "product_id")
         .agg(F.sum("quantity").alias("units"))
     )

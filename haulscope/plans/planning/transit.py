@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import clamp
-from haulscope.operators.skew import without_match
+from haulscope.operators.joins import without_match
 from haulscope.plans.routes import crosses_border, route_is_known, with_route
 from haulscope.sources.catalog import Source, read_tables
 

@@ -14,8 +14,9 @@ from haulscope.functions.text import look_up
 from haulscope.operators.ordering import number_rows
 from haulscope.operators.sampling import exact_share
 from haulscope.operators.summaries import union_all
+from haulscope.plans.items import with_products
 from haulscope.plans.quality import measures, panels
-from haulscope.schema import PRODUCTS, SHIPMENT_ITEMS, SHIPMENTS, TableSchema
+from haulscope.schema import PRODUCTS, SHIPMENTS, SHIPMENT_ITEMS, TableSchema
 from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, read_tables
 from haulscope.sources.published import Output
@@ -155,12 +156,11 @@ def _spoil_shipments(shipments: DataFrame, seed: int) -> Planting:
 
 
 def _orphan_items(items: DataFrame, products: DataFrame, seed: int) -> Planting:
-    catalogue = products.select("product_id", F.lit(True).alias("catalogued"))
-    rows = items.join(catalogue, "product_id", "left")
-    chosen = _choose(rows.where("catalogued"), "shipment_item_id", "orphan_product", seed)
+    rows, is_known = with_products(items, products), ~F.col("is_orphan")
+    chosen = _choose(rows.where(is_known), "shipment_item_id", "orphan_product", seed)
     highest = products.agg(F.max("product_id")).scalar()
     above = uniform_int("shipment_item_id", seed, "unknown id", 1, MAX_IDS_ABOVE_CATALOGUE)
-    change = Change("orphan_product", "product_id", F.col("catalogued") & chosen, highest + above)
+    change = Change("orphan_product", "product_id", is_known & chosen, highest + above)
     return Planting(SHIPMENT_ITEMS, rows, [change])
 
 

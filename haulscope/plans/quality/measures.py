@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.dates import text_date
 from haulscope.functions.numbers import off_by_more_than
-from haulscope.operators.skew import mark_matches
+from haulscope.operators.joins import mark_matches
 from haulscope.operators.summaries import union_all
+from haulscope.plans.items import item_weights
 from haulscope.sources.catalog import Source, read_table, read_tables
 
 
@@ -54,15 +55,6 @@ def take_measures(spark: SparkSession, source: Source, *measures: Measure) -> Da
     )
 
 
-def item_weights(items: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Each shipment's ``item_weight``: its quantities times the catalogue's unit weights."""
-    return (
-        items.join(products, "product_id", how)
-        .groupBy("shipment_id")
-        .agg(F.sum(F.col("quantity") * F.col("weight_kg")).alias("item_weight"))
-    )
-
-
 def _lines_per_product(spark: SparkSession, source: Source) -> DataFrame:
     items, products = read_tables(spark, source, "shipment_items", "products")
     catalogued = products.select("product_id", F.lit(True).alias("catalogued"))

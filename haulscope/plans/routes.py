@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.logistics import is_true
-from haulscope.operators.skew import broadcast_if_small
+from haulscope.operators.joins import broadcast_if_small
 
 
 def with_origin(rows: DataFrame, warehouses: DataFrame, how: str = "inner") -> DataFrame:

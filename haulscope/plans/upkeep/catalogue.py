@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.text import ascii_upper
+from haulscope.operators.joins import attach
 from haulscope.sources.catalog import Source, read_table, read_tables
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
@@ -30,14 +31,14 @@ def merge_duplicate_skus(
         .where(F.col("holders") > 1)
     )
     merges = materialize(
-        coded.join(materialize(survivors), "clean_sku")
+        attach(coded, materialize(survivors), "clean_sku")
         .where(F.col("product_id") != F.col("survivor_id"))
         .select("product_id", "clean_sku", "survivor_id")
     )
 
     def repointed(rows: DataFrame) -> DataFrame:
         return (
-            rows.join(merges, "product_id", "left")
+            attach(rows, merges, "product_id", "left")
             .withColumn("product_id", F.coalesce("survivor_id", "product_id"))
             .select(*rows.columns)
         )
@@ -69,10 +70,9 @@ def fill_product_attributes(spark: SparkSession, source: Source) -> DataFrame:
             (F.avg(F.col("fragile_flag").cast("int")) > 0.5).alias("fragile_flag"),
         ).alias("typical")
     )
-    return (
-        products.where(" OR ".join(f"{name} IS NULL" for name in attributes))
-        .join(typical, "product_category")
-        .select("product_id", *(F.coalesce(n, f"typical.{n}").alias(n) for n in attributes))
+    incomplete = products.where(" OR ".join(f"{name} IS NULL" for name in attributes))
+    return attach(incomplete, typical, "product_category").select(
+        "product_id", *(F.coalesce(name, f"typical.{name}").alias(name) for name in attributes)
     )
 
 

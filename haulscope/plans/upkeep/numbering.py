@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulscope.operators.joins import without_match
 from haulscope.operators.ordering import number_rows, rank_in_group
-from haulscope.operators.skew import hot_keys, without_match
+from haulscope.operators.skew import hot_keys
 from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, read_table, read_tables
 from haulscope.sources.published import Output

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from haulscope.functions.logistics import actual_date, ends_journey, event_time
 from haulscope.functions.text import canonical
 from haulscope.operators.latest import last_per_key
-from haulscope.plans.quality.measures import item_weights
+from haulscope.plans.items import item_weights
 from haulscope.plans.routes import route_is_known, with_route
-from haulscope.schema import SHIPMENT_STATUSES, SHIPMENTS
+from haulscope.schema import SHIPMENTS, SHIPMENT_STATUSES
 from haulscope.sources.catalog import Source, read_tables
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize

@@ -46,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The setting ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

@@ -8,25 +8,44 @@ then checked where they lie; a large file is never gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulscope.functions.dates import text_date, text_time
-from haulscope.functions.text import ascii_lower
+from haulscope.functions.dates import DATE_FORM, TIME_FORM
+from haulscope.functions.text import ascii_lower, look_up, strict_cast
+from haulscope.operators.joins import attach
 from haulscope.schema import TEXT, TableSchema
 
 LINE_ORDER = ["file_id", "line_no"]
 REJECT_COLUMNS = ["file_id", "line_no", "table_name", "line_text", "reason"]
 
-# One field and the comma after it. The quantifiers never backtrack, so long lines stay cheap.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-_WHOLE_NUMBER = r"^-?[0-9]++(\.0)?\z"
-_DECIMAL_NUMBER = r"^-?[0-9]++(\.[0-9]++)?\z"
-_BOOLEAN = r"(?i)^(true|false)\z"
+# How a value of each type is written. Tools that hold integers as floats write 181 as 181.0.
+_FORMS = {
+    T.IntegerType: r"-?[0-9]++(\.0)?",
+    T.LongType: r"-?[0-9]++(\.0)?",
+    T.DecimalType: r"-?[0-9]++(\.[0-9]++)?",
+    T.BooleanType: "(?i:true|false)",
+    T.DateType: DATE_FORM,
+    T.TimestampNTZType: TIME_FORM,
+}
+
+# A line's fields as written, up to the first badly quoted one. The pattern matches one field and
+# the comma after it, and never backtracks, so long lines stay cheap.
+_FIELDS = r"""
+    if(contains(line_text, '"'),
+       regexp_extract_all(line_text || ',', r'\G("(?:[^"]++|"")*+"|[^",]*+),'),
+       split(line_text, ','))
+"""
+
+# The fields without their quoting. An empty field is null unless it is quoted.
+_TEXTS = """
+    transform(fields, field -> CASE
+        WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+        WHEN field != '' THEN field
+    END)
+"""
 
 
 def is_header() -> Column:
@@ -40,21 +59,15 @@ def file_layouts(lines: DataFrame, tables: Iterable[TableSchema]) -> DataFrame:
     it. Surrounding spaces and quotes, ASCII case and underscores are ignored in names. A header
     that names an unknown column, or one twice, is not sound.
     """
-    declared = F.coalesce(
-        *(
-            F.when(F.col("table_name") == table.name, ",".join(table.columns).replace("_", ""))
-            for table in tables
-        )
-    )
+    columns = {table.name: ",".join(table.columns).replace("_", "") for table in tables}
+    declared = F.split(look_up(F.col("table_name"), columns), ",")
     named = F.transform(
         F.split("line_text", ","),
         lambda name: F.replace(ascii_lower(F.btrim(name, F.lit(' "'))), F.lit("_")),
     )
-    layout = F.transform(
-        F.split(declared, ","), lambda column: F.array_position("named", column).cast("int")
-    )
+    layout = F.transform(declared, lambda column: F.array_position("named", column).cast("int"))
     return (
-        lines.where(is_header() & declared.isNotNull())
+        lines.where(is_header() & F.col("table_name").isin(*columns))
         .withColumn("named", named)
         .withColumn("layout", layout)
         .where(F.size(F.array_remove("layout", 0)) == F.size("named"))
@@ -64,85 +77,50 @@ def file_layouts(lines: DataFrame, tables: Iterable[TableSchema]) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, layouts: DataFrame, table: TableSchema) -> DataFrame:
-    """The table's data lines with its typed columns, and ``reason``, which is null for a good line.
+    """The table's data lines with its typed columns, and a ``reason`` unless the line is good.
 
     The reason is the first that applies of ``bad_header``, ``bad_shape``, ``bad_value``,
     ``too_long`` and ``missing_required``. Keys are not compared here.
     """
-    line, layout = F.col("line_text"), F.col("layout")
-    split = (
-        lines.where((F.col("table_name") == table.name) & ~is_header())
-        .join(layouts, ["table_name", "file_id"], "left")
-        .withColumn("fields", _fields(line))
-        .withColumn("texts", F.transform("fields", _unquoted))
-    )
-
-    texts, values = {}, {}
-    malformed, too_long, missing = [], [], []
+    faults = {
+        "bad_header": ["layout IS NULL"],
+        "bad_shape": ["size(fields) != array_max(layout)", "array_join(fields, ',') != line_text"],
+        "bad_value": [],
+        "too_long": [],
+        "missing_required": [],
+    }
+    texts, values = [], []
     for index, field in enumerate(table.fields):
-        text, value = F.col(f"text_{index}"), F.col(field.name)
-        texts[f"text_{index}"] = F.expr(f"get(texts, layout[{index}] - 1)")
-        values[field.name] = _typed(f"text_{index}", field.type)
+        text, value = f"text_{index}", _typed(f"text_{index}", field.type)
+        texts.append(f"get(texts, layout[{index}] - 1) AS {text}")
         if field.default:
-            absent = F.when(layout[index] == 0, F.expr(field.default))
-            values[field.name] = absent.otherwise(values[field.name])
+            value = f"if(layout[{index}] = 0, {field.default}, {value})"
+        values.append(f"{value} AS {field.name}")
         if field.type == TEXT:
-            too_long.append(F.length(text) > field.limit)
+            faults["too_long"].append(f"length({text}) > {field.limit}")
         else:
-            malformed.append(text.isNotNull() & value.isNull())
+            faults["bad_value"].append(f"{text} IS NOT NULL AND {field.name} IS NULL")
         if field.required:
-            missing.append(value.isNull())
-
-    badly_quoted = F.array_join("fields", ",") != line
-    reason = (
-        F.when(layout.isNull(), "bad_header")
-        .when((F.size("fields") != F.array_max(layout)) | badly_quoted, "bad_shape")
-        .when(_any(malformed), "bad_value")
-        .when(_any(too_long), "too_long")
-        .when(_any(missing), "missing_required")
-    )
+            faults["missing_required"].append(f"{field.name} IS NULL")
+    cases = [f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in faults.items() if tests]
+
+    of_table = F.col("table_name") == table.name
+    headers = layouts.where(of_table).drop("table_name")
     return (
-        split.withColumns(texts)
-        .withColumns(values)
-        .withColumn("reason", reason)
+        attach(lines.where(of_table & ~is_header()), headers, "file_id", "left")
+        .selectExpr("*", f"{_FIELDS} AS fields")
+        .selectExpr("*", f"{_TEXTS} AS texts")
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", f"CASE {' '.join(cases)} END AS reason")
         .select(*REJECT_COLUMNS, *table.columns)
     )
 
 
-def _fields(line: Column) -> Column:
-    """The line's fields as written, up to the first one that is badly quoted."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    """A field's text. An empty field is null unless it is quoted."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).when(
-        field != "", field
-    )
-
-
-def _typed(column: str, data_type: T.DataType) -> Column:
-    """The column's text as a value of the type; null if it is malformed or out of range."""
-    text = F.col(column)
-    match data_type:
-        case T.IntegerType() | T.LongType():
-            # Tools that hold integers with gaps as floats write 181 as 181.0.
-            digits = F.substring_index(text, ".", 1)
-            return F.when(text.rlike(_WHOLE_NUMBER), digits.try_cast(data_type))
-        case T.DecimalType():
-            return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type))
-        case T.BooleanType():
-            return F.when(text.rlike(_BOOLEAN), text.try_cast(data_type))
-        case T.DateType():
-            return text_date(column)
-        case T.TimestampNTZType():
-            return text_time(column)
-        case T.StringType():
-            return text
-    raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
-
-
-def _any(conditions: list[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _typed(text: str, data_type: T.DataType) -> str:
+    """SQL for a column's text as a value of the type; null if it is malformed or out of range."""
+    if data_type == TEXT:
+        return text
+    is_whole = isinstance(data_type, T.IntegralType)
+    digits = f"substring_index({text}, '.', 1)" if is_whole else text
+    return strict_cast(text, _FORMS[type(data_type)], data_type.simpleString(), digits)

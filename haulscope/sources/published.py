@@ -100,9 +100,11 @@ class Table:
         self._commit(Manifest(rows.schema.jsonValue(), [self._store(rows)], notes=notes))
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        manifest = self._manifest or Manifest(rows.schema.jsonValue(), [])
-        self._commit(replace(manifest, base=[*manifest.base, self._store(rows)]))
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, and return them as read from the written files."""
+        manifest, added = self._manifest or Manifest(rows.schema.jsonValue(), []), self._store(rows)
+        self._commit(replace(manifest, base=[*manifest.base, added]))
+        return self._read_files(rows.schema, self._paths([added]))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, **notes

@@ -38,9 +38,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them as Parquet, and continue from the stored copy.
 
-    This cuts the lineage, and it tells Spark the true size of the result. A join with it is
-    therefore a broadcast if it is small, and otherwise one whose hot keys adaptive execution can
-    split, which it cannot do while one side still ends in an aggregation.
+    This cuts the lineage, lets later steps read only the columns they need, and reveals the true
+    size of the result, so that a join with it is a broadcast if it turns out small.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")

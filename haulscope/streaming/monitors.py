@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.logistics import event_time, is_delay, is_failure
 from haulscope.functions.numbers import percent
 from haulscope.operators.summaries import within_range_of
+from haulscope.plans.items import with_products
 from haulscope.plans.quality.validation import ORPHAN_CHECK
 from haulscope.plans.routes import with_origin
 from haulscope.sources.catalog import Source, read_tables
@@ -64,13 +65,12 @@ def stream_orphan_monitor(
 
     def check_batch(items: DataFrame, output: Output) -> None:
         shipments, products = read_tables(spark, source, "shipments", "products")
-        catalogue = products.select("product_id", F.lit(True).alias("catalogued"))
         counts = (
-            items.join(catalogue, "product_id", "left")
+            with_products(items, products)
             .groupBy("shipment_id")
             .agg(
                 F.count("*").alias("total_items"),
-                F.count_if(F.col("catalogued").isNull()).alias("orphaned_count"),
+                F.count_if("is_orphan").alias("orphaned_count"),
             )
             .join(shipments.where(within_range_of(items, "shipment_id")), "shipment_id", "left")
             .select("origin_warehouse_id", "total_items", "orphaned_count")

@@ -19,6 +19,7 @@ from haulscope.sources.published import Output, Table
 # A backlog is worked off in at least this many batches, and no batch takes more than this many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 5000
+MAX_ROWS_PER_REPLAY_FILE = 200_000
 
 # State without a watermark grows with the data, so it is kept on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -116,5 +117,5 @@ class _Parts(Table):
     """A copy of a table, cut in its stored order into enough files for several batches."""
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        per_file = max(1, math.ceil(rows.count() / BACKLOG_BATCHES))
+        per_file = min(math.ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_REPLAY_FILE)
         rows.write.option("maxRecordsPerFile", per_file).parquet(path)

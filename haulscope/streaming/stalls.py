@@ -1,8 +1,8 @@
 """Alerts for unfinished shipments that have gone silent.
 
-Scans are summed per shipment and week into their first and last time. A silence of more than a
+Scans are reduced per shipment and week to their first and last time. A silence of more than a
 week cannot lie inside one week, so these spans lose nothing, and a shipment with any number of
-scans keeps at most one row per week of the calendar.
+scans comes down to at most one row per week of the calendar.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulscope.functions.dates import period_of, seconds_between
+from haulscope.functions.dates import period_of
 from haulscope.functions.logistics import ends_journey, event_time
 from haulscope.sources.catalog import Source
 from haulscope.sources.published import Output
-from haulscope.sources.scratch import materialize, materialize_and_measure
+from haulscope.sources.scratch import materialize
 from haulscope.streaming.runner import StreamJob
 
 LONGEST_SILENCE_SECONDS = 168 * 3600
@@ -30,62 +30,59 @@ def stream_stalled_shipments(
     shipment. An alert is withdrawn when a late scan falls into its gap or shows an earlier end.
     """
     job = StreamJob(spark, "stalled_shipments", output_dir, every)
-    time = F.col("time")
-    weekly_spans = (
-        job.read(source, "delivery_events")
-        .withColumn("time", event_time())
-        .where(time.isNotNull())
-        .groupBy("shipment_id", period_of(time, LONGEST_SILENCE_SECONDS).alias("week"))
-        .agg(
-            F.min(time).alias("first_scan"),
-            F.max(time).alias("last_scan"),
-            F.bool_or(ends_journey()).alias("ends"),
-        )
-    )
-    job.for_each_batch(weekly_spans, _revise_alerts)
+    job.for_each_batch(job.read(source, "delivery_events"), _revise_alerts)
     return job.result(
         "stall_alerts", "shipment_id long, silent_since timestamp_ntz, resumed_at timestamp_ntz"
     )
 
 
-def _revise_alerts(changed_spans: DataFrame, output: Output) -> None:
-    """Look again at the shipments that were scanned, or whose silence the clock has made too long."""
-    spans, alerts = output.table("scan_weeks"), output.table("stall_alerts")
-    changed_spans, latest = materialize_and_measure(changed_spans, F.max("last_scan").cast("string"))
+def _revise_alerts(events: DataFrame, output: Output) -> None:
+    """Look again at the shipments just scanned, and those whose week of silence just ran out."""
+    history, alerts = output.table("scan_weeks"), output.table("stall_alerts")
+    scans = events.withColumn("first_scan", event_time()).withColumns(
+        {"last_scan": F.col("first_scan"), "ends": ends_journey()}
+    )
+    new_spans = history.append(_per_week(scans).where(F.col("last_scan").isNotNull()))
+    (latest,) = new_spans.agg(F.max("last_scan").cast("string")).first()
     if latest is None:
         return
-    old_clock = alerts.notes.get("clock")
-    clock = max(latest, old_clock or latest)
-    spans.upsert(changed_spans, ["shipment_id", "week"])
-    if old_clock is None:
-        alerts.replace(_long_silences(changed_spans, clock), clock=clock)
+    if not alerts.exists():
+        alerts.replace(_long_silences(new_spans, latest), clock=latest)
         return
 
-    last_scan = F.col("last_scan")
-    newly_due = spans.read().where(_too_long(last_scan, _at(clock)) & ~_too_long(last_scan, _at(old_clock)))
-    shipments = materialize(newly_due.select("shipment_id").union(changed_spans.select("shipment_id")))
-    upheld = materialize(_long_silences(spans.rows_of(shipments), clock))
+    old_clock = alerts.notes["clock"]
+    clock = max(latest, old_clock)
+    just_due = F.col("last_scan").between(_week_before(_at(old_clock)), _week_before(_at(clock)))
+    shipments = new_spans.union(history.read().where(just_due)).select("shipment_id")
+    upheld = materialize(_long_silences(_per_week(history.rows_of(shipments)), clock))
     withdrawn = alerts.rows_of(shipments).join(upheld, ALERT_KEY, "left_anti")
     alerts.upsert(upheld, ALERT_KEY, removed=withdrawn, clock=clock)
 
 
+def _per_week(spans: DataFrame) -> DataFrame:
+    week = period_of("first_scan", LONGEST_SILENCE_SECONDS).alias("week")
+    merged = spans.groupBy("shipment_id", week).agg(
+        F.min("first_scan").alias("first_scan"),
+        F.max("last_scan").alias("last_scan"),
+        F.bool_or("ends").alias("ends"),
+    )
+    return merged.drop("week")
+
+
 def _long_silences(spans: DataFrame, clock: str) -> DataFrame:
-    by_week = Window.partitionBy("shipment_id").orderBy("week")
-    return (
-        spans.select(
-            "shipment_id",
-            F.col("last_scan").alias("silent_since"),
-            F.lead("first_scan").over(by_week).alias("resumed_at"),
-            F.max("ends").over(by_week).alias("has_ended"),
-        )
-        .where(~F.col("has_ended"))
-        .where(_too_long(F.col("silent_since"), F.coalesce("resumed_at", _at(clock))))
-        .drop("has_ended")
+    in_order = Window.partitionBy("shipment_id").orderBy("first_scan")
+    silences = spans.select(
+        "shipment_id",
+        F.col("last_scan").alias("silent_since"),
+        F.lead("first_scan").over(in_order).alias("resumed_at"),
+        F.max("ends").over(in_order).alias("has_ended"),
     )
+    is_long = F.col("silent_since") < _week_before(F.coalesce("resumed_at", _at(clock)))
+    return silences.where(is_long & ~F.col("has_ended")).drop("has_ended")
 
 
-def _too_long(since: Column, until: Column) -> Column:
-    return seconds_between(since, until) > LONGEST_SILENCE_SECONDS
+def _week_before(time: Column) -> Column:
+    return time - F.make_dt_interval(secs=F.lit(LONGEST_SILENCE_SECONDS))
 
 
 def _at(clock: str) -> Column:

@@ -4,14 +4,7 @@ from decimal import Decimal
 from haulscope import jobs
 from haulscope.equivalent_sql import equivalent_sql
 from haulscope.sources.published import Table
-from tests.support import (
-    assert_same_as_sql,
-    duckdb_over,
-    published,
-    records,
-    stopping_at,
-    tuples,
-)
+from tests.support import assert_same_as_sql, duckdb_over, published, records, stopping_at, tuples
 
 
 def assert_complete_dashboard(spark, summary, folder: str, out: str) -> None:

@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from haulscope.sources import published, scratch
+from haulscope.sources import scratch
 from haulscope.sources.catalog import read_table
 from haulscope.sources.published import Output, Table
-from tests.support import frame, tuples
+from tests.support import frame, published, tuples
 
 
 def pairs(spark, *rows):
