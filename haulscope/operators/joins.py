@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.operators.skew import hot_keys
-from haulscope.session import broadcast_limit, shuffle_partitions
-from haulscope.sources.files import Location
+from haulscope.session import is_small, shuffle_partitions, stored_bytes
 
 # A table that does not grow with the data is broadcast up to this size, whatever the session says.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
-MAX_FILES_TO_MEASURE = 64
 MAX_SALTS = 1024
 
 
 def attach(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key: inner, left, left_semi or left_anti.
 
@@ -24,19 +26,20 @@ def attach(
     Beyond that the join is shuffled, and the rows of hot keys are salted over many partitions.
 
     Args:
-        rows: Its first column apart from the key, usually the row's id, supplies the salt.
+        rows: Its first column outside the key, usually the row's id, supplies the salt.
+        on: The key. If it has several columns, the first is the one that may have hot values.
         like: Rows that are cheaper to read and have the same hot keys, to be sampled instead.
     """
-    spark = rows.sparkSession
-    if _is_stored_within(table, broadcast_limit(spark)):
+    key = [on] if isinstance(on, str) else on
+    if is_small(table):
         joined = rows.join(F.broadcast(table), key, how)
-    elif hot := hot_keys(rows if like is None else like, key):
-        ways = min(4 * shuffle_partitions(spark), MAX_SALTS)
-        salts = F.when(F.col(key).isin(*hot), ways).otherwise(1)
-        row_id = next(name for name in rows.columns if name != key)
+    elif hot := hot_keys(rows if like is None else like, key[0]):
+        ways = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+        salts = F.when(F.col(key[0]).isin(*hot), ways).otherwise(1)
+        row_id = next(name for name in rows.columns if name not in key)
         salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(copies, [key, "_salt"], how).drop("_salt")
+        joined = salted.join(copies, [*key, "_salt"], how).drop("_salt")
     else:
         joined = rows.join(table, key, how)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
@@ -58,11 +61,4 @@ def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small; else leave the choice to Spark."""
-    return F.broadcast(table) if _is_stored_within(table, SMALL_TABLE_BYTES) else table
-
-
-def _is_stored_within(table: DataFrame, limit: int) -> bool:
-    files = table.inputFiles()
-    if not 0 < len(files) <= MAX_FILES_TO_MEASURE:
-        return False
-    return sum(Location.from_uri(table.sparkSession, file).size() for file in files) <= limit
+    return F.broadcast(table) if stored_bytes(table) <= SMALL_TABLE_BYTES else table

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulscope.operators.joins import attach
 from haulscope.session import shuffle_partitions
 from haulscope.sources.scratch import materialize
 
@@ -21,36 +22,45 @@ TILE_ITEMS = 64
 
 
 class FrequentPairs(NamedTuple):
-    """``item_a < item_b`` with ``pair_count``, ``count_a`` and ``count_b``; and the basket count."""
+    """The pairs, and the number of all baskets.
+
+    A pair is ``item_a < item_b`` with the baskets that hold both, ``pair_count``, and that hold
+    each, ``count_a`` and ``count_b``.
+    """
 
     pairs: DataFrame
     baskets: int
 
 
 def frequent_pairs(lines: DataFrame, min_baskets: int) -> FrequentPairs:
-    """The pairs found in at least ``min_baskets`` baskets. ``lines`` has ``basket`` and ``item``."""
+    """The pairs that share at least ``min_baskets``. ``lines`` has ``basket`` and ``item``."""
     members = materialize(lines.select("basket", "item").distinct())
     sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
-    supports = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
-
-    big = sizes.where(F.col("size") > TILE_ITEMS)
-    in_big = materialize(members.join(big, "basket").join(supports, "item", "left_semi"))
+    big = materialize(sizes.where(F.col("size") > TILE_ITEMS))
+    in_big = materialize(attach(members, big, "basket"))
     aside = materialize(_largest_baskets(in_big, min_baskets - 1))
     not_aside = in_big.join(
         aside.select("item", F.explode("aside").alias("basket")), ["item", "basket"], "left_anti"
     )
     counted = (
-        _pairs_in_small(members.join(big, "basket", "left_anti"))
+        _pairs_in_small(attach(members, big, "basket", "left_anti"))
         .unionByName(_pairs_in_tiles(not_aside))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("counted"))
     )
-    pairs = (
-        _add_baskets_set_aside(counted, aside, in_big, min_baskets)
-        .join(supports.toDF("item_a", "count_a"), "item_a")
-        .join(supports.toDF("item_b", "count_b"), "item_b")
-    )
-    return FrequentPairs(pairs, sizes.count())
+
+    def with_side(pairs: DataFrame, per_item: DataFrame, side: str) -> DataFrame:
+        item = f"item_{side}"
+        renamed = per_item.toDF(*(f"{name}_{side}" for name in per_item.columns))
+        return attach(pairs, renamed, item, "left", like=members.withColumnRenamed("item", item))
+
+    candidates = counted
+    for side in "ab":
+        could_reach = F.col("counted") + F.zeroifnull(F.array_size(f"aside_{side}"))
+        candidates = with_side(candidates, aside, side).where(could_reach >= min_baskets)
+    pairs = _add_baskets_set_aside(candidates, in_big).where(F.col("pair_count") >= min_baskets)
+    supports = members.groupBy("item").count()
+    return FrequentPairs(with_side(with_side(pairs, supports, "a"), supports, "b"), sizes.count())
 
 
 def _largest_baskets(in_big: DataFrame, how_many: int) -> DataFrame:
@@ -96,16 +106,8 @@ def _pairs_in_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _add_baskets_set_aside(
-    counted: DataFrame, aside: DataFrame, in_big: DataFrame, min_baskets: int
-) -> DataFrame:
-    candidates = counted
-    for side in "ab":
-        could_gain = F.coalesce(F.array_size(f"aside_{side}"), F.lit(0))
-        candidates = candidates.join(
-            aside.toDF(f"item_{side}", f"aside_{side}"), f"item_{side}", "left"
-        ).where(F.col("counted") + could_gain >= min_baskets)
-
+def _add_baskets_set_aside(candidates: DataFrame, in_big: DataFrame) -> DataFrame:
+    """Complete each count with the baskets that either item set aside and that hold both."""
     probes = candidates.withColumn("basket", F.explode_outer(F.array_union("aside_a", "aside_b")))
     for side in "ab":
         holds = in_big.select(
@@ -113,8 +115,4 @@ def _add_baskets_set_aside(
         )
         probes = probes.join(holds, ["basket", f"item_{side}"], "left")
     gained = F.count_if(F.col("holds_a") & F.col("holds_b"))
-    return (
-        probes.groupBy("item_a", "item_b")
-        .agg((F.max("counted") + gained).alias("pair_count"))
-        .where(F.col("pair_count") >= min_baskets)
-    )
+    return probes.groupBy("item_a", "item_b").agg((F.max("counted") + gained).alias("pair_count"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from haulscope.operators.latest import first_per_key
 from haulscope.operators.summaries import union_all
-from haulscope.sources.scratch import materialize, materialize_and_measure
+from haulscope.session import shuffle_partitions
+from haulscope.sources.scratch import materialize_and_measure
 
 
 def shortest_routes(lanes: DataFrame) -> DataFrame:
@@ -42,14 +43,24 @@ def earliest_arrivals(starts: DataFrame, trips: DataFrame) -> DataFrame:
         trips: ``subject``, ``place``, ``leaves``, ``next_place`` and ``arrives``: a trip can be
             taken by a subject that is at its place when it leaves, and does not go back in time.
 
-    Each pass follows only the arrivals that the last one improved. Subjects without an
-    improvement are finished and are not carried any further.
+    The trips are first reduced to the fastest one per day and lane, which bounds the rows of even
+    the busiest subject. They are then partitioned once and cached, so no pass shuffles them again.
     """
-    trips = materialize(
-        trips.groupBy("subject", "place", "leaves", "next_place").agg(
-            F.min("arrives").alias("arrives")
-        )
+    fastest = (
+        trips.groupBy("subject", "place", "leaves", "next_place")
+        .agg(F.min("arrives").alias("arrives"))
+        .repartition(shuffle_partitions(trips.sparkSession), "subject", "place")
+        .sortWithinPartitions("subject", "place")
+        .persist()
     )
+    try:
+        return _spread(starts, fastest)
+    finally:
+        fastest.unpersist()
+
+
+def _spread(starts: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each pass follows only the arrivals just improved, and drops the subjects that had none."""
     arrival = ["subject", "place", "since"]
     state, improved = materialize_and_measure(
         starts.select(*arrival, F.lit(True).alias("is_new")), F.count("*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.operators.summaries import grand_total
-from haulscope.session import shuffle_partitions
+from haulscope.session import is_small, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.haulscope.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -18,10 +18,12 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that alone would fill over half of an average shuffle partition.
 
-    That bounds their number by twice the partitions. A key with fewer rows than the setting
-    ``spark.haulscope.hotKeyRows`` is never hot. Sizes are estimated from a sample of the one
-    column; the answer only chooses a plan and never changes a result.
+    That bounds their number by twice the partitions. No key is hot in a table small enough to
+    broadcast, or with fewer rows than the setting ``spark.haulscope.hotKeyRows``. Sizes are
+    estimated from a sample of the one column; they only choose a plan and never change a result.
     """
+    if is_small(rows):
+        return []
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)

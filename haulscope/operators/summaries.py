@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulscope.functions.numbers import add_up
 
 TOTAL = "TOTAL"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -23,7 +29,7 @@ def grand_total(rows: DataFrame, column: str) -> Column:
 
 
 def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter for values from the lowest to the highest in ``rows``, which Parquet scans can use."""
+    """A filter for the range of values that ``rows`` has, by which a scan can skip files."""
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
     return F.col(column).between(lowest, highest)
 

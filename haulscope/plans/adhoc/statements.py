@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.dates import SQL_FUNCTIONS
-from haulscope.operators.summaries import union_all
+from haulscope.operators.summaries import no_rows, union_all
 from haulscope.sources.catalog import Source, source_tables
 from haulscope.sources.published import Output
 
@@ -55,7 +55,8 @@ def run_sql_statements(
                 continue
             stored = output.publish(f"statements/{statement.name}", _with_distinct_names(rows))
         except PySparkException as error:
-            raise StatementError(f"Statement {statement.number} ({statement.name}): {error}") from error
+            message = f"Statement {statement.number} ({statement.name}) failed: {error}"
+            raise StatementError(message) from error
         results.append(
             stored.select(
                 F.lit(statement.number).alias("statement_no"),
@@ -63,11 +64,11 @@ def run_sql_statements(
                 F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result_row"),
             )
         )
-    return union_all(results) if results else spark.createDataFrame([], RESULT_SCHEMA)
+    return union_all(results) if results else no_rows(spark, RESULT_SCHEMA)
 
 
 def register_tables(spark: SparkSession, source: Source) -> None:
-    """Offer the nine tables as temporary views, and the functions ``text_date`` and ``text_time``."""
+    """Offer the nine tables as temporary views, with ``text_date`` and ``text_time``."""
     for name, rows in source_tables(spark, source).items():
         rows.createOrReplaceTempView(name)
     for name, body in SQL_FUNCTIONS.items():

@@ -44,7 +44,8 @@ def monthly_cost(shipments: DataFrame) -> DataFrame:
     billed = shipments.where(F.col("shipment_cost").isNotNull()).select(
         month_of("shipment_date"), "shipment_cost"
     )
-    return describe(billed, ["month"], "shipment_cost", {"median": 0.5}, band_width=COST_BAND).select(
+    costs = describe(billed, ["month"], "shipment_cost", {"median": 0.5}, band_width=COST_BAND)
+    return costs.select(
         "month",
         F.col("count").alias("shipment_count"),
         rounded_ratio(F.col("total"), F.col("count"), 2).alias("avg_cost"),

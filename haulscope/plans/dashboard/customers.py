@@ -40,7 +40,8 @@ def top_customers_by_orders(
 
 def orders_per_customer_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """One row that shows how unevenly orders are spread over the customers who order."""
-    return order_count_percentiles(orders_per_customer(read_table(spark, source, "customer_orders")))
+    orders = read_table(spark, source, "customer_orders")
+    return order_count_percentiles(orders_per_customer(orders))
 
 
 def order_volume_monthly(spark: SparkSession, source: Source) -> DataFrame:

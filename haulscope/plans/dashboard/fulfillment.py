@@ -65,9 +65,9 @@ def waits_by_priority(waits: DataFrame) -> DataFrame:
 
 
 def waits_by_month(waits: DataFrame) -> DataFrame:
-    links, days = F.sum("links"), F.sum(F.col("days") * F.col("links"))
+    mean_days = rounded_ratio(F.sum(F.col("days") * F.col("links")), F.sum("links"), 1)
     return (
         waits.groupBy("month", "order_priority")
-        .agg(links.alias("order_count"), rounded_ratio(days, links, 1).alias("avg_fulfillment_days"))
+        .agg(F.sum("links").alias("order_count"), mean_days.alias("avg_fulfillment_days"))
         .orderBy("month", "order_priority")
     )

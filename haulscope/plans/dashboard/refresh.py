@@ -53,12 +53,11 @@ def dashboard_refresh(
 
     def publish(group: PanelGroup) -> dict[str, DataFrame]:
         tables = {name: output.table(name) for name in group.panels}
-        due = [n for n, table in tables.items() if not run_id or table.notes.get("run_id") != run_id]
+        due = [name for name in tables if not run_id or tables[name].notes.get("run_id") != run_id]
         if due:
             figures = materialize(group.figures()) if len(due) > 1 else group.figures()
-            concurrently(
-                spark, lambda n: tables[n].replace(group.panels[n](figures), run_id=run_id), due
-            )
+            panels = {name: group.panels[name](figures) for name in due}
+            concurrently(spark, lambda name: tables[name].replace(panels[name], run_id=run_id), due)
         return {name: table.read() for name, table in tables.items()}
 
     published = concurrently(spark, publish, _panel_groups(spark, source_tables(spark, source)))

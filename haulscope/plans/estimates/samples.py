@@ -42,7 +42,8 @@ def sampled_quality_rates(
     )
     is_drawn = uniform("shipment_id", seed, "quality sample") < share
     orphans = attach(items.where(is_drawn), products, "product_id", "left_anti")
-    sample = mark_matches(shipments.where(is_drawn), events.where(is_drawn), "shipment_id", "scanned")
+    sample = shipments.where(is_drawn)
+    sample = mark_matches(sample, events.where(is_drawn), "shipment_id", "scanned")
     sample = mark_matches(sample, orphans, "shipment_id", "has_orphan")
     defects = {
         "null_carrier": F.col("carrier").isNull(),

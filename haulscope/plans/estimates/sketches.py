@@ -41,7 +41,8 @@ def approx_active_customers(
             F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("customers"),
         )
     )
-    return active_customers_by_period(Output(spark, output_dir).publish("customer_sketches", monthly))
+    stored = Output(spark, output_dir).publish("customer_sketches", monthly)
+    return active_customers_by_period(stored)
 
 
 def active_customers_by_period(sketches: DataFrame) -> DataFrame:

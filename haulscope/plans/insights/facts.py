@@ -21,10 +21,9 @@ def shipment_fact_table(
 
     Each detail table is summed per shipment first, so all joins are one to one on the same key.
     """
-    shipments, warehouses, products = read_tables(spark, source, "shipments", "warehouses", "products")
-    items, links, events = read_tables(
-        spark, source, "shipment_items", "order_shipments", "delivery_events"
-    )
+    shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")
+    items, products = read_tables(spark, source, "shipment_items", "products")
+    links, events = read_tables(spark, source, "order_shipments", "delivery_events")
     contents = (
         with_products(items, products)
         .groupBy("shipment_id")

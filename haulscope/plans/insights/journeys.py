@@ -67,8 +67,8 @@ def event_transition_times(spark: SparkSession, source: Source) -> DataFrame:
 
 def _timed_once(scans: DataFrame) -> DataFrame:
     """The scans that have a time, each under the lowest id of its copies."""
-    timed = scans.where(F.col("time").isNotNull())
-    return timed.groupBy("shipment_id", "event_type", "time").agg(F.min("event_id").alias("event_id"))
+    copies = scans.where(F.col("time").isNotNull()).groupBy("shipment_id", "event_type", "time")
+    return copies.agg(F.min("event_id").alias("event_id"))
 
 
 def _pair_by_window(scans: DataFrame) -> DataFrame:

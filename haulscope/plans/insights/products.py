@@ -19,7 +19,8 @@ MIN_SHARED_SHIPMENTS = 5
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Products ranked by shipped value: A for the first 80% of all value, B up to 95%, then C."""
     products, items = read_tables(spark, source, "products", "shipment_items")
-    units = items.where(F.col("quantity") > 0).groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    shipped = items.where(F.col("quantity") > 0)
+    units = shipped.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     value = F.when(F.col("unit_cost") > 0, F.col("unit_cost") * F.col("units"))
     valued = products.join(units, "product_id", "left").select(
         "product_id", amount_or_zero(value).alias("shipped_value")

@@ -28,7 +28,8 @@ def perfect_order_rate(spark: SparkSession, source: Source) -> DataFrame:
     orders, links, shipments, items = read_tables(
         spark, source, "customer_orders", "order_shipments", "shipments", "shipment_items"
     )
-    outcomes = mark_matches(shipments, items.where(is_claimable()), "shipment_id", "spoiled").select(
+    claims = items.where(is_claimable())
+    outcomes = mark_matches(shipments, claims, "shipment_id", "spoiled").select(
         "shipment_id",
         is_true(is_delivered()).alias("delivered"),
         actual_date().alias("arrival"),
@@ -67,7 +68,7 @@ def perfect_order_rate(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def carrier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Carriers ranked on punctuality each quarter, beside failures, damage and price per kilogram."""
+    """Carriers ranked on punctuality each quarter, beside their failures, damage and prices."""
     shipments, events, items = read_tables(
         spark, source, "shipments", "delivery_events", "shipment_items"
     )
@@ -79,6 +80,7 @@ def carrier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         is_delivered() & (arrival >= F.col("shipment_date")), arrival <= F.col("estimated_delivery")
     )
     is_priced = (cost > 0) & (weight > 0)
+    cost_per_kg = ratio(F.sum(F.when(is_priced, cost)), F.sum(F.when(is_priced, weight)))
     carried = (
         shipments.where(F.col("carrier").isNotNull())
         .withColumn("arrival", actual_date())
@@ -94,7 +96,7 @@ def carrier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             ratio(F.count_if("on_time"), F.count("on_time")).alias("on_time_share"),
             ratio(F.count_if("failed"), F.count("*")).alias("failed_share"),
             ratio(F.sum("damaged_lines"), F.sum("lines")).alias("damaged_share"),
-            ratio(F.sum(F.when(is_priced, cost)), F.sum(F.when(is_priced, weight))).alias("cost_per_kg"),
+            cost_per_kg.alias("cost_per_kg"),
         )
         .withColumn(
             "on_time_rank", F.when(F.col("on_time_share").isNotNull(), F.rank().over(best_first))
@@ -119,12 +121,13 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     # Both windows see at most one row per calendar month.
     own_months = Window.partitionBy("customer_id")
     cohort = ["customer_type", "cohort_month"]
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     return (
         orders.select("customer_id", month_of("order_date"))
         .distinct()
         .withColumn("cohort_month", F.min("month").over(own_months))
         .join(customers, "customer_id")
-        .groupBy(*cohort, F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .groupBy(*cohort, months_since)
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy(*cohort)))
         .withColumn("retention", ratio(F.col("active_customers"), F.col("cohort_size")))

@@ -47,8 +47,8 @@ def predict_late_delivery(
     )
 
     late = F.col("is_late").cast("double")
-    outcomes = scores.groupBy("late_probability", late.alias("label")).count()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", weightCol="count")
+    outcomes = scores.groupBy("late_probability", late).count().toDF("score", "label", "weight")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight")
     figures = scores.agg(
         F.count("*").alias("shipments"),
         F.when(F.min(late) < F.max(late), evaluator.evaluate(outcomes)).alias("area_under_roc"),
@@ -64,7 +64,7 @@ def predict_delivery_days(
     output_dir: str | None = None,
     score_from: date = SCORE_FROM,
 ) -> DataFrame:
-    """Expected days in transit for each shipment from ``score_from`` on, beside promise and outcome.
+    """Predicted, promised and actual days in transit for each shipment from ``score_from`` on.
 
     A linear regression learns by how much the earlier shipments missed their promise. The job saves
     the model, and publishes ``delivery_days`` and, with the held-out mean absolute errors of model
@@ -77,9 +77,8 @@ def predict_delivery_days(
     fitted = fit(cells, FEATURES, LinearRegression(**LINEAR_SETTINGS), [0.0])
     model, path = save_and_reload(fitted, output, "delivery_days")
     predicted = F.greatest(promised + F.col("prediction"), F.lit(0.0)).alias("predicted_days")
-    scores = output.publish(
-        "delivery_days", model.transform(upcoming).select("shipment_id", promised, actual, predicted)
-    )
+    scored = model.transform(upcoming).select("shipment_id", promised, actual, predicted)
+    scores = output.publish("delivery_days", scored)
 
     figures = scores.agg(
         F.count("*").alias("shipments"),

@@ -31,13 +31,14 @@ def fit(
     """Fit to cells that have the ``features``, a ``label`` and a ``weight``.
 
     Features are hashed, so null and unseen categories need no dictionary and simply add nothing.
-    The ``prior_labels`` weigh next to nothing; they decide only when there is no data to learn from.
+    The ``prior_labels`` weigh next to nothing; they decide only if there is nothing to learn from.
     """
     prior = cells.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(prior_labels))).alias("label"), F.lit(PRIOR_WEIGHT).alias("weight")
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_BUCKETS)
-    return Pipeline(stages=[hasher, learner]).fit(cells.unionByName(prior, allowMissingColumns=True))
+    training = cells.unionByName(prior, allowMissingColumns=True)
+    return Pipeline(stages=[hasher, learner]).fit(training)
 
 
 def save_and_reload(model: PipelineModel, output: Output, name: str) -> tuple[PipelineModel, str]:

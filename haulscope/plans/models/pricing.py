@@ -30,8 +30,8 @@ def impute_shipment_cost(
 
     The model is linear in the logarithm of the price per kilogram. It learns from each cell's
     median, which overbilling and wrong weights hardly move, and never sees the other two cost
-    records. The job saves the model and publishes ``imputed_costs``. ``imputed_costs_quality`` gives
-    the error, on a tenth of the bills, of the same model fitted without them.
+    records. The job saves the model and publishes ``imputed_costs``. ``imputed_costs_quality``
+    gives the error, on a tenth of the bills, of the same model fitted without them.
     """
     output = Output(spark, output_dir)
     shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")

@@ -19,7 +19,9 @@ def order_shipment_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     links = read_table(spark, source, "order_shipments")
     first_orders = materialize(anchors(links, "order_id", "shipment_id"))
-    components = connected_components(edges_to_anchor(links, first_orders, "order_id", "shipment_id"))
+    components = connected_components(
+        edges_to_anchor(links, first_orders, "order_id", "shipment_id")
+    )
 
     # Each shipment is credited to one of its orders, so that a group's sum counts it once.
     credits = materialize(

@@ -24,7 +24,7 @@ SLOTS_PER_CUSTOMER = 10
 
 
 def seasonal_order_plan(spark: SparkSession, source: Source) -> DataFrame:
-    """All orders spread over their calendar by weekday, season and growth, beside the real counts."""
+    """All orders spread over their calendar by weekday, season and growth, beside the actuals."""
     daily = materialize(
         read_table(spark, source, "customer_orders")
         .groupBy(F.col("order_date").alias("plan_date"))
@@ -63,13 +63,14 @@ def warehouse_throughput_shares(spark: SparkSession, source: Source) -> DataFram
     warehouses, shipments = read_tables(spark, source, "warehouses", "shipments")
     type_areas = warehouses.groupBy("warehouse_type").agg(F.sum("capacity_sqft").alias("type_area"))
     budget = look_up(F.col("warehouse_type"), TYPE_BUDGETS, 0.0)
+    share_of_type = F.zeroifnull(ratio(F.col("capacity_sqft"), F.col("type_area")))
     sent = shipments.groupBy(F.col("origin_warehouse_id").alias("warehouse_id")).count()
     sites = materialize(
         warehouses.join(type_areas, "warehouse_type")
         .join(sent, "warehouse_id", "left")
         .select(
             "warehouse_id",
-            (budget * F.zeroifnull(ratio(F.col("capacity_sqft"), F.col("type_area")))).alias("claim"),
+            (budget * share_of_type).alias("claim"),
             F.zeroifnull("count").alias("shipment_count"),
         )
     )

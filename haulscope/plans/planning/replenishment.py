@@ -28,7 +28,8 @@ def reorder_list(spark: SparkSession, source: Source, demand_days: int = DEMAND_
     counts = inventory.where(quantity.isNotNull()).select(
         *pair, quantity, "reorder_level", text_time("last_updated").alias("time"), "inventory_id"
     )
-    low = last_per_key(counts, pair, ["time", "inventory_id"]).where(quantity < F.col("reorder_level"))
+    latest = last_per_key(counts, pair, ["time", "inventory_id"])
+    low = latest.where(quantity < F.col("reorder_level"))
 
     first_day = shipments.agg(F.date_sub(F.max("shipment_date"), demand_days - 1)).scalar()
     recent = shipments.where(F.col("shipment_date") >= first_day)

@@ -85,7 +85,7 @@ def _dangling(
     """Group the target's keys together with all ids that point to it: one shuffle and no join."""
     sides = [(target.name, target.key), *pointers]
     ids = union_all(
-        read_table(spark, source, table).select(F.col(column).alias("id"), F.lit(side).alias("side"))
+        read_table(spark, source, table).select(column, F.lit(side)).toDF("id", "side")
         for side, (table, column) in enumerate(sides)
     )
     uses = (

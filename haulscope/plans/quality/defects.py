@@ -170,12 +170,13 @@ def _repeat_skus(products: DataFrame, seed: int) -> Planting:
     donors = number_rows(products.where(~chosen).select("sku").distinct(), ["sku"])
     choices = max(1, donors.count)
     drawn = uniform_int("product_id", seed, "donor", 1, choices)
+    other_sku = F.coalesce(F.nullif("drawn_sku", "sku"), "spare_sku")
     new_skus = (
         products.where(chosen)
         .withColumns({"drawn": drawn, "spare": drawn % choices + 1})
         .join(donors.rows.toDF("drawn_sku", "drawn"), "drawn")
         .join(donors.rows.toDF("spare_sku", "spare"), "spare")
-        .select("product_id", F.coalesce(F.nullif("drawn_sku", "sku"), "spare_sku").alias("new_sku"))
+        .select("product_id", other_sku.alias("new_sku"))
     )
     change = Change("duplicate_sku", "sku", F.col("new_sku") != F.col("sku"), F.col("new_sku"))
     return Planting(PRODUCTS, products.join(new_skus, "product_id", "left"), [change])

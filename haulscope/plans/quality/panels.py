@@ -137,7 +137,8 @@ def quality_null_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def quality_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Six defect rates at a glance: PASS within three points of the target, else REVIEW."""
-    return overview_panel(take_measures(spark, source, *(issue.measure for _, issue, _ in OVERVIEW)))
+    shown = [issue.measure for _, issue, _ in OVERVIEW]
+    return overview_panel(take_measures(spark, source, *shown))
 
 
 def null_rates_panel(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import add_up
-from haulscope.operators.summaries import null_values, summarize_each
+from haulscope.operators.summaries import no_rows, null_values, summarize_each
 from haulscope.schema import EXPECTED_ROWS, SOURCE_TABLES
 from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, read_table
@@ -48,7 +48,7 @@ def check_csv_export(
     """Measure an export's files: each table is OK, LOW on rows, or MISSING altogether."""
     exports = {name: CsvTable(spark, f"{source}/{name}") for name in SOURCE_TABLES}
     contents = {
-        name: export.read() if export.exists() else _no_rows(spark, name)
+        name: export.read() if export.exists() else no_rows(spark, SOURCE_TABLES[name].struct)
         for name, export in exports.items()
     }
 
@@ -65,8 +65,3 @@ def check_csv_export(
         ]
 
     return summarize_each(contents, "table_name", figures)
-
-
-def _no_rows(spark: SparkSession, name: str) -> DataFrame:
-    fields = SOURCE_TABLES[name].fields
-    return spark.range(0).select(*(F.lit(None).cast(f.type).alias(f.name) for f in fields))

@@ -1,16 +1,19 @@
 """Loading CSV extracts into typed tables. A bad line goes to quarantine and never stops a load.
 
-The source holds either the table ``csv_lines`` or the CSV files themselves.
+The source holds either the table ``csv_lines`` or the CSV files themselves. Products from a file
+without ``created_at`` are stamped with ``load_time``; pass the same one to repeat a load exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulscope.operators.joins import attach
 from haulscope.operators.latest import first_per_key
 from haulscope.operators.summaries import summarize_each, union_all, with_total_row
 from haulscope.plans.quality.validation import validate_quality_checks
@@ -41,15 +44,21 @@ class CheckedLines:
     def accepted(self, *extra_columns: str) -> DataFrame:
         """For each primary key, the row from its first good line."""
         columns = [*extra_columns, *self.table.columns]
-        good = self.lines.where(F.col("reason").isNull()).select(*dict.fromkeys(LINE_ORDER + columns))
+        needed = [name for name in self.lines.columns if name in LINE_ORDER + columns]
+        good = self.lines.where(F.col("reason").isNull()).select(*needed)
         return first_per_key(good, [self.table.key], LINE_ORDER).select(*columns)
 
     def verdicts(self) -> DataFrame:
-        return self.lines.select(*REJECT_COLUMNS, F.col(self.table.key).alias("key"))
+        """The same columns for every table: each line's ``place``, its ``key`` and its reason."""
+        place, key = F.struct(*LINE_ORDER).alias("place"), F.col(self.table.key).alias("key")
+        return self.lines.select(place, key, *REJECT_COLUMNS)
 
 
 def load_csv_full_refresh(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Replace all nine tables from their CSV files, and report lines and rows per table.
 
@@ -59,7 +68,7 @@ def load_csv_full_refresh(
     """
     output = Output(spark, output_dir)
     lines = extract_lines(spark, source)
-    checked = check_extract(lines, list(SOURCE_TABLES.values()))
+    checked = check_extract(lines, SOURCE_TABLES.values(), load_time)
     written = output.publish_all(
         {QUARANTINE: rejected_lines(checked)} | {c.table.name: c.accepted() for c in checked}
     )
@@ -68,11 +77,14 @@ def load_csv_full_refresh(
 
 
 def load_and_validate_extract(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """From CSV files to a verdict: load all tables, then validate the tables just written."""
     output = Output(spark, output_dir)
-    load_csv_full_refresh(spark, source, output.path)
+    load_csv_full_refresh(spark, source, output.path, load_time)
     return validate_quality_checks(spark, output.path, output.path)
 
 
@@ -80,7 +92,7 @@ def load_csv_rejected_lines(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """A dry run of the load: publish only ``rejected_lines``, each line with its reason."""
-    checked = check_extract(extract_lines(spark, source), list(SOURCE_TABLES.values()))
+    checked = check_extract(extract_lines(spark, source), SOURCE_TABLES.values())
     return Output(spark, output_dir).publish(QUARANTINE, rejected_lines(checked))
 
 
@@ -92,17 +104,25 @@ def load_inventory_csv(
 
 
 def load_products_csv(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Replace only the product catalogue from its CSV files, and return it."""
-    return load_csv_table(spark, source, output_dir, table_name="products")
+    return load_csv_table(spark, source, output_dir, load_time, table_name="products")
 
 
 def load_csv_table(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, table_name: str
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+    *,
+    table_name: str,
 ) -> DataFrame:
     """Replace any one table from its CSV files. Its quarantine is ``<table>_rejected_lines``."""
-    (checked,) = check_extract(extract_lines(spark, source), [SOURCE_TABLES[table_name]])
+    (checked,) = check_extract(extract_lines(spark, source), [SOURCE_TABLES[table_name]], load_time)
     tables = {
         table_name: checked.accepted(),
         f"{table_name}_{QUARANTINE}": rejected_lines([checked]),
@@ -116,13 +136,15 @@ def extract_lines(spark: SparkSession, source: Source) -> DataFrame:
     return read_csv_folder(spark, source)
 
 
-def check_extract(lines: DataFrame, tables: Sequence[TableSchema]) -> list[CheckedLines]:
+def check_extract(
+    lines: DataFrame, tables: Collection[TableSchema], load_time: datetime | None = None
+) -> list[CheckedLines]:
     layouts = materialize(file_layouts(lines, tables))
-    return concurrently(
-        lines.sparkSession,
-        lambda table: CheckedLines(table, materialize(check_lines(lines, layouts, table))),
-        tables,
-    )
+
+    def check(table: TableSchema) -> CheckedLines:
+        return CheckedLines(table, materialize(check_lines(lines, layouts, table, load_time)))
+
+    return concurrently(lines.sparkSession, check, tables)
 
 
 def rejected_lines(checked: Sequence[CheckedLines]) -> DataFrame:
@@ -131,14 +153,14 @@ def rejected_lines(checked: Sequence[CheckedLines]) -> DataFrame:
     Only keys and line numbers are shuffled to find the contested keys, which are usually few.
     """
     verdicts = union_all(lines.verdicts() for lines in checked)
-    good, place = verdicts.where(F.col("reason").isNull()), F.struct(*LINE_ORDER)
+    good, place = verdicts.where(F.col("reason").isNull()), F.col("place")
     contested = (
         good.groupBy("table_name", "key")
         .agg(F.min(place).alias("winner"), F.max(place).alias("last"))
         .where(F.col("winner") != F.col("last"))
     )
     outranked = (
-        good.join(materialize(contested), ["table_name", "key"])
+        attach(good, materialize(contested), ["key", "table_name"])
         .where(place != F.col("winner"))
         .withColumn("reason", F.lit("duplicate_key"))
     )

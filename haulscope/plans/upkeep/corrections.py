@@ -37,7 +37,9 @@ def merge_corrections(shipments: DataFrame, corrections: DataFrame) -> DataFrame
     details = F.struct(*SHIPMENTS.columns[1:])
     stored, corrected = F.col("stored"), F.col("corrected")
     outcome = (
-        F.when(stored.isNull(), "inserted").when(corrected != stored, "updated").otherwise("unchanged")
+        F.when(stored.isNull(), "inserted")
+        .when(corrected != stored, "updated")
+        .otherwise("unchanged")
     )
     return (
         shipments.select("shipment_id", details.alias("stored"))
@@ -95,4 +97,5 @@ def refresh_corrected_cost_months(
 
 
 def _cost_figures(shipments: DataFrame) -> DataFrame:
-    return monthly_cost(shipments).select("month", "shipment_count", "total_cost_sum", "median_cost")
+    costs = monthly_cost(shipments)
+    return costs.select("month", "shipment_count", "total_cost_sum", "median_cost")

@@ -41,7 +41,7 @@ def backfill_shipment_weights(
         spark, source, "shipments", "shipment_items", "products"
     )
     weight = F.zeroifnull("item_weight").try_cast(SHIPMENTS.field("total_weight").type)
-    weights = item_weights(items, products, "left").select("shipment_id", weight.alias("total_weight"))
+    weights = item_weights(items, products, "left").withColumn("total_weight", weight)
     reweighed = shipments.drop("total_weight").join(weights, "shipment_id", "left")
     written = Output(spark, output_dir).publish("shipments", reweighed.select(*SHIPMENTS.columns))
     before = shipments.select("shipment_id", F.col("total_weight").alias("old_weight"))
@@ -75,8 +75,9 @@ def merge_tracking_status(
     )
 
     changed = ["shipment_status", "actual_delivery"]
+    new_values = updates.select("shipment_id", F.struct(*changed).alias("new"))
     merged = (
-        shipments.join(updates.select("shipment_id", F.struct(*changed).alias("new")), "shipment_id", "left")
+        shipments.join(new_values, "shipment_id", "left")
         .withColumns({name: F.coalesce(f"new.{name}", name) for name in changed})
         .drop("new")
     )

@@ -17,7 +17,8 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
-LOAD_TIME = "CAST(date_trunc('SECOND', current_timestamp()) AS TIMESTAMP_NTZ)"
+# The loader offers this column to defaults.
+LOAD_TIME = "load_time"
 
 
 @dataclass(frozen=True)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -19,6 +20,7 @@ MAX_CONCURRENT_ACTIONS = 9
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -46,9 +48,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The setting ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are read from; huge if Spark does not know it."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the stored size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
@@ -76,6 +84,9 @@ def concurrently(
     end before the failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Wrapped once per item: each thread needs its own copy of the caller's job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each thread needs its own copy of the caller's context and Spark job properties.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]

@@ -8,6 +8,7 @@ then checked where they lie; a large file is never gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from haulscope.functions.dates import DATE_FORM, TIME_FORM
 from haulscope.functions.text import ascii_lower, look_up, strict_cast
 from haulscope.operators.joins import attach
-from haulscope.schema import TEXT, TableSchema
+from haulscope.schema import LOAD_TIME, TEXT, TableSchema
 
 LINE_ORDER = ["file_id", "line_no"]
 REJECT_COLUMNS = ["file_id", "line_no", "table_name", "line_text", "reason"]
@@ -76,11 +77,14 @@ def file_layouts(lines: DataFrame, tables: Iterable[TableSchema]) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame, layouts: DataFrame, table: TableSchema) -> DataFrame:
+def check_lines(
+    lines: DataFrame, layouts: DataFrame, table: TableSchema, load_time: datetime | None = None
+) -> DataFrame:
     """The table's data lines with its typed columns, and a ``reason`` unless the line is good.
 
     The reason is the first that applies of ``bad_header``, ``bad_shape``, ``bad_value``,
-    ``too_long`` and ``missing_required``. Keys are not compared here.
+    ``too_long`` and ``missing_required``. Keys are not compared here. ``load_time`` is by default
+    the present second.
     """
     faults = {
         "bad_header": ["layout IS NULL"],
@@ -104,11 +108,12 @@ def check_lines(lines: DataFrame, layouts: DataFrame, table: TableSchema) -> Dat
             faults["missing_required"].append(f"{field.name} IS NULL")
     cases = [f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in faults.items() if tests]
 
+    moment = f"'{load_time:%Y-%m-%d %H:%M:%S}'" if load_time else "date_trunc('SECOND', now())"
     of_table = F.col("table_name") == table.name
     headers = layouts.where(of_table).drop("table_name")
     return (
         attach(lines.where(of_table & ~is_header()), headers, "file_id", "left")
-        .selectExpr("*", f"{_FIELDS} AS fields")
+        .selectExpr("*", f"{_FIELDS} AS fields", f"CAST({moment} AS TIMESTAMP_NTZ) AS {LOAD_TIME}")
         .selectExpr("*", f"{_TEXTS} AS texts")
         .selectExpr("*", *texts)
         .selectExpr("*", *values)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,11 +17,6 @@ class Location:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
-        """The location behind a percent-encoded address, as ``DataFrame.inputFiles`` gives."""
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -36,9 +30,6 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
-
     def names_descending(self, pattern: str) -> Iterator[str]:
         """Names of the folder's entries that match a glob pattern, the highest first."""
         matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
@@ -63,9 +54,18 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._hadoop_path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
-    def temporary_subfolder(self, label: str) -> str:
-        """Make a new, uniquely named folder that is removed when the application ends."""
-        made = self / f"{label}-{uuid4().hex}"
-        self._fs.mkdirs(made._hadoop_path)
-        self._fs.deleteOnExit(made._hadoop_path)
-        return made.path
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``, removed at the latest with the application.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/haulscope-{uuid4().hex}")
+        self._fs.mkdirs(self._hadoop_path)
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+        self._fs.delete(self._hadoop_path, True)

@@ -29,7 +29,7 @@ from haulscope.sources.files import Location
 from haulscope.sources.scratch import scratch_path
 
 VERSIONS = "_versions"
-MAX_CHANGE_FOLDERS = 16
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,17 @@ class Table:
     so a batch that is repeated after a stop takes the place of its first attempt.
     """
 
-    def __init__(self, spark: SparkSession, path: str, batch_id: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        batch_id: int | None = None,
+        rows_per_file: int | None = None,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._batch_id = batch_id
+        self._write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._versions = Location(spark, f"{self.path}/{VERSIONS}")
         self._last_version = 0
         self._manifest: Manifest | None = None
@@ -104,6 +111,7 @@ class Table:
         """Add ``rows`` to the table, and return them as read from the written files."""
         manifest, added = self._manifest or Manifest(rows.schema.jsonValue(), []), self._store(rows)
         self._commit(replace(manifest, base=[*manifest.base, added]))
+        self._tidy()
         return self._read_files(rows.schema, self._paths([added]))
 
     def upsert(
@@ -123,21 +131,26 @@ class Table:
         changes = changes.withColumn("_version", F.lit(self._last_version + 1).cast("bigint"))
         folders = [*self._manifest.changes, self._store(changes)]
         self._commit(replace(self._manifest, changes=folders, key=list(key), notes=notes))
-        if len(folders) >= MAX_CHANGE_FOLDERS:
-            self._tidy()
+        self._tidy()
 
     def compact(self) -> None:
         """Rewrite the table into one plain folder that any Parquet reader can open."""
         self.replace(self.read(), **self.notes)
 
     def _tidy(self) -> None:
-        """Merge the change folders into one; rewrite the base only once they outgrow it."""
+        """Merge the later folders if they are many; rewrite the first only once they outgrow it."""
         manifest = self._current()
-        if self._size(manifest.changes) >= self._size(manifest.base):
+        first, *later = manifest.base + manifest.changes
+        if len(later) < MAX_FOLDERS:
+            return
+        if self._size(later) >= self._size([first]):
             self.compact()
-        else:
+        elif manifest.changes:
             merged = last_per_key(self._changes(), manifest.key, ["_version"])
             self._commit(replace(manifest, changes=[self._store(merged)]))
+        else:
+            merged = self._read_files(StructType.fromJson(manifest.schema), self._paths(later))
+            self._commit(replace(manifest, base=[first, self._store(merged)]))
 
     def _rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         manifest = self._current()
@@ -184,7 +197,7 @@ class Table:
         return sum(Location(self.spark, path).size() for path in self._paths(names))
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        rows.write.options(**self._write_options).parquet(path)
 
     def _read_files(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)

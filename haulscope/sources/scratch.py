@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from haulscope.session import runs_locally
-from haulscope.sources.files import Location
+from haulscope.sources.files import TemporaryFolder
 
-_folder_of_application: dict[str, str] = {}
+_folder_of_application: dict[str, TemporaryFolder] = {}
+_folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 _lock = Lock()
 
 
@@ -26,13 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder; what is put there lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _folder_of_application:
-            shared = Location(spark, shared_folder(spark))
-            _folder_of_application[application] = shared.temporary_subfolder("haulscope")
-    return f"{_folder_of_application[application]}/{label}-{uuid4().hex}"
+    """An unused path below the shared folder, whose contents last as long as the application."""
+    folder = _folder_of_block.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used in a block when it ends, as a job that never ends must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _folder_of_block.set(folder)
+    try:
+        yield
+    finally:
+        _folder_of_block.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,8 +59,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | None]:
     """Materialize, and evaluate one aggregate on the way: a loop's stop test at no extra pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"]
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _folder_of_application:
+            _folder_of_application[application] = TemporaryFolder(spark, shared_folder(spark))
+        return _folder_of_application[application]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.dates import month_of
@@ -10,7 +10,6 @@ from haulscope.functions.numbers import percent
 from haulscope.plans.dashboard.delivery import promised_deliveries
 from haulscope.plans.upkeep.corrections import VERSION_ORDER, newest_corrections
 from haulscope.schema import SHIPMENT_CORRECTIONS
-from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, read_table
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
@@ -35,7 +34,8 @@ def stream_on_time_rate(
         CURRENT: shipments.withColumns(uncorrected).select(*SHIPMENT_CORRECTIONS.columns),
         MONTHLY: _monthly_rates(_contributions(shipments, 1)),
     }
-    job.output.publish_all({n: rows for n, rows in starts.items() if not job.output.table(n).exists()})
+    missing = [name for name in starts if not job.output.table(name).exists()]
+    job.output.publish_all({name: starts[name] for name in missing})
     job.for_each_batch(job.read(source, "shipment_corrections"), _apply_corrections)
     return job.output.table(MONTHLY).read()
 
@@ -45,15 +45,9 @@ def _apply_corrections(corrections: DataFrame, output: Output) -> None:
     whole_row = F.struct(*SHIPMENT_CORRECTIONS.columns)
     offered = newest_corrections(corrections).select("shipment_id", whole_row.alias("new"))
     held = current.rows_of(corrections.select("shipment_id"))
-    new_version, old_version = (
-        F.struct(*(f"{side}.{name}" for name in VERSION_ORDER)) for side in ("new", "old")
-    )
-    # Null ranks lowest in a struct, so any correction is newer than a stored or absent row.
-    swaps = materialize(
-        offered.join(held.select("shipment_id", whole_row.alias("old")), "shipment_id", "left").where(
-            new_version > old_version
-        )
-    )
+    both = offered.join(held.select("shipment_id", whole_row.alias("old")), "shipment_id", "left")
+    # Null ranks lowest in a struct, so any correction is newer than an uncorrected or absent row.
+    swaps = materialize(both.where(_version("new") > _version("old")))
     added, dropped = swaps.select("new.*"), swaps.select("old.*")
     counts = (
         monthly.read()
@@ -61,11 +55,12 @@ def _apply_corrections(corrections: DataFrame, output: Output) -> None:
         .union(_contributions(added, 1))
         .union(_contributions(dropped, -1))
     )
-    concurrently(
-        output.spark,
-        lambda write: write(),
-        [lambda: current.upsert(added, ["shipment_id"]), lambda: monthly.replace(_monthly_rates(counts))],
-    )
+    current.upsert(added, ["shipment_id"])
+    monthly.replace(_monthly_rates(counts))
+
+
+def _version(row: str) -> Column:
+    return F.struct(*(f"{row}.{name}" for name in VERSION_ORDER))
 
 
 def _contributions(shipments: DataFrame, sign: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Live counts over a stream that is matched against the stored tables.
 
-The joins run per batch rather than in the stream. A batch is first summed per key, and adaptive
-execution can then broadcast it or split its hot keys; the stored side is read only in the batch's
-range of shipment ids. Each batch's counts are added to a small table of totals.
+The joins run per batch rather than in the stream. That way hot keys can be salted, and the stored
+shipments are read only in the batch's range of ids. Each batch's counts are added to a small table
+of totals, which is all the state there is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.logistics import event_time, is_delay, is_failure
 from haulscope.functions.numbers import percent
+from haulscope.operators.joins import attach
 from haulscope.operators.summaries import within_range_of
 from haulscope.plans.items import with_products
 from haulscope.plans.quality.validation import ORPHAN_CHECK
@@ -29,28 +30,33 @@ def stream_daily_delays(
 
     def count_batch(events: DataFrame, output: Output) -> None:
         shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")
-        per_shipment = (
-            events.groupBy("shipment_id", event_time().cast("date").alias("event_date"))
+        origins = with_origin(shipments.where(within_range_of(events, "shipment_id")), warehouses)
+        scans = events.select(
+            "event_id",
+            "shipment_id",
+            event_time().cast("date").alias("event_date"),
+            is_delay().alias("is_delay"),
+            is_failure().alias("is_failure"),
+        )
+        region = F.coalesce("origin_region", F.lit("Unknown")).alias("origin_region")
+        counts = (
+            attach(scans, origins, "shipment_id", "left")
+            .groupBy("event_date", region)
             .agg(
                 F.count("*").alias("event_count"),
-                F.count_if(is_delay()).alias("delay_count"),
-                F.count_if(is_failure()).alias("failed_count"),
+                F.count_if("is_delay").alias("delay_count"),
+                F.count_if("is_failure").alias("failed_count"),
             )
             .where(F.col("event_date").isNotNull())
         )
-        origins = with_origin(shipments.where(within_range_of(events, "shipment_id")), warehouses)
-        counts = (
-            per_shipment.join(origins.select("shipment_id", "origin_region"), "shipment_id", "left")
-            .drop("shipment_id")
-            .fillna({"origin_region": "Unknown"})
-        )
         table = output.table("daily_delays")
         table.replace(_added_to(table, counts, ["event_date", "origin_region"]))
 
     job.for_each_batch(job.read(source, "delivery_events"), count_batch)
     return job.result(
         "daily_delays",
-        "event_date date, origin_region string, event_count long, delay_count long, failed_count long",
+        "event_date date, origin_region string, event_count long, delay_count long, "
+        "failed_count long",
     )
 
 

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from haulscope.operators.summaries import no_rows
 from haulscope.schema import ALL_TABLES
-from haulscope.session import runs_locally, shuffle_partitions, using_settings
+from haulscope.session import runs_locally, shuffle_partitions, stored_bytes, using_settings
 from haulscope.sources.catalog import Source, is_published, parquet_path, read_table
 from haulscope.sources.files import Location
 from haulscope.sources.published import Output, Table
+from haulscope.sources.scratch import short_lived_scratch
 
-# A backlog is worked off in at least this many batches, and no batch takes more than this many files.
-BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 5000
-MAX_ROWS_PER_REPLAY_FILE = 200_000
+# A backlog is worked off in about three batches, or more if they would exceed the size limit.
+BACKLOG_SHARE_PER_BATCH = 0.4
+MAX_BYTES_PER_BATCH = 512 * 1024**3
+MIN_ROWS_PER_REPLAY_FILE = 200_000
 
 # State without a watermark grows with the data, so it is kept on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -30,9 +32,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings when it starts, so queries must start one at a time.
+_starting = Lock()
+
 
 class StreamJob:
-    """One streaming job with its output folder. Its progress is kept in ``_streams/<name>`` there."""
+    """One streaming job and its output folder, where ``_streams/<name>`` holds its progress."""
 
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None, every: str | None):
         self.spark = spark
@@ -49,12 +54,15 @@ class StreamJob:
         rows = read_table(self.spark, source, name)
         if rows.isStreaming:
             return rows
-        folder = self._watched_folder(source, name) or self._replay_folder(rows)
-        schema = ALL_TABLES[name].struct
-        backlog = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
-        per_batch = MAX_FILES_PER_BATCH if self._every else math.ceil(backlog / BACKLOG_BATCHES)
-        reader = self.spark.readStream.schema(schema)
-        return reader.option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH)).parquet(folder)
+        folder = self._watched_folder(source, name)
+        if folder is None:
+            parts = self._replayed(rows)
+            rows, folder = parts.read(), parts.folders()[0]
+        per_batch = MAX_BYTES_PER_BATCH
+        if not self._every:
+            per_batch = min(per_batch, int(stored_bytes(rows) * BACKLOG_SHARE_PER_BATCH) + 1)
+        reader = self.spark.readStream.schema(ALL_TABLES[name].struct)
+        return reader.option("maxBytesPerTrigger", per_batch).parquet(folder)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, Output], None]) -> None:
         """Call ``apply`` with each batch's new or updated rows.
@@ -64,14 +72,15 @@ class StreamJob:
         """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            apply(rows, Output(self.spark, self.output.path, batch_id))
+            with short_lived_scratch(self.spark):
+                apply(rows, Output(self.spark, self.output.path, batch_id))
 
         self.run(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 
     def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self._home}/checkpoint").trigger(**trigger)
-        with using_settings(self.spark, self._state_settings()):
+        with _starting, using_settings(self.spark, self._state_settings()):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -80,8 +89,7 @@ class StreamJob:
 
     def result(self, name: str, schema: StructType | str) -> DataFrame:
         """The ``schema`` columns of one of the job's tables; no rows before the first batch."""
-        empty = self.spark.createDataFrame([], schema)
-        table = self.output.table(name)
+        empty, table = no_rows(self.spark, schema), self.output.table(name)
         return table.read().select(*empty.columns) if table.exists() else empty
 
     def _watched_folder(self, source: Source, name: str) -> str | None:
@@ -90,32 +98,32 @@ class StreamJob:
         path = parquet_path(source, name)
         return path if Location(self.spark, path).is_folder() else None
 
-    def _replay_folder(self, rows: DataFrame) -> str:
-        files = sorted(rows.inputFiles())
-        stamp = [Location.from_uri(self.spark, file).modified_at() for file in files[:1]]
-        origin = hashlib.sha256(repr([files, stamp]).encode()).hexdigest()
-        parts = _Parts(self.spark, f"{self._home}/replay")
+    def _replayed(self, rows: DataFrame) -> Table:
+        """A copy of the rows in enough files for several batches that each keep all cores busy."""
+        count = rows.count()
+        origin = {"count": count, "bytes": stored_bytes(rows)}
+        per_batch = math.ceil(count * BACKLOG_SHARE_PER_BATCH)
+        per_core = max(per_batch // shuffle_partitions(self.spark), MIN_ROWS_PER_REPLAY_FILE)
+        parts = Table(self.spark, f"{self._home}/replay", rows_per_file=min(per_batch, per_core))
         if not parts.exists():
-            parts.replace(rows, origin=origin)
-        elif parts.notes["origin"] != origin:
+            parts.replace(rows, **origin)
+        elif parts.notes != origin:
             raise ValueError(
                 f"{self.output.path} holds the replay of another table. Use a new output folder, "
                 "or stream from a Parquet folder to which files are added."
             )
-        return parts.folders()[0]
+        return parts
 
     def _state_settings(self) -> dict[str, str]:
-        unset = {k: v for k, v in STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
+        """The state settings that the session has left open."""
+        settings = {
+            name: value
+            for name, value in STATE_SETTINGS.items()
+            if self.spark.conf.get(name, None) is None
+        }
         if runs_locally(self.spark):
             # Every partition opens its own state store, and idle ones are not merged.
             cores = self.spark.sparkContext.defaultParallelism
-            unset["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(self.spark)))
-        return unset
-
-
-class _Parts(Table):
-    """A copy of a table, cut in its stored order into enough files for several batches."""
-
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        per_file = min(math.ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_REPLAY_FILE)
-        rows.write.option("maxRecordsPerFile", per_file).parquet(path)
+            partitions = min(cores, shuffle_partitions(self.spark))
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        return settings

@@ -48,7 +48,8 @@ class _Draws(random.Random):
         return 3 if self.random() < 1 / 3 else self.randint(-1, known + known // 10)
 
     def category(self, allowed: tuple[str, ...], *others: str | None) -> str | None:
-        spoilt = [allowed[0].swapcase(), f"{allowed[-1]} ", f"\t{allowed[0]}", "unknown", "", *others]
+        misspelt = [allowed[0].swapcase(), f"{allowed[-1]} ", f"\t{allowed[0]}"]
+        spoilt = [*misspelt, "unknown", "", *others]
         return self.choice(spoilt if self.random() < 0.15 else [allowed[0], *allowed])
 
     def day(self) -> date:
@@ -59,8 +60,9 @@ class _Draws(random.Random):
         return self.choice(BROKEN_DATES) if self.random() < 0.2 else readable
 
     def time_as_text(self) -> str | None:
-        """Times lie around an hour that daylight saving skips, often exactly a week or month apart."""
-        offset = timedelta(days=self.choice([-30, -14, -7, -1, 0, 7, 30]), seconds=self.randrange(3))
+        """Times around an hour that daylight saving skips, often exactly a week or month apart."""
+        days = self.choice([-30, -14, -7, -1, 0, 7, 30])
+        offset = timedelta(days=days, seconds=self.randrange(3))
         readable = str(datetime(2024, 3, 10, 2, 30) + offset)
         return self.choice(BROKEN_TIMES) if self.random() < 0.15 else readable
 
@@ -77,10 +79,14 @@ class _Draws(random.Random):
 
     def product(self) -> dict:
         return {
-            "sku": self.choice(["A-1", " a-1", "é", "É", f"K-{self.randrange(150)}", f"{self.random():.6}"]),
+            "sku": self.choice(
+                ["A-1", " a-1", "é", "É", f"K-{self.randrange(150)}", f"{self.random():.6}"]
+            ),
             "product_name": self.choice([*ODD_TEXTS, "😀" * 150, "long " * 40]),
-            "product_category": self.choice(["tools", "Tools", "toys", f"rare {self.randrange(40)}"]),
-            "weight_kg": self.choice([None, 0, "-1.00", "0.01", "1.00", "1.00", "2.50", "999999.99"]),
+            "product_category": self.choice(
+                ["tools", "Tools", "toys", f"rare {self.randrange(40)}"]
+            ),
+            "weight_kg": self.choice([None, 0, -1, "0.01", 1, 1, "2.50", "999999.99"]),
             "unit_cost": self.choice(AMOUNTS),
             "fragile_flag": self.choice([True, False, None]),
             "created_at": self.choice([None, "2024-03-10 02:30:00", "2020-01-01 00:00:00.250"]),

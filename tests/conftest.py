@@ -1,16 +1,8 @@
 import pytest
 
-from haulscope.operators.skew import HOT_KEY_SETTING
 from haulscope.session import build_session, using_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import sample_data, write_tables
-
-# Makes small tables take the paths of large ones: shuffled joins, several partitions, hot keys.
-CLUSTER_LIKE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_KEY_SETTING: "25",
-}
+from tests.support import CLUSTER_LIKE, sample_data, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -56,7 +56,8 @@ def plain_load(csv_lines: list[dict]) -> Load:
 
 def _row(columns: tuple[Field, ...], header: str, line: str) -> dict:
     by_name = {column.name.replace("_", "").encode(): column for column in columns}
-    named = [by_name.get(n.strip(' "').replace("_", "").encode().lower()) for n in header.split(",")]
+    names = [name.strip(' "').replace("_", "").encode().lower() for name in header.split(",")]
+    named = [by_name.get(name) for name in names]
     if None in named or len(set(named)) < len(named):
         raise Refused("bad_header")
     texts = _split(line)

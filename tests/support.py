@@ -22,9 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from haulscope.operators.skew import HOT_KEY_SETTING
 from haulscope.schema import ALL_TABLES, DATE, TEXT, TIME, Field
 from haulscope.sources.published import Table
 
+# Makes small tables take the paths of large ones: shuffled joins, several partitions, hot keys.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_SETTING: "25",
+}
+
 
 def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
@@ -65,7 +73,8 @@ def land_file(folder: Path, name: str, rows: Sequence[dict]) -> None:
     """Add one file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    number = len(list(table.iterdir()))
+    pq.write_table(arrow_table(name, rows), table / f"part-{number:03d}.parquet")
 
 
 def stored_rows(folder: str, name: str) -> list[dict]:
@@ -96,7 +105,7 @@ def stopping_at(table: str, batch_id: int | None = None, committed: bool = False
             raise InterruptedError("stopped by the test")
 
     with patch.object(Table, "_commit", interrupted):
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+        with pytest.raises((OSError, StreamingQueryException), match="stopped by the test"):
             yield
 
 
@@ -123,7 +132,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in ALL_TABLES:
         path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

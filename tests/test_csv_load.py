@@ -26,8 +26,9 @@ from tests.support import (
 # Field texts made up for the test: sound ones by type, and ones that are corrupted or borderline.
 SOUND = {BIGINT: "7", INT: "181.0", DATE: "2024-02-29", TIME: "2024-03-10 02:30:00", FLAG: "True"}
 BORDERLINE = [
-    *("", '""', " ", '"', '"a"b', 'a"b', '"a""', '"a,b"', '"a""b"', '""""', "v2.0", "a\nb", "x" * 9000),
-    *("-0", "007", '"12"', "+1", " 1", "1 ", "1\n", "1.", ".5", "1.00", "181.5", "-4.0", "1e3", "١٢"),
+    *("", '""', " ", '"', '"a"b', 'a"b', '"a""', '"a,b"', '"a""b"', '""""', "v2.0", "a\nb"),
+    *("x" * 9000, "-0", "007", '"12"', "+1", " 1", "1 ", "1\n", "1.", ".5", "1.00", "181.5"),
+    *("-4.0", "1e3", "١٢"),
     *("2147483647", "2147483648", "-9223372036854775808", "9223372036854775808", "0" * 60 + "1"),
     *("0.005", "-0.005", "0.00" + "4" + "9" * 60, "999999.994", "999999.995", "9" * 50, "NaN"),
     *("FALSE", "t", "yes", "2023-02-29", "0001-01-01", "2024-1-1", "2024-01-01 24:00:00"),

@@ -60,7 +60,7 @@ def test_an_empty_warehouse_shows_zeros_but_an_uncounted_one_is_left_out(spark,
 
 
 def test_half_cents_round_away_from_zero(spark, source):
-    costs = [("2024-01-05", "0.28"), ("2024-01-06", "0.29"), ("2024-02-01", -1), ("2024-02-01", -1.01)]
+    costs = zip(["2024-01-05", "2024-01-06", "2024-02-01", "2024-02-01"], [0.28, 0.29, -1, -1.01])
     folder = source(shipments=records("shipment_date shipment_cost", *costs))
     assert tuples(jobs.cost_trend_monthly(spark, folder)) == [
         (date(2024, 1, 1), 2, 0.29, 0.29, Decimal("0.57")),

@@ -11,13 +11,15 @@ from tests.support import bag, duckdb_over, sample_data, stored_rows, tuples
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
 def folder(request):
-    return sample_data("sf0.1") if request.param == "sf0.1" else request.getfixturevalue(request.param)
+    name = request.param
+    return sample_data(name) if name == "sf0.1" else request.getfixturevalue(name)
 
 
 def test_active_customers(spark, folder):
     types = dict(tuples(stored_rows(folder, "customers"), "customer_id", "customer_type"))
     orders = defaultdict(list)
-    for customer, day in tuples(stored_rows(folder, "customer_orders"), "customer_id", "order_date"):
+    for order in stored_rows(folder, "customer_orders"):
+        customer, day = order["customer_id"], order["order_date"]
         for period in (f"{day:%Y-%m}", f"{day:%Y}", "all") if customer in types else ():
             orders[types[customer], period].append(customer)
 
@@ -70,9 +72,10 @@ def test_frequent_products_among_more_products_than_a_sketch_tracks(spark):
 
 
 def test_weighted_sample(spark, folder):
-    billed = {r["shipment_id"]: r for r in stored_rows(folder, "shipments") if (r["shipment_cost"] or 0) > 0}
+    shipments = stored_rows(folder, "shipments")
+    billed = {row["shipment_id"]: row for row in shipments if (row["shipment_cost"] or 0) > 0}
     drawn = tuples(jobs.weighted_shipment_sample(spark, folder))
-    assert sorted(number for number, _, _ in drawn) == list(range(1, math.ceil(len(billed) / 10) + 1))
+    assert sorted(row[0] for row in drawn) == list(range(1, math.ceil(len(billed) / 10) + 1))
     assert all(billed[key]["shipment_cost"] == cost for _, key, cost in drawn)
 
     for group_of in (
@@ -95,7 +98,8 @@ def test_sampled_quality_rates(spark, folder):
         """
         SELECT count(*) AS total,
                avg((carrier IS NULL)::INT) AS null_carrier,
-               avg((shipment_id NOT IN (SELECT shipment_id FROM delivery_events))::INT) AS missing_events,
+               avg((shipment_id NOT IN (SELECT shipment_id FROM delivery_events))::INT)
+                   AS missing_events,
                avg(ifnull(try_strptime(actual_delivery, '%Y-%m-%d') < shipment_date, false)::INT)
                    AS impossible_date,
                avg((shipment_id IN (SELECT shipment_id FROM shipment_items

@@ -34,13 +34,15 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
     rows = [("2024-03-10 01:30:00", "2024-03-10 02:30:00"), ("1969-12-31 23:59:59", None)]
     gap = seconds_between(text_time("a"), text_time("b"))
     assert evaluate(spark, gap, "a string, b string", rows) == [3600, None]
-    assert evaluate(spark, period_of(text_time("a"), 86400), "a string, b string", rows) == [19792, -1]
+    day_number = period_of(text_time("a"), 86400)
+    assert evaluate(spark, day_number, "a string, b string", rows) == [19792, -1]
 
 
 @pytest.mark.parametrize("places", [0, 1, 2, 4])
 def test_ratios_are_rounded_from_their_exact_value(spark, places):
     draw = random.Random(places)
-    cases = [("0.57", 2), ("2.01", 2), ("-5.35", 2), ("-5", 2), ("5", -2), ("4999999999999999.99", 10**16)]
+    cases = [("0.57", 2), ("2.01", 2), ("-5.35", 2), ("-5", 2), ("5", -2)]
+    cases += [("4999999999999999.99", 10**16)]
     cases += [(f"{draw.randint(-9999, 9999)}e-2", draw.choice([3, 8, 40, 200])) for _ in range(300)]
 
     def by_hand(numerator: str, denominator: int) -> float:
@@ -62,7 +64,8 @@ def test_a_value_on_the_tolerance_is_within_it(spark):
     pairs = [("1.61", "1.40"), ("1.62", "1.40"), ("-1.19", "-1.40"), ("0.01", "0")]
     rows = [tuple(map(Decimal, pair)) for pair in pairs]
     is_off = off_by_more_than(F.col("v"), F.col("y"), 15)
-    assert evaluate(spark, is_off, "v decimal(4,2), y decimal(4,2)", rows) == [False, True, False, True]
+    verdicts = evaluate(spark, is_off, "v decimal(4,2), y decimal(4,2)", rows)
+    assert verdicts == [False, True, False, True]
 
 
 def test_only_ascii_case_and_plain_spaces_are_ignored(spark):

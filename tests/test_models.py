@@ -63,7 +63,7 @@ def test_predicted_days_beat_the_promise(spark, sample, out):
 
 @pytest.mark.parametrize("job", [jobs.predict_late_delivery, jobs.predict_delivery_days])
 def test_the_outcomes_of_scored_shipments_affect_no_prediction(spark, awkward, job):
-    all_late = F.when(F.year("shipment_date") >= 2024, "2025-01-01").otherwise(F.col("actual_delivery"))
+    all_late = F.expr("if(year(shipment_date) >= 2024, '2025-01-01', actual_delivery)")
     other_outcomes = altered(spark, awkward, "shipments", actual_delivery=all_late)
     before = {row[0]: row[-1] for row in tuples(job(spark, awkward))}
     after = {row[0]: row[-1] for row in tuples(job(spark, other_outcomes))}
@@ -126,7 +126,8 @@ def test_customers_with_equal_habits_share_one_segment(spark, source):
 def test_the_forecast_beats_last_years_mean_without_seeing_the_year(spark, out):
     folder = sample_data("sf0.1")
     regions = dict(tuples(stored_rows(folder, "warehouses"), "warehouse_id", "region"))
-    orders = tuples(stored_rows(folder, "customer_orders"), "fulfillment_warehouse_id", "order_date")
+    columns = ["fulfillment_warehouse_id", "order_date"]
+    orders = tuples(stored_rows(folder, "customer_orders"), *columns)
     daily = Counter((regions.get(warehouse), day) for warehouse, day in orders)
     last_year = defaultdict(float)
     for (region, day), count in daily.items():
@@ -138,10 +139,12 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_year(spark, out):
     error = sum(abs(predicted - actual) for _, _, actual, predicted in forecast)
     naive_error = sum(abs(last_year[region] - actual) for region, _, actual, _ in forecast)
     assert error <= 0.7 * naive_error
-    assert published(spark, out, "order_forecast_quality").first() == pytest.approx((error, naive_error))
+    quality = published(spark, out, "order_forecast_quality").first()
+    assert quality == pytest.approx((error, naive_error))
 
     moved = F.least("order_date", F.lit(date(2024, 1, 1)))
-    blind = jobs.forecast_daily_orders(spark, altered(spark, folder, "customer_orders", order_date=moved))
+    other_year = altered(spark, folder, "customer_orders", order_date=moved)
+    blind = jobs.forecast_daily_orders(spark, other_year)
     assert [row[3] for row in sorted(tuples(blind))] == pytest.approx([row[3] for row in forecast])
 
 

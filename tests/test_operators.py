@@ -36,14 +36,15 @@ def test_one_row_per_key_with_nulls_lowest(spark):
 
 
 def test_positions_and_running_totals_cross_partitions(spark, draw):
-    rows = [(key, draw.choice([0, 0, draw.randint(-50, 50)])) for key in draw.sample(range(999), 500)]
+    keys = draw.sample(range(999), 500)
+    rows = [(key, draw.choice([0, 0, draw.randint(-50, 50)])) for key in keys]
     expected = sorted(rows, key=lambda row: (-row[1], row[0]))
     totals = list(accumulate(amount for _, amount in expected))
     table, order = frame(spark, "id long, amount long", rows), [F.desc("amount"), "id"]
 
     numbered = number_rows(table, order)
     assert numbered.count == 500
-    assert tuples(numbered.rows.orderBy("position")) == [(*r, n + 1) for n, r in enumerate(expected)]
+    assert bag(numbered.rows) == Counter((*row, n) for n, row in enumerate(expected, start=1))
     totalled = running_total(table, order, "amount")
     assert totalled.total == totals[-1]
     assert tuples(totalled.rows.orderBy("position"), "running_total") == [(t,) for t in totals]
@@ -65,13 +66,15 @@ def test_percentiles_interpolate_like_numpy(spark, draw, band_width):
     rows += [(draw.choice("ab"), draw.randint(-99, 99), draw.randint(1, 3)) for _ in range(200)]
     points = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
     table = frame(spark, "k string, v long, w long", rows)
-    found = {row[0]: row[1:] for row in tuples(describe(table, ["k"], "v", points, "w", band_width))}
+    described = describe(table, ["k"], "v", points, "w", band_width)
+    found = {row[0]: row[1:] for row in tuples(described)}
 
     assert set(found) == {key for key, _, _ in rows}
     for key, figures in found.items():
         values = [value for k, value, times in rows if k == key for _ in range(times)]
         assert figures[:4] == (len(values), sum(values), min(values), max(values))
-        assert list(map(float, figures[4:])) == pytest.approx(np.quantile(values, [*points.values()]))
+        by_numpy = np.quantile(values, list(points.values()))
+        assert list(map(float, figures[4:])) == pytest.approx(by_numpy)
 
 
 def test_long_ranges_are_expanded_in_several_tasks(spark):
@@ -82,7 +85,9 @@ def test_long_ranges_are_expanded_in_several_tasks(spark):
 
 
 @pytest.mark.parametrize("tickets_to_sort", [0, sampling.TICKETS_TO_SORT])
-@pytest.mark.parametrize(("size", "share"), [(19, "0.05"), (20, "0.05"), (60_001, "0.09"), (50, "1")])
+@pytest.mark.parametrize(
+    ("size", "share"), [(19, "0.05"), (20, "0.05"), (60_001, "0.09"), (50, "1")]
+)
 def test_an_exact_share_is_chosen(spark, monkeypatch, size, share, tickets_to_sort):
     monkeypatch.setattr(sampling, "TICKETS_TO_SORT", tickets_to_sort)
     rows = spark.range(size)
@@ -150,7 +155,8 @@ def test_trips_are_taken_only_after_arriving(spark):
 @pytest.mark.parametrize("min_baskets", [1, 3, 5])
 def test_pair_counts_are_exact_for_baskets_of_every_size(spark, draw, min_baskets):
     baskets = [draw.sample(range(25), draw.randint(1, 6)) for _ in range(120)]
-    baskets += [draw.sample(range(220), n) for n in (TILE_ITEMS, 65, 65, 90, 129, 129, 150, 200, 220)]
+    big_sizes = (TILE_ITEMS, 65, 65, 90, 129, 129, 150, 200, 220)
+    baskets += [draw.sample(range(220), size) for size in big_sizes]
     lines = [(number, item) for number, items in enumerate(baskets) for item in items + items[:2]]
     singles = Counter(item for items in baskets for item in items)
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from haulscope.session import concurrently
 from haulscope.sources import scratch
 from haulscope.sources.catalog import read_table
 from haulscope.sources.published import Output, Table
-from tests.support import frame, published, tuples
+from tests.support import frame, tuples
 
 
 def pairs(spark, *rows):
@@ -20,7 +21,7 @@ def contents(spark, path):
 
 def test_a_failed_write_leaves_the_previous_table(spark, out):
     Table(spark, out).replace(pairs(spark, (1, "old")))
-    doomed = spark.range(8).select("id", F.when(F.col("id") == 7, F.raise_error("stop")).otherwise(1))
+    doomed = spark.range(8).selectExpr("if(id = 7, raise_error('stop'), id) AS k")
     with pytest.raises(PySparkException, match="stop"):
         Table(spark, out).replace(doomed)
     assert contents(spark, out) == [(1, "old")]
@@ -45,11 +46,12 @@ def test_a_second_writer_is_refused(spark, out):
 
 @pytest.mark.parametrize("base_rows", [3, 3000])
 def test_upserts_and_removals_survive_tidying(spark, out, monkeypatch, base_rows):
-    monkeypatch.setattr(published, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr("haulscope.sources.published.MAX_FOLDERS", 3)
     expected = {key: f"base {key}" for key in range(base_rows)}
     Table(spark, out).upsert(pairs(spark, *expected.items()), ["k"])
     for step, (changed, removed) in enumerate([(0, 1), (-1, 0), (1, 2), (0, -1)]):
-        Table(spark, out).upsert(pairs(spark, (changed, str(step))), ["k"], pairs(spark, (removed, "")))
+        changes, removals = pairs(spark, (changed, str(step))), pairs(spark, (removed, ""))
+        Table(spark, out).upsert(changes, ["k"], removals)
         expected[changed] = str(step)
         del expected[removed]
         assert contents(spark, out) == sorted(expected.items())
@@ -62,6 +64,17 @@ def test_upserts_and_removals_survive_tidying(spark, out, monkeypatch, base_rows
     assert sorted(tuples(spark.read.parquet(*table.folders()))) == sorted(expected.items())
 
 
+def test_appended_folders_are_merged_without_rewriting_a_large_first_one(spark, out, monkeypatch):
+    monkeypatch.setattr("haulscope.sources.published.MAX_FOLDERS", 2)
+    table = Table(spark, out)
+    table.append(spark.range(5000))
+    (first,) = table.folders()
+    for number in (5000, 5001):
+        assert tuples(table.append(spark.range(number, number + 1))) == [(number,)]
+    assert table.folders()[:-1] == [first]
+    assert contents(spark, out) == [(number,) for number in range(5002)]
+
+
 def test_a_repeated_batch_takes_the_place_of_its_first_attempt(spark, out):
     Table(spark, out, batch_id=0).append(pairs(spark, (0, "kept")))
     Table(spark, out, batch_id=1).append(pairs(spark, (1, "first attempt")))
@@ -82,6 +95,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
         assert Path(file.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_short_lived_scratch_frees_only_its_own_files(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        (freed,) = concurrently(spark, scratch.materialize, [spark.range(3)])
+    assert kept.count() == 3
+    assert not any(Path(file.removeprefix("file://")).exists() for file in freed.inputFiles())
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     class ClusterSession:
         conf = {}

@@ -20,10 +20,13 @@ DEFECTS = {
 
 
 @pytest.mark.parametrize(
-    ("upper_end", "expected"), [(25, (2, 2, "ALL CHECKS PASSED")), (24.99, (1, 2, "1 CHECK(S) FAILED"))]
+    ("upper_end", "expected"),
+    [(25, (2, 2, "ALL CHECKS PASSED")), (24.99, (1, 2, "1 CHECK(S) FAILED"))],
 )
-def test_bands_include_their_ends_and_failures_are_only_reported(spark, source, out, upper_end, expected):
-    folder = source(shipments=[{"carrier": carrier} for carrier in (None, "", "unknown", "Zephmarq")])
+def test_bands_include_their_ends_and_failures_are_only_reported(
+    spark, source, out, upper_end, expected
+):
+    folder = source(shipments=[{"carrier": name} for name in (None, "", "unknown", "Zephmarq")])
     measure = measures.nulls_in("shipments", "carrier")
     checks = [Check("enough", measure, 25, 100), Check("few", measure, 0, upper_end)]
     jobs.validate_quality_checks(spark, folder, out, checks)
@@ -98,7 +101,8 @@ def test_planting_ignores_the_row_order(spark, awkward):
         name: rows.repartition(3).sortWithinPartitions(F.desc(rows.columns[0]))
         for name, rows in source_tables(spark, awkward).items()
     }
-    assert bag(jobs.plant_test_defects(spark, reordered)) == bag(jobs.plant_test_defects(spark, awkward))
+    in_stored_order = bag(jobs.plant_test_defects(spark, awkward))
+    assert bag(jobs.plant_test_defects(spark, reordered)) == in_stored_order
 
 
 def test_the_checks_notice_the_planted_defects(spark, sample):
@@ -110,4 +114,5 @@ def test_the_checks_notice_the_planted_defects(spark, sample):
 
 
 def test_nothing_is_planted_in_empty_tables(spark, empty):
-    assert bag(jobs.planted_defect_detection(spark, empty)) == {(d, 0, 0, 0, False): 1 for d in DEFECTS}
+    expected = Counter((defect, 0, 0, 0, False) for defect in DEFECTS)
+    assert bag(jobs.planted_defect_detection(spark, empty)) == expected

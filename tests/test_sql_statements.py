@@ -38,7 +38,7 @@ def test_statements_run_in_order_and_each_result_is_stored(spark, source, out):
 
 def test_a_failing_statement_is_named_and_earlier_results_stay(spark, empty, out):
     with pytest.raises(StatementError, match=r"Statement 2 \(broken\)"):
-        jobs.run_sql_statements(spark, empty, out, "SELECT 7;\n-- name: broken\nSELECT x FROM products")
+        jobs.run_sql_statements(spark, empty, out, "SELECT 7;\n-- name: broken\nSELECT nothing")
     assert tuples(published(spark, out, "statements/statement_1")) == [(7,)]
 
 
@@ -46,8 +46,9 @@ def test_a_failing_statement_is_named_and_earlier_results_stay(spark, empty, out
 def test_the_bundled_statements_agree_with_the_validation_run(spark, request, data):
     folder = request.getfixturevalue(data)
     connection = duckdb_over(folder)
-    checks = {r[0]: r[1:4] for r in connection.sql(equivalent_sql(jobs.validate_quality_checks)).fetchall()}
-    counts = {r[0]: r[1] for r in connection.sql(equivalent_sql(jobs.validate_row_counts)).fetchall()}
+    report = connection.sql(equivalent_sql(jobs.validate_quality_checks)).fetchall()
+    sizes = connection.sql(equivalent_sql(jobs.validate_row_counts)).fetchall()
+    checks, counts = {row[0]: row[1:4] for row in report}, {row[0]: row[1] for row in sizes}
     for _, name, row in tuples(jobs.run_sql_statements(spark, folder)):
         first, second, *others = json.loads(row).values()
         if name == "row_counts":

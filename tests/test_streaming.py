@@ -41,7 +41,7 @@ def scans(*rows):
         (jobs.stream_on_time_rate, "current_shipments", False),
     ],
 )
-def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, awkward, out, job, table, committed):
+def test_a_stop_in_a_batch_loses_and_doubles_nothing(spark, awkward, out, job, table, committed):
     with stopping_at(table, batch_id=1, committed=committed):
         job(spark, awkward, out)
     assert_same_as_sql(job(spark, awkward, out), duckdb_over(awkward), equivalent_sql(job))
@@ -63,7 +63,8 @@ def test_a_delivery_may_arrive_in_an_earlier_run_than_its_pickup(spark, tmp_path
         land_file(tmp_path, "delivery_events", scans(*rows))
         return sorted(tuples(jobs.stream_pickup_to_delivery(spark, str(tmp_path), out)))
 
-    assert run((1, 7, "delivered", "2024-01-31 00:00:00"), (2, 7, "delivered", "2024-01-31 00:00:01")) == []
+    assert run((1, 7, "delivered", "2024-01-31 00:00:00")) == []
+    assert run((2, 7, "delivered", "2024-01-31 00:00:01")) == []
     assert run((3, 7, "picked", "2024-01-01 00:00:00")) == [(3, 1, 7, 720 * 3600)]
     assert run((4, 7, "picked", "2024-01-31 00:00:01")) == [(3, 1, 7, 720 * 3600), (4, 2, 7, 0)]
 
@@ -123,7 +124,8 @@ def test_an_earlier_csv_file_displaces_a_loaded_row(spark, tmp_path, out):
     later = csv_file(9, "shipments", f"{header},shipment_status", "1,90,2024-01-01,")
     assert loaded_after(csv_file(1, "products", "product_id", "1")) == []
     assert loaded_after(later) == [(90, None)]
-    assert loaded_after(csv_file(2, "shipments", header, "1,20,2024-01-01") + later) == [(20, "in_transit")]
+    earlier = csv_file(2, "shipments", header, "1,20,2024-01-01")
+    assert loaded_after(earlier + later) == [(20, "in_transit")]
     quarantine = published(spark, out, "landed_rejected_lines")
     assert tuples(quarantine, "file_id", "line_no", "reason") == [(9, 2, "duplicate_key")]
 
