@@ -6,9 +6,11 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 from haulscope import jobs
 from haulscope.session import build_session
 from haulscope.sources.published import Table
@@ -20,6 +22,7 @@ CONVERTERS: dict[str, Callable[[str], object]] = {
     "int": int,
     "float": float,
     "date": date.fromisoformat,
+    "datetime | None": datetime.fromisoformat,
     "Mapping[str, int]": json.loads,
 }
 
@@ -48,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def show_table(spark, source: str):
+def show_table(spark: SparkSession, source: str) -> DataFrame:
     """Print a published table; the source is the table's own folder."""
     return Table(spark, source).read()
 

@@ -22,10 +22,6 @@ def is_delivered() -> Column:
     return F.col("shipment_status") == "delivered"
 
 
-def arrived_before_leaving() -> Column:
-    return actual_date() < F.col("shipment_date")
-
-
 def is_delay() -> Column:
     """Whether a scan gives any reason but ``none``; null if it gives no reason."""
     return F.col("delay_reason") != "none"

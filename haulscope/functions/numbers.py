@@ -63,7 +63,7 @@ def off_by_more_than(value: Column, yardstick: Column, percentage: int) -> Colum
     return F.abs(value - yardstick) * 100 > F.abs(yardstick) * percentage
 
 
-def clamp(value: Column, lowest: int, highest: int) -> Column:
+def clamp(value: Column, lowest: Column | int, highest: Column | int) -> Column:
     """The value held within a range; ``lowest`` if it is null."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 

@@ -37,6 +37,7 @@ from haulscope.plans.estimates.sketches import (
     approx_cost_percentiles,
     approx_frequent_products,
 )
+from haulscope.plans.insights.customers import customer_cohort_retention, order_concentration
 from haulscope.plans.insights.facts import shipment_fact_table
 from haulscope.plans.insights.freight import (
     freight_cost_audit,
@@ -48,10 +49,13 @@ from haulscope.plans.insights.journeys import (
     event_transition_times,
     primary_delay_reason_by_season,
 )
-from haulscope.plans.insights.products import co_shipped_product_pairs, product_abc_classes
+from haulscope.plans.insights.products import (
+    category_attribute_profile,
+    co_shipped_product_pairs,
+    product_abc_classes,
+)
 from haulscope.plans.insights.service import (
     carrier_scorecard,
-    customer_cohort_retention,
     expand_claim_units,
     perfect_order_rate,
 )
@@ -74,7 +78,7 @@ from haulscope.plans.quality.audits import (
     schema_constraint_audit,
     text_date_audit,
 )
-from haulscope.plans.quality.defects import plant_test_defects, planted_defect_detection
+from haulscope.plans.quality.defects import plant_test_defects
 from haulscope.plans.quality.panels import (
     quality_duplicate_skus,
     quality_impossible_dates,
@@ -86,6 +90,7 @@ from haulscope.plans.quality.panels import (
     quality_summary,
     quality_weight_mismatches,
 )
+from haulscope.plans.quality.trend import quality_trend_monthly
 from haulscope.plans.quality.validation import validate_quality_checks, validate_row_counts
 from haulscope.plans.transfer.csv_export import check_csv_export, export_tables_csv
 from haulscope.plans.transfer.csv_load import (
@@ -130,6 +135,7 @@ __all__ = [
     "approx_frequent_products",
     "backfill_shipment_weights",
     "carrier_scorecard",
+    "category_attribute_profile",
     "check_csv_export",
     "clean_shipments",
     "co_shipped_product_pairs",
@@ -172,13 +178,13 @@ __all__ = [
     "merge_duplicate_skus",
     "merge_tracking_status",
     "on_time_rate_monthly",
+    "order_concentration",
     "order_shipment_groups",
     "order_volume_by_customer_type",
     "order_volume_monthly",
     "orders_per_customer_percentiles",
     "perfect_order_rate",
     "plant_test_defects",
-    "planted_defect_detection",
     "predict_delivery_days",
     "predict_late_delivery",
     "primary_delay_reason_by_season",
@@ -191,6 +197,7 @@ __all__ = [
     "quality_orphan_products",
     "quality_past_requested_dates",
     "quality_summary",
+    "quality_trend_monthly",
     "quality_weight_mismatches",
     "recompute_stock_status",
     "refresh_corrected_cost_months",

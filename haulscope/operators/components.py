@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.chance import ticket
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two bigint columns. The component is named after an arbitrary one of its nodes.
 
-    In each pass every node moves to the node with the lowest random ticket among itself and its
-    neighbours. The graph shrinks by a constant factor on average, so a chain of any length takes a
+    In each pass every node moves to the best-ranked node among itself and its neighbours. With
+    random ranks the graph shrinks by a constant factor on average, so a chain of any length takes a
     logarithmic number of passes, each smaller than the last. A node with very many neighbours is
     reduced before the shuffle when choosing, and salted when renaming.
     """
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not remaining:
         return edges.toDF("node", "component")
     while remaining:
-        move = materialize(_choose_targets(edges, seed=len(moves)))
+        move = materialize(_choose_targets(edges, len(moves)))
         moves.append(move)
         moved = edges
         for end in edges.columns:
@@ -61,11 +61,19 @@ def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialize_and_measure(simple.where("low < high").distinct(), F.count("*"))
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    low_wins = ticket("low", seed, "contract") < ticket("high", seed, "contract")
+def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    low_wins = _rank("low", pass_no) < _rank("high", pass_no)
     offers = edges.select(
         F.when(low_wins, F.col("low")).otherwise(F.col("high")).alias("target"),
         F.explode(F.array("low", "high")).alias("node"),
     )
-    best = F.min_by("target", ticket("target", seed, "contract"))
-    return offers.groupBy("node").agg(best.alias("target"))
+    return offers.groupBy("node").agg(F.min_by("target", _rank("target", pass_no)).alias("target"))
+
+
+def _rank(node: str, pass_no: int) -> Column:
+    """First the id, which collapses the star around each anchor; then random ranks.
+
+    These are kept for two passes: a hub takes the best rank around it in the first, and so draws
+    all its neighbours in the second.
+    """
+    return F.col(node) if pass_no == 0 else ticket(node, (pass_no + 1) // 2, "contraction")

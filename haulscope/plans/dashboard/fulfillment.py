@@ -34,16 +34,17 @@ def count_waits(spark: SparkSession, source: Source, *details: str) -> DataFrame
     )
     arrivals = shipments.where(is_delivered()).select("shipment_id", actual_date().alias("arrival"))
     prioritised = orders.where(F.col("order_priority").isNotNull())
-    waits = (
+    if "customer_type" in details:
+        customers = read_table(spark, source, "customers")
+        prioritised = attach(prioritised, customers, "customer_id", "left")
+    return (
         attach(attach(links, arrivals, "shipment_id"), prioritised, "order_id", like=links)
         .withColumn("month", month_of("order_date"))
         .withColumn("days", days_between("order_date", "arrival"))
         .where(F.col("days") >= 0)
+        .groupBy("order_priority", *details, "days")
+        .agg(F.count("*").alias("links"))
     )
-    if "customer_type" in details:
-        customers = read_table(spark, source, "customers")
-        waits = attach(waits, customers, "customer_id", "left", like=orders)
-    return waits.groupBy("order_priority", *details, "days").agg(F.count("*").alias("links"))
 
 
 def waits_by_priority(waits: DataFrame) -> DataFrame:

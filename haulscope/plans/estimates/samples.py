@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.chance import DEFAULT_SEED, uniform
-from haulscope.functions.logistics import arrived_before_leaving
-from haulscope.functions.numbers import cents, ratio
-from haulscope.operators.joins import attach, mark_matches
+from haulscope.functions.numbers import cents
 from haulscope.operators.sampling import draw_by_weight
+from haulscope.plans.quality.trend import SHIPMENT_DEFECTS, defect_shares, with_defect_flags
 from haulscope.sources.catalog import Source, read_table, read_tables
 
 SAMPLE_SHARE = 0.1
@@ -41,22 +40,12 @@ def sampled_quality_rates(
         spark, source, "shipments", "shipment_items", "products", "delivery_events"
     )
     is_drawn = uniform("shipment_id", seed, "quality sample") < share
-    orphans = attach(items.where(is_drawn), products, "product_id", "left_anti")
-    sample = shipments.where(is_drawn)
-    sample = mark_matches(sample, events.where(is_drawn), "shipment_id", "scanned")
-    sample = mark_matches(sample, orphans, "shipment_id", "has_orphan")
-    defects = {
-        "null_carrier": F.col("carrier").isNull(),
-        "missing_events": ~F.col("scanned"),
-        "impossible_date": arrived_before_leaving(),
-        "has_orphan_item": F.col("has_orphan"),
-    }
+    sample = with_defect_flags(
+        shipments.where(is_drawn), items.where(is_drawn), products, events.where(is_drawn)
+    )
     return (
-        sample.agg(
-            F.count("*").alias("sample_size"),
-            *(ratio(F.count_if(has), F.count("*")).alias(name) for name, has in defects.items()),
-        )
-        .unpivot("sample_size", list(defects), "check_name", "estimated_share")
+        sample.agg(F.count("*").alias("sample_size"), *defect_shares())
+        .unpivot("sample_size", SHIPMENT_DEFECTS, "check_name", "estimated_share")
         .withColumn("total_shipments", shipments.agg(F.count("*")).scalar())
         .select("check_name", "total_shipments", "sample_size", "estimated_share")
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import amount_or_zero, ratio
+from haulscope.operators.joins import attach
 from haulscope.operators.ordering import running_total
 from haulscope.operators.pairs import frequent_pairs
-from haulscope.sources.catalog import Source, read_tables
+from haulscope.sources.catalog import Source, read_table, read_tables
 
 # The percentages of all shipped value at which classes A and B end.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
@@ -48,11 +49,8 @@ def co_shipped_product_pairs(
     ``lift`` tells how many times more often they do than chance would have it.
     """
     items, products = read_tables(spark, source, "shipment_items", "products")
-    lines = (
-        items.where(F.col("quantity") > 0)
-        .join(products, "product_id", "left_semi")
-        .selectExpr("shipment_id AS basket", "product_id AS item")
-    )
+    catalogued = attach(items.where(F.col("quantity") > 0), products, "product_id", "left_semi")
+    lines = catalogued.selectExpr("shipment_id AS basket", "product_id AS item")
     pairs, baskets = frequent_pairs(lines, min_shipments)
     by_chance = F.col("count_a").cast("double") * F.col("count_b")
     return pairs.select(
@@ -63,3 +61,25 @@ def co_shipped_product_pairs(
         "count_b",
         (F.col("pair_count").cast("double") * baskets / by_chance).alias("lift"),
     )
+
+
+def category_attribute_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """The log-normal law that weight and cost follow in each category, and their range.
+
+    Half of a category's positive values should lie below ``typical``, and about two thirds within
+    a factor of ``spread`` of it. That tells a plausible catalogue entry from a mistyped one.
+    """
+    value = F.col("value").cast("double")
+    return (
+        read_table(spark, source, "products")
+        .unpivot("product_category", ["weight_kg", "unit_cost"], "attribute", "value")
+        .where(F.col("value") > 0)
+        .groupBy("product_category", "attribute")
+        .agg(
+            F.count("*").alias("products"),
+            F.exp(F.avg(F.ln(value))).alias("typical"),
+            F.exp(F.stddev_pop(F.ln(value))).alias("spread"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
+    )

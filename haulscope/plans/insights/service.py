@@ -113,22 +113,3 @@ def expand_claim_units(spark: SparkSession, source: Source) -> DataFrame:
     return expand_range(claimed, F.lit(1), F.col("quantity"), "unit_no").select(
         "shipment_item_id", F.col("unit_no").cast("int"), "shipment_id", "product_id", "unit_cost"
     )
-
-
-def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """How many customers of each type order again in each month after their first order."""
-    orders, customers = read_tables(spark, source, "customer_orders", "customers")
-    # Both windows see at most one row per calendar month.
-    own_months = Window.partitionBy("customer_id")
-    cohort = ["customer_type", "cohort_month"]
-    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
-    return (
-        orders.select("customer_id", month_of("order_date"))
-        .distinct()
-        .withColumn("cohort_month", F.min("month").over(own_months))
-        .join(customers, "customer_id")
-        .groupBy(*cohort, months_since)
-        .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy(*cohort)))
-        .withColumn("retention", ratio(F.col("active_customers"), F.col("cohort_size")))
-    )

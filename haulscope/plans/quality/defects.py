@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.chance import DEFAULT_SEED, ticket, uniform_int
 from haulscope.functions.logistics import actual_date
-from haulscope.functions.text import look_up
 from haulscope.operators.ordering import number_rows
 from haulscope.operators.sampling import exact_share
 from haulscope.operators.summaries import union_all
 from haulscope.plans.items import with_products
-from haulscope.plans.quality import measures, panels
 from haulscope.schema import PRODUCTS, SHIPMENTS, SHIPMENT_ITEMS, TableSchema
 from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, read_tables
@@ -31,14 +29,6 @@ SHARES = {
 MAX_DAYS_EARLY = 9
 MAX_IDS_ABOVE_CATALOGUE = 4999
 
-# The measure that should notice each defect.
-WATCHED_BY = {
-    "null_carrier": measures.nulls_in("shipments", "carrier"),
-    "impossible_date": panels.IMPOSSIBLE_DATES.measure,
-    "orphan_product": measures.ORPHAN_ITEMS,
-    "duplicate_sku": measures.SURPLUS_PRODUCTS,
-}
-
 
 @dataclass(frozen=True)
 class Change:
@@ -102,36 +92,6 @@ def plant_test_defects(
     return Output(spark, output_dir).publish_all(tables)["planted_defects"]
 
 
-def planted_defect_detection(
-    spark: SparkSession, source: Source, output_dir: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Plant test defects, then show what each quality measure counts before and after.
-
-    A defect is ``noticed`` if its measure rises. The rise can fall short of ``planted``, because a
-    changed row may have been bad already.
-    """
-    output = Output(spark, output_dir)
-    log = plant_test_defects(spark, source, output.path, seed)
-    defect = look_up(F.col("measure"), {m.name: name for name, m in WATCHED_BY.items()})
-
-    def found(tables: Source, name: str) -> DataFrame:
-        readings = measures.take_measures(spark, tables, *WATCHED_BY.values())
-        return readings.select(defect.alias("defect"), F.col("bad_count").alias(name))
-
-    return (
-        found(source, "found_before")
-        .join(found(f"{output.path}/test_copies", "found_after"), "defect")
-        .join(log.groupBy("defect").count(), "defect", "left")
-        .select(
-            "defect",
-            F.zeroifnull("count").alias("planted"),
-            "found_before",
-            "found_after",
-            (F.col("found_after") > F.col("found_before")).alias("noticed"),
-        )
-    )
-
-
 def _choose(eligible: DataFrame, key: str, defect: str, seed: int) -> Column:
     return exact_share(eligible, ticket(key, seed, defect), SHARES[defect])
 

@@ -148,6 +148,14 @@ def test_integers_are_repaired_but_text_is_not(spark, source):
     ]
 
 
+def test_only_an_absent_creation_time_takes_the_load_time(spark, source):
+    header, noon = "product_id,sku,product_name,product_category", datetime(2025, 1, 2, 12)
+    lines = csv_file(1, "products", header, "1,A,Saw,tools")
+    lines += csv_file(2, "products", f"{header},created_at", "2,B,Axe,tools,")
+    loaded = jobs.load_products_csv(spark, source(csv_lines=lines), load_time=noon)
+    assert sorted(tuples(loaded, "product_id", "created_at")) == [(1, noon), (2, None)]
+
+
 def test_load_and_validate_after_a_stop(spark, sample, out, tmp_path):
     with stopping_at("shipment_items"):
         jobs.load_and_validate_extract(spark, sample, out)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from haulscope import jobs
 from haulscope.plans.quality import measures
+from haulscope.plans.quality.measures import take_measures
+from haulscope.plans.quality.panels import IMPOSSIBLE_DATES
 from haulscope.plans.quality.validation import Check
 from haulscope.schema import SOURCE_TABLES
 from haulscope.sources.catalog import source_tables
@@ -105,14 +107,23 @@ def test_planting_ignores_the_row_order(spark, awkward):
     assert bag(jobs.plant_test_defects(spark, reordered)) == in_stored_order
 
 
-def test_the_checks_notice_the_planted_defects(spark, sample):
-    found = {row[0]: row[1:] for row in tuples(jobs.planted_defect_detection(spark, sample))}
-    assert set(found) == set(DEFECTS)
-    for defect, (planted, before, after, noticed) in found.items():
-        assert noticed and 0.9 * planted <= after - before <= planted
-        assert after - before == planted or defect == "impossible_date"
+def test_the_checks_notice_the_planted_defects(spark, sample, out):
+    planted = Counter(row[0] for row in tuples(jobs.plant_test_defects(spark, sample, out)))
+    watchers = {
+        "null_carrier": measures.nulls_in("shipments", "carrier"),
+        "impossible_date": IMPOSSIBLE_DATES.measure,
+        "orphan_product": measures.ORPHAN_ITEMS,
+        "duplicate_sku": measures.SURPLUS_PRODUCTS,
+    }
+    before, after = (
+        dict(tuples(take_measures(spark, folder, *watchers.values()), "measure", "bad_count"))
+        for folder in (sample, f"{out}/test_copies")
+    )
+    rise = {defect: after[each.name] - before[each.name] for defect, each in watchers.items()}
+    # Some of the shipments given an impossible date had one already.
+    assert 0.9 < rise.pop("impossible_date") / planted.pop("impossible_date") <= 1
+    assert rise == planted
 
 
 def test_nothing_is_planted_in_empty_tables(spark, empty):
-    expected = Counter((defect, 0, 0, 0, False) for defect in DEFECTS)
-    assert bag(jobs.planted_defect_detection(spark, empty)) == expected
+    assert jobs.plant_test_defects(spark, empty).isEmpty()
