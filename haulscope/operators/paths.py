@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulscope.operators.latest import first_per_key
 from haulscope.operators.summaries import union_all
-from haulscope.session import shuffle_partitions
+from haulscope.session import partitions_for
 from haulscope.sources.scratch import materialize_and_measure
 
 
@@ -49,7 +49,7 @@ def earliest_arrivals(starts: DataFrame, trips: DataFrame) -> DataFrame:
     fastest = (
         trips.groupBy("subject", "place", "leaves", "next_place")
         .agg(F.min("arrives").alias("arrives"))
-        .repartition(shuffle_partitions(trips.sparkSession), "subject", "place")
+        .repartition(partitions_for(trips), "subject", "place")
         .sortWithinPartitions("subject", "place")
         .persist()
     )

@@ -1,0 +1,40 @@
+"""Storing the tables that meet on the shipment id so that their joins need no shuffle.
+
+Bucketing costs one shuffle of each table. It pays when several jobs read the same snapshot, unless
+a single shipment holds a large share of a table: its bucket would be read by one task.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from haulscope.session import concurrently
+from haulscope.sources.catalog import Source, source_tables
+from haulscope.sources.published import Output
+
+BUCKET_KEY = "shipment_id"
+
+
+def bucketed_source(
+    spark: SparkSession, source: Source, buckets: int, output_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """A source in which shipments, links, items and scans are bucketed and sorted by shipment.
+
+    The copies are new external tables of the session's catalogue, with their files in the output
+    folder.
+    """
+    tables = source_tables(spark, source)
+    folder, snapshot = Output(spark, output_dir).path, uuid4().hex
+
+    def bucket(name: str) -> DataFrame:
+        copy = f"{name}_{snapshot}"
+        writer = tables[name].repartition(buckets, BUCKET_KEY).write.format("parquet")
+        writer.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY).saveAsTable(
+            copy, path=f"{folder}/{copy}"
+        )
+        return spark.table(copy)
+
+    keyed = [name for name, rows in tables.items() if BUCKET_KEY in rows.columns]
+    return tables | dict(zip(keyed, concurrently(spark, bucket, keyed)))

@@ -56,6 +56,6 @@ def _load_batch(lines: DataFrame, output: Output) -> None:
 
     checked = CheckedLines(SHIPMENTS, contenders)
     rejected = rejected_lines([checked])
-    cleared = released and released.join(rejected, LINE_ORDER, "left_anti")
+    cleared = None if released is None else released.join(rejected, LINE_ORDER, "left_anti")
     quarantine.upsert(rejected, LINE_ORDER, removed=cleared)
     loaded.upsert(checked.accepted(*REJECT_COLUMNS), [SHIPMENTS.key])
