@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import reduce
 from operator import add
 
@@ -58,9 +59,9 @@ def cents(amount: str) -> Column:
 def off_by_more_than(value: Column, yardstick: Column, percentage: int) -> Column:
     """Whether ``value`` misses ``yardstick`` by more than a percentage of the latter's size.
 
-    Both sides are multiplied out, so decimals that lie exactly on the boundary are within it.
+    Nothing is divided, so decimals that lie exactly on the boundary are within it.
     """
-    return F.abs(value - yardstick) * 100 > F.abs(yardstick) * percentage
+    return F.abs(value - yardstick) > F.abs(yardstick) * (Decimal(percentage) / 100)
 
 
 def clamp(value: Column, lowest: Column | int, highest: Column | int) -> Column:

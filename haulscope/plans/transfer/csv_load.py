@@ -6,8 +6,7 @@ without ``created_at`` are stamped with ``load_time``; pass the same one to repe
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +14,9 @@ from pyspark.sql import functions as F
 
 from haulscope.operators.joins import attach
 from haulscope.operators.latest import first_per_key
-from haulscope.operators.summaries import summarize_each, union_all, with_total_row
+from haulscope.operators.summaries import summarize_each, with_total_row
 from haulscope.plans.quality.validation import validate_quality_checks
 from haulscope.schema import SOURCE_TABLES, TableSchema
-from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, has_table, read_table
 from haulscope.sources.csv_files import read_csv_folder
 from haulscope.sources.csv_records import (
@@ -26,6 +24,7 @@ from haulscope.sources.csv_records import (
     REJECT_COLUMNS,
     check_lines,
     file_layouts,
+    good_lines,
     is_header,
 )
 from haulscope.sources.published import Output
@@ -34,26 +33,6 @@ from haulscope.sources.scratch import materialize
 QUARANTINE = "rejected_lines"
 
 
-@dataclass(frozen=True)
-class CheckedLines:
-    """One table's data lines, parsed once and stored."""
-
-    table: TableSchema
-    lines: DataFrame
-
-    def accepted(self, *extra_columns: str) -> DataFrame:
-        """For each primary key, the row from its first good line."""
-        columns = [*extra_columns, *self.table.columns]
-        needed = [name for name in self.lines.columns if name in LINE_ORDER + columns]
-        good = self.lines.where(F.col("reason").isNull()).select(*needed)
-        return first_per_key(good, [self.table.key], LINE_ORDER).select(*columns)
-
-    def verdicts(self) -> DataFrame:
-        """The same columns for every table: each line's ``place``, its ``key`` and its reason."""
-        place, key = F.struct(*LINE_ORDER).alias("place"), F.col(self.table.key).alias("key")
-        return self.lines.select(place, key, *REJECT_COLUMNS)
-
-
 def load_csv_full_refresh(
     spark: SparkSession,
     source: Source,
@@ -69,9 +48,8 @@ def load_csv_full_refresh(
     output = Output(spark, output_dir)
     lines = extract_lines(spark, source)
     checked = check_extract(lines, SOURCE_TABLES.values(), load_time)
-    written = output.publish_all(
-        {QUARANTINE: rejected_lines(checked)} | {c.table.name: c.accepted() for c in checked}
-    )
+    tables = {name: _loaded_rows(checked, table) for name, table in SOURCE_TABLES.items()}
+    written = output.publish_all({QUARANTINE: rejected_lines(checked), **tables})
     quarantine = written.pop(QUARANTINE)
     return output.publish("load_summary", _load_summary(lines, written, quarantine))
 
@@ -122,10 +100,11 @@ def load_csv_table(
     table_name: str,
 ) -> DataFrame:
     """Replace any one table from its CSV files. Its quarantine is ``<table>_rejected_lines``."""
-    (checked,) = check_extract(extract_lines(spark, source), [SOURCE_TABLES[table_name]], load_time)
+    table = SOURCE_TABLES[table_name]
+    checked = check_extract(extract_lines(spark, source), [table], load_time)
     tables = {
-        table_name: checked.accepted(),
-        f"{table_name}_{QUARANTINE}": rejected_lines([checked]),
+        table_name: _loaded_rows(checked, table),
+        f"{table_name}_{QUARANTINE}": rejected_lines(checked),
     }
     return Output(spark, output_dir).publish_all(tables)[table_name]
 
@@ -138,22 +117,19 @@ def extract_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_extract(
     lines: DataFrame, tables: Collection[TableSchema], load_time: datetime | None = None
-) -> list[CheckedLines]:
+) -> DataFrame:
+    """Check the lines once and store the outcome, so that each table reads only its own part."""
     layouts = materialize(file_layouts(lines, tables))
-
-    def check(table: TableSchema) -> CheckedLines:
-        return CheckedLines(table, materialize(check_lines(lines, layouts, table, load_time)))
-
-    return concurrently(lines.sparkSession, check, tables)
+    return materialize(check_lines(lines, layouts, tables, load_time), partition_by="table_name")
 
 
-def rejected_lines(checked: Sequence[CheckedLines]) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """Each refused line once: the bad ones, and good ones whose key an earlier line has taken.
 
     Only keys and line numbers are shuffled to find the contested keys, which are usually few.
     """
-    verdicts = union_all(lines.verdicts() for lines in checked)
-    good, place = verdicts.where(F.col("reason").isNull()), F.col("place")
+    place = F.col("place")
+    good = checked.where(F.col("reason").isNull()).select(F.struct(*LINE_ORDER).alias("place"), "*")
     contested = (
         good.groupBy("table_name", "key")
         .agg(F.min(place).alias("winner"), F.max(place).alias("last"))
@@ -164,10 +140,16 @@ def rejected_lines(checked: Sequence[CheckedLines]) -> DataFrame:
         .where(place != F.col("winner"))
         .withColumn("reason", F.lit("duplicate_key"))
     )
-    bad = verdicts.where(F.col("reason").isNotNull())
+    bad = checked.where(F.col("reason").isNotNull())
     return bad.select(*REJECT_COLUMNS).union(outranked.select(*REJECT_COLUMNS)).distinct()
 
 
+def _loaded_rows(checked: DataFrame, table: TableSchema) -> DataFrame:
+    """For each primary key, the row from its first good line."""
+    rows = good_lines(checked, table).select(*LINE_ORDER, *table.columns)
+    return first_per_key(rows, [table.key], LINE_ORDER).drop(*LINE_ORDER)
+
+
 def _load_summary(
     lines: DataFrame, tables: dict[str, DataFrame], quarantine: DataFrame
 ) -> DataFrame:

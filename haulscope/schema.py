@@ -17,8 +17,8 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
-# The loader offers this column to defaults.
-LOAD_TIME = "load_time"
+# As a default, this stands for the time of the load.
+LOAD_TIME = "<load time>"
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Field:
 
     Attributes:
         limit: Most Unicode characters that a text may have.
-        default: SQL expression that a load uses when a file lacks the column.
+        default: The text that a load assumes when a file lacks the column.
         allowed: The values a category should have. They are audited, not enforced.
         refers_to: The table whose primary key the column should name. Audited, not enforced.
         spells: Set for a text column that should spell out a date or a time.
@@ -122,7 +122,7 @@ CUSTOMERS = TableSchema(
         Field("email", TEXT, 150),
         Field("country", TEXT, 50, required=True),
         Field("city", TEXT, 80),
-        Field("account_status", TEXT, 20, default="'active'", allowed=ACCOUNT_STATUSES),
+        Field("account_status", TEXT, 20, default="active", allowed=ACCOUNT_STATUSES),
         Field("onboarded_date", DATE),
         Field("create_date", TEXT, 30, spells="time"),
     ),
@@ -150,7 +150,7 @@ CUSTOMER_ORDERS = TableSchema(
         Field("order_priority", TEXT, 20, allowed=ORDER_PRIORITIES),
         Field("requested_delivery_date", TEXT, 20, spells="date"),
         Field("fulfillment_warehouse_id", BIGINT, refers_to="warehouses"),
-        Field("order_status", TEXT, 20, default="'processing'", allowed=ORDER_STATUSES),
+        Field("order_status", TEXT, 20, default="processing", allowed=ORDER_STATUSES),
         Field("total_amount", T.DecimalType(12, 2)),
     ),
 )
@@ -165,7 +165,7 @@ SHIPMENTS = TableSchema(
         Field("carrier", TEXT, 30),
         Field("estimated_delivery", DATE),
         Field("actual_delivery", TEXT, 20, spells="date"),
-        Field("shipment_status", TEXT, 20, default="'in_transit'", allowed=SHIPMENT_STATUSES),
+        Field("shipment_status", TEXT, 20, default="in_transit", allowed=SHIPMENT_STATUSES),
         Field("total_weight", T.DecimalType(10, 2)),
         Field("shipment_cost", T.DecimalType(10, 2)),
         Field("total_cost", T.DecimalType(10, 2)),

@@ -1,13 +1,13 @@
 """Turning numbered lines of CSV text into typed rows, with a reason for every line refused.
 
 Each file has its own header, so Spark's CSV reader, which maps columns by position, cannot be
-used. The headers are worked out first, one row per file, and joined to the lines. The lines are
-then checked where they lie; a large file is never gathered in one task.
+used. The headers are worked out first, one row per file, and joined to the lines. The lines of
+all tables are then checked in one pass where they lie; no file is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from haulscope.functions.dates import DATE_FORM, TIME_FORM
 from haulscope.functions.text import ascii_lower, look_up, strict_cast
 from haulscope.operators.joins import attach
-from haulscope.schema import LOAD_TIME, TEXT, TableSchema
+from haulscope.schema import LOAD_TIME, TEXT, Field, TableSchema
 
 LINE_ORDER = ["file_id", "line_no"]
 REJECT_COLUMNS = ["file_id", "line_no", "table_name", "line_text", "reason"]
@@ -40,20 +40,41 @@ _FIELDS = r"""
        split(line_text, ','))
 """
 
-# The fields without their quoting. An empty field is null unless it is quoted.
-_TEXTS = """
-    transform(fields, field -> CASE
-        WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-        WHEN field != '' THEN field
+# The fields in the table's order, without their quoting. An empty one is null unless it is quoted.
+_CELLS = """
+    transform(
+        zip_with(layout, {rules}, (n, rule) -> if(n = 0, rule.if_absent, get(fields, n - 1))),
+        field -> CASE
+            WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+            WHEN field != '' THEN field
+        END)
+"""
+
+_FAULTS = """
+    zip_with(cells, {rules}, (text, rule) -> CASE
+        WHEN text IS NULL THEN if(rule.required, 'missing_required', NULL)
+        WHEN rule.longest < length(text) THEN 'too_long'
+        WHEN CASE rule.type {is_malformed} END THEN 'bad_value'
     END)
 """
 
+_REASON = """
+    CASE
+        WHEN layout IS NULL THEN 'bad_header'
+        WHEN size(fields) != array_max(layout) THEN 'bad_shape'
+        WHEN array_join(fields, ',') != line_text THEN 'bad_shape'
+        WHEN array_contains(faults, 'bad_value') THEN 'bad_value'
+        WHEN array_contains(faults, 'too_long') THEN 'too_long'
+        WHEN array_contains(faults, 'missing_required') THEN 'missing_required'
+    END
+"""
+
 
 def is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def file_layouts(lines: DataFrame, tables: Iterable[TableSchema]) -> DataFrame:
+def file_layouts(lines: DataFrame, tables: Collection[TableSchema]) -> DataFrame:
     """``table_name``, ``file_id`` and ``layout`` of each file that has a sound header.
 
     ``layout`` gives, for each column of the table, its field number from 1, or 0 if the file lacks
@@ -78,54 +99,66 @@ def file_layouts(lines: DataFrame, tables: Iterable[TableSchema]) -> DataFrame:
 
 
 def check_lines(
-    lines: DataFrame, layouts: DataFrame, table: TableSchema, load_time: datetime | None = None
+    lines: DataFrame,
+    layouts: DataFrame,
+    tables: Collection[TableSchema],
+    load_time: datetime | None = None,
 ) -> DataFrame:
-    """The table's data lines with its typed columns, and a ``reason`` unless the line is good.
+    """The tables' data lines, each with a ``reason`` if it is bad, its ``key`` and its ``cells``.
 
     The reason is the first that applies of ``bad_header``, ``bad_shape``, ``bad_value``,
-    ``too_long`` and ``missing_required``. Keys are not compared here. ``load_time`` is by default
-    the present second.
+    ``too_long`` and ``missing_required``; keys are not compared here. The cells are the texts of
+    the table's columns in their declared order. ``load_time`` is by default the present second.
     """
-    faults = {
-        "bad_header": ["layout IS NULL"],
-        "bad_shape": ["size(fields) != array_max(layout)", "array_join(fields, ',') != line_text"],
-        "bad_value": [],
-        "too_long": [],
-        "missing_required": [],
-    }
-    texts, values = [], []
-    for index, field in enumerate(table.fields):
-        text, value = f"text_{index}", _typed(f"text_{index}", field.type)
-        texts.append(f"get(texts, layout[{index}] - 1) AS {text}")
-        if field.default:
-            value = f"if(layout[{index}] = 0, {field.default}, {value})"
-        values.append(f"{value} AS {field.name}")
-        if field.type == TEXT:
-            faults["too_long"].append(f"length({text}) > {field.limit}")
-        else:
-            faults["bad_value"].append(f"{text} IS NOT NULL AND {field.name} IS NULL")
-        if field.required:
-            faults["missing_required"].append(f"{field.name} IS NULL")
-    cases = [f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in faults.items() if tests]
-
-    moment = f"'{load_time:%Y-%m-%d %H:%M:%S}'" if load_time else "date_trunc('SECOND', now())"
-    of_table = F.col("table_name") == table.name
-    headers = layouts.where(of_table).drop("table_name")
+    data_types = dict.fromkeys(field.type for table in tables for field in table.fields)
+    is_malformed = " ".join(
+        f"WHEN '{data_type.simpleString()}' THEN {_if_sound('text', data_type)} IS NULL"
+        for data_type in data_types
+        if data_type != TEXT
+    )
+    data_lines = lines.where(F.col("table_name").isin(*(t.name for t in tables)) & ~is_header())
+    rules = _column_rules(tables, load_time)
     return (
-        attach(lines.where(of_table & ~is_header()), headers, "file_id", "left")
-        .selectExpr("*", f"{_FIELDS} AS fields", f"CAST({moment} AS TIMESTAMP_NTZ) AS {LOAD_TIME}")
-        .selectExpr("*", f"{_TEXTS} AS texts")
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"CASE {' '.join(cases)} END AS reason")
-        .select(*REJECT_COLUMNS, *table.columns)
+        attach(data_lines, layouts, ["file_id", "table_name"], "left")
+        .withColumn("fields", F.expr(_FIELDS))
+        .withColumn("cells", F.expr(_CELLS.format(rules=rules)))
+        .withColumn("faults", F.expr(_FAULTS.format(rules=rules, is_malformed=is_malformed)))
+        .withColumn("reason", F.expr(_REASON))
+        .select(*REJECT_COLUMNS, _cell(0, T.LongType()).alias("key"), "cells")
     )
 
 
-def _typed(text: str, data_type: T.DataType) -> str:
-    """SQL for a column's text as a value of the type; null if it is malformed or out of range."""
-    if data_type == TEXT:
-        return text
-    is_whole = isinstance(data_type, T.IntegralType)
-    digits = f"substring_index({text}, '.', 1)" if is_whole else text
-    return strict_cast(text, _FORMS[type(data_type)], data_type.simpleString(), digits)
+def good_lines(checked: DataFrame, table: TableSchema) -> DataFrame:
+    """One table's lines that have no fault, with its typed columns in place of the cells."""
+    values = [_cell(n, field.type).alias(field.name) for n, field in enumerate(table.fields)]
+    good = checked.where((F.col("table_name") == table.name) & F.col("reason").isNull())
+    return good.select(*REJECT_COLUMNS, "key", *values)
+
+
+def _column_rules(tables: Collection[TableSchema], load_time: datetime | None) -> str:
+    """SQL for the rules of each column of a line's table."""
+    now = f"'{load_time:%Y-%m-%d %H:%M:%S}'" if load_time else "left(string(now()), 19)"
+
+    def rule(field: Field) -> str:
+        default = {None: "NULL", LOAD_TIME: now}.get(field.default, f"'{field.default}'")
+        return (
+            f"named_struct('type', '{field.type.simpleString()}', 'required', {field.required}, "
+            f"'longest', int({field.limit or 'NULL'}), 'if_absent', string({default}))"
+        )
+
+    entries = [f"'{table.name}', array({', '.join(map(rule, table.fields))})" for table in tables]
+    return f"map({', '.join(entries)})[table_name]"
+
+
+def _if_sound(text: str, data_type: T.DataType) -> str:
+    """SQL for a text's value; null if it is malformed or out of range."""
+    form = _FORMS[type(data_type)]
+    return strict_cast(text, form, data_type.simpleString(), _castable(text, data_type))
+
+
+def _cell(index: int, data_type: T.DataType) -> Column:
+    return F.expr(_castable(f"cells[{index}]", data_type)).try_cast(data_type)
+
+
+def _castable(text: str, data_type: T.DataType) -> str:
+    return f"substring_index({text}, '.', 1)" if isinstance(data_type, T.IntegralType) else text

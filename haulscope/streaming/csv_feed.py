@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.plans.transfer.csv_load import CheckedLines, rejected_lines
+from haulscope.operators.latest import first_per_key
+from haulscope.plans.transfer.csv_load import rejected_lines
 from haulscope.schema import CSV_LINES, SHIPMENTS
 from haulscope.sources.catalog import Source
 from haulscope.sources.csv_records import (
     LINE_ORDER,
-    REJECT_COLUMNS,
     check_lines,
     file_layouts,
+    good_lines,
     is_header,
 )
 from haulscope.sources.published import Output
@@ -49,13 +50,14 @@ def _load_batch(lines: DataFrame, output: Output) -> None:
         released = materialize(waiting.where(F.col("reason") == "bad_header"))
         lines = lines.unionByName(released.select(*CSV_LINES.columns))
 
-    contenders = materialize(check_lines(lines, layouts.read(), SHIPMENTS))
+    checked = materialize(check_lines(lines, layouts.read(), [SHIPMENTS]))
+    contenders = good_lines(checked, SHIPMENTS)
     if loaded.exists():
-        holders = loaded.rows_of(contenders.where(F.col("reason").isNull()).select(SHIPMENTS.key))
-        contenders = contenders.unionByName(materialize(holders))
+        holders = materialize(loaded.rows_of(contenders.select(SHIPMENTS.key)))
+        contenders = contenders.unionByName(holders)
+        checked = checked.unionByName(holders, allowMissingColumns=True)
 
-    checked = CheckedLines(SHIPMENTS, contenders)
-    rejected = rejected_lines([checked])
+    rejected = rejected_lines(checked)
     cleared = None if released is None else released.join(rejected, LINE_ORDER, "left_anti")
     quarantine.upsert(rejected, LINE_ORDER, removed=cleared)
-    loaded.upsert(checked.accepted(*REJECT_COLUMNS), [SHIPMENTS.key])
+    loaded.upsert(first_per_key(contenders, [SHIPMENTS.key], LINE_ORDER), [SHIPMENTS.key])
