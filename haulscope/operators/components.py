@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.chance import ticket
 from haulscope.operators.joins import attach
-from haulscope.sources.scratch import materialize, materialize_and_measure
+from haulscope.sources.scratch import materialize
 
 
 def anchors(memberships: DataFrame, member: str, token: str) -> DataFrame:
@@ -36,16 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     reduced before the shuffle when choosing, and salted when renaming.
     """
     moves: list[DataFrame] = []
-    edges, remaining = _simplify(edges)
-    if not remaining:
-        return edges.toDF("node", "component")
-    while remaining:
+    edges = _simplify(edges)
+    while not edges.isEmpty():
         move = materialize(_choose_targets(edges, len(moves)))
         moves.append(move)
         moved = edges
         for end in edges.columns:
             moved = attach(moved, move.toDF(end, f"{end}_target"), end, like=edges)
-        edges, remaining = _simplify(moved.drop(*edges.columns))
+        edges = _simplify(moved.drop(*edges.columns))
+    if not moves:
+        return edges.toDF("node", "component")
 
     components = moves.pop().toDF("node", "component")
     for move in reversed(moves):
@@ -54,11 +54,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store the edges once each and without loops, and count them."""
+def _simplify(edges: DataFrame) -> DataFrame:
+    """Store the edges once each and without loops."""
     ends = edges.columns
     simple = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    return materialize_and_measure(simple.where("low < high").distinct(), F.count("*"))
+    return materialize(simple.where("low < high").distinct())
 
 
 def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulscope.operators.latest import first_per_key
 from haulscope.operators.summaries import union_all
 from haulscope.session import partitions_for
-from haulscope.sources.scratch import materialize_and_measure
+from haulscope.sources.scratch import materialize
 
 
 def shortest_routes(lanes: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def shortest_routes(lanes: DataFrame) -> DataFrame:
             (F.col("legs") + F.col("onward_legs")).alias("legs"),
         )
         candidates = routes.unionByName(longer.where(F.col("start") != F.col("end")))
-        best = first_per_key(candidates, ["start", "end"], ["cost", "legs"])
-        routes, legs_used = materialize_and_measure(best, F.max("legs"))
+        routes = materialize(first_per_key(candidates, ["start", "end"], ["cost", "legs"]))
+        (legs_used,) = routes.agg(F.max("legs")).first()
         legs_allowed *= 2
     return routes
 
@@ -62,12 +62,9 @@ def earliest_arrivals(starts: DataFrame, trips: DataFrame) -> DataFrame:
 def _spread(starts: DataFrame, trips: DataFrame) -> DataFrame:
     """Each pass follows only the arrivals just improved, and drops the subjects that had none."""
     arrival = ["subject", "place", "since"]
-    state, improved = materialize_and_measure(
-        starts.select(*arrival, F.lit(True).alias("is_new")), F.count("*")
-    )
-    improvements = [state.select(*arrival)]
-    while improved:
-        frontier = improvements[-1]
+    state = frontier = starts.select(*arrival)
+    improvements = [frontier]
+    while not frontier.isEmpty():
         reached = (
             trips.join(frontier, ["subject", "place"])
             .where(F.col("since") <= F.col("leaves"))
@@ -84,6 +81,7 @@ def _spread(starts: DataFrame, trips: DataFrame) -> DataFrame:
                 (~F.min("since").eqNullSafe(F.min("known_since"))).alias("is_new"),
             )
         )
-        state, improved = materialize_and_measure(merged, F.count_if("is_new"))
-        improvements.append(state.where("is_new").select(*arrival))
+        state = materialize(merged)
+        frontier = state.where("is_new").select(*arrival)
+        improvements.append(frontier)
     return union_all(improvements).groupBy("subject", "place").agg(F.min("since").alias("since"))

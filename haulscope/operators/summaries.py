@@ -45,6 +45,15 @@ def summarize_each(
     )
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``table_name`` with its ``row_count``, from a single stage that reads no column."""
+    spark = next(iter(tables.values())).sparkSession
+    zeros = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    ones = [rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items()]
+    tallies = reduce(DataFrame.union, ones, zeros).toDF("table_name", "tally")
+    return tallies.groupBy("table_name").agg(F.sum("tally").alias("row_count"))
+
+
 def null_values(rows: DataFrame) -> Column:
     """Aggregate: the number of nulls in all columns together."""
     filled = add_up(F.count(name) for name in rows.columns)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import percent
-from haulscope.operators.summaries import summarize_each, with_total_row
+from haulscope.functions.text import look_up
+from haulscope.operators.summaries import row_counts, with_total_row
 from haulscope.plans.quality import measures
 from haulscope.plans.quality.measures import Measure, take_measures
 from haulscope.schema import EXPECTED_ROWS
@@ -58,10 +59,8 @@ def validate_row_counts(
     spark: SparkSession, source: Source, expected: Mapping[str, int] = EXPECTED_ROWS
 ) -> DataFrame:
     """Each table's row count beside the expected one. A difference is flagged, not an error."""
-    counts = summarize_each(
-        source_tables(spark, source),
-        "table_name",
-        lambda name, _: [F.count("*").alias("row_count"), F.lit(expected[name]).alias("expected")],
+    counts = row_counts(source_tables(spark, source)).withColumn(
+        "expected", look_up(F.col("table_name"), EXPECTED_ROWS | dict(expected))
     )
     return with_total_row(counts, "table_name").withColumn(
         "differs", F.col("row_count") != F.col("expected")

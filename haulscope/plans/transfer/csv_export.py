@@ -46,6 +46,7 @@ def check_csv_export(
     spark: SparkSession, source: str, targets: Mapping[str, int] = EXPECTED_ROWS
 ) -> DataFrame:
     """Measure an export's files: each table is OK, LOW on rows, or MISSING altogether."""
+    targets = EXPECTED_ROWS | dict(targets)
     exports = {name: CsvTable(spark, f"{source}/{name}") for name in SOURCE_TABLES}
     contents = {
         name: export.read() if export.exists() else no_rows(spark, SOURCE_TABLES[name].struct)

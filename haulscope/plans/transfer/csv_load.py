@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from haulscope.operators.joins import attach
 from haulscope.operators.latest import first_per_key
-from haulscope.operators.summaries import summarize_each, with_total_row
+from haulscope.operators.summaries import row_counts, with_total_row
 from haulscope.plans.quality.validation import validate_quality_checks
 from haulscope.schema import SOURCE_TABLES, TableSchema
 from haulscope.sources.catalog import Source, has_table, read_table
@@ -162,7 +162,7 @@ def _load_summary(
             F.count_distinct("file_id").alias("files"), F.count_if(~is_header()).alias("data_lines")
         )
     )
-    loaded = summarize_each(tables, "table_name", lambda *_: [F.count("*").alias("rows_loaded")])
+    loaded = row_counts(tables).withColumnRenamed("row_count", "rows_loaded")
     rejected = quarantine.groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
     counts = (
         offered.unionByName(loaded, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Held-out accuracy of the models, and that they never learn from what they are to predict."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from haulscope import jobs
+from haulscope.session import concurrently
 from haulscope.sources.catalog import source_tables
 from tests.support import duckdb_over, published, sample_data, stored_rows, tuples
 
@@ -84,6 +85,30 @@ def test_imputed_costs_come_close_to_the_other_record_without_using_it(spark, sa
     assert again == pytest.approx({key: cost for key, cost, _ in costs})
 
 
+def test_a_planted_carrier_effect_is_learnt_despite_odd_rows(spark, source):
+    def sent(year: int, carrier: str | None, days: int, cost: int | None) -> dict:
+        return DELIVERED | {
+            "carrier": carrier,
+            "shipment_date": f"{year}-05-01",
+            "estimated_delivery": f"{year}-05-05",
+            "actual_delivery": f"{year}-05-0{1 + days}",
+            "total_weight": 10,
+            "shipment_cost": cost,
+        }
+
+    history = [sent(2023, "Quick", 3, 60), sent(2023, "Slow", 7, 20)] * 50
+    history += [sent(2023, "Quick", 3, 9_000_000), sent(2023, "Slow", 7, -5), sent(2023, "", 0, 0)]
+    upcoming = [sent(2024, carrier, 4, None) for carrier in ("Quick", "Slow", "New", None)]
+    folder = source(shipments=history + upcoming)
+    models = [jobs.predict_late_delivery, jobs.predict_delivery_days, jobs.impute_shipment_cost]
+    late, days, costs = concurrently(spark, lambda job: sorted(tuples(job(spark, folder))), models)
+
+    assert late[0][2] < 0.05 < late[2][2] == late[3][2] < 0.95 < late[1][2]
+    assert [row[3] for row in days[:2]] == pytest.approx([3, 7], abs=0.1)
+    assert [row[1] for row in costs[:2]] == pytest.approx([60, 20], rel=0.02)
+    assert 20 < costs[2][1] == costs[3][1] < 60
+
+
 def test_without_history_the_models_fall_back_on_their_priors(spark, source):
     folder = source(shipments=[DELIVERED | {"total_weight": 4}])
     assert tuples(jobs.predict_late_delivery(spark, folder)) == [(1, True, pytest.approx(0.5))]
@@ -118,6 +143,13 @@ def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, out, scale):
     assert np.array([row[2:5] for row in centres]) == pytest.approx(means)
 
 
+def test_well_separated_habits_become_the_segments_in_order_of_spend(spark, source):
+    orders = [{"customer_id": n, "total_amount": 10 ** (n % 5) * (100 + n)} for n in range(1, 41)]
+    folder = source(customers=[{}] * 45, customer_orders=[*orders, {"customer_id": 99}])
+    segments = dict(tuples(jobs.segment_customers(spark, folder), "customer_id", "segment"))
+    assert segments == {customer: customer % 5 for customer in range(1, 41)}
+
+
 def test_customers_with_equal_habits_share_one_segment(spark, source):
     folder = source(customers=[{}] * 3, customer_orders=[{"customer_id": n} for n in (1, 2, 3)])
     assert set(tuples(jobs.segment_customers(spark, folder), "segment")) == {(0,)}
@@ -148,6 +180,15 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_year(spark, out):
     assert [row[3] for row in sorted(tuples(blind))] == pytest.approx([row[3] for row in forecast])
 
 
+def test_a_weekly_rhythm_and_yearly_growth_are_carried_forward(spark, source):
+    mondays = [date(2022, 1, 3) + timedelta(weeks=week) for week in range(104)]
+    days = [day for day in mondays for _ in range(day.year - 2021)]
+    orders = [{"order_date": day, "fulfillment_warehouse_id": 1} for day in days]
+    folder = source(warehouses=[{}], customer_orders=[*orders, {"order_date": "1999-01-01"}])
+    for _, day, _, predicted in tuples(jobs.forecast_daily_orders(spark, folder)):
+        assert predicted == pytest.approx(4 if day.weekday() == 0 else 0, abs=0.05)
+
+
 @pytest.mark.parametrize("days", [[], ["2023-12-31"], ["2022-03-01", "2023-12-30"]])
 def test_a_thin_history_still_gives_a_modest_forecast_for_every_region(spark, source, days):
     folder = source(
