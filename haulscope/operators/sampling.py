@@ -37,7 +37,7 @@ def exact_share(rows: DataFrame, ticket: Column, share: Fraction) -> Column:
                 tickets = tickets.where(slice_of == number)
                 break
             wanted -= size
-        if wanted <= TICKETS_TO_SORT:
+        if size <= TICKETS_TO_SORT:
             break
     return ticket <= tickets.orderBy("ticket").take(wanted)[-1].ticket
 

@@ -70,11 +70,12 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def land_file(folder: Path, name: str, rows: Sequence[dict]) -> None:
-    """Add one file to a table that is a folder of files."""
+    """Add one file, all at once, to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(name, rows), table / f"part-{number:03d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_landing")
+    (table / "_landing").rename(table / f"part-{number:03d}.parquet")
 
 
 def stored_rows(folder: str, name: str) -> list[dict]:

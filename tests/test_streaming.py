@@ -1,5 +1,7 @@
 """Streams across restarts. Their final results are compared with SQL in test_equivalent_sql."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +11,7 @@ from haulscope import jobs
 from haulscope.equivalent_sql import equivalent_sql
 from haulscope.schema import DELIVERY_EVENTS
 from haulscope.sources.csv_records import REJECT_COLUMNS
+from haulscope.sources.published import Table
 from haulscope.streaming.scans import SCAN_COLUMNS
 from tests.plain_csv_loader import plain_load
 from tests.support import (
@@ -137,6 +140,29 @@ def test_any_streaming_dataframe_can_be_the_source(spark, tmp_path):
     assert tuples(tracking) == [(7, "failed", None, None, 2, False)]
 
 
+def test_a_job_that_keeps_running_takes_up_new_files(spark, tmp_path, out):
+    def wait_for_scans(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not running.done():
+            table = Table(spark, f"{out}/shipment_tracking")
+            if table.exists() and tuples(table.read(), "event_count") == [(count,)]:
+                return
+            time.sleep(0.3)
+        pytest.fail(f"The table never showed {count} scans.")
+
+    land_file(tmp_path, "delivery_events", scans((1, 7, "picked", None)))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_shipment_tracking, spark, str(tmp_path), out, "1 second")
+        try:
+            wait_for_scans(1)
+            land_file(tmp_path, "delivery_events", scans((2, 7, "delivered", None)))
+            wait_for_scans(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "last_event_type") == [("delivered",)]
+
+
 def test_a_replayed_file_that_has_changed_is_not_silently_ignored(spark, source, out):
     jobs.stream_daily_delays(spark, source(), out)
     with pytest.raises(ValueError, match="replay of another table"):
