@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulscope.session import runs_locally
 from haulscope.sources.files import TemporaryFolder
 
-_folder_of_application: dict[str, TemporaryFolder] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 _lock = Lock()
 
@@ -60,8 +60,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
     with _lock:
-        if application not in _folder_of_application:
-            _folder_of_application[application] = TemporaryFolder(spark, shared_folder(spark))
-        return _folder_of_application[application]
+        if owner not in _application_folders:
+            _application_folders[owner] = TemporaryFolder(spark, shared)
+        return _application_folders[owner]
