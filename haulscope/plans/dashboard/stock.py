@@ -121,8 +121,9 @@ def _rounded_ratio_of_means(numerator: Column, denominator: Column, places: int)
     shift = 10**places
     quotient = ratio(numerator, F.when(F.round(denominator, 9) != 0, denominator))
     below = F.floor(F.abs(quotient) * shift)
-    half_way = F.round(F.abs(denominator) * (below.cast("decimal(19,0)") * 2 + 1), 6)
-    rounds_up = F.round(F.abs(numerator) * Decimal(2 * shift), 6) >= half_way
+    half_way = F.abs(denominator) * (below.cast("decimal(19,0)") * 2 + 1)
+    doubled = F.abs(numerator) * Decimal(2 * shift)
+    rounds_up = doubled.cast("decimal(38,6)") >= half_way.cast("decimal(38,6)")
     return (below + rounds_up.cast("int")) * F.signum(quotient).cast("int") / shift
 
 

@@ -7,10 +7,14 @@ from tests.support import CLUSTER_LIKE, sample_data, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, to show that no result depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # Many tiny jobs never repay the JVM's optimising compiler; leaving it out halves the work.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 from haulscope import jobs
 from haulscope.equivalent_sql import equivalent_sql
@@ -81,6 +82,21 @@ def test_turnover_is_exact_although_mean_stocks_are_thirds(spark, source):
     ]
 
 
+def test_turnover_is_exact_for_every_small_fraction(spark, source):
+    cases = list(enumerate(product(range(-9, 25), [1, 3, 6, 7, 8, 12], [-3, 1, 5]), start=1))
+    folder = source(
+        products=[{"product_category": str(key)} for key, _ in cases],
+        inventory=[
+            {"product_id": key, "quantity_on_hand": quantity}
+            for key, (units, counts, _) in cases
+            for quantity in [units, *[0] * (counts - 1)]
+        ],
+        shipment_items=[{"product_id": key, "quantity": sent} for key, (_, _, sent) in cases],
+    )
+    job = jobs.inventory_turnover_by_category
+    assert_same_as_sql(job(spark, folder), duckdb_over(folder), equivalent_sql(job))
+
+
 def test_unknown_customers_take_no_top_place_and_ties_go_to_the_lower_id(spark, source):
     orders = [{"customer_id": customer} for customer in [*range(1, 26), 25, 99, 99, 99]]
     top = jobs.top_customers_by_orders(spark, source(customers=[{}] * 25, customer_orders=orders))
