@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -29,6 +30,8 @@ CONVERTERS: dict[str, Callable[[str], object]] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("haulscope").setLevel(logging.INFO)
     job, rows_to_show = options.pop("job"), options.pop("show")
     job(build_session(options.pop("master")), **options).show(rows_to_show, truncate=False)
 
@@ -69,5 +72,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             type=CONVERTERS[parameter.annotation],
             required=required,
             default=argparse.SUPPRESS,
-            help=None if required else f"default: {parameter.default}",
+            help=None if required or parameter.default is None else f"default: {parameter.default}",
         )

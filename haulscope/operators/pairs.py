@@ -49,18 +49,23 @@ def frequent_pairs(lines: DataFrame, min_baskets: int) -> FrequentPairs:
         .agg(F.count("*").alias("counted"))
     )
 
-    def with_side(pairs: DataFrame, per_item: DataFrame, side: str) -> DataFrame:
-        item = f"item_{side}"
-        renamed = per_item.toDF(*(f"{name}_{side}" for name in per_item.columns))
-        return attach(pairs, renamed, item, "left", like=members.withColumnRenamed("item", item))
-
     candidates = counted
     for side in "ab":
         could_reach = F.col("counted") + F.zeroifnull(F.array_size(f"aside_{side}"))
-        candidates = with_side(candidates, aside, side).where(could_reach >= min_baskets)
-    pairs = _add_baskets_set_aside(candidates, in_big).where(F.col("pair_count") >= min_baskets)
-    supports = members.groupBy("item").count()
-    return FrequentPairs(with_side(with_side(pairs, supports, "a"), supports, "b"), sizes.count())
+        candidates = _with_side(candidates, aside, side, members).where(could_reach >= min_baskets)
+    pairs = _add_baskets_set_aside(candidates, in_big, members)
+    pairs = pairs.where(F.col("pair_count") >= min_baskets)
+    for side in "ab":
+        pairs = _with_side(pairs, members.groupBy("item").count(), side, members)
+    return FrequentPairs(pairs, sizes.count())
+
+
+def _with_side(pairs: DataFrame, facts: DataFrame, side: str, members: DataFrame) -> DataFrame:
+    """Join facts about an item, or an item in a basket, to one side of the pairs."""
+    item = f"item_{side}"
+    facts = facts.withColumnsRenamed({n: f"{n}_{side}" for n in facts.columns if n != "basket"})
+    key = [name for name in (item, "basket") if name in facts.columns]
+    return attach(pairs, facts, key, "left", like=members.withColumnRenamed("item", item))
 
 
 def _largest_baskets(in_big: DataFrame, how_many: int) -> DataFrame:
@@ -106,13 +111,11 @@ def _pairs_in_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _add_baskets_set_aside(candidates: DataFrame, in_big: DataFrame) -> DataFrame:
+def _add_baskets_set_aside(pairs: DataFrame, in_big: DataFrame, members: DataFrame) -> DataFrame:
     """Complete each count with the baskets that either item set aside and that hold both."""
-    probes = candidates.withColumn("basket", F.explode_outer(F.array_union("aside_a", "aside_b")))
+    probes = pairs.withColumn("basket", F.explode_outer(F.array_union("aside_a", "aside_b")))
+    holds = in_big.select("basket", "item", F.lit(True).alias("holds"))
     for side in "ab":
-        holds = in_big.select(
-            "basket", F.col("item").alias(f"item_{side}"), F.lit(True).alias(f"holds_{side}")
-        )
-        probes = probes.join(holds, ["basket", f"item_{side}"], "left")
+        probes = _with_side(probes, holds, side, members)
     gained = F.count_if(F.col("holds_a") & F.col("holds_b"))
     return probes.groupBy("item_a", "item_b").agg((F.max("counted") + gained).alias("pair_count"))

@@ -14,6 +14,7 @@ time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -31,6 +32,8 @@ from haulscope.sources.scratch import scratch_path
 VERSIONS = "_versions"
 MAX_FOLDERS = 32
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -189,6 +192,7 @@ class Table:
         version = self._last_version + 1
         (self._versions / f"{version:010d}.json").create_text(json.dumps(asdict(manifest)))
         self._last_version, self._manifest = version, manifest
+        log.info("Published version %d of %s", version, self.path)
 
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in names]
