@@ -6,9 +6,10 @@ from tests.support import CLUSTER_LIKE, sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalogue")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         # Many tiny jobs never repay the JVM's optimising compiler; leaving it out halves the work.
