@@ -10,6 +10,7 @@ labelled documents; scoring is one projection over all of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,9 +27,15 @@ MAX_WORDS = 4_000
 # Examples whose smallest word hashes agree this far are copies or near copies, and count once.
 SIGNATURE_HASHES = 4
 # What one unit of weight must gain in log-likelihood.
-PENALTY = 0.3
-STEPS = 600
+PENALTY = 0.5
+# The share of words hidden in each step of the fit. Insults come in company, and without this the
+# commonest few would explain the whole sample and leave the others no weight.
+DROPOUT = 0.65
+STEPS = 400
 STEP_SIZE = 0.5
+MIN_GAP = 0.01
+# Keeping a toxic document is taken to be four times as bad as dropping a harmless one.
+REJECT_ABOVE = 0.2
 
 
 @dataclass(frozen=True)
@@ -108,14 +115,16 @@ def split_by_intensity(examples: Examples) -> Examples:
     is_toxic = examples.grades > 0
     if not is_toxic.any():
         return examples
-    scores = examples.scores(_fit(examples, PENALTY)[0])
+    scores = examples.scores(_fit(examples, PENALTY, DROPOUT)[0])
     median = np.median(np.repeat(scores[is_toxic], examples.counts[is_toxic]))
     return replace(examples, grades=is_toxic * (1 + (scores > median)))
 
 
-def fit_severity_model(examples: Examples, penalty: float = PENALTY) -> SeverityModel:
+def fit_severity_model(
+    examples: Examples, penalty: float = PENALTY, dropout: float = DROPOUT
+) -> SeverityModel:
     """The penalised maximum-likelihood model. Without a toxic example, nothing is toxic to it."""
-    weights, thresholds = _fit(examples, penalty)
+    weights, thresholds = _fit(examples, penalty, dropout)
     used = {word: float(weight) for word, weight in zip(examples.vocabulary, weights) if weight > 0}
     return SeverityModel(used, thresholds.tolist())
 
@@ -127,7 +136,7 @@ def model_from_labels(documents: DataFrame, labels: DataFrame) -> SeverityModel:
 
 
 def score_severity(
-    documents: DataFrame, model: SeverityModel, reject_above: float = 0.5
+    documents: DataFrame, model: SeverityModel, reject_above: float = REJECT_ABOVE
 ) -> DataFrame:
     """``doc_id``, ``expected_severity``, ``grade``, ``toxic_probability`` and ``toxic``.
 
@@ -187,30 +196,44 @@ def _as_examples(vocabulary: list[str], cells: pa.Table) -> Examples:
     )
 
 
-def _fit(examples: Examples, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds, by projected Adam on the whole sample.
+def _fit(examples: Examples, penalty: float, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds, with words hidden at random; then the thresholds again, with none.
 
     The parameters are the weights, the first threshold, and the positive gaps to the later ones.
     """
     n_words, n_thresholds = len(examples.vocabulary), int(examples.grades.max(initial=0))
     if not n_thresholds:
         return np.zeros(n_words), np.zeros(0)
-    lowest = np.concatenate([np.zeros(n_words), [-np.inf], np.full(n_thresholds - 1, 1e-3)])
-    parameters = np.concatenate([np.zeros(n_words), np.ones(n_thresholds)])
+    random = np.random.default_rng(DEFAULT_SEED)
+    costs = np.repeat([penalty, 0], [n_words, n_thresholds])
+    lowest = np.repeat([0, -np.inf, MIN_GAP], [n_words, 1, n_thresholds - 1])
+
+    def thinned_slope(parameters: np.ndarray) -> np.ndarray:
+        shown = random.random(len(examples.rows)) >= dropout
+        thinned = replace(examples, rows=examples.rows[shown], columns=examples.columns[shown])
+        return _gradient(thinned, *np.split(parameters, [n_words])) + costs
+
+    start = np.repeat([0.0, 1.0], [n_words, n_thresholds])
+    weights, gaps = np.split(_descend(thinned_slope, start, lowest), [n_words])
+    gaps = _descend(lambda at: _gradient(examples, weights, at)[n_words:], gaps, lowest[n_words:])
+    return weights, np.cumsum(gaps)
+
+
+def _descend(slope_at: Callable, parameters: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """Projected Adam (Kingma and Ba, 2015), with steps that shrink to nothing."""
     drift, power = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        slope = _gradient(examples, parameters[:n_words], np.cumsum(parameters[n_words:]))
-        slope[:n_words] += penalty
+        slope = slope_at(parameters)
         drift, power = 0.9 * drift + 0.1 * slope, 0.95 * power + 0.05 * slope**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.95**step)) + 1e-6)
         parameters = np.maximum(parameters - STEP_SIZE * (1 - step / STEPS) * direction, lowest)
-    return parameters[:n_words], np.cumsum(parameters[n_words:])
+    return parameters
 
 
-def _gradient(examples: Examples, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+def _gradient(examples: Examples, weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     """The slope of the negative log-likelihood along the parameters of :func:`_fit`."""
     grades, counts = examples.grades, examples.counts
-    bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    bounds = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
     scores = examples.scores(weights)
     too_high = (1 + np.tanh((scores - bounds[grades + 1]) / 2)) / 2
     too_low = (1 + np.tanh((bounds[grades] - scores) / 2)) / 2
