@@ -59,6 +59,12 @@ def _is_dialable() -> Column:
     return F.length(_digits()).between(8, 15)
 
 
+def _looks_random() -> Column:
+    """Null for plain hexadecimal, which may as well be a checksum as a key."""
+    value = F.col("value")
+    return F.when(value.rlike("[^0-9A-Fa-f]"), value.rlike("[A-Za-z0-9]{16}"))
+
+
 def _has_form(pattern: str) -> Callable[[], Column]:
     return lambda: F.col("value").rlike(pattern)
 
@@ -151,7 +157,7 @@ DETECTORS = (
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+",
         hint="[0-9]",
         cues="bearer credential key password secret token",
-        is_well_formed=_has_form("[A-Za-z0-9]{16}"),
+        is_well_formed=_looks_random,
         listed="^(?:AKIA|ghp_|glpat-|sk[_-]|xox[bp]-)",
     ),
     Detector(
