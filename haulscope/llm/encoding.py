@@ -1,9 +1,9 @@
 """Encoding text with a byte-pair tokenizer, one remembered segment at a time.
 
 A *segment* is one pre-token or a few: the text is cut before white space that follows anything
-else, and between a plain word and a full stop or comma. Byte-level and word-level BPE tokenizers
-never merge across such cuts, so the ids of a text are those of its segments in a row. Most segments
-recur, and looking them up is an order of magnitude faster than encoding them again.
+else, around a single line feed, and between a letter and punctuation. Byte-level and word-level BPE
+tokenizers never merge across such cuts, so the ids of a text are those of its segments in a row.
+Most segments recur, and looking them up is an order of magnitude faster than encoding them again.
 """
 
 from __future__ import annotations
@@ -11,10 +11,17 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Sequence
 from functools import lru_cache
+from string import ascii_letters
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from haulscope.llm.corpus import WHITESPACE
+
 ID_BYTES = 4
 # These two bound a worker's memory of segments to about 150 MB.
 MAX_REMEMBERED = 1_000_000
@@ -25,8 +32,7 @@ BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
-_SEGMENT = re.compile(f"{_PLAIN_WORD.pattern}(?![^{BLANK}.,])|[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-_PROBE = f"Plain words, {_LETTERS}. It's 12,50 €  here...\n\n\tend "
+_PROBE = f"Plain words, {_LETTERS}. It's 12,50 €  here...\n\n\tend2\nEnd%% "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,15 +53,23 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._merge = self._tokenizer.model.tokenize
         self._spelling = {ord(char): self._as_model_reads(char) for char in f" {_LETTERS}"}
-        if self.encode(_PROBE) != pack_ids(self._ids(_PROBE)):
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(token.content for token in added)
+        if self.encode([probe]) != [pack_ids(self._ids(probe))]:
             raise ValueError(f"{path} does not encode a text segment by segment")
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of the text, without any added special token."""
-        return b"".join(map(self.__getitem__, _SEGMENT.findall(text)))
-
-    def count(self, text: str) -> int:
-        return len(self.encode(text)) // ID_BYTES
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The packed ids of each text, without any added special token."""
+        encoded = [text.encode() for text in texts]
+        content, borders = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        cuts = _cuts(content, borders)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        segments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        numbered = segments.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(map(self.__getitem__, distinct), pa.large_binary()).take(numbered.indices)
+        per_text = pa.LargeListArray.from_arrays(np.searchsorted(cuts, borders), ids)
+        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def __missing__(self, segment: str) -> bytes:
         if _PLAIN_WORD.fullmatch(segment):
@@ -82,3 +96,28 @@ class Encoder(dict):
 def encoder_for(path: str) -> Encoder:
     """The encoder of this worker process, which keeps its segments from task to task."""
     return Encoder(path)
+
+
+def _cuts(content: bytes, borders: np.ndarray) -> np.ndarray:
+    """The offsets between the segments of UTF-8 texts that lie end to end between ``borders``."""
+    padded = b"   " + content + b" "
+
+    def among(wanted: bytes) -> np.ndarray:
+        return np.frombuffer(padded.translate(_flags(wanted)), bool)
+
+    def back(flags: np.ndarray, distance: int) -> np.ndarray:
+        return flags[3 - distance : len(flags) - distance]
+
+    blank, letter = among(WHITESPACE.encode()), among(ascii_letters.encode())
+    # White space beyond ASCII takes two or three bytes, and starts with one of these.
+    after_other_blank = back(among(b"\xc2"), 2) | back(among(b"\xe1\xe2\xe3"), 3)
+    is_cut = back(blank, 0) & ~back(blank, 1) & ~after_other_blank
+    is_cut |= np.roll(is_cut, 1) & back(among(b"\n"), 1) & back(letter, 0)
+    is_cut |= back(letter, 1) & back(among(b'!"#$%&()*,-./:;?'), 0)
+    is_cut[borders] = True
+    return np.flatnonzero(is_cut)
+
+
+@lru_cache
+def _flags(wanted: bytes) -> bytes:
+    return bytes(code in wanted for code in range(256))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from haulscope.llm.corpus import document_texts
 from haulscope.llm.encoding import ID_BYTES, encoder_for, pack_ids
-from haulscope.llm.steps import map_row_stream, map_slices, store, tuples_of
+from haulscope.llm.steps import map_row_stream, map_slices, store
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 8192
@@ -137,9 +137,9 @@ def best_fit(lengths: Sequence[int], limits: SequenceLimits) -> Iterator[tuple[i
 
 
 def _cut_slice(path: str, max_tokens: int, end_id: int, batch: pa.RecordBatch) -> Iterator[tuple]:
-    encoder, end, pieces = encoder_for(path), pack_ids([end_id]), []
-    for doc_id, text in tuples_of(batch):
-        ids = encoder.encode(text) + end
+    encoded, pieces = encoder_for(path).encode(batch["text"].to_pylist()), []
+    for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+        ids += pack_ids([end_id])
         for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
             part = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
             pieces.append((doc_id, piece, start, len(part) // ID_BYTES, part))

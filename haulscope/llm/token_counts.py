@@ -15,13 +15,14 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.llm.corpus import document_texts, only_documents, without_documents
-from haulscope.llm.encoding import BLANK, Encoder, encoder_for
+from haulscope.llm.encoding import BLANK, ID_BYTES, Encoder, encoder_for
 from haulscope.llm.steps import map_row_stream, map_slices, store, tuples_of
 
 LEAF_CHARS = 256
@@ -159,20 +160,23 @@ def edit_text(
         part = _spliced(text, region.start, region.end, region.edits)
         even_share = -(-len(part) // len(region.nodes))
         leaf_chars = even_share if LEAF_CHARS < even_share <= MAX_LEAF_CHARS else LEAF_CHARS
-        replaced[region.nodes] = _leaves(encoder, part, leaf_chars)
+        replaced[region.nodes] = _measured(encoder, _leaf_texts(part, leaf_chars))
         n_encoded += len(part)
     return _spliced(text, 0, len(text), edits), tree.with_leaves(replaced), n_encoded
 
 
-def _leaves(encoder: Encoder, text: str, leaf_chars: int = LEAF_CHARS) -> list[Leaf]:
-    """Characters and tokens of each leaf; all but the last have at least ``leaf_chars``."""
-    leaves, start = [], 0
+def _leaf_texts(text: str, leaf_chars: int = LEAF_CHARS) -> list[str]:
+    """The text in parts of which all but the last have at least ``leaf_chars`` characters."""
+    parts, start = [], 0
     while start < len(text):
         cut = _BEFORE_CUT.search(text, start + leaf_chars - 1)
-        end = cut.end() if cut else len(text)
-        leaves.append((end - start, encoder.count(text[start:end])))
-        start = end
-    return leaves
+        parts.append(text[start : cut.end() if cut else None])
+        start += len(parts[-1])
+    return parts
+
+
+def _measured(encoder: Encoder, parts: list[str]) -> list[Leaf]:
+    return [(len(part), len(ids) // ID_BYTES) for part, ids in zip(parts, encoder.encode(parts))]
 
 
 def _disjoint(edits: list[Edit], length: int) -> Iterator[Edit]:
@@ -206,8 +210,9 @@ def _spliced(text: str, start: int, end: int, edits: list[Edit]) -> str:
 
 
 def _build_slice(path: str, batch: pa.RecordBatch) -> list:
-    encoder = encoder_for(path)
-    trees = [TokenTree.over(_leaves(encoder, text)) for text in batch["text"].to_pylist()]
+    cut = [_leaf_texts(text) for text in batch["text"].to_pylist()]
+    leaves = iter(_measured(encoder_for(path), list(chain.from_iterable(cut))))
+    trees = [TokenTree.over(list(islice(leaves, len(parts)))) for parts in cut]
     return [batch["doc_id"], *zip(*((tree.tokens[1], tree.chars, tree.tokens) for tree in trees))]
 
 
