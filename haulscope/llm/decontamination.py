@@ -130,7 +130,8 @@ def _rarest_shingles(windows: DataFrame, texts: DataFrame, contained_percent: in
     )
     tallies = map_slices(texts, partial(_count_slice, _screen(shingles)), "token bigint, n bigint")
     counts = store(tallies.groupBy("token").agg(F.sum("n").alias("in_corpus")))
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("in_corpus"), "token", "offset")
+    # Nulls sort first, and a shingle that the corpus lacks is the rarest of all.
+    by_rarity = Window.partitionBy("window").orderBy("in_corpus", "token", "offset")
     ranked = attach(shingles, counts, "token", "left").withColumn(
         "rank", F.row_number().over(by_rarity)
     )

@@ -23,7 +23,7 @@ BLOCK_BYTES = 2048
 # Values are sorted bucket by bucket. The count is fixed so that names do not depend on the cluster.
 BUCKETS = 2**24
 MAX_LEVELS = 64
-# A value with more than one row in so many is named ahead of the sort; so there are no more of them.
+# A value with more than one row in so many is named ahead of the sort, which bounds their number.
 MAX_FREQUENT_VALUES = 4096
 SAMPLE_EVERY = 32
 

@@ -40,7 +40,7 @@ URL_RULES = (
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's tokens as it is and after the clean-up, which encodes only what it touches."""
+    """Each document's tokens before and after the clean-up, which encodes only what it touches."""
     documents = read_corpus_table(spark, folder, "documents")
     tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
     trees = store(token_trees(documents, tokenizer))

@@ -72,11 +72,11 @@ def judge_urls(
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``bad_share``.
 
     ``pages`` has ``page_id``, ``url`` and ``is_bad``, which is null for a page without a label. The
-    longest fitting rule decides, and of equally long ones the first. Without one, the template does.
+    longest fitting rule decides, and of equally long ones the first; without one, the template.
 
-    A null URL, or one without ``://``, has an empty host and path; long ones are read whole. With no
-    labels at all, or at a tie with the limit, a template is allowed. A row without an id is left out,
-    a repeated id counts once, other columns are ignored, and an empty table gives an empty result.
+    A null URL, or one without ``://``, has an empty host and path; long ones are read whole. With
+    no labels at all, or at a tie with the limit, a template is allowed. A row without an id is left
+    out, a repeated id counts once, other columns are ignored, and an empty table gives no rows.
     """
     parsed = store(_parsed(pages, settings.max_depth))
     shapes = parsed.groupBy("shape", "host", "segments").agg(
@@ -117,7 +117,7 @@ def _parsed(pages: DataFrame, max_depth: int) -> DataFrame:
 
 
 def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each template by the path's segment on this level if that stands out, else by ``*``."""
+    """Extend each template by its path's segment on this level if it stands out, else by ``*``."""
     branch = F.concat("template", F.lit("/"), F.get("segments", level))
     stepping = shapes.withColumn("branch", F.coalesce(branch, "shape"))
     branches = store(_tally(stepping.where(branch.isNotNull()), "branch", "template"))
