@@ -7,13 +7,17 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.numbers import clamp
 from haulscope.plans.dashboard.delivery import promised_deliveries
-from haulscope.plans.models.fitting import LINEAR_SETTINGS, fit, report_quality, save_and_reload
+from haulscope.plans.models.fitting import (
+    LINEAR_SETTINGS,
+    fit,
+    fit_huber,
+    report_quality,
+    save_and_reload,
+)
 from haulscope.plans.routes import with_route
 from haulscope.sources.catalog import Source, read_tables
 from haulscope.sources.published import Output
@@ -22,8 +26,8 @@ from haulscope.sources.scratch import materialize
 SCORE_FROM = date(2024, 1, 1)
 FEATURES = ("carrier", "origin", "route_type", "dest_type", "month", "promise")
 
-# Longer promises share one category, and larger misses count as this many days when learning.
-LONGEST_DAYS = 30
+# A past shipment that lies further than this from its prediction pulls no harder than one at it.
+HUBER_DAYS = 3.0
 
 
 def predict_late_delivery(
@@ -66,15 +70,14 @@ def predict_delivery_days(
 ) -> DataFrame:
     """Predicted, promised and actual days in transit for each shipment from ``score_from`` on.
 
-    A linear regression learns by how much the earlier shipments missed their promise. The job saves
+    A robust regression learns by how much the earlier shipments missed their promise. The job saves
     the model, and publishes ``delivery_days`` and, with the held-out mean absolute errors of model
     and promise, ``delivery_days_quality``.
     """
     output = Output(spark, output_dir)
     actual, promised = F.col("actual_days"), F.col("promised_days")
-    miss = clamp(actual - promised, -LONGEST_DAYS, LONGEST_DAYS)
-    cells, upcoming = _split(spark, source, score_from, miss)
-    fitted = fit(cells, FEATURES, LinearRegression(**LINEAR_SETTINGS), [0.0])
+    cells, upcoming = _split(spark, source, score_from, actual - promised)
+    fitted = fit_huber(cells, FEATURES, HUBER_DAYS)
     model, path = save_and_reload(fitted, output, "delivery_days")
     predicted = F.greatest(promised + F.col("prediction"), F.lit(0.0)).alias("predicted_days")
     scored = model.transform(upcoming).select("shipment_id", promised, actual, predicted)
@@ -91,7 +94,7 @@ def predict_delivery_days(
 
 def with_dispatch_features(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Add the columns that the saved models read. All of them are known when a shipment leaves."""
-    promise = clamp(F.datediff("estimated_delivery", "shipment_date"), -1, LONGEST_DAYS)
+    promise = F.datediff("estimated_delivery", "shipment_date")
     return with_route(shipments, warehouses, "left").withColumns(
         {
             "origin": F.col("origin_warehouse_id").cast("string"),

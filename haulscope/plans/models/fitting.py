@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from haulscope.sources.published import Output
 
 HASH_BUCKETS = 2**13
 PRIOR_WEIGHT = 0.001
+HUBER_PASSES = 2
 
 # Settings for any linear learner. Unstandardised, the penalty pulls rare categories to the mean.
 LINEAR_SETTINGS = {
@@ -41,6 +43,22 @@ def fit(
     return Pipeline(stages=[hasher, learner]).fit(training)
 
 
+def fit_huber(cells: DataFrame, features: Sequence[str], tolerance: float) -> PipelineModel:
+    """A linear regression that outliers cannot drag away, although no label is clipped.
+
+    Each pass weighs down the cells that lie more than ``tolerance`` from the previous prediction,
+    starting from the median. This tends to the minimum of Huber's loss.
+    """
+    median = cells.agg(F.percentile("label", 0.5, F.col("weight").cast("bigint"))).first()[0]
+    predicted = cells.withColumn("prediction", F.lit(median).cast("double"))
+    trust = tolerance / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(tolerance))
+    for _ in range(HUBER_PASSES):
+        weighed = predicted.withColumn("weight", F.col("weight") * trust).select(cells.columns)
+        model = fit(weighed, features, LinearRegression(**LINEAR_SETTINGS), [median or 0.0])
+        predicted = model.transform(cells)
+    return model
+
+
 def save_and_reload(model: PipelineModel, output: Output, name: str) -> tuple[PipelineModel, str]:
     """Save to a new folder below ``models``; scoring with the copy proves that it can be used."""
     path = f"{output.path}/models/{name}-{uuid4().hex}"

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,9 @@ from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
 FORECAST_YEAR = 2024
+FITTING_PASSES = 50
+# The weight, in orders, of the assumption that there is no season and no growth.
+PRIOR = 0.01
 
 
 def forecast_daily_orders(
@@ -24,9 +26,10 @@ def forecast_daily_orders(
 ) -> DataFrame:
     """Predicted and actual orders for each region and each day of ``year``.
 
-    A Poisson regression learns weekday, month and yearly growth from the whole network's earlier
-    days, and each region gets its past share. Publishes ``order_forecast``, and as
-    ``order_forecast_quality`` its absolute error beside that of repeating last year's daily mean.
+    A Poisson model learns a factor for each weekday and month and a level for each year from the
+    whole network's earlier days. Growth follows from the levels, and each region gets its past
+    share. Publishes ``order_forecast``, and as ``order_forecast_quality`` its absolute error beside
+    that of repeating last year's daily mean.
     """
     orders, warehouses = read_tables(spark, source, "customer_orders", "warehouses")
     regions = broadcast_if_small(warehouses).select(
@@ -79,20 +82,42 @@ def _with_network_orders(days: DataFrame, history: DataFrame, year: int) -> Data
     if first_day is None:
         return days.withColumn("prediction", F.lit(0.0))
 
-    weekdays = [f"weekday(day) = {number}" for number in range(7)]
-    months = [f"month(day) = {number}" for number in range(1, 13)]
-    terms = ", ".join(f"double({term})" for term in [*weekdays, *months, f"year(day) - {year - 1}"])
-    features = array_to_vector(F.expr(f"array({terms})"))
-
     calendar = days.sparkSession.range(1).select(_each_day(first_day, date(year - 1, 12, 31)))
-    training = (
+    # At most 84 cells for each year of the calendar.
+    cells = (
         calendar.unionByName(history, allowMissingColumns=True)
-        .groupBy("day")
-        .agg(F.zeroifnull(F.sum("orders")).alias("label"))
+        .groupBy(F.year("day"), F.month("day") - 1, F.weekday("day"))
+        .agg(F.count_distinct("day"), F.zeroifnull(F.sum("orders")))
     )
-    learner = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-3)
-    model = learner.fit(materialize(training).withColumn("features", features))
-    return model.transform(days.withColumn("features", features))
+    level, by_month, by_weekday = _fit_calendar(np.array(sorted(cells.collect())), year)
+    season = F.lit(by_month)[F.month("day") - 1] * F.lit(by_weekday)[F.weekday("day")]
+    return days.withColumn("prediction", level * season)
+
+
+def _fit_calendar(cells: np.ndarray, year: int) -> tuple[float, list[float], list[float]]:
+    """The daily level of ``year``, and the factors of the months and the weekdays.
+
+    A cell is a year, a month, a weekday, their days and their orders. Scaling each set of factors
+    in turn until it explains its totals gives the maximum of the Poisson likelihood.
+    """
+    cells = cells[np.isin(cells[:, 0], cells[cells[:, 4] > 0, 0])]
+    years, year_numbers = np.unique(cells[:, 0], return_inverse=True)
+    _, months, weekdays, days, orders = cells.T
+    expected = days.astype(float)
+    levels, by_month, by_weekday = np.ones(len(years)), np.ones(12), np.ones(7)
+    steps = [(levels, year_numbers, 0), (by_month, months, PRIOR), (by_weekday, weekdays, PRIOR)]
+    for factors, numbers, prior in steps * FITTING_PASSES:
+        exposure = expected / factors[numbers]
+        seen, unscaled = (np.bincount(numbers, sums, len(factors)) for sums in (orders, exposure))
+        factors[:] = (seen + prior) / (unscaled + prior)
+        expected = exposure * factors[numbers]
+
+    # A year says as much about level and growth as it has orders, so a stray date says nothing.
+    volumes, logs = np.bincount(year_numbers, orders), np.log(levels)
+    evidence = 1 / (1 / volumes[:-1] + 1 / volumes[1:])
+    growth = evidence @ (np.diff(logs) / np.diff(years)) / (evidence.sum() + PRIOR)
+    level = np.exp(np.average(logs + growth * (year - years), weights=volumes))
+    return float(level), by_month.tolist(), by_weekday.tolist()
 
 
 def _each_day(first: date, last: date) -> Column:

@@ -109,6 +109,22 @@ def test_a_planted_carrier_effect_is_learnt_despite_odd_rows(spark, source):
     assert 20 < costs[2][1] == costs[3][1] < 60
 
 
+def test_long_delays_and_promises_are_learnt_in_full_despite_an_outlier(spark, source):
+    def sent(year: int, promised: int, days: int) -> dict:
+        day = date(year, 1, 1)
+        ends = {"estimated_delivery": promised, "actual_delivery": days}
+        dates = {name: str(day + timedelta(wait)) for name, wait in ends.items()}
+        return DELIVERED | dates | {"shipment_date": day}
+
+    lanes = {5: 65, 40: 38, 90: 200}
+    history = [sent(2023, *lane) for lane in lanes.items()] * 100 + [sent(2023, 40, 900_000)]
+    folder = source(shipments=history + [sent(2024, promised, 1) for promised in lanes])
+    predicted = tuples(jobs.predict_delivery_days(spark, folder), "promised_days", "predicted_days")
+    assert dict(predicted) == pytest.approx(lanes, abs=0.5)
+    late = sorted(tuples(jobs.predict_late_delivery(spark, folder)))
+    assert [round(chance) for _, _, chance in late] == [1, 0, 1]
+
+
 def test_without_history_the_models_fall_back_on_their_priors(spark, source):
     folder = source(shipments=[DELIVERED | {"total_weight": 4}])
     assert tuples(jobs.predict_late_delivery(spark, folder)) == [(1, True, pytest.approx(0.5))]
@@ -180,6 +196,17 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_year(spark, out):
     assert [row[3] for row in sorted(tuples(blind))] == pytest.approx([row[3] for row in forecast])
 
 
+@pytest.mark.parametrize("stray_day", ["1970-01-01", "2019-01-01", "2020-12-31"])
+def test_one_stray_order_date_does_not_spoil_the_forecast(spark, out, stray_day):
+    tables = source_tables(spark, sample_data("sf0.1"))
+    orders, site = tables["customer_orders"], tables["warehouses"].first().warehouse_id
+    stray = {"order_date": F.lit(stray_day).cast("date"), "fulfillment_warehouse_id": F.lit(site)}
+    tables["customer_orders"] = orders.union(orders.limit(1).withColumns(stray))
+    jobs.forecast_daily_orders(spark, tables, out)
+    error, naive_error = published(spark, out, "order_forecast_quality").first()
+    assert error <= 0.5 * naive_error
+
+
 def test_a_weekly_rhythm_and_yearly_growth_are_carried_forward(spark, source):
     mondays = [date(2022, 1, 3) + timedelta(weeks=week) for week in range(104)]
     days = [day for day in mondays for _ in range(day.year - 2021)]
