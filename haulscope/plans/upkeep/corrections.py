@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.dates import month_of
 from haulscope.operators.latest import last_per_key
+from haulscope.operators.summaries import union_all
 from haulscope.plans.dashboard.cost import monthly_cost
 from haulscope.schema import SHIPMENTS
 from haulscope.sources.catalog import Source, read_tables
@@ -15,6 +18,7 @@ from haulscope.sources.scratch import materialize
 
 # Of two versions of a shipment, the one that is higher in these columns is the newer.
 VERSION_ORDER = ["changed_at", "correction_id"]
+APPLIED = "applied_corrections"
 
 
 def newest_corrections(corrections: DataFrame) -> DataFrame:
@@ -26,30 +30,32 @@ def upsert_shipment_corrections(
 ) -> DataFrame:
     """Publish ``shipments`` with each row replaced by its newest correction, and new ones added.
 
-    Returns the merged rows with their ``outcome``: inserted, updated or unchanged.
+    Returns the merged rows with their ``outcome``: inserted, updated or unchanged. The newest
+    correction of each shipment is remembered in ``applied_corrections``, so an older one that comes
+    with a later feed changes nothing.
     """
-    merged = merge_corrections(*read_tables(spark, source, "shipments", "shipment_corrections"))
-    Output(spark, output_dir).publish("shipments", merged.drop("outcome"))
+    shipments, feed = read_tables(spark, source, "shipments", "shipment_corrections")
+    output = Output(spark, output_dir)
+    folders = {output.path} if isinstance(source, Mapping) else {output.path, source}
+    earlier = [Output(spark, folder).table(APPLIED) for folder in folders]
+    corrections = union_all([feed, *(table.read() for table in earlier if table.exists())])
+    applied = output.publish(APPLIED, newest_corrections(corrections))
+
+    changed = materialize(_changed_rows(shipments, applied))
+    untouched = shipments.join(changed, "shipment_id", "left_anti")
+    merged = untouched.withColumn("outcome", F.lit("unchanged")).unionByName(changed)
+    output.publish("shipments", merged.drop("outcome"))
     return merged
 
 
-def merge_corrections(shipments: DataFrame, corrections: DataFrame) -> DataFrame:
-    details = F.struct(*SHIPMENTS.columns[1:])
-    stored, corrected = F.col("stored"), F.col("corrected")
-    outcome = (
-        F.when(stored.isNull(), "inserted")
-        .when(corrected != stored, "updated")
-        .otherwise("unchanged")
-    )
+def _changed_rows(shipments: DataFrame, newest: DataFrame) -> DataFrame:
+    whole_row, stored = F.struct(*SHIPMENTS.columns), F.col("stored")
+    outcome = F.when(stored.isNull(), "inserted").when(whole_row != stored, "updated")
+    held = shipments.select("shipment_id", whole_row.alias("stored"))
     return (
-        shipments.select("shipment_id", details.alias("stored"))
-        .join(
-            newest_corrections(corrections).select("shipment_id", details.alias("corrected")),
-            "shipment_id",
-            "full",
-        )
-        .select("shipment_id", F.coalesce(corrected, stored).alias("now"), outcome.alias("outcome"))
-        .select("shipment_id", "now.*", "outcome")
+        newest.join(held.join(newest, "shipment_id", "left_semi"), "shipment_id", "left")
+        .select(*SHIPMENTS.columns, outcome.alias("outcome"))
+        .where("outcome IS NOT NULL")
     )
 
 
@@ -59,13 +65,17 @@ def refresh_corrected_cost_months(
     """Bring the table ``monthly_cost`` up to date, recomputing only the months corrections touch.
 
     The first run stores the table from the uncorrected shipments. A month is touched if a
-    corrected shipment lies in it or was moved out of it; such months are marked ``refreshed``.
+    corrected shipment lies in it or was moved out of it; such months are marked ``refreshed``. The
+    table also records a checksum of each month's shipments, and a month whose shipments have
+    changed since is recomputed as well.
     """
     columns = ["shipment_id", "shipment_date", "shipment_cost"]
     shipments, corrections = read_tables(spark, source, "shipments", "shipment_corrections")
     table = Output(spark, output_dir).table("monthly_cost")
+    checksums = _month_checksums(shipments)
     if not table.exists():
-        table.replace(_cost_figures(shipments).withColumn("refreshed", F.lit(False)))
+        uncorrected = _cost_figures(shipments).withColumn("refreshed", F.lit(False))
+        table.replace(uncorrected, checksums=checksums)
     stored = table.read()
 
     corrected = materialize(newest_corrections(corrections.select(*columns, *VERSION_ORDER)))
@@ -80,7 +90,8 @@ def refresh_corrected_cost_months(
         .agg(F.bool_or("touched"))
     )
     # One row per calendar month. As literals they let the scan skip the files of other months.
-    due = {month.isoformat(): touched for month, touched in months.collect()}
+    due = {month: False for month, _ in checksums.items() ^ table.notes["checksums"].items()}
+    due |= {month.isoformat(): touched for month, touched in months.collect()}
     if not due:
         return stored
 
@@ -93,7 +104,13 @@ def refresh_corrected_cost_months(
     )
     is_touched = F.col("month").isin([month for month, touched in due.items() if touched])
     recomputed = _cost_figures(current).withColumn("refreshed", is_touched)
-    return table.replace(stored.where(~F.col("month").isin(*due)).unionByName(recomputed))
+    untouched = stored.where(~F.col("month").isin(*due))
+    return table.replace(untouched.unionByName(recomputed), checksums=checksums)
+
+
+def _month_checksums(shipments: DataFrame) -> dict[str, int]:
+    checksum = F.bit_xor(F.xxhash64("shipment_id", "shipment_cost"))
+    return dict(shipments.groupBy(month_of("shipment_date").cast("string")).agg(checksum).collect())
 
 
 def _cost_figures(shipments: DataFrame) -> DataFrame:

@@ -42,10 +42,10 @@ def backfill_shipment_weights(
     )
     weight = F.zeroifnull("item_weight").try_cast(SHIPMENTS.field("total_weight").type)
     weights = item_weights(items, products, "left").withColumn("total_weight", weight)
-    reweighed = shipments.drop("total_weight").join(weights, "shipment_id", "left")
-    written = Output(spark, output_dir).publish("shipments", reweighed.select(*SHIPMENTS.columns))
-    before = shipments.select("shipment_id", F.col("total_weight").alias("old_weight"))
-    return before.join(written.select("shipment_id", "total_weight"), "shipment_id")
+    before = shipments.withColumnRenamed("total_weight", "old_weight")
+    reweighed = materialize(before.join(weights.drop("item_weight"), "shipment_id", "left"))
+    Output(spark, output_dir).publish("shipments", reweighed.select(*SHIPMENTS.columns))
+    return reweighed.select("shipment_id", "old_weight", "total_weight")
 
 
 def merge_tracking_status(
