@@ -28,6 +28,7 @@ SHARES = {
 }
 MAX_DAYS_EARLY = 9
 MAX_IDS_ABOVE_CATALOGUE = 4999
+LAST_TICKET = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -125,8 +126,16 @@ def _orphan_items(items: DataFrame, products: DataFrame, seed: int) -> Planting:
 
 
 def _repeat_skus(products: DataFrame, seed: int) -> Planting:
-    """A chosen product draws one of the unchosen codes, and the next one if it draws its own."""
-    chosen = _choose(products, "product_id", "duplicate_sku", seed)
+    """A chosen product draws one of the unchosen codes, and the next one if it draws its own.
+
+    One holder each of the lowest and the highest code is spared, so there is another code to draw.
+    """
+    by_code = F.struct("sku", "product_id")
+    spared = products.agg(F.min_by("product_id", by_code), F.max_by("product_id", by_code)).first()
+    lot = F.when(F.col("product_id").isin(*spared), LAST_TICKET).otherwise(
+        ticket("product_id", seed, "duplicate_sku")
+    )
+    chosen = exact_share(products, lot, SHARES["duplicate_sku"])
     donors = number_rows(products.where(~chosen).select("sku").distinct(), ["sku"])
     choices = max(1, donors.count)
     drawn = uniform_int("product_id", seed, "donor", 1, choices)

@@ -127,3 +127,13 @@ def test_the_checks_notice_the_planted_defects(spark, sample, out):
 
 def test_nothing_is_planted_in_empty_tables(spark, empty):
     assert jobs.plant_test_defects(spark, empty).isEmpty()
+
+
+def test_a_duplicate_sku_is_planted_even_if_only_one_product_has_another(spark, source):
+    def planted(odd_one: int) -> list[tuple]:
+        folder = source(products=[{"sku": "B" if n == odd_one else "A"} for n in range(1, 401)])
+        return tuples(jobs.plant_test_defects(spark, folder), "row_id", "old_value", "new_value")
+
+    first_choice = planted(1)[0][0]
+    assert [change[1:] for change in planted(first_choice)] == [("A", "B")] * 2
+    assert planted(0) == []
