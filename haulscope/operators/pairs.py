@@ -34,8 +34,11 @@ class FrequentPairs(NamedTuple):
 
 def frequent_pairs(lines: DataFrame, min_baskets: int) -> FrequentPairs:
     """The pairs that share at least ``min_baskets``. ``lines`` has ``basket`` and ``item``."""
-    members = materialize(lines.select("basket", "item").distinct())
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
+    everything = materialize(lines.select("basket", "item").distinct())
+    # An item in too few baskets is in no frequent pair.
+    counts = materialize(everything.groupBy("item").count().where(F.col("count") >= min_baskets))
+    members = materialize(attach(everything, counts, "item", "left_semi"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     big = materialize(sizes.where(F.col("size") > TILE_ITEMS))
     in_big = materialize(attach(members, big, "basket"))
     aside = materialize(_largest_baskets(in_big, min_baskets - 1))
@@ -56,8 +59,8 @@ def frequent_pairs(lines: DataFrame, min_baskets: int) -> FrequentPairs:
     pairs = _add_baskets_set_aside(candidates, in_big, members)
     pairs = pairs.where(F.col("pair_count") >= min_baskets)
     for side in "ab":
-        pairs = _with_side(pairs, members.groupBy("item").count(), side, members)
-    return FrequentPairs(pairs, sizes.count())
+        pairs = _with_side(pairs, counts, side, members)
+    return FrequentPairs(pairs, everything.select("basket").distinct().count())
 
 
 def _with_side(pairs: DataFrame, facts: DataFrame, side: str, members: DataFrame) -> DataFrame:

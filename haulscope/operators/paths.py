@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.operators.latest import first_per_key
 from haulscope.operators.summaries import union_all
-from haulscope.session import partitions_for
 from haulscope.sources.scratch import materialize
 
 
@@ -44,33 +45,24 @@ def earliest_arrivals(starts: DataFrame, trips: DataFrame) -> DataFrame:
             taken by a subject that is at its place when it leaves, and does not go back in time.
 
     The trips are first reduced to the fastest one per day and lane, which bounds the rows of even
-    the busiest subject. They are then partitioned once and cached, so no pass shuffles them again.
+    the busiest subject. Each pass follows only the arrivals just improved. Whenever half of the
+    subjects have come to rest, their trips are dropped from the stored table.
     """
-    fastest = (
-        trips.groupBy("subject", "place", "leaves", "next_place")
-        .agg(F.min("arrives").alias("arrives"))
-        .repartition(partitions_for(trips), "subject", "place")
-        .sortWithinPartitions("subject", "place")
-        .persist()
-    )
-    try:
-        return _spread(starts, fastest)
-    finally:
-        fastest.unpersist()
-
-
-def _spread(starts: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each pass follows only the arrivals just improved, and drops the subjects that had none."""
     arrival = ["subject", "place", "since"]
+    trips = trips.groupBy("subject", "place", "leaves", "next_place").agg(
+        F.min("arrives").alias("arrives")
+    )
     state = frontier = starts.select(*arrival)
-    improvements = [frontier]
-    while not frontier.isEmpty():
+    improvements, stored_subjects = [frontier], math.inf
+    while n_moving := (moving := frontier.select("subject").distinct()).count():
+        if 2 * n_moving <= stored_subjects:
+            trips, stored_subjects = materialize(trips.join(moving, "subject", "semi")), n_moving
         reached = (
             trips.join(frontier, ["subject", "place"])
             .where(F.col("since") <= F.col("leaves"))
             .select("subject", F.col("next_place").alias("place"), F.col("arrives").alias("since"))
         )
-        known = state.join(frontier.select("subject"), "subject", "left_semi").select(
+        known = state.join(moving, "subject", "left_semi").select(
             *arrival, F.col("since").alias("known_since")
         )
         merged = (

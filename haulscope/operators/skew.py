@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.operators.summaries import grand_total
-from haulscope.session import is_small, shuffle_partitions
+from haulscope.session import is_small, shuffle_partitions, stored_bytes
 
 HOT_KEY_SETTING = "spark.haulscope.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -24,13 +26,28 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """
     if is_small(rows):
         return []
-    spark = rows.sparkSession
+    spark, keys = rows.sparkSession, rows.select(key)
     limit = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    column = _KeyColumn(keys, keys.semanticHash(), stored_bytes(keys))
+    return list(_sample_hot_keys(column, limit, shuffle_partitions(spark)))
+
+
+@dataclass(frozen=True)
+class _KeyColumn:
+    """Equal for the same column of the same files, so that all its joins share one sample."""
+
+    keys: DataFrame = field(compare=False)
+    plan: int
+    size: int
+
+
+@lru_cache(maxsize=64)
+def _sample_hot_keys(column: _KeyColumn, limit: int, partitions: int) -> tuple:
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    half_a_partition = grand_total(sizes, "count") / (2 * shuffle_partitions(spark))
+    sizes = column.keys.toDF("key").dropna().sample(fraction, seed=0).groupBy("key").count()
+    half_a_partition = grand_total(sizes, "count") / (2 * partitions)
     hot = sizes.where(F.col("count") > F.greatest(half_a_partition, F.lit(limit * fraction)))
-    return sorted(row[key] for row in hot.collect())
+    return tuple(sorted(row.key for row in hot.collect()))
 
 
 def by_key_size(

@@ -56,13 +56,17 @@ def damaged_product_trace(spark: SparkSession, source: Source) -> DataFrame:
         F.col("dest_warehouse_id").alias("next_place"),
         actual_date().alias("arrives"),
     )
-    carried = attach(items, journeys, "shipment_id").withColumnRenamed("product_id", "subject")
-    damaged = carried.where(is_damaged()).select("subject", "place", "leaves", "shipment_id")
+    items = items.withColumnRenamed("product_id", "subject")
+    damaged = attach(items.where(is_damaged()), journeys, "shipment_id", like=items).select(
+        "subject", "place", "leaves", "shipment_id"
+    )
     sources = materialize(
         first_per_key(damaged, ["subject"], ["leaves", "shipment_id"])
         .join(products, F.col("subject") == F.col("product_id"), "left_semi")
         .select("subject", "place", F.col("leaves").alias("since"))
     )
+    traced = attach(items, sources, "subject", "left_semi")
+    carried = attach(traced, journeys, "shipment_id", like=items)
     trips = carried.where(F.col("next_place").isNotNull() & (F.col("arrives") >= F.col("leaves")))
     return (
         earliest_arrivals(sources, trips)

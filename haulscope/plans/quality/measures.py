@@ -1,7 +1,7 @@
 """The defect rates behind both the quality panels and the validation run.
 
 A measure counts the bad rows among those it checks. Measures over the same rows are taken in one
-aggregation, so any number of null checks on a table cost one scan.
+aggregation, so any number of checks on a table cost one scan.
 """
 
 from __future__ import annotations
@@ -28,31 +28,36 @@ class Measure:
     Attributes:
         rows: The name of a table, or a function that derives the rows to aggregate.
         counts: Gives the two aggregates: the bad rows, and all rows checked.
+        joins: Adds columns to the rows without adding or dropping any, so that it can share their
+            scan with other measures.
     """
 
     name: str
     rows: str | Callable[[SparkSession, Source], DataFrame]
     counts: Callable[[], tuple[Column, Column]]
+    joins: Callable[[DataFrame, Source], DataFrame] | None = None
 
 
 def take_measures(spark: SparkSession, source: Source, *measures: Measure) -> DataFrame:
     """One row for each ``measure`` name, with ``bad_count`` and ``total_count``."""
     by_rows = defaultdict(list)
     for measure in {measure.name: measure for measure in measures}.values():
-        bad, total = measure.counts()
-        by_rows[measure.rows].append(
-            F.struct(
-                F.lit(measure.name).alias("measure"),
-                F.zeroifnull(bad).alias("bad_count"),
-                F.zeroifnull(total).alias("total_count"),
-            )
-        )
-    return union_all(
-        (read_table(spark, source, rows) if isinstance(rows, str) else rows(spark, source))
-        .agg(F.array(*readings).alias("readings"))
-        .select(F.inline("readings"))
-        for rows, readings in by_rows.items()
-    )
+        by_rows[measure.rows].append(measure)
+    return union_all(_take_together(spark, source, group) for group in by_rows.values())
+
+
+def _take_together(spark: SparkSession, source: Source, measures: list[Measure]) -> DataFrame:
+    base = measures[0].rows
+    rows = read_table(spark, source, base) if isinstance(base, str) else base(spark, source)
+    for join in dict.fromkeys(measure.joins for measure in measures if measure.joins):
+        rows = join(rows, source)
+
+    def reading(measure: Measure) -> Column:
+        bad, total = map(F.zeroifnull, measure.counts())
+        name = F.lit(measure.name).alias("measure")
+        return F.struct(name, bad.alias("bad_count"), total.alias("total_count"))
+
+    return rows.agg(F.array(*map(reading, measures)).alias("readings")).select(F.inline("readings"))
 
 
 def _lines_per_product(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,17 +67,17 @@ def _lines_per_product(spark: SparkSession, source: Source) -> DataFrame:
     return lines.join(catalogued, "product_id", "left")
 
 
-def _tracked_shipments(spark: SparkSession, source: Source) -> DataFrame:
-    shipments, events = read_tables(spark, source, "shipments", "delivery_events")
+def _with_scanned(shipments: DataFrame, source: Source) -> DataFrame:
+    events = read_table(shipments.sparkSession, source, "delivery_events")
     return mark_matches(shipments, events, "shipment_id", "scanned")
 
 
-def _weighed_shipments(spark: SparkSession, source: Source) -> DataFrame:
-    shipments, items, products = read_tables(
-        spark, source, "shipments", "shipment_items", "products"
-    )
-    weighed = shipments.where(F.col("total_weight").isNotNull())
-    return weighed.join(item_weights(items, products), "shipment_id")
+def _with_item_weight(shipments: DataFrame, source: Source) -> DataFrame:
+    """Add ``item_weight``, and ``is_weighed``: the shipment has a weight and a catalogued item."""
+    items, products = read_tables(shipments.sparkSession, source, "shipment_items", "products")
+    weights = item_weights(items, products).withColumn("has_items", F.lit(True))
+    is_weighed = F.col("has_items") & F.col("total_weight").isNotNull()
+    return shipments.join(weights, "shipment_id", "left").withColumn("is_weighed", is_weighed)
 
 
 def _products_per_sku(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,13 +109,13 @@ def weight_off_by(percentage: int, *, only_positive: bool) -> Measure:
     """
 
     def counts() -> tuple[Column, Column]:
-        comparable = F.col("item_weight") > 0
+        comparable = F.col("is_weighed") & (F.col("item_weight") > 0)
         is_off = off_by_more_than(F.col("total_weight"), F.col("item_weight"), percentage)
-        checked = F.count_if(comparable) if only_positive else F.count("*")
+        checked = F.count_if(comparable) if only_positive else F.count_if("is_weighed")
         return F.count_if(comparable & is_off), checked
 
     among = "positive" if only_positive else "any"
-    return Measure(f"{among} weight off by {percentage}%", _weighed_shipments, counts)
+    return Measure(f"{among} weight off by {percentage}%", "shipments", counts, _with_item_weight)
 
 
 ORPHAN_ITEMS = Measure(
@@ -120,8 +125,9 @@ ORPHAN_ITEMS = Measure(
 )
 UNTRACKED_SHIPMENTS = Measure(
     "untracked shipments",
-    _tracked_shipments,
+    "shipments",
     lambda: (F.count_if(~F.col("scanned")), F.count("*")),
+    _with_scanned,
 )
 NEGATIVE_STOCK = Measure(
     "negative stock",

@@ -15,7 +15,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 9
-STORED_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
 # No result depends on these; they are what the jobs are tuned for.
 RECOMMENDED_SETTINGS = {
@@ -60,12 +59,6 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """A partition count by stored size, for the few steps that adaptive execution cannot size."""
-    spark = rows.sparkSession
-    return min(shuffle_partitions(spark), 1 + stored_bytes(rows) // STORED_BYTES_PER_PARTITION)
-
-
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

@@ -1,6 +1,7 @@
 """The shape of the plans: what is read, what is broadcast, and where the rows of a hot key go."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from haulscope.operators.joins import attach
 from haulscope.operators.ordering import rank_in_group
 from haulscope.operators.skew import hot_keys
 from haulscope.plans.dashboard.refresh import STANDALONE_PANELS
+from haulscope.plans.quality.validation import run_checks
 from haulscope.session import stored_bytes, using_settings
-from haulscope.sources.bucketed import bucketed_source
 from haulscope.sources.catalog import read_tables
 from tests.support import bag
 
@@ -76,11 +77,13 @@ def test_ranking_spreads_a_hot_group(cluster_like, skewed):
     assert largest_task_share(rank_in_group(rows, "key", ["id"], hot_keys(rows, "key"))) < 0.25
 
 
-def test_bucketed_tables_are_joined_without_a_shuffle(cluster_like, sample, out):
-    by_shipment = r"hashpartitioning\(shipment_id"
-    bucketed = bucketed_source(cluster_like, sample, 4, out)
-    for job in (jobs.delay_rate_monthly, jobs.carrier_scorecard):
-        plain, colocated = job(cluster_like, sample), job(cluster_like, bucketed)
-        assert re.search(by_shipment, plan_of(plain))
-        assert not re.search(by_shipment, plan_of(colocated))
-        assert bag(colocated) == bag(plain)
+def test_the_validation_run_reads_and_shuffles_the_shipments_once(cluster_like, sample):
+    plan = plan_of(run_checks(cluster_like, sample))
+    assert plan.count("/shipments.parquet]") == 1
+    assert plan.count("hashpartitioning(shipment_id") == 3
+
+
+def test_a_key_column_is_sampled_for_hot_keys_only_once(cluster_like, skewed):
+    assert hot_keys(skewed, "key") == [7]
+    with patch.object(type(skewed), "sample", side_effect=AssertionError):
+        assert hot_keys(skewed, "key") == [7]
