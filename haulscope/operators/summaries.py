@@ -1,4 +1,4 @@
-"""Whole-table figures: totals, ranges, and reports with one row per table."""
+"""Whole-table figures: totals, and reports with one row per table."""
 
 from __future__ import annotations
 
@@ -28,12 +28,6 @@ def grand_total(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sum(column)).scalar()
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range of values that ``rows`` has, by which a scan can skip files."""
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(lowest, highest)
-
-
 def summarize_each(
     tables: Mapping[str, DataFrame],
     label: str,
@@ -60,6 +54,16 @@ def null_values(rows: DataFrame) -> Column:
     return (F.count("*") * len(rows.columns) - filled).alias("null_values")
 
 
+def text_columns(rows: DataFrame) -> list[Column]:
+    return [F.col(name) for name, data_type in rows.dtypes if data_type == "string"]
+
+
+def text_chars(rows: DataFrame) -> Column:
+    """Aggregate: the number of characters in all text columns together."""
+    lengths = (F.zeroifnull(F.sum(F.length(text))) for text in text_columns(rows))
+    return add_up(lengths).cast("bigint").alias("text_chars")
+
+
 def with_total_row(counts: DataFrame, label: str) -> DataFrame:
     """Add a row labelled ``TOTAL`` that sums all other columns."""
     sums = [F.sum(name).alias(name) for name in counts.columns if name != label]

@@ -9,7 +9,7 @@ from haulscope.functions.dates import text_time
 from haulscope.functions.numbers import ratio
 from haulscope.operators.joins import attach
 from haulscope.operators.latest import last_per_key
-from haulscope.operators.summaries import within_range_of
+from haulscope.operators.pruning import near_ids_of
 from haulscope.sources.catalog import Source, read_tables
 from haulscope.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def reorder_list(spark: SparkSession, source: Source, demand_days: int = DEMAND_
     recent = shipments.where(F.col("shipment_date") >= first_day)
     recent = materialize(recent.select("shipment_id", "origin_warehouse_id"))
     # Recent shipments are few and mostly have high ids, so most item files need not be read.
-    lines = items.where((F.col("quantity") > 0) & within_range_of(recent, "shipment_id"))
+    lines = items.where((F.col("quantity") > 0) & near_ids_of(recent, "shipment_id"))
     demand = (
         attach(lines, recent, "shipment_id")
         .groupBy(F.col("origin_warehouse_id").alias("warehouse_id"), "product_id")

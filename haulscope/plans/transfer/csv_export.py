@@ -1,4 +1,4 @@
-"""Exporting the tables as CSV files, and checking that an export is complete."""
+"""Exporting the tables as CSV files, and checking that a set of files is complete."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.numbers import add_up
-from haulscope.operators.summaries import no_rows, null_values, summarize_each
+from haulscope.functions.text import look_up
+from haulscope.operators.summaries import null_values, summarize_each, text_chars, with_total_row
 from haulscope.schema import EXPECTED_ROWS, SOURCE_TABLES
 from haulscope.session import concurrently
-from haulscope.sources.catalog import Source, read_table
-from haulscope.sources.csv_files import CsvTable
+from haulscope.sources.catalog import Source, has_table, read_table
+from haulscope.sources.csv_files import csv_paths, physical_lines, read_csv_table, write_csv_table
+from haulscope.sources.csv_records import count_lines
 from haulscope.sources.published import Output
 
 # An export is complete if it has at least this percentage of its target rows.
@@ -27,14 +28,14 @@ def export_tables_csv(
 ) -> DataFrame:
     """Write the nine tables as chunked CSV files, and check each export by reading it back.
 
-    Each table is published as ``csv/<table>`` in the output folder. The check is published as
-    ``export_summary`` and the sum of all rows as ``export_total``.
+    Each table's files lie in ``csv/<table>`` in the output folder, and a rerun writes over them.
+    The check is published as ``export_summary`` and the sum of all rows as ``export_total``.
     """
     output = Output(spark, output_dir)
     export_dir = f"{output.path}/csv"
 
     def export(name: str) -> None:
-        CsvTable(spark, f"{export_dir}/{name}").replace(read_table(spark, source, name))
+        write_csv_table(read_table(spark, source, name), f"{export_dir}/{name}")
 
     concurrently(spark, export, SOURCE_TABLES)
     summary = output.publish("export_summary", check_csv_export(spark, export_dir, targets))
@@ -47,22 +48,50 @@ def check_csv_export(
 ) -> DataFrame:
     """Measure an export's files: each table is OK, LOW on rows, or MISSING altogether."""
     targets = EXPECTED_ROWS | dict(targets)
-    exports = {name: CsvTable(spark, f"{source}/{name}") for name in SOURCE_TABLES}
+    paths = {name: csv_paths(spark, source, name) for name in SOURCE_TABLES}
     contents = {
-        name: export.read() if export.exists() else no_rows(spark, SOURCE_TABLES[name].struct)
-        for name, export in exports.items()
+        name: read_csv_table(spark, paths[name], SOURCE_TABLES[name].struct) for name in paths
     }
 
     def figures(name: str, rows: DataFrame) -> list[Column]:
-        lengths = (F.sum(F.length(field.name)) for field in SOURCE_TABLES[name].text_fields)
-        is_complete = F.count("*") * 100 >= targets[name] * COMPLETE_PERCENT
-        status = F.when(is_complete, "OK").otherwise("LOW")
+        target = F.lit(targets[name]).cast("bigint")
         return [
             F.count("*").alias("rows_exported"),
             null_values(rows),
-            add_up(map(F.zeroifnull, lengths)).cast("bigint").alias("text_chars"),
-            F.lit(targets[name]).cast("bigint").alias("target_rows"),
-            (status if exports[name].exists() else F.lit("MISSING")).alias("status"),
+            text_chars(rows),
+            target.alias("target_rows"),
+            _status(F.lit(len(paths[name])), F.count("*"), target).alias("status"),
         ]
 
     return summarize_each(contents, "table_name", figures)
+
+
+def check_csv_files(
+    spark: SparkSession, source: Source, targets: Mapping[str, int] = EXPECTED_ROWS
+) -> DataFrame:
+    """Before a load, count each table's files and data lines: OK, LOW on lines, or MISSING.
+
+    The source holds ``csv_lines`` or ordinary CSV files. Nothing is parsed, so every line after a
+    file's first counts. A file without any line does not count as a file.
+    """
+    if has_table(spark, source, "csv_lines"):
+        sizes = count_lines(read_table(spark, source, "csv_lines"))
+    else:
+        files = physical_lines(spark, source).groupBy("table_name", "path").count()
+        sizes = files.selectExpr("table_name", "1 AS files", "count - 1 AS data_lines")
+
+    is_table = F.col("table_name").isin(*SOURCE_TABLES)
+    target = look_up(F.col("table_name"), EXPECTED_ROWS | dict(targets))
+    tables = spark.range(1).select(F.explode(F.lit(list(SOURCE_TABLES))).alias("table_name"))
+    counts = (
+        sizes.where(is_table)
+        .withColumn("target_rows", F.lit(0))
+        .union(tables.select("table_name", F.lit(0), F.lit(0), target))
+    )
+    status = _status(F.col("files"), F.col("data_lines"), F.col("target_rows"))
+    return with_total_row(counts, "table_name").withColumn("status", F.when(is_table, status))
+
+
+def _status(files: Column, rows: Column, target: Column) -> Column:
+    is_complete = rows * 100 >= target * COMPLETE_PERCENT
+    return F.when(files == 0, "MISSING").when(is_complete, "OK").otherwise("LOW")

@@ -8,13 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.operators.joins import attach
-from haulscope.operators.latest import first_per_key
-from haulscope.operators.summaries import row_counts, with_total_row
+from haulscope.operators.summaries import (
+    null_values,
+    row_counts,
+    summarize_each,
+    text_chars,
+    text_columns,
+    with_total_row,
+)
 from haulscope.plans.quality.validation import validate_quality_checks
 from haulscope.schema import SOURCE_TABLES, TableSchema
 from haulscope.sources.catalog import Source, has_table, read_table
@@ -23,9 +30,10 @@ from haulscope.sources.csv_records import (
     LINE_ORDER,
     REJECT_COLUMNS,
     check_lines,
+    count_lines,
     file_layouts,
     good_lines,
-    is_header,
+    split_lines,
 )
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
@@ -47,13 +55,42 @@ def load_csv_full_refresh(
     """
     output = Output(spark, output_dir)
     lines = extract_lines(spark, source)
-    checked = check_extract(lines, SOURCE_TABLES.values(), load_time)
-    tables = {name: _loaded_rows(checked, table) for name, table in SOURCE_TABLES.items()}
-    written = output.publish_all({QUARANTINE: rejected_lines(checked), **tables})
-    quarantine = written.pop(QUARANTINE)
+    extract = check_extract(lines, SOURCE_TABLES.values(), load_time)
+    written, quarantine = _publish_tables(extract, output)
     return output.publish("load_summary", _load_summary(lines, written, quarantine))
 
 
+def restore_tables_from_csv(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Replace all nine tables from a folder of CSV files whose quoted fields may span lines.
+
+    The rules are those of the full refresh, and times may have fractions of a second, so whatever
+    was exported can be loaded again. A refused record is kept whole in ``rejected_lines``. The
+    report, ``restore_summary``, is measured on the written tables.
+    """
+    output = Output(spark, output_dir)
+    records = materialize(read_csv_folder(spark, source, multiline=True))
+    extract = check_extract(records, SOURCE_TABLES.values(), load_time, fractions=True)
+    written, quarantine = _publish_tables(extract, output)
+    rejected = dict(quarantine.groupBy("table_name").count().collect())
+
+    def figures(name: str, rows: DataFrame) -> list[Column]:
+        spans_lines = F.concat_ws("", *text_columns(rows)).contains("\n")
+        return [
+            F.count("*").alias("rows_loaded"),
+            F.lit(rejected.get(name, 0)).cast("bigint").alias("rows_rejected"),
+            null_values(rows),
+            text_chars(rows),
+            F.count_if(spans_lines).alias("multiline_rows"),
+        ]
+
+    return output.publish("restore_summary", summarize_each(written, "table_name", figures))
+
+
 def load_and_validate_extract(
     spark: SparkSession,
     source: Source,
@@ -70,8 +107,8 @@ def load_csv_rejected_lines(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """A dry run of the load: publish only ``rejected_lines``, each line with its reason."""
-    checked = check_extract(extract_lines(spark, source), SOURCE_TABLES.values())
-    return Output(spark, output_dir).publish(QUARANTINE, rejected_lines(checked))
+    extract = check_extract(extract_lines(spark, source), SOURCE_TABLES.values())
+    return Output(spark, output_dir).publish(QUARANTINE, extract.rejected)
 
 
 def load_inventory_csv(
@@ -101,10 +138,10 @@ def load_csv_table(
 ) -> DataFrame:
     """Replace any one table from its CSV files. Its quarantine is ``<table>_rejected_lines``."""
     table = SOURCE_TABLES[table_name]
-    checked = check_extract(extract_lines(spark, source), [table], load_time)
+    extract = check_extract(extract_lines(spark, source), [table], load_time)
     tables = {
-        table_name: _loaded_rows(checked, table),
-        f"{table_name}_{QUARANTINE}": rejected_lines(checked),
+        table_name: extract.rows_of(table),
+        f"{table_name}_{QUARANTINE}": extract.rejected,
     }
     return Output(spark, output_dir).publish_all(tables)[table_name]
 
@@ -115,53 +152,63 @@ def extract_lines(spark: SparkSession, source: Source) -> DataFrame:
     return read_csv_folder(spark, source)
 
 
-def check_extract(
-    lines: DataFrame, tables: Collection[TableSchema], load_time: datetime | None = None
-) -> DataFrame:
-    """Check the lines once and store the outcome, so that each table reads only its own part."""
-    layouts = materialize(file_layouts(lines, tables))
-    return materialize(check_lines(lines, layouts, tables, load_time), partition_by="table_name")
+class Extract(NamedTuple):
+    """The checked lines that are loaded, and those that are refused."""
+
+    winners: DataFrame
+    rejected: DataFrame
 
+    def rows_of(self, table: TableSchema) -> DataFrame:
+        return good_lines(self.winners, table).select(*table.columns)
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """Each refused line once: the bad ones, and good ones whose key an earlier line has taken.
 
-    Only keys and line numbers are shuffled to find the contested keys, which are usually few.
+def check_extract(
+    lines: DataFrame,
+    tables: Collection[TableSchema],
+    load_time: datetime | None = None,
+    fractions: bool = False,
+) -> Extract:
+    """For each primary key the first good line, and every other line once with its reason.
+
+    One aggregation over all tables finds the winners, the bad lines and the contested keys. Only
+    the lines of those keys, usually few, are checked again to name the losers.
     """
-    place = F.col("place")
-    good = checked.where(F.col("reason").isNull()).select(F.struct(*LINE_ORDER).alias("place"), "*")
-    contested = (
-        good.groupBy("table_name", "key")
-        .agg(F.min(place).alias("winner"), F.max(place).alias("last"))
-        .where(F.col("winner") != F.col("last"))
+    split = split_lines(lines, materialize(file_layouts(lines, tables)), tables)
+    is_bad, place = F.col("reason").isNotNull(), F.struct(*LINE_ORDER)
+    contents = F.struct(
+        *LINE_ORDER,
+        "reason",
+        F.when(is_bad, F.col("line_text")).alias("line_text"),
+        F.when(~is_bad, F.col("cells")).alias("cells"),
     )
-    outranked = (
-        attach(good, materialize(contested), ["key", "table_name"])
-        .where(place != F.col("winner"))
-        .withColumn("reason", F.lit("duplicate_key"))
+    firsts = materialize(
+        check_lines(split, tables, load_time, fractions)
+        .groupBy("key", "table_name", F.when(is_bad, place))
+        .agg(F.min(contents).alias("first"), F.max(place).alias("last"))
+        .select("key", "first.*", "last", "table_name"),
+        partition_by="table_name",
     )
-    bad = checked.where(F.col("reason").isNotNull())
-    return bad.select(*REJECT_COLUMNS).union(outranked.select(*REJECT_COLUMNS)).distinct()
+    contested = firsts.where(place != F.col("last")).select("key", "table_name", place.alias("won"))
+    rivals = attach(split, materialize(contested), ["key", "table_name"])
+    losers = (
+        check_lines(rivals.where(place > F.col("won")), tables, load_time, fractions)
+        .fillna({"reason": "duplicate_key"})
+        .select(*REJECT_COLUMNS)
+    )
+    return Extract(firsts, firsts.where(is_bad).select(*REJECT_COLUMNS).union(losers).distinct())
 
 
-def _loaded_rows(checked: DataFrame, table: TableSchema) -> DataFrame:
-    """For each primary key, the row from its first good line."""
-    rows = good_lines(checked, table).select(*LINE_ORDER, *table.columns)
-    return first_per_key(rows, [table.key], LINE_ORDER).drop(*LINE_ORDER)
+def _publish_tables(extract: Extract, output: Output) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The nine tables and the quarantine, as written."""
+    tables = {name: extract.rows_of(table) for name, table in SOURCE_TABLES.items()}
+    written = output.publish_all({QUARANTINE: extract.rejected, **tables})
+    return written, written.pop(QUARANTINE)
 
 
 def _load_summary(
     lines: DataFrame, tables: dict[str, DataFrame], quarantine: DataFrame
 ) -> DataFrame:
-    offered = (
-        lines.where(F.col("table_name").isin(*tables))
-        .select("table_name", *LINE_ORDER)
-        .distinct()
-        .groupBy("table_name")
-        .agg(
-            F.count_distinct("file_id").alias("files"), F.count_if(~is_header()).alias("data_lines")
-        )
-    )
+    offered = count_lines(lines).where(F.col("table_name").isin(*tables))
     loaded = row_counts(tables).withColumnRenamed("row_count", "rows_loaded")
     rejected = quarantine.groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
     counts = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulscope.schema import ALL_TABLES, SOURCE_TABLES
 from haulscope.sources.files import Location
-from haulscope.sources.published import VERSIONS, Table
+from haulscope.sources.published import Table, manifest_file
 
 # A folder of tables, or DataFrames by table name for data that lives anywhere else.
 Source = str | Mapping[str, DataFrame]
@@ -44,8 +44,7 @@ def has_table(spark: SparkSession, source: Source, name: str) -> bool:
 
 
 def is_published(spark: SparkSession, folder: str, name: str) -> bool:
-    versions = Location(spark, f"{folder}/{name}/{VERSIONS}")
-    return versions.exists() and any(versions.names_descending("*.json"))
+    return manifest_file(spark, f"{folder}/{name}", 1).exists()
 
 
 def parquet_path(folder: str, name: str) -> str:

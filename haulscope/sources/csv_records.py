@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from haulscope.functions.dates import DATE_FORM, TIME_FORM
 from haulscope.functions.text import ascii_lower, look_up, strict_cast
 from haulscope.operators.joins import attach
-from haulscope.schema import LOAD_TIME, TEXT, Field, TableSchema
+from haulscope.schema import LOAD_TIME, TEXT, TIME, Field, TableSchema
 
 LINE_ORDER = ["file_id", "line_no"]
 REJECT_COLUMNS = ["file_id", "line_no", "table_name", "line_text", "reason"]
@@ -74,6 +74,21 @@ def is_header() -> Column:
     return F.col("line_no") == 1
 
 
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Each ``table_name`` with its ``files`` and ``data_lines``; a repeated line counts once.
+
+    Line numbers are gathered in bitmaps, so one bit per line is shuffled instead of one row.
+    """
+    numbers = F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))
+    data_lines = F.bitmap_count(numbers) - F.bool_or(is_header()).cast("int")
+    return (
+        lines.groupBy("table_name", "file_id", F.bitmap_bucket_number("line_no"))
+        .agg(data_lines.alias("data_lines"))
+        .groupBy("table_name")
+        .agg(F.count_distinct("file_id").alias("files"), F.sum("data_lines").alias("data_lines"))
+    )
+
+
 def file_layouts(lines: DataFrame, tables: Collection[TableSchema]) -> DataFrame:
     """``table_name``, ``file_id`` and ``layout`` of each file that has a sound header.
 
@@ -98,33 +113,42 @@ def file_layouts(lines: DataFrame, tables: Collection[TableSchema]) -> DataFrame
     )
 
 
+def split_lines(lines: DataFrame, layouts: DataFrame, tables: Collection[TableSchema]) -> DataFrame:
+    """The tables' data lines with their file's ``layout``, their ``fields`` and their ``key``."""
+    data_lines = lines.where(F.col("table_name").isin(*(t.name for t in tables)) & ~is_header())
+    key = F.expr(_castable("""btrim(get(fields, layout[0] - 1), '"')""", T.LongType()))
+    return (
+        attach(data_lines, layouts, ["file_id", "table_name"], "left")
+        .withColumn("fields", F.expr(_FIELDS))
+        .withColumn("key", key.try_cast("bigint"))
+    )
+
+
 def check_lines(
-    lines: DataFrame,
-    layouts: DataFrame,
+    split: DataFrame,
     tables: Collection[TableSchema],
     load_time: datetime | None = None,
+    fractions: bool = False,
 ) -> DataFrame:
-    """The tables' data lines, each with a ``reason`` if it is bad, its ``key`` and its ``cells``.
+    """The split lines, each with a ``reason`` if it is bad, its ``key`` and its ``cells``.
 
     The reason is the first that applies of ``bad_header``, ``bad_shape``, ``bad_value``,
     ``too_long`` and ``missing_required``; keys are not compared here. The cells are the texts of
     the table's columns in their declared order. ``load_time`` is by default the present second.
+    With ``fractions``, a time may have up to six decimals of a second.
     """
     data_types = dict.fromkeys(field.type for table in tables for field in table.fields)
     is_malformed = " ".join(
-        f"WHEN '{data_type.simpleString()}' THEN {_if_sound('text', data_type)} IS NULL"
+        f"WHEN '{data_type.simpleString()}' THEN {_if_sound('text', data_type, fractions)} IS NULL"
         for data_type in data_types
         if data_type != TEXT
     )
-    data_lines = lines.where(F.col("table_name").isin(*(t.name for t in tables)) & ~is_header())
     rules = _column_rules(tables, load_time)
     return (
-        attach(data_lines, layouts, ["file_id", "table_name"], "left")
-        .withColumn("fields", F.expr(_FIELDS))
-        .withColumn("cells", F.expr(_CELLS.format(rules=rules)))
+        split.withColumn("cells", F.expr(_CELLS.format(rules=rules)))
         .withColumn("faults", F.expr(_FAULTS.format(rules=rules, is_malformed=is_malformed)))
         .withColumn("reason", F.expr(_REASON))
-        .select(*REJECT_COLUMNS, _cell(0, T.LongType()).alias("key"), "cells")
+        .select(*REJECT_COLUMNS, "key", "cells")
     )
 
 
@@ -150,9 +174,11 @@ def _column_rules(tables: Collection[TableSchema], load_time: datetime | None) -
     return f"map({', '.join(entries)})[table_name]"
 
 
-def _if_sound(text: str, data_type: T.DataType) -> str:
+def _if_sound(text: str, data_type: T.DataType, fractions: bool) -> str:
     """SQL for a text's value; null if it is malformed or out of range."""
     form = _FORMS[type(data_type)]
+    if fractions and data_type == TIME:
+        form += r"(\.[0-9]{1,6})?"
     return strict_cast(text, form, data_type.simpleString(), _castable(text, data_type))
 
 

@@ -26,9 +26,8 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._hadoop_path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
 
     def names_descending(self, pattern: str) -> Iterator[str]:
         """Names of the folder's entries that match a glob pattern, the highest first."""
@@ -57,18 +56,26 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._hadoop_path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
+    def write_over(self, target: Location) -> None:
+        """Make this new file the contents of ``target``, whether or not that exists."""
+        java = self.spark.sparkContext._gateway
+        choices = getattr(java.jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = java.new_array(choices, 1)
+        options[0] = choices.OVERWRITE
+        context = getattr(java.jvm, "org.apache.hadoop.fs.FileContext")
+        files = context.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(self._hadoop_path, target._hadoop_path, options)
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder inside ``parent``, removed at the latest with the application.
+    def remove(self) -> None:
+        """Only for a folder that the library has itself made in the same run."""
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+        self._fs.delete(self._hadoop_path, True)
 
-    These are the only folders that the library ever removes.
-    """
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder in ``parent``, removed at the latest with the application."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/haulscope-{uuid4().hex}")
         self._fs.mkdirs(self._hadoop_path)
         self._fs.deleteOnExit(self._hadoop_path)
-
-    def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._hadoop_path)
-        self._fs.delete(self._hadoop_path, True)

@@ -1,50 +1,48 @@
 """Output tables that readers see either before or after a write, never in between.
 
 Spark writes every new set of files to a folder of its own. Only then is a small, numbered
-manifest added that lists the folders making up the table::
+manifest added that lists the folders making up the table, one for each of its partitions::
 
     shipments/_versions/0000000002.json
     shipments/data-5f0c.../part-00000.parquet
 
-A job that stops midway leaves a folder that no manifest names. Nothing is overwritten or
-deleted, so a job may replace the very table that it is reading. Each table has one writer at a
-time.
+Each folder is plain Parquet. A job that stops midway leaves a folder that no manifest names.
+Nothing is overwritten, so a job may replace the very table that it is reading. Each table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from bisect import bisect_left
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from haulscope.operators.latest import last_per_key
-from haulscope.operators.summaries import within_range_of
+from haulscope.operators.summaries import no_rows
 from haulscope.session import concurrently
 from haulscope.sources.files import Location
 from haulscope.sources.scratch import scratch_path
 
-VERSIONS = "_versions"
-MAX_FOLDERS = 32
-
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its ``base`` rows, overridden per ``key`` by later ``changes``."""
+    """One version of a table: the folder of each partition, by the partition's name."""
 
     schema: dict
-    base: list[str]
-    changes: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    folders: dict[str, str]
+    notes: dict
     batch_id: int | None = None
-    notes: dict = field(default_factory=dict)
+
+
+def manifest_file(spark: SparkSession, table_path: str, version: int) -> Location:
+    return Location(spark, f"{table_path}/_versions/{version:010d}.json")
 
 
 class Table:
@@ -52,6 +50,9 @@ class Table:
 
     A streaming job passes its ``batch_id``. The table then opens as the earlier batches left it,
     so a batch that is repeated after a stop takes the place of its first attempt.
+
+    Attributes:
+        written, superseded: The folders that the writes through this object added and took out.
     """
 
     def __init__(
@@ -63,14 +64,14 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.written: set[str] = set()
+        self.superseded: set[str] = set()
         self._batch_id = batch_id
         self._write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        self._versions = Location(spark, f"{self.path}/{VERSIONS}")
-        self._last_version = 0
+        self._last_version = self._find_last_version()
         self._manifest: Manifest | None = None
-        for name in self._versions.names_descending("*.json"):
-            self._last_version = max(self._last_version, int(name.removesuffix(".json")))
-            manifest = Manifest(**json.loads((self._versions / name).read_text()))
+        for version in range(self._last_version, 0, -1):
+            manifest = Manifest(**json.loads(manifest_file(spark, self.path, version).read_text()))
             if batch_id is None or manifest.batch_id is None or manifest.batch_id < batch_id:
                 self._manifest = manifest
                 break
@@ -83,105 +84,60 @@ class Table:
         """What the writer of this version recorded along with it."""
         return self._manifest.notes if self._manifest else {}
 
-    def folders(self) -> list[str]:
-        """The folders that hold this version's files."""
-        manifest = self._current()
-        return self._paths(manifest.base + manifest.changes)
+    def folders(self, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders that hold this version's files, or those of some of its partitions."""
+        folders = self._current().folders
+        wanted = folders if partitions is None else map(str, partitions)
+        return [f"{self.path}/{folders[name]}" for name in wanted if name in folders]
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for a retention job to clear."""
+        """Folders of wholly superseded or unfinished writes, for a retention job to clear."""
+        in_use = {folder.partition("/")[0] for folder in self._current().folders.values()}
         names = Location(self.spark, self.path).names_descending("data-*")
-        return sorted(set(self._paths(list(names))) - set(self.folders()))
+        return sorted(f"{self.path}/{name}" for name in names if name not in in_use)
 
-    def read(self) -> DataFrame:
-        return self._rows(lambda rows: rows)
-
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows named by ``keys``, whose one column is (part of) the table's key.
-
-        The range of the keys is pushed down, so files that lie outside it are not read.
-        """
-        (column,) = keys.columns
-        in_range, wanted = within_range_of(keys, column), keys.distinct()
-        return self._rows(lambda rows: rows.where(in_range).join(wanted, column, "left_semi"))
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        schema, folders = StructType.fromJson(self._current().schema), self.folders(partitions)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the written files."""
-        self._commit(Manifest(rows.schema.jsonValue(), [self._store(rows)], notes=notes))
+        folder = f"data-{uuid4().hex}"
+        rows.write.options(**self._write_options).parquet(f"{self.path}/{folder}")
+        self._commit(Manifest(rows.schema.jsonValue(), {"all": folder}, notes))
         return self.read()
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as read from the written files."""
-        manifest, added = self._manifest or Manifest(rows.schema.jsonValue(), []), self._store(rows)
-        self._commit(replace(manifest, base=[*manifest.base, added]))
-        self._tidy()
-        return self._read_files(rows.schema, self._paths([added]))
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, **notes
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, emptied: Collection[int] = (), **notes
     ) -> None:
-        """Insert or replace ``rows`` by a non-null key, and take out the keys in ``removed``.
-
-        A key may appear only once in the two together. Only these changes are written.
-        """
-        if self._manifest is None:
-            self.replace(rows, **notes)
-            return
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            markers = removed.select(*key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self._last_version + 1).cast("bigint"))
-        folders = [*self._manifest.changes, self._store(changes)]
-        self._commit(replace(self._manifest, changes=folders, key=list(key), notes=notes))
-        self._tidy()
-
-    def compact(self) -> None:
-        """Rewrite the table into one plain folder that any Parquet reader can open."""
-        self.replace(self.read(), **self.notes)
-
-    def _tidy(self) -> None:
-        """Merge the later folders if they are many; rewrite the first only once they outgrow it."""
-        manifest = self._current()
-        first, *later = manifest.base + manifest.changes
-        if len(later) < MAX_FOLDERS:
-            return
-        if self._size(later) >= self._size([first]):
-            self.compact()
-        elif manifest.changes:
-            merged = last_per_key(self._changes(), manifest.key, ["_version"])
-            self._commit(replace(manifest, changes=[self._store(merged)]))
-        else:
-            merged = self._read_files(StructType.fromJson(manifest.schema), self._paths(later))
-            self._commit(replace(manifest, base=[first, self._store(merged)]))
-
-    def _rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        manifest = self._current()
-        schema = StructType.fromJson(manifest.schema)
-        rows = narrow(self._read_files(schema, self._paths(manifest.base)))
-        if manifest.changes:
-            changes = newest = narrow(self._changes())
-            if len(manifest.changes) > 1:
-                newest = last_per_key(changes, manifest.key, ["_version"])
-            rows = rows.join(changes, manifest.key, "left_anti").unionByName(
-                newest.where(~F.col("_removed")).select(*schema.names)
-            )
-        return rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
-
-    def _changes(self) -> DataFrame:
-        manifest = self._current()
-        schema = StructType.fromJson(manifest.schema).add("_removed", "boolean")
-        return self._read_files(schema.add("_version", "long"), self._paths(manifest.changes))
+        """Replace the numbered partitions that ``rows`` fall in or that are ``emptied``."""
+        folder = f"data-{uuid4().hex}"
+        dealt = rows.withColumn("_part", partition).hint("rebalance", "_part")
+        dealt.write.parquet(f"{self.path}/{folder}", partitionBy="_part")
+        folders = dict(self._manifest.folders) if self._manifest else {}
+        for number in emptied:
+            folders.pop(str(number), None)
+        for name in Location(self.spark, f"{self.path}/{folder}").names_descending("_part=*"):
+            folders[name.removeprefix("_part=")] = f"{folder}/{name}"
+        self._commit(Manifest(rows.schema.jsonValue(), folders, notes))
 
     def _current(self) -> Manifest:
         if self._manifest is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return self._manifest
 
-    def _store(self, rows: DataFrame) -> str:
-        name = f"data-{uuid4().hex}"
-        self._write_files(rows, f"{self.path}/{name}")
-        return name
+    def _find_last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not manifest_file(self.spark, self.path, version).exists()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def _commit(self, manifest: Manifest) -> None:
         # Upkeep between two runs of a stream keeps the mark of the last batch in the table.
@@ -189,23 +145,13 @@ class Table:
         manifest = replace(
             manifest, batch_id=self._manifest.batch_id if unmarked else self._batch_id
         )
-        version = self._last_version + 1
-        (self._versions / f"{version:010d}.json").create_text(json.dumps(asdict(manifest)))
+        version, before = self._last_version + 1, set(self.folders() if self._manifest else ())
+        manifest_file(self.spark, self.path, version).create_text(json.dumps(asdict(manifest)))
         self._last_version, self._manifest = version, manifest
+        self.written |= set(self.folders()) - before
+        self.superseded |= before - set(self.folders())
         log.info("Published version %d of %s", version, self.path)
 
-    def _paths(self, names: Sequence[str]) -> list[str]:
-        return [f"{self.path}/{name}" for name in names]
-
-    def _size(self, names: Sequence[str]) -> int:
-        return sum(Location(self.spark, path).size() for path in self._paths(names))
-
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**self._write_options).parquet(path)
-
-    def _read_files(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 class Output:
     """The folder in which a job publishes its tables.
@@ -216,10 +162,13 @@ class Output:
     def __init__(self, spark: SparkSession, output_dir: str | None, batch_id: int | None = None):
         self.spark = spark
         self.path = str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
+        self.opened: list[Table] = []
         self._batch_id = batch_id
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", self._batch_id)
+        table = Table(self.spark, f"{self.path}/{name}", self._batch_id)
+        self.opened.append(table)
+        return table
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return its stored rows."""

@@ -3,5 +3,6 @@
 Each job works through the rows that are available and returns its table. Run again with the same
 ``output_dir``, it continues where it stopped. With ``every``, such as ``"5 minutes"``, it keeps
 running. No job has a watermark: a row counts however late it comes, and no result depends on
-batch boundaries or on the order of arrival.
+batch boundaries or on the order of arrival. The tables are all the state there is, and a batch
+reads and rewrites only the blocks of ids that it touches.
 """

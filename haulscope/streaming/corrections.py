@@ -13,6 +13,7 @@ from haulscope.schema import SHIPMENT_CORRECTIONS
 from haulscope.sources.catalog import Source, read_table
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
+from haulscope.streaming.blocks import TouchedBlocks
 from haulscope.streaming.runner import StreamJob
 
 CURRENT, MONTHLY = "current_shipments", "on_time_rate"
@@ -30,21 +31,22 @@ def stream_on_time_rate(
     job = StreamJob(spark, "on_time_rate", output_dir, every)
     shipments = read_table(spark, source, "shipments")
     uncorrected = {n: F.lit(None).cast(SHIPMENT_CORRECTIONS.field(n).type) for n in VERSION_ORDER}
-    starts = {
-        CURRENT: shipments.withColumns(uncorrected).select(*SHIPMENT_CORRECTIONS.columns),
-        MONTHLY: _monthly_rates(_contributions(shipments, 1)),
-    }
-    missing = [name for name in starts if not job.output.table(name).exists()]
-    job.output.publish_all({name: starts[name] for name in missing})
+    current, monthly = job.output.table(CURRENT), job.output.table(MONTHLY)
+    if not current.exists():
+        versions = shipments.withColumns(uncorrected).select(*SHIPMENT_CORRECTIONS.columns)
+        TouchedBlocks(current, shipments.select("shipment_id")).replace(versions)
+    if not monthly.exists():
+        monthly.replace(_monthly_rates(_contributions(shipments, 1)))
     job.for_each_batch(job.read(source, "shipment_corrections"), _apply_corrections)
     return job.output.table(MONTHLY).read()
 
 
 def _apply_corrections(corrections: DataFrame, output: Output) -> None:
-    current, monthly = output.table(CURRENT), output.table(MONTHLY)
+    current = TouchedBlocks(output.table(CURRENT), corrections.select("shipment_id"))
+    monthly = output.table(MONTHLY)
     whole_row = F.struct(*SHIPMENT_CORRECTIONS.columns)
     offered = newest_corrections(corrections).select("shipment_id", whole_row.alias("new"))
-    held = current.rows_of(corrections.select("shipment_id"))
+    held = current.read(SHIPMENT_CORRECTIONS.struct)
     both = offered.join(held.select("shipment_id", whole_row.alias("old")), "shipment_id", "left")
     # Null ranks lowest in a struct, so any correction is newer than an uncorrected or absent row.
     swaps = materialize(both.where(_version("new") > _version("old")))
@@ -55,7 +57,7 @@ def _apply_corrections(corrections: DataFrame, output: Output) -> None:
         .union(_contributions(added, 1))
         .union(_contributions(dropped, -1))
     )
-    current.upsert(added, ["shipment_id"])
+    current.upsert(added, added.select("shipment_id"))
     monthly.replace(_monthly_rates(counts))
 
 

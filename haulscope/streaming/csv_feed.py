@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulscope.operators.joins import attach
 from haulscope.operators.latest import first_per_key
-from haulscope.plans.transfer.csv_load import rejected_lines
-from haulscope.schema import CSV_LINES, SHIPMENTS
+from haulscope.schema import CSV_LINES, SHIPMENTS, TEXT
 from haulscope.sources.catalog import Source
 from haulscope.sources.csv_records import (
     LINE_ORDER,
+    REJECT_COLUMNS,
     check_lines,
     file_layouts,
     good_lines,
-    is_header,
+    split_lines,
 )
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
+from haulscope.streaming.blocks import TouchedBlocks
 from haulscope.streaming.runner import StreamJob
 
 LOADED, QUARANTINE, LAYOUTS = "landed_shipments", "landed_rejected_lines", "landed_file_layouts"
+FILES_PER_BLOCK = 64
 
 
 def stream_csv_shipments(
@@ -39,25 +42,31 @@ def stream_csv_shipments(
 
 
 def _load_batch(lines: DataFrame, output: Output) -> None:
-    loaded, quarantine, layouts = map(output.table, [LOADED, QUARANTINE, LAYOUTS])
-    if lines.isEmpty():
+    files = materialize(lines.select("file_id").distinct())
+    if files.isEmpty():
         return
-    layouts.upsert(file_layouts(lines, [SHIPMENTS]), ["file_id"])
+    layouts = TouchedBlocks(output.table(LAYOUTS), files, FILES_PER_BLOCK)
+    new_layouts = materialize(file_layouts(lines, [SHIPMENTS]))
+    layouts.upsert(new_layouts, new_layouts.select("file_id"))
 
-    released = None
-    if quarantine.exists():
-        waiting = quarantine.rows_of(lines.where(is_header()).select("file_id"))
-        released = materialize(waiting.where(F.col("reason") == "bad_header"))
-        lines = lines.unionByName(released.select(*CSV_LINES.columns))
+    quarantine = TouchedBlocks(output.table(QUARANTINE), files, FILES_PER_BLOCK)
+    waiting = quarantine.read(CSV_LINES.struct.add("reason", TEXT)).where("reason = 'bad_header'")
+    released = attach(waiting, new_layouts, "file_id", "left_semi")
+    lines = lines.unionByName(released.select(*CSV_LINES.columns))
 
-    checked = materialize(check_lines(lines, layouts.read(), [SHIPMENTS]))
+    split = split_lines(lines, layouts.read(new_layouts.schema), [SHIPMENTS])
+    checked = materialize(check_lines(split, [SHIPMENTS]))
     contenders = good_lines(checked, SHIPMENTS)
-    if loaded.exists():
-        holders = materialize(loaded.rows_of(contenders.select(SHIPMENTS.key)))
-        contenders = contenders.unionByName(holders)
-        checked = checked.unionByName(holders, allowMissingColumns=True)
-
-    rejected = rejected_lines(checked)
-    cleared = None if released is None else released.join(rejected, LINE_ORDER, "left_anti")
-    quarantine.upsert(rejected, LINE_ORDER, removed=cleared)
-    loaded.upsert(first_per_key(contenders, [SHIPMENTS.key], LINE_ORDER), [SHIPMENTS.key])
+    keys = contenders.select(SHIPMENTS.key)
+    loaded = TouchedBlocks(output.table(LOADED), keys)
+    held = loaded.read(contenders.schema)
+    holders = materialize(held.join(keys.distinct(), SHIPMENTS.key, "left_semi"))
+    winners = first_per_key(contenders.unionByName(holders), [SHIPMENTS.key], LINE_ORDER)
+    winners = materialize(winners)
+
+    # A displaced row goes to quarantine under its own file, which came in an earlier batch.
+    judged = checked.select(*REJECT_COLUMNS).union(holders.select(*REJECT_COLUMNS))
+    rejected = judged.join(winners, LINE_ORDER, "left_anti").fillna({"reason": "duplicate_key"})
+    quarantine = TouchedBlocks(output.table(QUARANTINE), judged.select("file_id"), FILES_PER_BLOCK)
+    quarantine.upsert(rejected.distinct(), judged.select(*LINE_ORDER))
+    loaded.upsert(winners, keys)

@@ -1,7 +1,7 @@
 """Live counts over a stream that is matched against the stored tables.
 
 The joins run per batch rather than in the stream. That way hot keys can be salted, and the stored
-shipments are read only in the batch's range of ids. Each batch's counts are added to a small table
+shipments are read only near the ids of the batch. Each batch's counts are added to a small table
 of totals, which is all the state there is.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.logistics import event_time, is_delay, is_failure
 from haulscope.functions.numbers import percent
 from haulscope.operators.joins import attach
-from haulscope.operators.summaries import within_range_of
+from haulscope.operators.pruning import near_ids_of
 from haulscope.plans.items import with_products
 from haulscope.plans.quality.validation import ORPHAN_CHECK
 from haulscope.plans.routes import with_origin
@@ -30,7 +30,7 @@ def stream_daily_delays(
 
     def count_batch(events: DataFrame, output: Output) -> None:
         shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")
-        origins = with_origin(shipments.where(within_range_of(events, "shipment_id")), warehouses)
+        origins = with_origin(shipments.where(near_ids_of(events, "shipment_id")), warehouses)
         scans = events.select(
             "event_id",
             "shipment_id",
@@ -78,7 +78,7 @@ def stream_orphan_monitor(
                 F.count("*").alias("total_items"),
                 F.count_if("is_orphan").alias("orphaned_count"),
             )
-            .join(shipments.where(within_range_of(items, "shipment_id")), "shipment_id", "left")
+            .join(shipments.where(near_ids_of(items, "shipment_id")), "shipment_id", "left")
             .select("origin_warehouse_id", "total_items", "orphaned_count")
         )
         table = output.table("orphan_monitor")

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
-from threading import Lock
+from collections import deque
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from haulscope.operators.summaries import no_rows
 from haulscope.schema import ALL_TABLES
-from haulscope.session import runs_locally, shuffle_partitions, stored_bytes, using_settings
+from haulscope.session import shuffle_partitions, stored_bytes
 from haulscope.sources.catalog import Source, is_published, parquet_path, read_table
 from haulscope.sources.files import Location
 from haulscope.sources.published import Output, Table
@@ -22,18 +21,8 @@ from haulscope.sources.scratch import short_lived_scratch
 BACKLOG_SHARE_PER_BATCH = 0.4
 MAX_BYTES_PER_BATCH = 512 * 1024**3
 MIN_ROWS_PER_REPLAY_FILE = 200_000
-
-# State without a watermark grows with the data, so it is kept on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# A query copies the session's settings when it starts, so queries must start one at a time.
-_starting = Lock()
+# For how many batches the files that a running job has superseded stay, for readers still at them.
+BATCHES_KEPT = 24
 
 
 class StreamJob:
@@ -70,18 +59,17 @@ class StreamJob:
         Its output shows the tables as the previous batch left them, even if a first attempt at this
         batch has already written to some. Whatever it does is thus done exactly once.
         """
+        retention = _Retention(self.spark)
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
+            output = Output(self.spark, self.output.path, batch_id)
             with short_lived_scratch(self.spark):
-                apply(rows, Output(self.spark, self.output.path, batch_id))
-
-        self.run(stream.writeStream.outputMode("update").foreachBatch(on_batch))
+                apply(rows, output)
+            retention.after_batch(output.opened)
 
-    def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self._home}/checkpoint").trigger(**trigger)
-        with _starting, using_settings(self.spark, self._state_settings()):
-            query = writer.start()
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{self._home}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
@@ -114,16 +102,20 @@ class StreamJob:
             )
         return parts
 
-    def _state_settings(self) -> dict[str, str]:
-        """The state settings that the session has left open."""
-        settings = {
-            name: value
-            for name, value in STATE_SETTINGS.items()
-            if self.spark.conf.get(name, None) is None
-        }
-        if runs_locally(self.spark):
-            # Every partition opens its own state store, and idle ones are not merged.
-            cores = self.spark.sparkContext.defaultParallelism
-            partitions = min(cores, shuffle_partitions(self.spark))
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        return settings
+
+class _Retention:
+    """Frees the folders that this very run has written and has long since superseded."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
+
+    def after_batch(self, tables: Collection[Table]) -> None:
+        self._written.update(*(table.written for table in tables))
+        own = {folder for table in tables for folder in table.superseded & self._written}
+        self._written -= own
+        self._superseded.append(own)
+        if len(self._superseded) > BATCHES_KEPT:
+            for folder in self._superseded.popleft():
+                Location(self._spark, folder).remove()

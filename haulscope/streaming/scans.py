@@ -1,4 +1,4 @@
-"""Jobs on the stream of tracking scans that keep their state in Spark's state store."""
+"""Jobs on the stream of tracking scans. Their tables lie in blocks of shipments."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.dates import period_of, seconds_between
 from haulscope.functions.logistics import event_time, is_delay, is_true
+from haulscope.operators.joins import attach
+from haulscope.session import shuffle_partitions
 from haulscope.sources.catalog import Source
+from haulscope.sources.published import Output
+from haulscope.sources.scratch import materialize
+from haulscope.streaming.blocks import TouchedBlocks
 from haulscope.streaming.runner import StreamJob
 
 SCAN_COLUMNS = ["shipment_id", "event_type", "event_timestamp", "location", "delay_reason"]
 LONGEST_TRANSIT_SECONDS = 720 * 3600
+PICKUPS_PER_GROUP = 32
 
 
 def stream_dedupe_scans(
@@ -19,48 +25,54 @@ def stream_dedupe_scans(
 ) -> DataFrame:
     """Append each scan to ``distinct_scans`` once, dropping copies that come under new ids.
 
-    An aggregation is used rather than ``dropDuplicates`` because it merges copies before the
-    shuffle, so a scanner that repeats itself endlessly does not swamp one task.
+    Copies merge before the shuffle, so a scanner that repeats itself endlessly swamps no task.
     """
+
+    def pass_on(events: DataFrame, output: Output) -> None:
+        blocks = TouchedBlocks(output.table("distinct_scans"), events.select("shipment_id"))
+        scans = events.groupBy(*SCAN_COLUMNS).agg(F.min("event_id").alias("event_id"))
+        seen = blocks.read(scans.schema).select(F.struct(*SCAN_COLUMNS).alias("seen"))
+        blocks.append(scans.join(seen, F.struct(*SCAN_COLUMNS) == F.col("seen"), "left_anti"))
+
     job = StreamJob(spark, "dedupe_scans", output_dir, every)
-    # Within a stream the current time is that of the batch, also when the batch is repeated.
-    first_sightings = (
-        job.read(source, "delivery_events")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SCAN_COLUMNS)
-        .agg(
-            F.min("event_id").alias("event_id"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .drop("is_new")
-    )
-    job.for_each_batch(first_sightings, lambda rows, out: out.table("distinct_scans").append(rows))
-    return job.result("distinct_scans", first_sightings.schema)
+    events = job.read(source, "delivery_events").select(*SCAN_COLUMNS, "event_id")
+    job.for_each_batch(events, pass_on)
+    return job.result("distinct_scans", events.schema)
 
 
 def stream_shipment_tracking(
     spark: SparkSession, source: Source, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each shipment's last known step, place and delay flag in ``shipment_tracking``."""
-    job = StreamJob(spark, "shipment_tracking", output_dir, every)
-    scan = F.struct(event_time().alias("time"), "event_id", "event_type", "location")
-    positions = (
-        job.read(source, "delivery_events")
-        .select("shipment_id", scan.alias("scan"), is_true(is_delay()).alias("is_delay"))
-        .groupBy("shipment_id")
-        .agg(
-            F.max("scan")["event_type"].alias("last_event_type"),
-            F.max("scan")["time"].alias("last_event_time"),
-            F.max("scan")["location"].alias("last_location"),
-            F.count("*").alias("event_count"),
-            F.bool_or("is_delay").alias("was_delayed"),
+
+    def track(events: DataFrame, output: Output) -> None:
+        blocks = TouchedBlocks(output.table("shipment_tracking"), events.select("shipment_id"))
+        last_scan = {
+            "last_event_time": event_time(),
+            "last_event_id": F.col("event_id"),
+            "last_event_type": F.col("event_type"),
+            "last_location": F.col("location"),
+        }
+        tallies = {"event_count": F.lit(1).cast("bigint"), "was_delayed": is_true(is_delay())}
+        scans = events.withColumns(last_scan | tallies).select("shipment_id", *last_scan, *tallies)
+        positions = (
+            scans.unionByName(blocks.read(scans.schema))
+            .groupBy("shipment_id")
+            .agg(
+                F.max(F.struct(*last_scan)).alias("scan"),
+                F.sum("event_count").alias("event_count"),
+                F.bool_or("was_delayed").alias("was_delayed"),
+            )
         )
+        blocks.replace(positions.select("shipment_id", "scan.*", *tallies))
+
+    job = StreamJob(spark, "shipment_tracking", output_dir, every)
+    job.for_each_batch(job.read(source, "delivery_events"), track)
+    return job.result(
+        "shipment_tracking",
+        "shipment_id long, last_event_type string, last_event_time timestamp_ntz, "
+        "last_location string, event_count long, was_delayed boolean",
     )
-    job.for_each_batch(
-        positions, lambda rows, out: out.table("shipment_tracking").upsert(rows, ["shipment_id"])
-    )
-    return job.result("shipment_tracking", positions.schema)
 
 
 def stream_pickup_to_delivery(
@@ -68,29 +80,68 @@ def stream_pickup_to_delivery(
 ) -> DataFrame:
     """Pair each pickup with the shipment's deliveries in the next 30 days, whichever comes first.
 
-    The pairs are appended to the Parquet folder ``pickup_to_delivery``. The two streams join on
-    shipment and 30-day period, so a scan meets only those near it in time, and a shipment with very
-    many scans is spread over its periods.
+    The pairs are appended to ``pickup_to_delivery``, and the scans that later ones may pair with to
+    ``journey_ends``.
     """
     job = StreamJob(spark, "pickup_to_delivery", output_dir, every)
-    events = job.read(source, "delivery_events")
+    ends = (
+        job.read(source, "delivery_events")
+        .select("event_id", "shipment_id", "event_type", event_time().alias("time"))
+        .where(F.col("event_type").isin("picked", "delivered") & F.col("time").isNotNull())
+    )
+    job.for_each_batch(ends, _pair_batch)
+    return job.result(
+        "pickup_to_delivery",
+        "picked_event_id long, delivered_event_id long, shipment_id long, transit_seconds long",
+    )
+
+
+def new_transits(scans: DataFrame) -> DataFrame:
+    """The pairs of a pickup and a delivery of which at least one ``is_new``.
+
+    Scans meet by shipment and 30-day period. Where these have many pickups, the pickups are dealt
+    into groups and the deliveries repeated for each, so the pairs are made on all tasks.
+    """
 
     def scans_of(kind: str) -> DataFrame:
-        return events.where(F.col("event_type") == kind).select(
-            "shipment_id", F.col("event_id").alias(f"{kind}_event_id"), event_time().alias(kind)
+        return scans.where(F.col("event_type") == kind).select(
+            F.col("event_id").alias(f"{kind}_event_id"),
+            "shipment_id",
+            period_of("time", LONGEST_TRANSIT_SECONDS).alias("period"),
+            F.col("time").alias(kind),
+            "is_new",
         )
 
-    pickups = scans_of("picked").withColumn("period", period_of("picked", LONGEST_TRANSIT_SECONDS))
-    own_period = period_of("delivered", LONGEST_TRANSIT_SECONDS)
-    deliveries = scans_of("delivered").withColumn(
-        "period", F.explode(F.array(own_period, own_period - 1))
+    place, partitions = ["shipment_id", "period"], shuffle_partitions(scans.sparkSession)
+    wanted = F.least(F.ceil(F.count("*") / PICKUPS_PER_GROUP), F.lit(4 * partitions))
+    crowded = scans_of("picked").groupBy(*place).agg(wanted.alias("groups")).where("groups > 1")
+    crowded, groups = materialize(crowded), F.coalesce("groups", F.lit(1))
+
+    # From here on ``is_new`` describes the delivery: an old pickup looks for new ones only.
+    sought = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    pickups = (
+        attach(scans_of("picked"), crowded, place, "left")
+        .withColumn("group", F.pmod(F.xxhash64("picked_event_id"), groups))
+        .withColumn("is_new", F.explode(sought))
     )
-    pairs = (
-        pickups.join(deliveries, ["shipment_id", "period"])
+    periods = F.explode(F.array("period", F.col("period") - 1))
+    deliveries = attach(scans_of("delivered").withColumn("period", periods), crowded, place, "left")
+    deliveries = deliveries.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
+    key = [*place, "group", "is_new"]
+    return (
+        (pickups if crowded.isEmpty() else pickups.repartition(partitions, *key))
+        .join(deliveries.hint("merge"), key)
         .withColumn("transit_seconds", seconds_between("picked", "delivered"))
         .where(F.col("transit_seconds").between(0, LONGEST_TRANSIT_SECONDS))
         .select("picked_event_id", "delivered_event_id", "shipment_id", "transit_seconds")
     )
-    folder = f"{job.output.path}/pickup_to_delivery"
-    job.run(pairs.writeStream.format("parquet").option("path", folder))
-    return spark.read.schema(pairs.schema).parquet(folder)
+
+
+def _pair_batch(ends: DataFrame, output: Output) -> None:
+    ends = materialize(ends)
+    shipments = ends.select("shipment_id").distinct()
+    known = TouchedBlocks(output.table("journey_ends"), shipments)
+    earlier = attach(known.read(ends.schema), shipments, "shipment_id", "left_semi")
+    scans = ends.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    TouchedBlocks(output.table("pickup_to_delivery"), shipments).append(new_transits(scans))
+    known.append(ends)

@@ -15,10 +15,10 @@ from haulscope.functions.logistics import ends_journey, event_time
 from haulscope.sources.catalog import Source
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
+from haulscope.streaming.blocks import TouchedBlocks
 from haulscope.streaming.runner import StreamJob
 
 LONGEST_SILENCE_SECONDS = 168 * 3600
-ALERT_KEY = ["shipment_id", "silent_since"]
 
 
 def stream_stalled_shipments(
@@ -37,26 +37,33 @@ def stream_stalled_shipments(
 
 
 def _revise_alerts(events: DataFrame, output: Output) -> None:
-    """Look again at the shipments just scanned, and those whose week of silence just ran out."""
-    history, alerts = output.table("scan_weeks"), output.table("stall_alerts")
+    """Look again at the shipments just scanned, and at the silences that were not yet long.
+
+    The latter all began within the last week, so their table does not grow with the history.
+    """
+    history, alerts, waiting = map(output.table, ["scan_weeks", "stall_alerts", "short_silences"])
     scans = events.withColumn("first_scan", event_time()).withColumns(
         {"last_scan": F.col("first_scan"), "ends": ends_journey()}
     )
-    new_spans = history.append(_per_week(scans).where(F.col("last_scan").isNotNull()))
+    new_spans = materialize(_per_week(scans).where(F.col("last_scan").isNotNull()))
     (latest,) = new_spans.agg(F.max("last_scan").cast("string")).first()
     if latest is None:
         return
-    if not alerts.exists():
-        alerts.replace(_long_silences(new_spans, latest), clock=latest)
-        return
+    clock = max(latest, alerts.notes.get("clock", latest))
+
+    scanned = new_spans.select("shipment_id")
+    weeks = TouchedBlocks(history, scanned)
+    weeks.replace(_per_week(weeks.read(new_spans.schema).union(new_spans)))
+    silences = _silences(weeks.read(new_spans.schema).join(scanned, "shipment_id", "left_semi"))
+    if waiting.exists():
+        silences = silences.union(waiting.read().join(scanned, "shipment_id", "left_anti"))
+    is_long = F.col("silent_since") < _week_before(F.coalesce("resumed_at", _at(clock)))
+    silences = materialize(silences.where(is_long | F.col("resumed_at").isNull()))
 
-    old_clock = alerts.notes["clock"]
-    clock = max(latest, old_clock)
-    just_due = F.col("last_scan").between(_week_before(_at(old_clock)), _week_before(_at(clock)))
-    shipments = new_spans.union(history.read().where(just_due)).select("shipment_id")
-    upheld = materialize(_long_silences(_per_week(history.rows_of(shipments)), clock))
-    withdrawn = alerts.rows_of(shipments).join(upheld, ALERT_KEY, "left_anti")
-    alerts.upsert(upheld, ALERT_KEY, removed=withdrawn, clock=clock)
+    waiting.replace(silences.where(~is_long))
+    raised = silences.where(is_long)
+    touched = TouchedBlocks(alerts, scanned.union(raised.select("shipment_id")))
+    touched.upsert(raised, scanned, clock=clock)
 
 
 def _per_week(spans: DataFrame) -> DataFrame:
@@ -69,7 +76,8 @@ def _per_week(spans: DataFrame) -> DataFrame:
     return merged.drop("week")
 
 
-def _long_silences(spans: DataFrame, clock: str) -> DataFrame:
+def _silences(spans: DataFrame) -> DataFrame:
+    """The gap after each span before a shipment's end; the last one has no ``resumed_at``."""
     in_order = Window.partitionBy("shipment_id").orderBy("first_scan")
     silences = spans.select(
         "shipment_id",
@@ -77,8 +85,7 @@ def _long_silences(spans: DataFrame, clock: str) -> DataFrame:
         F.lead("first_scan").over(in_order).alias("resumed_at"),
         F.max("ends").over(in_order).alias("has_ended"),
     )
-    is_long = F.col("silent_since") < _week_before(F.coalesce("resumed_at", _at(clock)))
-    return silences.where(is_long & ~F.col("has_ended")).drop("has_ended")
+    return silences.where(~F.col("has_ended")).drop("has_ended")
 
 
 def _week_before(time: Column) -> Column:

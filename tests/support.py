@@ -25,16 +25,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from haulscope.operators.skew import HOT_KEY_SETTING
 from haulscope.schema import ALL_TABLES, DATE, TEXT, TIME, Field
 from haulscope.sources.published import Table
+from haulscope.streaming.blocks import BLOCK_SETTING
 
 # Makes small tables take the paths of large ones: shuffled joins, several partitions, hot keys.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_KEY_SETTING: "25",
+    BLOCK_SETTING: "100",
 }
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

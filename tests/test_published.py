@@ -44,43 +44,28 @@ def test_a_second_writer_is_refused(spark, out):
     assert contents(spark, out) == [(1, "first")]
 
 
-@pytest.mark.parametrize("base_rows", [3, 3000])
-def test_upserts_and_removals_survive_tidying(spark, out, monkeypatch, base_rows):
-    monkeypatch.setattr("haulscope.sources.published.MAX_FOLDERS", 3)
-    expected = {key: f"base {key}" for key in range(base_rows)}
-    Table(spark, out).upsert(pairs(spark, *expected.items()), ["k"])
-    for step, (changed, removed) in enumerate([(0, 1), (-1, 0), (1, 2), (0, -1)]):
-        changes, removals = pairs(spark, (changed, str(step))), pairs(spark, (removed, ""))
-        Table(spark, out).upsert(changes, ["k"], removals)
-        expected[changed] = str(step)
-        del expected[removed]
-        assert contents(spark, out) == sorted(expected.items())
-
+def test_only_the_partitions_written_or_emptied_are_replaced(spark, out):
+    table, tens = Table(spark, out), F.expr("k div 10")
+    table.replace_partitions(pairs(spark, (1, "a"), (2, "a"), (11, "a"), (21, "a")), tens)
+    untouched = table.folders([2])
+    Table(spark, out).replace_partitions(pairs(spark, (3, "b"), (31, "b")), tens, emptied=[1])
+    assert contents(spark, out) == [(3, "b"), (21, "a"), (31, "b")]
     table = Table(spark, out)
-    assert len(table.folders()) == (2 if base_rows == 3 else 3)
-    keys = frame(spark, "k long", [(-1,), (1,), (1,), (2,)])
-    assert tuples(table.rows_of(keys)) == [(1, "2")]
-    table.compact()
-    assert sorted(tuples(spark.read.parquet(*table.folders()))) == sorted(expected.items())
+    assert table.folders([2]) == untouched and tuples(table.read([1, 3])) == [(31, "b")]
+    assert sorted(tuples(spark.read.parquet(*table.folders()))) == contents(spark, out)
 
 
-def test_appended_folders_are_merged_without_rewriting_a_large_first_one(spark, out, monkeypatch):
-    monkeypatch.setattr("haulscope.sources.published.MAX_FOLDERS", 2)
-    table = Table(spark, out)
-    table.append(spark.range(5000))
-    (first,) = table.folders()
-    for number in (5000, 5001):
-        assert tuples(table.append(spark.range(number, number + 1))) == [(number,)]
-    assert table.folders()[:-1] == [first]
-    assert contents(spark, out) == [(number,) for number in range(5002)]
+def test_the_last_of_many_versions_is_found(spark, out):
+    for number in range(9):
+        Table(spark, out).replace(spark.range(0), number=number)
+        assert Table(spark, out).notes == {"number": number}
 
 
 def test_a_repeated_batch_takes_the_place_of_its_first_attempt(spark, out):
-    Table(spark, out, batch_id=0).append(pairs(spark, (0, "kept")))
-    Table(spark, out, batch_id=1).append(pairs(spark, (1, "first attempt")))
-    Table(spark, out).compact()
-    Table(spark, out, batch_id=1).append(pairs(spark, (1, "second attempt")))
-    assert contents(spark, out) == [(0, "kept"), (1, "second attempt")]
+    Table(spark, out, batch_id=0).replace_partitions(pairs(spark, (0, "kept")), F.col("k"))
+    for row in [(1, "first attempt"), (2, "second attempt")]:
+        Table(spark, out, batch_id=1).replace_partitions(pairs(spark, row), F.col("k"))
+    assert contents(spark, out) == [(0, "kept"), (2, "second attempt")]
 
 
 def test_a_published_table_goes_before_the_plain_file(spark, source):

@@ -6,13 +6,17 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulscope import jobs
 from haulscope.equivalent_sql import equivalent_sql
+from haulscope.operators.pruning import near_ids_of
 from haulscope.schema import DELIVERY_EVENTS
+from haulscope.session import using_settings
 from haulscope.sources.csv_records import REJECT_COLUMNS
 from haulscope.sources.published import Table
-from haulscope.streaming.scans import SCAN_COLUMNS
+from haulscope.streaming.blocks import BLOCK_SETTING
+from haulscope.streaming.scans import SCAN_COLUMNS, new_transits
 from tests.plain_csv_loader import plain_load
 from tests.support import (
     assert_same_as_sql,
@@ -39,6 +43,7 @@ def scans(*rows):
         (jobs.stream_daily_delays, "daily_delays", True),
         (jobs.stream_orphan_monitor, "orphan_monitor", True),
         (jobs.stream_shipment_tracking, "shipment_tracking", True),
+        (jobs.stream_pickup_to_delivery, "journey_ends", False),
         (jobs.stream_stalled_shipments, "stall_alerts", False),
         (jobs.stream_on_time_rate, "on_time_rate", False),
         (jobs.stream_on_time_rate, "current_shipments", False),
@@ -124,13 +129,13 @@ def test_an_earlier_csv_file_displaces_a_loaded_row(spark, tmp_path, out):
         return tuples(loaded, "origin_warehouse_id", "shipment_status")
 
     header = "shipment_id,origin_warehouse_id,shipment_date"
-    later = csv_file(9, "shipments", f"{header},shipment_status", "1,90,2024-01-01,")
+    later = csv_file(900, "shipments", f"{header},shipment_status", "1,90,2024-01-01,")
     assert loaded_after(csv_file(1, "products", "product_id", "1")) == []
     assert loaded_after(later) == [(90, None)]
     earlier = csv_file(2, "shipments", header, "1,20,2024-01-01")
     assert loaded_after(earlier + later) == [(20, "in_transit")]
     quarantine = published(spark, out, "landed_rejected_lines")
-    assert tuples(quarantine, "file_id", "line_no", "reason") == [(9, 2, "duplicate_key")]
+    assert tuples(quarantine, "file_id", "line_no", "reason") == [(900, 2, "duplicate_key")]
 
 
 def test_any_streaming_dataframe_can_be_the_source(spark, tmp_path):
@@ -167,3 +172,71 @@ def test_a_replayed_file_that_has_changed_is_not_silently_ignored(spark, source,
     jobs.stream_daily_delays(spark, source(), out)
     with pytest.raises(ValueError, match="replay of another table"):
         jobs.stream_daily_delays(spark, source(delivery_events=[{}]), out)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_dedupe_scans,
+        jobs.stream_shipment_tracking,
+        jobs.stream_pickup_to_delivery,
+        jobs.stream_stalled_shipments,
+    ],
+)
+def test_a_late_and_an_unknown_id_pull_in_no_history(spark, tmp_path, out, monkeypatch, job):
+    def run(first_event: int, *shipment_ids: int) -> None:
+        numbered = enumerate(shipment_ids, first_event)
+        rows = scans(*((*ids, "delivered", "2024-01-01 00:00:00") for ids in numbered))
+        land_file(tmp_path, "delivery_events", rows)
+        with using_settings(spark, {BLOCK_SETTING: "100"}):
+            job(spark, str(tmp_path), out)
+
+    def counting(table: Table, *partitions):
+        rows = read(table, *partitions)
+        if table._batch_id is not None:
+            sizes.append(rows.count())
+        return rows
+
+    run(0, *range(2000))
+    sizes, read = [], Table.read
+    monkeypatch.setattr(Table, "read", counting)
+    run(2000, 5, 1999, 10**9 + 7777)
+    # Two of the twenty blocks, and perhaps the row just written for the unknown id.
+    assert max(sizes) in (200, 201)
+
+
+def test_a_stored_table_is_scanned_only_near_the_ids_of_a_batch(spark, out):
+    spark.range(0, 100_000, numPartitions=20).write.parquet(out)
+    batch = spark.range(99_000, 99_100).union(spark.range(5, 10**12, 10**11))
+    near = spark.read.parquet(out).where(near_ids_of(batch, "id"))
+    assert len(near.collect()) == 101
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 10_000
+    scattered = spark.range(5000).select(F.xxhash64("id").alias("id"))
+    assert scattered.where(near_ids_of(scattered, "id")).count() == 5000
+
+
+def test_the_pairs_of_a_hot_shipment_are_made_on_many_tasks(cluster_like):
+    ends = cluster_like.range(6000).selectExpr(
+        "id AS event_id",
+        "if(id < 2000, 0, id div 2) AS shipment_id",
+        "if(id % 2 = 0, 'picked', 'delivered') AS event_type",
+        "TIMESTAMP_NTZ '2024-01-01' AS time",
+        "true AS is_new",
+    )
+    sizes = dict(new_transits(ends).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 1000**2 + 2000 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_run_frees_only_what_it_wrote_and_superseded(spark, tmp_path, out, monkeypatch):
+    def run(*event_ids: int) -> Table:
+        for event_id in event_ids:
+            land_file(tmp_path, "delivery_events", scans((event_id, 7, "picked", None)))
+        jobs.stream_shipment_tracking(spark, str(tmp_path), out)
+        return Table(spark, f"{out}/shipment_tracking")
+
+    monkeypatch.setattr("haulscope.streaming.runner.BATCHES_KEPT", 0)
+    earlier, table = run(1), run(2, 3, 4)
+    on_disk = {str(file.parent) for file in Path(table.path).rglob("*.parquet")}
+    assert on_disk == {*earlier.folders(), *table.folders()}
+    assert tuples(table.read(), "event_count") == [(4,)]
