@@ -16,7 +16,10 @@ _INCLUDE = re.compile(r"^ *-- include: (\S+)$", re.MULTILINE)
 
 def equivalent_sql(job: Callable) -> str | None:
     """The job's statement, or None if its result is random, estimated or learnt."""
-    file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = files(package) / f"{job.__name__}.sql"
     return _with_includes(file.read_text("utf-8")) if file.is_file() else None
 
 

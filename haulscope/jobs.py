@@ -4,7 +4,7 @@ A job is called as ``job(spark, source, ...)`` and returns a DataFrame. ``source
 tables, or a mapping from table names to DataFrames. A job that writes takes an ``output_dir``.
 """
 
-from haulscope.plans.adhoc.statements import run_sql_statements
+from haulscope.plans.adhoc.statements import query_dashboard_views, run_sql_statements
 from haulscope.plans.dashboard.cost import cost_by_carrier_route, cost_trend_monthly
 from haulscope.plans.dashboard.customers import (
     order_volume_by_customer_type,
@@ -70,6 +70,7 @@ from haulscope.plans.planning.demand import (
     seasonal_order_plan,
     warehouse_throughput_shares,
 )
+from haulscope.plans.planning.ledger import stock_movement_ledger
 from haulscope.plans.planning.replenishment import reorder_list
 from haulscope.plans.planning.transit import estimate_transit_dates, expected_event_chains
 from haulscope.plans.quality.audits import (
@@ -79,6 +80,7 @@ from haulscope.plans.quality.audits import (
     text_date_audit,
 )
 from haulscope.plans.quality.defects import plant_test_defects
+from haulscope.plans.quality.fulfillment import order_fulfillment_audit
 from haulscope.plans.quality.panels import (
     quality_duplicate_skus,
     quality_impossible_dates,
@@ -92,7 +94,8 @@ from haulscope.plans.quality.panels import (
 )
 from haulscope.plans.quality.trend import quality_trend_monthly
 from haulscope.plans.quality.validation import validate_quality_checks, validate_row_counts
-from haulscope.plans.transfer.csv_export import check_csv_export, export_tables_csv
+from haulscope.plans.synthesis.dataset import generate_test_dataset
+from haulscope.plans.transfer.csv_export import check_csv_export, check_csv_files, export_tables_csv
 from haulscope.plans.transfer.csv_load import (
     load_and_validate_extract,
     load_csv_full_refresh,
@@ -100,6 +103,7 @@ from haulscope.plans.transfer.csv_load import (
     load_csv_table,
     load_inventory_csv,
     load_products_csv,
+    restore_tables_from_csv,
 )
 from haulscope.plans.transfer.database_load import load_tables_to_database
 from haulscope.plans.upkeep.catalogue import (
@@ -111,6 +115,7 @@ from haulscope.plans.upkeep.corrections import (
     refresh_corrected_cost_months,
     upsert_shipment_corrections,
 )
+from haulscope.plans.upkeep.history import shipment_version_history
 from haulscope.plans.upkeep.numbering import link_orders_to_shipments, renumber_events
 from haulscope.plans.upkeep.shipments import (
     backfill_shipment_weights,
@@ -137,6 +142,7 @@ __all__ = [
     "carrier_scorecard",
     "category_attribute_profile",
     "check_csv_export",
+    "check_csv_files",
     "clean_shipments",
     "co_shipped_product_pairs",
     "cost_by_carrier_route",
@@ -165,6 +171,7 @@ __all__ = [
     "freight_spend_rollup",
     "fulfillment_time_by_priority",
     "fulfillment_trend_monthly",
+    "generate_test_dataset",
     "impute_shipment_cost",
     "inventory_turnover_by_category",
     "link_orders_to_shipments",
@@ -179,6 +186,7 @@ __all__ = [
     "merge_tracking_status",
     "on_time_rate_monthly",
     "order_concentration",
+    "order_fulfillment_audit",
     "order_shipment_groups",
     "order_volume_by_customer_type",
     "order_volume_monthly",
@@ -199,16 +207,20 @@ __all__ = [
     "quality_summary",
     "quality_trend_monthly",
     "quality_weight_mismatches",
+    "query_dashboard_views",
     "recompute_stock_status",
     "refresh_corrected_cost_months",
     "renumber_events",
     "reorder_list",
+    "restore_tables_from_csv",
     "run_sql_statements",
     "sampled_quality_rates",
     "schema_constraint_audit",
     "seasonal_order_plan",
     "segment_customers",
     "shipment_fact_table",
+    "shipment_version_history",
+    "stock_movement_ledger",
     "stockout_rate_by_category",
     "stream_csv_shipments",
     "stream_daily_delays",

@@ -1,8 +1,9 @@
-"""Offering the nine tables by name, and running a script of Spark SQL statements on them."""
+"""Offering the tables and the dashboard as views, and running Spark SQL statements on them."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib.resources import files
 
@@ -12,14 +13,20 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.dates import SQL_FUNCTIONS
 from haulscope.operators.summaries import no_rows, union_all
+from haulscope.plans.dashboard.refresh import PANEL_JOBS
+from haulscope.schema import EXPECTED_ROWS
 from haulscope.sources.catalog import Source, source_tables
 from haulscope.sources.published import Output
 
 RESULT_SCHEMA = "statement_no int, statement_name string, result_row string"
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_UP_TO_SEMICOLON = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+# One piece of a script: a line comment, the start of a block comment, a raw or ordinary string, a
+# quoted name, a word, or any other character.
+_PIECE = re.compile(
+    r"""--[^\n]*|/\*|[rR]'[^']*'|[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|\w+|.""",
+    re.DOTALL,
+)
+_COMMENT_MARK = re.compile(r"/\*|\*/")
 _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)", re.MULTILINE)
 
 
@@ -41,11 +48,12 @@ def run_sql_statements(
 
     Statements end with ``;`` and may be named by a comment ``-- name: late_by_carrier``. Each
     result is published with its own columns as ``statements/<name>``. Without a script, the
-    stand-alone validation statements that come with the library are run.
+    stand-alone validation statements that come with the library are run. The statements see all
+    that :func:`register_views` offers.
     """
     if script is None:
-        script = files(__package__).joinpath("validation_statements.spark.sql").read_text("utf-8")
-    register_tables(spark, source)
+        script = _bundled("validation_statements")
+    register_views(spark, source, script)
     output = Output(spark, output_dir)
     results = []
     for statement in split_script(script):
@@ -67,9 +75,31 @@ def run_sql_statements(
     return union_all(results) if results else no_rows(spark, RESULT_SCHEMA)
 
 
-def register_tables(spark: SparkSession, source: Source) -> None:
-    """Offer the nine tables as temporary views, with ``text_date`` and ``text_time``."""
-    for name, rows in source_tables(spark, source).items():
+def query_dashboard_views(
+    spark: SparkSession, source: Source, statement: str | None = None
+) -> DataFrame:
+    """Answer one SQL statement over the nine tables and the 27 panels, each a view of its name.
+
+    The views read the present tables and need no refresh. The default statement is a monthly
+    overview of delays, failures, punctuality, cost and orders.
+    """
+    statement = statement or _bundled("monthly_overview")
+    register_views(spark, source, statement)
+    return spark.sql(statement)
+
+
+def register_views(spark: SparkSession, source: Source, for_sql: str | None = None) -> None:
+    """Offer the tables, the panels and ``expected_rows``, with ``text_date`` and ``text_time``.
+
+    Planning a panel may sample a large table for hot keys. So with ``for_sql``, only the panels
+    that this text names are planned.
+    """
+    tables = source_tables(spark, source)
+    wanted = [name for name in PANEL_JOBS if for_sql is None or name in for_sql.lower()]
+    panels = {name: PANEL_JOBS[name](spark, tables) for name in wanted}
+    sizes = F.map_from_arrays(F.lit(list(EXPECTED_ROWS)), F.lit(list(EXPECTED_ROWS.values())))
+    expected = spark.range(1).select(F.explode(sizes).alias("table_name", "expected"))
+    for name, rows in {**tables, **panels, "expected_rows": expected}.items():
         rows.createOrReplaceTempView(name)
     for name, body in SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
@@ -78,16 +108,45 @@ def register_tables(spark: SparkSession, source: Source) -> None:
 def split_script(script: str) -> list[Statement]:
     """Cut at the semicolons outside quotes and comments. A repeated name gets its number added."""
     statements: list[Statement] = []
-    for text in _UP_TO_SEMICOLON.findall(script):
-        if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip():
-            number, named = len(statements) + 1, _NAME.search(text)
-            name = named[1] if named else f"statement_{number}"
-            while any(name == earlier.name for earlier in statements):
-                name = f"{name}_{number}"
-            statements.append(Statement(number, name, text.strip()))
+    for number, text in enumerate(_statement_texts(script), start=1):
+        name = named[1] if (named := _NAME.search(text)) else f"statement_{number}"
+        while any(name == earlier.name for earlier in statements):
+            name = f"{name}_{number}"
+        statements.append(Statement(number, name, text.strip()))
     return statements
 
 
+def _statement_texts(script: str) -> Iterator[str]:
+    """The texts between semicolons that hold more than comments."""
+    start, position, has_code = 0, 0, False
+    while piece := _PIECE.match(script, position):
+        position = piece.end()
+        if piece[0] == "/*":
+            position = _end_of_comment(script, piece.start())
+        elif piece[0] == ";":
+            if has_code:
+                yield script[start : piece.start()]
+            start, has_code = position, False
+        elif not (piece[0].isspace() or piece[0].startswith("--")):
+            has_code = True
+    if has_code:
+        yield script[start:]
+
+
+def _end_of_comment(script: str, start: int) -> int:
+    """Block comments nest."""
+    depth = 0
+    for mark in _COMMENT_MARK.finditer(script, start):
+        depth += 1 if mark[0] == "/*" else -1
+        if not depth:
+            return mark.end()
+    raise StatementError("The script ends within a comment, so none of it was run")
+
+
+def _bundled(name: str) -> str:
+    return files(__package__).joinpath(f"{name}.spark.sql").read_text("utf-8")
+
+
 def _with_distinct_names(rows: DataFrame) -> DataFrame:
     """SQL may return two columns of one name, but a stored table may not."""
     names: list[str] = []

@@ -5,17 +5,21 @@ CREATE OR REPLACE TEMPORARY FUNCTION pct(part BIGINT, whole BIGINT)
 RETURN double(round(try_divide(100.0 * part, whole), 2));
 
 -- name: row_counts
-SELECT inline(array(
-    named_struct('table_name', 'warehouses', 'row_count', (SELECT count(*) FROM warehouses)),
-    named_struct('table_name', 'products', 'row_count', (SELECT count(*) FROM products)),
-    named_struct('table_name', 'customers', 'row_count', (SELECT count(*) FROM customers)),
-    named_struct('table_name', 'inventory', 'row_count', (SELECT count(*) FROM inventory)),
-    named_struct('table_name', 'customer_orders', 'row_count', (SELECT count(*) FROM customer_orders)),
-    named_struct('table_name', 'shipments', 'row_count', (SELECT count(*) FROM shipments)),
-    named_struct('table_name', 'order_shipments', 'row_count', (SELECT count(*) FROM order_shipments)),
-    named_struct('table_name', 'shipment_items', 'row_count', (SELECT count(*) FROM shipment_items)),
-    named_struct('table_name', 'delivery_events', 'row_count', (SELECT count(*) FROM delivery_events))
-));
+SELECT table_name, row_count, expected
+FROM (
+    SELECT explode(map(
+        'warehouses', (SELECT count(*) FROM warehouses),
+        'products', (SELECT count(*) FROM products),
+        'customers', (SELECT count(*) FROM customers),
+        'inventory', (SELECT count(*) FROM inventory),
+        'customer_orders', (SELECT count(*) FROM customer_orders),
+        'shipments', (SELECT count(*) FROM shipments),
+        'order_shipments', (SELECT count(*) FROM order_shipments),
+        'shipment_items', (SELECT count(*) FROM shipment_items),
+        'delivery_events', (SELECT count(*) FROM delivery_events)
+    )) AS (table_name, row_count)
+)
+JOIN expected_rows USING (table_name);
 
 -- name: null_rates
 WITH filled AS (

@@ -32,6 +32,22 @@ STANDALONE_PANELS = (
     customers.order_volume_monthly,
 )
 
+# The job of each of the 27 panels, by name.
+PANEL_JOBS = {
+    job.__name__: job
+    for job in (
+        *STANDALONE_PANELS,
+        *(getattr(quality, name) for name in quality.PANELS),
+        fulfillment.fulfillment_time_by_priority,
+        fulfillment.fulfillment_trend_monthly,
+        delivery.delay_rate_monthly,
+        delivery.failed_delivery_rate_monthly,
+        customers.order_volume_by_customer_type,
+        customers.top_customers_by_orders,
+        customers.orders_per_customer_percentiles,
+    )
+}
+
 
 @dataclass(frozen=True)
 class PanelGroup:

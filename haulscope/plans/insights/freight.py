@@ -31,18 +31,22 @@ TOTAL_COST_TOLERANCE = 5
 COST_AMOUNT_TOLERANCE = 2
 
 
-def freight_cost_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The shipments that were billed off the tariff, or whose three cost records disagree."""
-    shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")
-    bill, weight = F.col("shipment_cost"), F.col("total_weight")
+def tariff_per_kg() -> Column:
+    """The rate for a shipment's carrier and route."""
 
     def rate(route_factor: Decimal) -> Column:
         base = RATE_PER_KG * route_factor
         premium = {carrier: base * factor for carrier, factor in CARRIER_FACTORS.items()}
         return look_up(F.col("carrier"), premium, base)
 
-    per_kg = F.when(crosses_border(), rate(BORDER_FACTOR)).otherwise(rate(Decimal(1)))
-    tariff = (weight * per_kg).cast("decimal(12,2)")
+    return F.when(crosses_border(), rate(BORDER_FACTOR)).otherwise(rate(Decimal(1)))
+
+
+def freight_cost_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The shipments that were billed off the tariff, or whose three cost records disagree."""
+    shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")
+    bill, weight = F.col("shipment_cost"), F.col("total_weight")
+    tariff = (weight * tariff_per_kg()).cast("decimal(12,2)")
 
     def disagrees(record: str, tolerance: int) -> Column:
         return is_true(off_by_more_than(F.col(record), bill, tolerance))

@@ -23,6 +23,24 @@ TYPE_BUDGETS = {"hub": 0.6, "regional": 0.3, "micro-fulfillment": 0.1}
 SLOTS_PER_CUSTOMER = 10
 
 
+def seasonal_weight(day: Column, last_day: Column) -> Column:
+    """A day's relative volume. Growth is counted back from the last day, so it cannot overflow."""
+    return (
+        F.lit(WEEKDAY_FACTORS)[F.weekday(day)]
+        * F.lit(MONTH_FACTORS)[F.month(day) - 1]
+        * F.pow(YEARLY_GROWTH, F.year(day) - F.year(last_day))
+    )
+
+
+def throughput_claims(warehouses: DataFrame) -> DataFrame:
+    """Each warehouse's ``claim``: its type's budget, divided by floor area."""
+    type_areas = warehouses.groupBy("warehouse_type").agg(F.sum("capacity_sqft").alias("type_area"))
+    budget = look_up(F.col("warehouse_type"), TYPE_BUDGETS, 0.0)
+    share_of_type = F.zeroifnull(ratio(F.col("capacity_sqft"), F.col("type_area")))
+    claim = (budget * share_of_type).alias("claim")
+    return warehouses.join(type_areas, "warehouse_type").select("warehouse_id", claim)
+
+
 def seasonal_order_plan(spark: SparkSession, source: Source) -> DataFrame:
     """All orders spread over their calendar by weekday, season and growth, beside the actuals."""
     daily = materialize(
@@ -31,12 +49,6 @@ def seasonal_order_plan(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("actual_orders"))
     )
     day = F.col("plan_date")
-    # Only the proportions matter, so growth is counted back from the last year and cannot overflow.
-    raw_weight = (
-        F.lit(WEEKDAY_FACTORS)[F.weekday(day)]
-        * F.lit(MONTH_FACTORS)[F.month(day) - 1]
-        * F.pow(YEARLY_GROWTH, F.year(day) - F.year("last_day"))
-    )
     calendar = (
         daily.agg(
             F.min(day).alias("first_day"),
@@ -44,7 +56,7 @@ def seasonal_order_plan(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("actual_orders").alias("all_orders"),
         )
         .withColumn("plan_date", F.explode(F.sequence("first_day", "last_day")))
-        .withColumn("raw_weight", raw_weight)
+        .withColumn("raw_weight", seasonal_weight(day, F.col("last_day")))
     )
     weight = F.col("raw_weight") / grand_total(calendar, "raw_weight")
     return calendar.join(daily, "plan_date", "left").select(
@@ -61,18 +73,11 @@ def warehouse_throughput_shares(spark: SparkSession, source: Source) -> DataFram
     A type's budget is divided among its warehouses by floor area.
     """
     warehouses, shipments = read_tables(spark, source, "warehouses", "shipments")
-    type_areas = warehouses.groupBy("warehouse_type").agg(F.sum("capacity_sqft").alias("type_area"))
-    budget = look_up(F.col("warehouse_type"), TYPE_BUDGETS, 0.0)
-    share_of_type = F.zeroifnull(ratio(F.col("capacity_sqft"), F.col("type_area")))
     sent = shipments.groupBy(F.col("origin_warehouse_id").alias("warehouse_id")).count()
     sites = materialize(
-        warehouses.join(type_areas, "warehouse_type")
+        throughput_claims(warehouses)
         .join(sent, "warehouse_id", "left")
-        .select(
-            "warehouse_id",
-            (budget * share_of_type).alias("claim"),
-            F.zeroifnull("count").alias("shipment_count"),
-        )
+        .select("warehouse_id", "claim", F.zeroifnull("count").alias("shipment_count"))
     )
     return sites.select(
         "warehouse_id",

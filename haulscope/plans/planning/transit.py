@@ -26,21 +26,33 @@ FEWEST_STEPS = 2
 STEPS_FOR_LAST_MILE = 4
 
 
-def estimate_transit_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Each shipment's standard delivery window by its route, and whether the promise lies in it."""
-    shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")
+def standard_days(days: int) -> Column:
+    """Days in transit stretched for a shipment's route; halves round to the even day."""
     is_rural = F.col("origin_type") == RURAL_WAREHOUSE_TYPE
+    return (
+        F.when(is_rural & crosses_border(), round(days * RURAL_FACTOR * RURAL_BORDER_FACTOR))
+        .when(crosses_border(), round(days * BORDER_FACTOR))
+        .when(is_rural, round(days * RURAL_FACTOR))
+        .otherwise(days)
+    )
+
+
+def step_type(step: Column, steps: Column) -> Column:
+    """The kind of scan at a step of a shipment's chain."""
+    return (
+        F.when(step == 1, "picked")
+        .when((step == steps) & F.col("shipment_status").isin("failed", "returned"), "failed")
+        .when(step == steps, "delivered")
+        .when((step == steps - 1) & (steps >= STEPS_FOR_LAST_MILE), "out_for_delivery")
+        .otherwise("in_transit")
+    )
 
-    def arrival(days: int) -> Column:
-        stretched = (
-            F.when(is_rural & crosses_border(), round(days * RURAL_FACTOR * RURAL_BORDER_FACTOR))
-            .when(crosses_border(), round(days * BORDER_FACTOR))
-            .when(is_rural, round(days * RURAL_FACTOR))
-            .otherwise(days)
-        )
-        return F.date_add("shipment_date", stretched)
 
-    earliest, latest = arrival(FASTEST_DAYS), arrival(SLOWEST_DAYS)
+def estimate_transit_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """Each shipment's standard delivery window by its route, and whether the promise lies in it."""
+    shipments, warehouses = read_tables(spark, source, "shipments", "warehouses")
+    earliest = F.date_add("shipment_date", standard_days(FASTEST_DAYS))
+    latest = F.date_add("shipment_date", standard_days(SLOWEST_DAYS))
     return (
         with_route(shipments, warehouses, "left")
         .where(route_is_known())
@@ -62,13 +74,6 @@ def expected_event_chains(spark: SparkSession, source: Source) -> DataFrame:
     promised_days = F.datediff("estimated_delivery", "shipment_date")
     steps = clamp(promised_days, FEWEST_STEPS, len(STEP_HOURS))
     step = F.col("step_no")
-    event_type = (
-        F.when(step == 1, "picked")
-        .when((step == steps) & F.col("shipment_status").isin("failed", "returned"), "failed")
-        .when(step == steps, "delivered")
-        .when((step == steps - 1) & (steps >= STEPS_FOR_LAST_MILE), "out_for_delivery")
-        .otherwise("in_transit")
-    )
 
     def reached_after(hours_per_step: tuple[int, ...]) -> Column:
         hours = F.element_at(F.lit(list(accumulate(hours_per_step))), step)
@@ -81,7 +86,7 @@ def expected_event_chains(spark: SparkSession, source: Source) -> DataFrame:
         .select(
             "shipment_id",
             "step_no",
-            event_type.alias("event_type"),
+            step_type(step, steps).alias("event_type"),
             reached_after(least_hours).alias("earliest_time"),
             reached_after(most_hours).alias("latest_time"),
         )

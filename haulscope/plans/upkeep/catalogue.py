@@ -82,14 +82,18 @@ def _geometric_mean(column: str) -> Column:
     return F.least(F.greatest(F.exp(F.avg(F.ln(positive))), F.min(positive)), F.max(positive))
 
 
-def recompute_stock_status(spark: SparkSession, source: Source) -> DataFrame:
-    """The status that each stock count's quantity implies, and whether the stored one is stale."""
+def implied_stock_status() -> Column:
     quantity, level = F.col("quantity_on_hand"), F.col("reorder_level")
-    derived = (
+    return (
         F.when(quantity <= 0, "out_of_stock")
         .when(quantity < level, "low_stock")
         .when(quantity >= level, "in_stock")
     )
+
+
+def recompute_stock_status(spark: SparkSession, source: Source) -> DataFrame:
+    """The status that each stock count's quantity implies, and whether the stored one is stale."""
+    derived = implied_stock_status()
     return read_table(spark, source, "inventory").select(
         "inventory_id",
         F.col("stock_status").alias("stored_status"),

@@ -1,24 +1,34 @@
 import csv
+from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from haulscope import jobs
 from haulscope.schema import SOURCE_TABLES
-from haulscope.sources.csv_files import CsvTable
-from tests.support import bag, published, sample_data, stored_rows, tuples
+from haulscope.sources.csv_files import read_csv_table, write_csv_table
+from tests.support import bag, csv_file, published, sample_data, stored_rows, tuples
+
 
+def plainly_read(folder: str) -> list[dict]:
+    records = []
+    for file in sorted(Path(folder).glob("*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
 
-def test_the_files_give_back_every_table_exactly(spark, sample, awkward, out):
+
+def test_the_files_of_a_rerun_give_back_every_table_exactly(spark, sample, awkward, out):
     jobs.export_tables_csv(spark, sample, out)
     jobs.export_tables_csv(spark, awkward, out)
-    for name in SOURCE_TABLES:
-        assert bag(CsvTable(spark, f"{out}/csv/{name}").read()) == bag(stored_rows(awkward, name))
+    for name, table in SOURCE_TABLES.items():
+        exported = read_csv_table(spark, [f"{out}/csv/{name}"], table.struct)
+        assert bag(exported) == bag(stored_rows(awkward, name))
     all_rows = sum(len(stored_rows(awkward, name)) for name in SOURCE_TABLES)
     assert tuples(published(spark, out, "export_total")) == [(all_rows,)]
-
-    (file,) = Path(CsvTable(spark, f"{out}/csv/customers").folders()[0]).glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as lines:
-        names = [record["customer_name"] for record in csv.DictReader(lines)]
-    assert names == [row["customer_name"] for row in stored_rows(awkward, "customers")]
+    assert {folder.name for folder in Path(out, "csv").iterdir()} == set(SOURCE_TABLES)
+    names = tuples(plainly_read(f"{out}/csv/customers"), "customer_name")
+    assert names == tuples(stored_rows(awkward, "customers"), "customer_name")
 
 
 def test_an_export_loads_back_into_the_same_tables(spark, out, tmp_path):
@@ -29,18 +39,78 @@ def test_an_export_loads_back_into_the_same_tables(spark, out, tmp_path):
         assert bag(published(spark, reloaded, name)) == bag(stored_rows(original, name)), name
 
 
-def test_each_file_has_a_header_and_at_most_100000_records(spark, out):
-    table = CsvTable(spark, out)
-    table.replace(spark.range(0, 200_001, numPartitions=1))
-    contents = [file.read_bytes() for file in Path(table.folders()[0]).glob("*.csv")]
+def test_an_export_with_line_breaks_is_restored_exactly(spark, awkward, out, monkeypatch):
+    monkeypatch.setattr("haulscope.sources.csv_files.LINES_PER_CHUNK", 3)
+    jobs.export_tables_csv(spark, awkward, out)
+    jobs.restore_tables_from_csv(spark, f"{out}/csv", out)
+    for name in SOURCE_TABLES:
+        rows = stored_rows(awkward, name)
+        fitting = (row for row in rows if len(row.get("product_name", "")) <= 150)
+        assert bag(published(spark, out, name)) == bag(fitting), name
+    assert set(tuples(published(spark, out, "rejected_lines"), "reason")) == {("too_long",)}
+
+
+@pytest.mark.parametrize("chunk", [1, 100])
+def test_a_restore_rejects_bad_records_whole(spark, tmp_path, out, monkeypatch, chunk):
+    # The third and fourth record are deliberately corrupted for the test.
+    records = [
+        "SKU,productId,product_name,product_category,created_at",
+        'a,1,"one\r\n\n""two"",\n","x\ny",2024-01-01 00:00:00.25',
+        '"' + "long\n" * 9 + '",2,n,c,',
+        'b,3,5" nail,c,',
+        'c,4,"",c,',
+    ]
+    monkeypatch.setattr("haulscope.sources.csv_files.LINES_PER_CHUNK", chunk)
+    (tmp_path / "products.csv").write_bytes("\r\n".join(records).encode())
+    report = tuples(jobs.restore_tables_from_csv(spark, str(tmp_path), out))
+    assert len(report) == 9 and ("products", 2, 2, 9, 19, 1) in report
+    assert sorted(tuples(published(spark, out, "products"), "product_name", "created_at")) == [
+        ("", None),
+        ('one\r\n\n"two",\n', datetime(2024, 1, 1, microsecond=250_000)),
+    ]
+    rejected = tuples(published(spark, out, "rejected_lines"), "line_text", "reason")
+    assert sorted(rejected) == [(records[2], "too_long"), (records[3], "bad_shape")]
+
+
+def test_a_carriage_return_within_a_field_ends_no_line(spark, tmp_path):
+    text = 'product_id,sku,product_name,product_category\r\n1,a,"x\ry",c\r\n'
+    (tmp_path / "products.csv").write_bytes(text.encode())
+    loaded = jobs.load_products_csv(spark, str(tmp_path))
+    assert tuples(loaded, "product_name", "product_category") == [("x\ry", "c")]
+
+
+def test_files_have_a_header_and_at_most_100000_records_also_after_a_rerun(spark, out):
+    write_csv_table(spark.range(0, 200_001, numPartitions=1), out)
+    contents = [file.read_bytes() for file in Path(out).glob("*.csv")]
     assert sorted(text.count(b"\n") - 1 for text in contents) == [1, 100_000, 100_000]
     assert all(text.startswith(b"id\n") and b"\r" not in text for text in contents)
 
+    Path(out, "notes.txt").write_text("not the export's")
+    write_csv_table(spark.range(7, 8, numPartitions=1), out)
+    assert plainly_read(out) == [{"id": "7"}] and Path(out, "notes.txt").exists()
+
 
 def test_exports_are_ok_low_or_missing(spark, source, out):
     folder = source(products=[{}] * 95, customers=[{}] * 94)
     for name in ("products", "customers"):
-        CsvTable(spark, f"{out}/{name}").replace(spark.read.parquet(f"{folder}/{name}.parquet"))
+        spark.read.parquet(f"{folder}/{name}.parquet").write.csv(f"{out}/{name}", header=True)
     check = jobs.check_csv_export(spark, out, dict.fromkeys(SOURCE_TABLES, 100))
     expected = dict.fromkeys(SOURCE_TABLES, "MISSING") | {"products": "OK", "customers": "LOW"}
     assert dict(tuples(check, "table_name", "status")) == expected
+
+
+def test_ordinary_files_and_their_lines_are_counted_alike(spark, source, tmp_path):
+    files = {"products.csv": ["h", *["x"] * 18, ""]}
+    files |= {"inventory/a.csv": ["h"], "inventory/b.csv": ["h", '"']}
+    (tmp_path / "inventory").mkdir()
+    lines = csv_file(9, "Products", "h", "x")
+    for file_id, (path, texts) in enumerate(files.items()):
+        (tmp_path / path).write_text("\n".join(texts) + "\n")
+        lines += 2 * csv_file(file_id, path.removesuffix(".csv").partition("/")[0], *texts)
+    expected = {name: (0, 0, 20, "MISSING") for name in SOURCE_TABLES}
+    expected |= {"products": (1, 19, 20, "OK"), "inventory": (2, 1, 20, "LOW")}
+    for folder in (str(tmp_path), source(csv_lines=lines)):
+        check = tuples(jobs.check_csv_files(spark, folder, dict.fromkeys(SOURCE_TABLES, 20)))
+        assert {row[0]: row[1:] for row in check} == expected | {"TOTAL": (3, 20, 180, None)}
+    absent = jobs.check_csv_files(spark, f"{tmp_path}/nowhere")
+    assert bag(absent, "status") == {("MISSING",): 9, (None,): 1}

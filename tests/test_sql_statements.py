@@ -4,8 +4,11 @@ import pytest
 
 from haulscope import jobs
 from haulscope.equivalent_sql import equivalent_sql
-from haulscope.plans.adhoc.statements import StatementError, split_script
-from tests.support import duckdb_over, published, tuples
+from haulscope.plans.adhoc.statements import StatementError, register_views, split_script
+from haulscope.plans.dashboard.refresh import PANEL_JOBS
+from haulscope.schema import EXPECTED_ROWS
+from haulscope.session import concurrently
+from tests.support import assert_same_as_sql, duckdb_over, published, tuples
 
 
 def test_semicolons_in_quotes_and_comments_end_no_statement():
@@ -22,6 +25,32 @@ def test_semicolons_in_quotes_and_comments_end_no_statement():
     assert statements[0].text.endswith("`c;d`")
 
 
+def test_raw_strings_and_nested_comments_are_read_as_spark_reads_them(spark):
+    script = r"SELECT r'\' AS a; /* a /* b */ ; c */ SELECT 'b'; SELECT true OR'\';' = '';"
+    rows = [spark.sql(statement.text).first()[0] for statement in split_script(script)]
+    assert rows == ["\\", "b", True]
+    with pytest.raises(StatementError, match="within a comment"):
+        split_script("SELECT 1; /* /* */ SELECT 2")
+
+
+def test_each_panel_is_a_view_with_the_rows_of_its_job(spark, awkward):
+    def compare(name: str) -> None:
+        view = spark.sql(f"SELECT * FROM {name}")
+        assert_same_as_sql(view, duckdb_over(awkward), equivalent_sql(getattr(jobs, name)))
+
+    register_views(spark, awkward)
+    assert len(concurrently(spark, compare, PANEL_JOBS)) == 27
+
+
+def test_a_statement_combines_views_with_the_present_tables(spark, source):
+    statement = """
+        SELECT negative_count, (SELECT count(*) FROM products) FROM Quality_Negative_Inventory
+    """
+    for size in (1, 2):
+        folder = source(products=[{}], inventory=[{"quantity_on_hand": -1}] * size)
+        assert tuple(jobs.query_dashboard_views(spark, folder, statement).first()) == (size, 1)
+
+
 def test_statements_run_in_order_and_each_result_is_stored(spark, source, out):
     folder = source(shipments=[{"actual_delivery": "2024-02-29"}, {"actual_delivery": "2024"}])
     script = """
@@ -52,7 +81,7 @@ def test_the_bundled_statements_agree_with_the_validation_run(spark, request, da
     for _, name, row in tuples(jobs.run_sql_statements(spark, folder)):
         first, second, *others = json.loads(row).values()
         if name == "row_counts":
-            assert counts.pop(first) == second
+            assert (counts.pop(first), [EXPECTED_ROWS[first]]) == (second, others)
         elif name == "null_rates":
             assert checks.pop("null_" + first.partition(".")[2])[2] == (second or 0)
         else:
