@@ -24,12 +24,13 @@ from haulscope.llm.steps import store
 
 MAX_EXAMPLES = 20_000
 MAX_WORDS = 4_000
+MIN_EXCESS = 2.5
 # Examples whose smallest word hashes agree this far are copies or near copies, and count once.
 SIGNATURE_HASHES = 4
 # What one unit of weight must gain in log-likelihood.
 PENALTY = 0.5
-# The share of words hidden in each step of the fit. Insults come in company, and without this the
-# commonest few would explain the whole sample and leave the others no weight.
+# The share of words hidden in each step of a fit to yes-or-no labels. Insults come in company, and
+# without this the commonest few would explain the whole sample and leave the others no weight.
 DROPOUT = 0.65
 STEPS = 400
 STEP_SIZE = 0.5
@@ -91,7 +92,7 @@ def labelled_examples(
         )
     )
     usage = sample.select("doc_id", "grade", F.explode("words").alias("word"))
-    vocabulary = _telling_words(usage, sample.agg(F.avg("grade")).scalar(), max_words)
+    vocabulary = _telling_words(sample, usage, max_words)
 
     numbered = documents.sparkSession.range(1).select(
         F.posexplode(_literals(vocabulary, "string")).alias("column", "word")
@@ -121,7 +122,7 @@ def split_by_intensity(examples: Examples) -> Examples:
 
 
 def fit_severity_model(
-    examples: Examples, penalty: float = PENALTY, dropout: float = DROPOUT
+    examples: Examples, penalty: float = PENALTY, dropout: float = 0.0
 ) -> SeverityModel:
     """The penalised maximum-likelihood model. Without a toxic example, nothing is toxic to it."""
     weights, thresholds = _fit(examples, penalty, dropout)
@@ -132,7 +133,8 @@ def fit_severity_model(
 def model_from_labels(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     """A three-grade model from ``doc_id`` and ``toxic``, which is 1, 0 or null for unknown."""
     grades = labels.select("doc_id", F.col("toxic").cast("int").alias("grade"))
-    return fit_severity_model(split_by_intensity(labelled_examples(documents, grades)))
+    examples = split_by_intensity(labelled_examples(documents, grades))
+    return fit_severity_model(examples, dropout=DROPOUT)
 
 
 def score_severity(
@@ -173,12 +175,16 @@ def _literals(values: list, data_type: str) -> Column:
     return listed.cast(f"array<{data_type}>")
 
 
-def _telling_words(usage: DataFrame, mean_grade: Column, max_words: int) -> list[str]:
-    """The words whose documents exceed the mean grade by the most standard errors."""
-    graded = usage.groupBy("word").agg(F.count("*").alias("uses"), F.avg("grade").alias("grade"))
+def _telling_words(sample: DataFrame, usage: DataFrame, max_words: int) -> list[str]:
+    """The words whose documents exceed the sample's toxic share by the most standard errors."""
+    toxic_share = F.avg((F.col("grade") > 0).cast("int")).alias("share")
+    overall = sample.agg(toxic_share).scalar()
+    error = F.sqrt(overall * (1 - overall) / F.col("uses"))
     best = (
-        graded.withColumn("excess", (F.col("grade") - mean_grade) * F.sqrt("uses"))
-        .where("word != '' AND uses > 1 AND excess > 0")
+        usage.groupBy("word")
+        .agg(F.count("*").alias("uses"), toxic_share)
+        .withColumn("excess", F.try_divide(F.col("share") - overall, error))
+        .where(f"word != '' AND uses > 1 AND excess >= {MIN_EXCESS}")
         .orderBy(F.desc("excess"), "word")
         .limit(max_words)
     )

@@ -33,7 +33,7 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     has_word = random.random((6000, 3)) < 0.4
     grades = np.searchsorted([1, 2.5, 4], has_word @ [3, 1.5, 0] + random.logistic(size=6000))
     examples = Examples(list("abc"), *has_word.nonzero(), grades, np.ones(6000))
-    model = fit_severity_model(examples, dropout=0)
+    model = fit_severity_model(examples)
     assert [model.weights.get(word, 0) for word in "abc"] == pytest.approx([3, 1.5, 0], abs=0.2)
     assert model.thresholds == pytest.approx([1, 2.5, 4], abs=0.2)
 
