@@ -7,6 +7,7 @@ import pytest
 
 from haulscope.equivalent_sql import equivalent_sql
 from haulscope.llm import queries
+from haulscope.llm.__main__ import main
 from tests.support import assert_same_as_sql, sample_data
 
 WITHOUT_PYTHON = [
@@ -38,3 +39,9 @@ def test_query_equals_its_sql(spark, query):
     folder, connection = sample_data("sf0.001"), duckdb.connect()
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
     assert_same_as_sql(query(spark, folder), connection, equivalent_sql(query))
+
+
+def test_a_query_is_a_command(spark, odd_corpus, odd_texts, out):
+    with patch("haulscope.llm.__main__.build_session", return_value=spark):
+        main(["boilerplate_removal", odd_corpus, "--output", out])
+    assert spark.read.parquet(out).count() == len(odd_texts)
