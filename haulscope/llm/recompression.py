@@ -23,7 +23,9 @@ ROUNDS = 4
 # Symbols of at least so many words are equally good as anchors.
 TOP_RANK = 4
 RANK_BITS = 3
-# Where a context ends that would need words beyond the batch; such a symbol is interior nowhere.
+# Anchors depend on nothing outside their window, so a long text is compressed in sections.
+SECTION_WINDOWS = 32_768
+# Where a context ends that would need words beyond the section; such a symbol is interior nowhere.
 OUT_OF_REACH = 2**40
 
 
@@ -41,27 +43,32 @@ def window_anchors(words: Words, width: int) -> np.ndarray:
     Neighbouring windows mostly choose the same one. A window without any, such as a part of a long
     run, is anchored by a hash of all its words.
     """
-    size = len(words.hashes)
-    n_windows = size - width + 1
-    if n_windows < 1:
-        return np.zeros(0, np.uint64)
+    n_windows = len(words.hashes) - width + 1
+    sections = [
+        _section_anchors(words, first, min(SECTION_WINDOWS, n_windows - first), width)
+        for first in range(0, n_windows, SECTION_WINDOWS)
+    ]
+    return np.concatenate([np.zeros(0, np.uint64), *sections])
+
+
+def _section_anchors(words: Words, first: int, n_windows: int, width: int) -> np.ndarray:
     # Row k holds, for each window, the best offer made to it and to the 2**k - 1 windows after it.
     offers = np.zeros((width.bit_length(), n_windows), np.uint64)
-    places = np.arange(size)
-    symbols = Symbols(words.hashes, np.ones(size, np.int64), places, places + 1)
+    places = np.arange(first, first + n_windows + width - 1)
+    symbols = Symbols(words.hashes[places], np.ones_like(places), places, places + 1)
     for round_no in range(ROUNDS):
         symbols, is_new = _name_pairs(_name_runs(symbols), round_no)
         fits = symbols.context_ends - symbols.context_starts <= width
         chosen = np.flatnonzero(is_new & fits)
-        _offer(offers, Symbols(*(field[chosen] for field in symbols)), words, width)
+        _offer(offers, first, Symbols(*(field[chosen] for field in symbols)), words, width)
 
     for row in reversed(range(len(offers) - 1)):
         wider, own, half = offers[row + 1], offers[row], 2**row
         np.maximum(own, wider, out=own)
         np.maximum(own[half:], wider[:-half], out=own[half:])
-    anchors = offers[0]
+    anchors = offers[0].copy()
     bare = np.flatnonzero(anchors == 0)
-    anchors[bare] = words.run_hashes(bare, bare + width)
+    anchors[bare] = words.run_hashes(first + bare, first + bare + width)
     return anchors
 
 
@@ -99,14 +106,14 @@ def _name_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, np.ndarray]:
     return Symbols(names, lengths, context_starts, context_ends), is_pair
 
 
-def _offer(offers: np.ndarray, symbols: Symbols, words: Words, width: int) -> None:
+def _offer(offers: np.ndarray, first: int, symbols: Symbols, words: Words, width: int) -> None:
     """Offer each symbol to all windows around its context, as two overlapping blocks of them."""
     n_windows = offers.shape[1]
     keys = symbols.names ^ words.run_hashes(symbols.context_starts, symbols.context_ends)
     ranks = np.minimum(symbols.lengths, TOP_RANK).astype(np.uint64)
     values = ranks << np.uint64(64 - RANK_BITS) | keys >> np.uint64(RANK_BITS)
-    firsts = np.maximum(symbols.context_ends - width, 0)
-    ends = np.minimum(symbols.context_starts + 1, n_windows)
+    firsts = np.maximum(symbols.context_ends - width - first, 0)
+    ends = np.minimum(symbols.context_starts + 1 - first, n_windows)
     rows = np.frexp(ends - firsts)[1].astype(np.int64) - 1
     for starts in (firsts, ends - (1 << rows)):
         np.maximum.at(offers.reshape(-1), rows * n_windows + starts, values)

@@ -33,7 +33,8 @@ def test_removal_equals_brute_force(spark, corpus):
 
 @pytest.mark.parametrize("vocabulary", [2, 5, 5000])
 @pytest.mark.parametrize("width", [1, 7, 16, 50])
-def test_equal_windows_get_equal_anchors_whatever_surrounds_them(vocabulary, width):
+def test_equal_windows_get_equal_anchors_whatever_surrounds_them(vocabulary, width, monkeypatch):
+    monkeypatch.setattr("haulscope.llm.recompression.SECTION_WINDOWS", 70)
     anchor_of = {}
     for text in patchwork(Random(width), vocabulary, 150):
         words = Words(pa.array([text]), VERBATIM)
