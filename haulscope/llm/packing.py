@@ -42,7 +42,7 @@ class SequenceLimits:
     """
 
     tokens: int = SEQUENCE_TOKENS
-    documents: int = 128
+    documents: int = 512
     attention_share: float = 1.0
     weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
     rule: str = "norm"
