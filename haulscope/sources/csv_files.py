@@ -36,7 +36,7 @@ def write_csv_table(rows: DataFrame, folder: str) -> None:
     the new ones keep only the header. Nothing in the folder is removed, and no other file touched.
     """
     spark = rows.sparkSession
-    target, drafts = Location(spark, folder), TemporaryFolder(spark, folder.rpartition("/")[0])
+    target, drafts = Location(spark, folder), TemporaryFolder(spark, f"{folder}/..")
     parts = drafts / "parts"
     # Cast to text, a time gets a fraction of a second only if it has one.
     times = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
