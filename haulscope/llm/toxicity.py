@@ -37,6 +37,8 @@ STEP_SIZE = 0.5
 MIN_GAP = 0.01
 # Keeping a toxic document is taken to be four times as bad as dropping a harmless one.
 REJECT_ABOVE = 0.2
+# A text is rejected for its own words only, and not because many labelled ones were toxic.
+MIN_TOXIC_SCORE = 1.0
 
 
 @dataclass(frozen=True)
@@ -143,7 +145,7 @@ def score_severity(
     """``doc_id``, ``expected_severity``, ``grade``, ``toxic_probability`` and ``toxic``.
 
     ``grade`` is the median of the predicted grades. A document is toxic if the probability of a
-    grade above 0 exceeds ``reject_above``; at a tie it is not.
+    grade above 0 is strictly above ``reject_above``, and its words score ``MIN_TOXIC_SCORE``.
 
     A null text scores like an empty one, and a long one is read whole. A row without an id is left
     out, a repeated id counts once, other columns are ignored, and an empty table gives no rows.
@@ -161,7 +163,7 @@ def score_severity(
         sum(above).alias("expected_severity"),
         sum((chance > 0.5).cast("int") for chance in above).alias("grade"),
         above[0].alias("toxic_probability"),
-        (above[0] > reject_above).alias("toxic"),
+        ((above[0] > reject_above) & (F.col("score") >= MIN_TOXIC_SCORE)).alias("toxic"),
     )
 
 
