@@ -77,7 +77,10 @@ def apply_edits(
 
 def with_edited(rows: DataFrame, stored_edited: DataFrame) -> DataFrame:
     """A table of texts or of trees, with the results of :func:`apply_edits` in their places."""
-    return without_documents(rows, stored_edited).unionByName(stored_edited.select(rows.columns))
+    changed = {"text", "n_tokens", "char_sums", "token_sums"}.intersection(rows.columns)
+    touched = only_documents(rows, stored_edited).drop(*changed)
+    renewed = touched.join(stored_edited.select("doc_id", *changed), "doc_id")
+    return without_documents(rows, stored_edited).unionByName(renewed)
 
 
 def pattern_edits(documents: DataFrame, replacements: Mapping[str, str]) -> DataFrame:

@@ -90,7 +90,8 @@ def test_odd_edits_have_defined_effects_and_a_long_text_is_barely_touched(spark,
     edited = store(apply_edits(documents, trees, edits, path))
 
     texts = {1: f"{long[:50_000]} new {long[50_003:]}", 2: "XdeY", 3: "ab", 4: "left alone"}
-    assert dict(tuples(with_edited(documents, edited))) == texts
+    renewed = with_edited(documents.selectExpr("*", "-doc_id AS n_edits"), edited)
+    assert sorted(tuples(renewed)) == [(doc_id, text, -doc_id) for doc_id, text in texts.items()]
     counts = dict(tuples(with_edited(trees, edited), "doc_id", "n_tokens"))
     assert counts == {doc_id: count(text) for doc_id, text in texts.items()}
     assert max(tuples(edited, "n_chars_encoded")) < (600,)
