@@ -26,8 +26,10 @@ from haulscope.llm.toxicity import model_from_labels, score_severity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the labelled documents rejects; without labels, nothing."""
-    model = model_from_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Drop what a model fitted to the folder's labelled documents rejects; without any, nothing."""
+    model = model_from_labels(
+        read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels")
+    )
     return _without(docs, score_severity(docs, model).where("toxic"))
 
 
