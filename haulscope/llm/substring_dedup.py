@@ -70,10 +70,9 @@ def repeated_passages(
 @stores_result
 def _passages(texts: DataFrame, width: int, stretches_per_group: int) -> DataFrame:
     wanted = _shared_stretches(texts, width, stretches_per_group)
-    # The ids alone can be broadcast for longer than the stretches, and spare most texts a shuffle.
     involved = only_documents(texts, store(wanted.select("doc_id")))
     cut = map_slices(
-        involved.join(broadcast_if_small(wanted), "doc_id"),
+        involved.join(wanted, "doc_id"),
         partial(_cut_slice, width),
         "anchor bigint, groups bigint, doc_id bigint, first bigint, words binary",
     )
@@ -97,8 +96,8 @@ def _shared_stretches(texts: DataFrame, width: int, stretches_per_group: int) ->
     stretches = store(map_slices(texts, partial(_stretch_slice, width), schema))
     groups = F.ceil(F.col("size") / stretches_per_group).alias("groups")
     shared = store(_in_several_documents(stretches, "anchor").select("anchor", groups))
-    listed = F.collect_list(F.struct("anchor", "groups", "first", "n_windows"))
-    return store(attach(stretches, shared, "anchor").groupBy("doc_id").agg(listed.alias("stretches")))
+    listed = F.collect_list(F.struct("anchor", "groups", "first", "n_windows")).alias("stretches")
+    return store(attach(stretches, shared, "anchor").groupBy("doc_id").agg(listed))
 
 
 def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
