@@ -2,11 +2,11 @@
 
 Numbers and long hexadecimal ids in a path become wildcards at once. The tree is then grown from
 the host down, one level per Spark step. At each node a segment keeps a branch of its own only if
-its labels differ significantly from those of its siblings. All others, among them names and slugs
-that are too rare to tell, merge into the branch ``*`` and pool their subtrees.
+its labels go significantly against the majority of its siblings'. All others, among them names and
+slugs that are too rare to tell, merge into the branch ``*`` and pool their subtrees.
 
 Each path ends in one template. A template is rejected if its share of bad labels, smoothed towards
-that of its host, is high enough. Only counts per distinct path shape are shuffled.
+that of the rest of its host, is high enough. The tree grows from counts per distinct path shape.
 """
 
 from __future__ import annotations
@@ -124,11 +124,12 @@ def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     parents = _tally(branches, "template").toDF("template", "all_labels", "all_bad")
     tested = attach(branches.where(F.col("labels") >= settings.min_labels), parents, "template")
 
-    # A two-proportion z-test of the branch against all its siblings together.
+    # A two-proportion z-test against all siblings together. It is one-sided, because branches that
+    # agree with the node's majority differ from the pool only through those that do not.
     labels, pooled = F.col("labels"), F.try_divide("all_bad", "all_labels")
     variance = labels * pooled * (1 - pooled) * (1 - F.try_divide(labels, "all_labels"))
-    surplus = F.col("bad") - labels * pooled
-    stands_out = (variance > 0) & (F.abs(surplus) > settings.min_errors * F.sqrt(variance))
+    surplus = (F.col("bad") - labels * pooled) * F.when(pooled > 0.5, -1).otherwise(1)
+    stands_out = (variance > 0) & (surplus > settings.min_errors * F.sqrt(variance))
     own = store(tested.where(stands_out).select("branch", F.lit(True).alias("is_own")))
 
     extended = (
@@ -143,14 +144,16 @@ def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
 def _bad_shares(shapes: DataFrame, smoothing: float) -> DataFrame:
     """``shape``, its ``template`` and that template's smoothed ``bad_share``."""
 
-    def smoothed(towards: Column) -> Column:
-        return (F.col("bad") + smoothing * towards) / (F.col("labels") + smoothing)
+    def smoothed(bad: Column, labels: Column, towards: Column) -> Column:
+        return (bad + smoothing * towards) / (labels + smoothing)
 
+    bad, labels = F.col("bad"), F.col("labels")
     templates = store(_tally(shapes, "template", "host"))
-    overall = templates.agg(F.sum("bad") / (F.sum("labels") + 1)).scalar()
-    hosts = _tally(templates, "host").select("host", smoothed(overall).alias("host_share"))
+    overall = templates.agg(F.sum(bad) / (F.sum(labels) + 1)).scalar()
+    hosts = _tally(templates, "host").toDF("host", "host_labels", "host_bad")
+    rest_of_host = smoothed(F.col("host_bad") - bad, F.col("host_labels") - labels, overall)
     shares = attach(templates, hosts, "host").select(
-        "template", smoothed(F.col("host_share")).alias("bad_share")
+        "template", smoothed(bad, labels, rest_of_host).alias("bad_share")
     )
     return store(attach(shapes.select("shape", "template"), store(shares), "template"))
 

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from haulscope.llm.queries import URL_RULES, url_verdicts
 from haulscope.llm.url_filter import judge_urls, looks_like_spam
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, sample_data, tuples
 
 PAGES = "page_id long, url string, is_bad boolean"
 
@@ -69,3 +69,10 @@ def test_content_labels(spark):
     labels = {"Best CASINO!": True, "spills": False, garbled: True, None: None}
     pages = frame(spark, "html string", [(html,) for html in labels])
     assert dict(tuples(pages.select("html", looks_like_spam(F.col("html"))))) == labels
+
+
+def test_spam_hosts_of_the_sample_are_blocked_and_hardly_any_others(spark):
+    learnt = url_verdicts(spark, sample_data("sf0.1")).where("rule IS NULL")
+    outcomes = bag(learnt.select(F.col("host").rlike("adult|bets|casino|pills|spam"), "verdict"))
+    assert outcomes[True, "block"] > 50 * outcomes[True, "allow"]
+    assert outcomes[False, "allow"] > 50 * outcomes[False, "block"]
