@@ -66,9 +66,11 @@ def apply_edits(
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
+    # Stored apart from the edits, the ids are mostly small enough to spare other texts a shuffle.
+    edited = store(listed.select("doc_id"))
     work = (
-        only_documents(document_texts(documents), listed)
-        .join(trees.select("doc_id", "char_sums", "token_sums"), "doc_id")
+        only_documents(document_texts(documents), edited)
+        .join(only_documents(trees.select("doc_id", "char_sums", "token_sums"), edited), "doc_id")
         .join(listed, "doc_id")
     )
     schema = f"{TREE_COLUMNS}, text string, n_edits bigint, n_chars_encoded bigint"
