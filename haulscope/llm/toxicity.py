@@ -10,6 +10,7 @@ labelled documents; scoring is one projection over all of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.chance import DEFAULT_SEED, ticket
-from haulscope.llm.corpus import document_texts
+from haulscope.llm.corpus import document_texts, one_row_per_id
 from haulscope.llm.steps import store
 
 MAX_EXAMPLES = 20_000
@@ -62,6 +63,18 @@ class SeverityModel:
     weights: dict[str, float]
     thresholds: list[float]
 
+    def score(self) -> Column:
+        """The sum of the weights of the distinct words in the column ``text``."""
+        known = _literals(list(self.weights), "string")
+        weights = F.map_from_arrays(known, _literals(list(self.weights.values()), "double"))
+        found = F.array_intersect(_words(), known)
+        return F.aggregate(found, F.lit(0.0), lambda total, word: total + weights[word])
+
+    def rejects(self, score: Column, reject_above: float) -> Column:
+        first_threshold = self.thresholds[0] if self.thresholds else math.inf
+        log_odds = math.log(reject_above / (1 - reject_above))
+        return score > max(first_threshold + log_odds, MIN_TOXIC_SCORE)
+
 
 def labelled_examples(
     documents: DataFrame,
@@ -145,30 +158,32 @@ def score_severity(
     """``doc_id``, ``expected_severity``, ``grade``, ``toxic_probability`` and ``toxic``.
 
     ``grade`` is the median of the predicted grades. A document is toxic if the probability of a
-    grade above 0 is strictly above ``reject_above``, and its words score ``MIN_TOXIC_SCORE``.
+    grade above 0 exceeds ``reject_above`` and its score ``MIN_TOXIC_SCORE``; at a tie it is not.
 
     A null text scores like an empty one, and a long one is read whole. A row without an id is left
     out, a repeated id counts once, other columns are ignored, and an empty table gives no rows.
     """
-    known = _literals(list(model.weights), "string")
-    weights = F.map_from_arrays(known, _literals(list(model.weights.values()), "double"))
-    score = F.aggregate(
-        F.array_intersect(_words(), known), F.lit(0.0), lambda total, word: total + weights[word]
-    )
     above = [1 / (1 + F.exp(threshold - F.col("score"))) for threshold in model.thresholds]
     above = above or [F.lit(0.0)]
-    scored = document_texts(documents).select("doc_id", score.alias("score"))
+    scored = document_texts(documents).select("doc_id", model.score().alias("score"))
     return scored.select(
         "doc_id",
         sum(above).alias("expected_severity"),
         sum((chance > 0.5).cast("int") for chance in above).alias("grade"),
         above[0].alias("toxic_probability"),
-        ((above[0] > reject_above) & (F.col("score") >= MIN_TOXIC_SCORE)).alias("toxic"),
+        model.rejects(F.col("score"), reject_above).alias("toxic"),
     )
 
 
+def without_toxic(
+    documents: DataFrame, model: SeverityModel, reject_above: float = REJECT_ABOVE
+) -> DataFrame:
+    """The whole rows that :func:`score_severity` does not call toxic; no text is shuffled."""
+    return one_row_per_id(documents).where(~model.rejects(model.score(), reject_above))
+
+
 def _words() -> Column:
-    return F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    return F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
 def _literals(values: list, data_type: str) -> Column:
