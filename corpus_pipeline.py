@@ -22,7 +22,7 @@ from haulscope.llm.near_dedup import near_duplicates
 from haulscope.llm.packing import pack_pieces, token_pieces
 from haulscope.llm.queries import PACKING_TOKENIZER
 from haulscope.llm.steps import store
-from haulscope.llm.toxicity import model_from_labels, score_severity
+from haulscope.llm.toxicity import model_from_labels, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = model_from_labels(
         read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels")
     )
-    return _without(docs, score_severity(docs, model).where("toxic"))
+    return without_toxic(docs, model)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
