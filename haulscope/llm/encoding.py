@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 from haulscope.llm.corpus import WHITESPACE
 
 ID_BYTES = 4
-# These two bound a worker's memory of segments to about 150 MB.
-MAX_REMEMBERED = 1_000_000
+# These two bound a worker's memory of segments to about 75 MB.
+MAX_REMEMBERED = 500_000
 MAX_REMEMBERED_CHARS = 32
 
 # The characters with Unicode's White_Space property, as the inside of a character class.
@@ -77,7 +77,9 @@ class Encoder(dict):
         else:
             ids = pack_ids(self._ids(segment))
         if len(self) >= MAX_REMEMBERED:
-            self.clear()
+            # Frequent segments were met early, so the newer half is the one to forget.
+            for _ in range(MAX_REMEMBERED // 2):
+                self.popitem()
         if len(segment) <= MAX_REMEMBERED_CHARS:
             self[segment] = ids
         return ids

@@ -35,6 +35,12 @@ def test_encoding_by_segments_equals_encoding_the_whole(encoders, texts):
     assert encoder.encode(texts) == [pack_ids(ids_of(text)) for text in texts]
 
 
+def test_forgetting_segments_bounds_the_memory_and_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr("haulscope.llm.encoding.MAX_REMEMBERED", 50)
+    (encoder, ids_of), text = encoders, prose(Random(4), 1000)
+    assert encoder.encode([text]) == [pack_ids(ids_of(text))] and len(encoder) <= 50
+
+
 def test_a_tree_stays_right_through_many_rounds_of_edits(encoders):
     (encoder, ids_of), random = encoders, Random(1)
     text, tree = "", TokenTree.over([])
