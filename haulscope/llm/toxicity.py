@@ -1,11 +1,12 @@
 """Toxicity as cumulative-link ordinal regression (McCullagh, 1980) on the words of a text.
 
 A text's score is the sum of the weights of its distinct words. All grades share these weights and
-differ by ordered thresholds: ``P(grade > k) = sigmoid(score - thresholds[k])``.
+differ by ordered thresholds: ``P(grade > k) = sigmoid(score - thresholds[k])``. Stems count as
+further words, which carries what is learnt over to forms that no labelled document has.
 
-No weight is negative, so abuse cannot be hidden by padding it with harmless text. An L1 penalty
-keeps few words, so length alone does not raise a score. The fit reads a bounded sample of the
-labelled documents; scoring is one projection over all of them.
+No weight is negative, so an abusive word cannot be hidden by padding it with harmless text. An L1
+penalty keeps few words, so length alone does not raise a score. The fit reads a bounded sample of
+the labelled documents; scoring is one projection over all of them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ from haulscope.llm.steps import store
 MAX_EXAMPLES = 20_000
 MAX_WORDS = 4_000
 MIN_EXCESS = 2.5
+# A stem is the start of a longer word. It counts once for each distinct word that has it, up to a
+# point. Long texts have any stem by chance, so one such word in so many is not counted.
+STEM_CHARS = 5
+MAX_STEM_COUNT = 8
+WORDS_PER_CHANCE_STEM = 150
 # Examples whose smallest word hashes agree this far are copies or near copies, and count once.
 SIGNATURE_HASHES = 4
 # What one unit of weight must gain in log-likelihood.
@@ -64,10 +70,10 @@ class SeverityModel:
     thresholds: list[float]
 
     def score(self) -> Column:
-        """The sum of the weights of the distinct words in the column ``text``."""
+        """The sum of the weights of the distinct words in the column ``text``, and their stems."""
         known = _literals(list(self.weights), "string")
         weights = F.map_from_arrays(known, _literals(list(self.weights.values()), "double"))
-        found = F.array_intersect(_words(), known)
+        found = F.filter(_once(_words(), _with_stems), lambda word: word.isin(*self.weights))
         return F.aggregate(found, F.lit(0.0), lambda total, word: total + weights[word])
 
     def rejects(self, score: Column, reject_above: float) -> Column:
@@ -82,7 +88,7 @@ def labelled_examples(
     max_examples: int = MAX_EXAMPLES,
     max_words: int = MAX_WORDS,
 ) -> Examples:
-    """At most ``max_examples`` graded documents, as sets over the ``max_words`` most telling words.
+    """At most ``max_examples`` graded documents, as bags of the ``max_words`` most telling words.
 
     ``grades`` has ``doc_id`` and ``grade``: 0 for harmless, and small whole numbers above it for
     rising severity. Null and negative grades and those of unknown documents are ignored. Of several
@@ -98,16 +104,17 @@ def labelled_examples(
         .limit(max_examples)
     )
     worded = texts.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "grade", F.array_distinct(_words()).alias("words")
+        "doc_id", "grade", _words().alias("words")
     )
     hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
     sample = store(
         worded.groupBy("grade", F.slice(hashes, 1, SIGNATURE_HASHES).alias("signature")).agg(
-            F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words")
+            F.min("doc_id").alias("doc_id"),
+            _once(F.min_by("words", "doc_id"), _with_stems).alias("words"),
         )
     )
     usage = sample.select("doc_id", "grade", F.explode("words").alias("word"))
-    vocabulary = _telling_words(sample, usage, max_words)
+    vocabulary = _telling_words(sample, max_words)
 
     numbered = documents.sparkSession.range(1).select(
         F.posexplode(_literals(vocabulary, "string")).alias("column", "word")
@@ -183,7 +190,28 @@ def without_toxic(
 
 
 def _words() -> Column:
-    return F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
+    return F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"))
+
+
+def _with_stems(words: Column) -> Column:
+    """The distinct words, followed by each stem, written ``stem-``, as often as it counts."""
+    by_chance = (F.size(words) / WORDS_PER_CHANCE_STEM).cast("int")
+
+    def counted(stems: Column) -> Column:
+        def counts(stem: Column, place: Column) -> Column:
+            saturated = stem.eqNullSafe(F.get(stems, place - by_chance - MAX_STEM_COUNT))
+            return stem.eqNullSafe(F.get(stems, place - by_chance)) & ~saturated
+
+        return F.filter(stems, counts)
+
+    longer = F.filter(words, lambda word: F.length(word) > STEM_CHARS)
+    stems = F.transform(longer, lambda word: F.concat(word.substr(1, STEM_CHARS), F.lit("-")))
+    return F.concat(words, _once(F.sort_array(stems), counted))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, where a lambda would do so for each element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _literals(values: list, data_type: str) -> Column:
@@ -192,13 +220,14 @@ def _literals(values: list, data_type: str) -> Column:
     return listed.cast(f"array<{data_type}>")
 
 
-def _telling_words(sample: DataFrame, usage: DataFrame, max_words: int) -> list[str]:
+def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
     """The words whose documents exceed the sample's toxic share by the most standard errors."""
     toxic_share = F.avg((F.col("grade") > 0).cast("int")).alias("share")
     overall = sample.agg(toxic_share).scalar()
     error = F.sqrt(overall * (1 - overall) / F.col("uses"))
     best = (
-        usage.groupBy("word")
+        sample.select("grade", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
         .agg(F.count("*").alias("uses"), toxic_share)
         .withColumn("excess", F.try_divide(F.col("share") - overall, error))
         .where(f"word != '' AND uses > 1 AND excess >= {MIN_EXCESS}")

@@ -7,6 +7,7 @@ from haulscope.llm.corpus import read_corpus_table
 from haulscope.llm.queries import toxicity_severity
 from haulscope.llm.toxicity import (
     Examples,
+    SeverityModel,
     fit_severity_model,
     labelled_examples,
     model_from_labels,
@@ -28,6 +29,26 @@ def test_held_out_documents_are_judged_rightly(spark):
     assert len(model.thresholds) == 2
 
 
+def test_a_few_hundred_labels_find_most_toxic_documents(spark):
+    documents, labels = (
+        read_corpus_table(spark, sample_data("sf0.1"), name) for name in ("documents", "labels")
+    )
+    model = model_from_labels(documents, labels.where("doc_id % 8 = 0"))
+    held_out = labels.where("doc_id % 8 != 0").selectExpr("doc_id", "toxic = 1 AS label")
+    outcomes = bag(score_severity(documents, model).join(held_out, "doc_id"), "label", "toxic")
+    assert outcomes[True, True] > 0.8 * (outcomes[True, True] + outcomes[True, False])
+    assert outcomes[False, True] < 0.01 * outcomes[False, False]
+
+
+def test_a_stem_counts_per_distinct_word_beyond_chance_until_it_saturates(spark):
+    # These invented words stand for the forms of one insult.
+    forms, filler = [f"grawl{n}" for n in range(20)], [f"w{n}" for n in range(300)]
+    words = {1: ["grawl"], 2: forms[:3] * 2, 3: forms[:3] + filler, 4: forms, 5: forms[:1] + filler}
+    documents = documents_of(spark, {doc_id: " ".join(text) for doc_id, text in words.items()})
+    scores = documents.select("doc_id", SeverityModel({"grawl-": 1.0}, [0.0]).score().alias("sum"))
+    assert dict(tuples(scores)) == {1: 0, 2: 3, 3: 1, 4: 8, 5: 0}
+
+
 def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     random = np.random.default_rng(1)
     has_word = random.random((6000, 3)) < 0.4
