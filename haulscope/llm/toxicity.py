@@ -73,7 +73,13 @@ class SeverityModel:
         """The sum of the weights of the distinct words in the column ``text``, and their stems."""
         known = _literals(list(self.weights), "string")
         weights = F.map_from_arrays(known, _literals(list(self.weights.values()), "double"))
-        found = F.filter(_once(_words(), _with_stems), lambda word: word.isin(*self.weights))
+        starts = sorted({word[:STEM_CHARS] for word in self.weights})
+
+        def candidates(words: Column) -> Column:
+            likely = F.filter(words, lambda word: word.substr(1, STEM_CHARS).isin(starts))
+            return _once(likely, lambda few: _with_stems(few, F.size(words)))
+
+        found = F.filter(_once(_words(), candidates), lambda word: word.isin(*self.weights))
         return F.aggregate(found, F.lit(0.0), lambda total, word: total + weights[word])
 
     def rejects(self, score: Column, reject_above: float) -> Column:
@@ -108,10 +114,9 @@ def labelled_examples(
     )
     hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
     sample = store(
-        worded.groupBy("grade", F.slice(hashes, 1, SIGNATURE_HASHES).alias("signature")).agg(
-            F.min("doc_id").alias("doc_id"),
-            _once(F.min_by("words", "doc_id"), _with_stems).alias("words"),
-        )
+        worded.groupBy("grade", F.slice(hashes, 1, SIGNATURE_HASHES).alias("signature"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words"))
+        .withColumn("words", _with_stems(F.col("words"), F.size("words")))
     )
     usage = sample.select("doc_id", "grade", F.explode("words").alias("word"))
     vocabulary = _telling_words(sample, max_words)
@@ -193,9 +198,9 @@ def _words() -> Column:
     return F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"))
 
 
-def _with_stems(words: Column) -> Column:
+def _with_stems(words: Column, n_in_text: Column) -> Column:
     """The distinct words, followed by each stem, written ``stem-``, as often as it counts."""
-    by_chance = (F.size(words) / WORDS_PER_CHANCE_STEM).cast("int")
+    by_chance = (n_in_text / WORDS_PER_CHANCE_STEM).cast("int")
 
     def counted(stems: Column) -> Column:
         def counts(stem: Column, place: Column) -> Column:
