@@ -21,7 +21,7 @@ from haulscope.llm.personal_data import personal_data_spans
 from haulscope.llm.personal_data_rules import KINDS
 from haulscope.llm.steps import store
 from haulscope.llm.substring_dedup import remove_repeated_passages
-from haulscope.llm.token_counts import apply_edits, pattern_edits, token_trees
+from haulscope.llm.token_counts import apply_patches, pattern_patches, token_trees
 from haulscope.llm.toxicity import model_from_labels, score_severity
 from haulscope.llm.url_filter import Rule, judge_urls, looks_like_spam
 
@@ -44,7 +44,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     documents = read_corpus_table(spark, folder, "documents")
     tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
     trees = store(token_trees(documents, tokenizer))
-    edited = apply_edits(documents, trees, pattern_edits(documents, CLEAN_UP), tokenizer)
+    edited = apply_patches(trees, store(pattern_patches(documents, CLEAN_UP)), tokenizer)
     changes = edited.select(
         "doc_id", F.col("n_tokens").alias("after"), "n_edits", "n_chars_encoded"
     )

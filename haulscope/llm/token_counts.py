@@ -7,6 +7,9 @@ about 3% of the size of the texts, to be stored beside them.
 An edit descends by the character sums to the leaves that it touches, with one character of context
 on each side, because a cut is only safe while both its neighbours stay. Those leaves are encoded
 again and the sums above them updated.
+
+Where only the counts are wanted, edits travel as *patches*: the few words around them, before and
+after. A patch holds all that its tree needs to know, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -29,11 +32,16 @@ LEAF_CHARS = 256
 # A leaf may grow to this length before the tree is given more leaves.
 MAX_LEAF_CHARS = 4 * LEAF_CHARS
 TREE_COLUMNS = "doc_id bigint, n_tokens bigint, char_sums array<int>, token_sums array<int>"
+PATCH_COLUMNS = (
+    "doc_id bigint, n_chars bigint, n_edits bigint, "
+    "patches array<struct<start: bigint, old: string, new: string>>"
+)
 
 _BEFORE_CUT = re.compile(f"[^{BLANK}](?=[{BLANK}])")
 
 Edit = tuple[int, int, str]
 Leaf = tuple[int, int]
+Patch = tuple[int, str, str]
 
 
 def token_trees(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -88,7 +96,26 @@ def with_edited(rows: DataFrame, stored_edited: DataFrame) -> DataFrame:
 def pattern_edits(documents: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
     """An edit for each match of each regular expression, which puts a fixed text in its place."""
     schema = "doc_id bigint, start bigint, end bigint, replacement string"
-    return map_row_stream(document_texts(documents), partial(_matches, replacements), schema)
+    return map_row_stream(document_texts(documents), partial(_edit_rows, replacements), schema)
+
+
+def pattern_patches(documents: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
+    """The :func:`pattern_edits` as ``patches``, in one row for each document that has any."""
+    find = partial(_find_patches_in_slice, replacements)
+    return map_slices(document_texts(documents), find, PATCH_COLUMNS).where("n_edits > 0")
+
+
+def apply_patches(trees: DataFrame, patches: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The new tree, ``n_edits`` and ``n_chars_encoded`` of each patched document, without its text.
+
+    ``patches`` are the :func:`pattern_patches` of the texts that ``trees`` describe. Those of a
+    document without a tree are ignored.
+    """
+    work = trees.select("doc_id", "char_sums", "token_sums").join(
+        patches.select("doc_id", "n_chars", "n_edits", "patches"), "doc_id"
+    )
+    schema = f"{TREE_COLUMNS}, n_edits bigint, n_chars_encoded bigint"
+    return map_slices(work, partial(_patch_slice, tokenizer_path), schema)
 
 
 @dataclass
@@ -113,6 +140,10 @@ class TokenTree:
     def leaf_nodes(self) -> range:
         return range(len(self.chars) // 2, len(self.chars))
 
+    def require_length(self, n_chars: int) -> None:
+        if self.chars[1] != n_chars:
+            raise ValueError("A token tree was built from another version of its text")
+
     def locate(self, position: int) -> tuple[int, int]:
         """The leaf with the character at or nearest to the position, and where that leaf starts."""
         position = max(0, min(position, self.chars[1] - 1))
@@ -157,8 +188,7 @@ def edit_text(
     encoder: Encoder, text: str, tree: TokenTree, edits: list[Edit]
 ) -> tuple[str, TokenTree, int]:
     """The text and its tree after the sorted edits, and how many characters were encoded."""
-    if tree.chars[1] != len(text):
-        raise ValueError("A token tree was built from another version of its text")
+    tree.require_length(len(text))
     edits = list(_disjoint(edits, len(text)))
     replaced, n_encoded = {}, 0
     for region in _touched_regions(tree, edits):
@@ -170,6 +200,36 @@ def edit_text(
     return _spliced(text, 0, len(text), edits), tree.with_leaves(replaced), n_encoded
 
 
+def patches_for(text: str, edits: list[Edit]) -> list[Patch]:
+    """Widen the sorted edits to the nearest cuts whose neighbours stay, joining those that meet."""
+    regions: list[_Region] = []
+    for edit in _disjoint(edits, len(text)):
+        if not regions or edit[0] - 1 >= regions[-1].end:
+            start = max(edit[0] - 1, 0)
+            while start and not _BEFORE_CUT.match(text, start - 1):
+                start -= 1
+            regions.append(_Region(range(0), start, start, []))
+        if edit[1] >= regions[-1].end:
+            cut = _BEFORE_CUT.search(text, edit[1])
+            regions[-1].end = cut.end() if cut else len(text)
+        regions[-1].edits.append(edit)
+    return [
+        (part.start, text[part.start : part.end], _spliced(text, part.start, part.end, part.edits))
+        for part in regions
+    ]
+
+
+def patch_tree(encoder: Encoder, tree: TokenTree, patches: list[Patch]) -> None:
+    """Add each patch's gain or loss to its leaf. Leaves that a patch spans become one."""
+    measured = _measured(encoder, [words for _, old, new in patches for words in (old, new)])
+    for (start, _, _), old, new in reversed(list(zip(patches, measured[::2], measured[1::2]))):
+        first, last = tree.locate(start)[0], tree.locate(start + old[0] - 1)[0]
+        chars, tokens = sum(tree.chars[first : last + 1]), sum(tree.tokens[first : last + 1])
+        for node in range(first + 1, last + 1):
+            tree.set_leaf(node, (0, 0))
+        tree.set_leaf(first, (chars + new[0] - old[0], tokens + new[1] - old[1]))
+
+
 def _leaf_texts(text: str, leaf_chars: int = LEAF_CHARS) -> list[str]:
     """The text in parts of which all but the last have at least ``leaf_chars`` characters."""
     parts, start = [], 0
@@ -230,9 +290,34 @@ def _edit_slice(path: str, batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*rows)
 
 
-def _matches(replacements: Mapping[str, str], texts: Iterator[tuple]) -> Iterator[tuple]:
-    rules = [(re.compile(pattern), replacement) for pattern, replacement in replacements.items()]
-    for doc_id, text in texts:
-        for pattern, replacement in rules:
-            for match in pattern.finditer(text):
-                yield doc_id, *match.span(), replacement
+def _patch_slice(path: str, batch: pa.RecordBatch) -> Iterator[tuple]:
+    encoder, rows = encoder_for(path), []
+    for doc_id, chars, tokens, n_chars, n_edits, listed in tuples_of(batch):
+        tree, patches = TokenTree(chars, tokens), [tuple(patch.values()) for patch in listed]
+        tree.require_length(n_chars)
+        patch_tree(encoder, tree, patches)
+        n_encoded = sum(len(old) + len(new) for _, old, new in patches)
+        rows.append((doc_id, tree.tokens[1], tree.chars, tree.tokens, n_edits, n_encoded))
+    return zip(*rows)
+
+
+def _matches(replacements: Mapping[str, str], text: str) -> list[Edit]:
+    return sorted(
+        {
+            (*match.span(), replacement)
+            for pattern, replacement in replacements.items()
+            for match in re.finditer(pattern, text)
+        }
+    )
+
+
+def _edit_rows(replacements: Mapping[str, str], texts: Iterator[tuple]) -> Iterator[tuple]:
+    return ((doc_id, *edit) for doc_id, text in texts for edit in _matches(replacements, text))
+
+
+def _find_patches_in_slice(replacements: Mapping[str, str], batch: pa.RecordBatch) -> Iterator:
+    def find(doc_id: int, text: str) -> tuple:
+        edits = _matches(replacements, text)
+        return doc_id, len(text), len(edits), patches_for(text, edits)
+
+    return zip(*(find(*row) for row in tuples_of(batch)))

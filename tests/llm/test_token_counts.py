@@ -8,7 +8,18 @@ from tokenizers import Tokenizer
 from haulscope.llm.encoding import Encoder, pack_ids, tokenizer_file
 from haulscope.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_counts
 from haulscope.llm.steps import store
-from haulscope.llm.token_counts import TokenTree, apply_edits, edit_text, token_trees, with_edited
+from haulscope.llm.token_counts import (
+    TokenTree,
+    apply_edits,
+    apply_patches,
+    edit_text,
+    patch_tree,
+    patches_for,
+    pattern_edits,
+    pattern_patches,
+    token_trees,
+    with_edited,
+)
 from tests.llm.corpora import documents_of, prose, write_corpus
 from tests.support import frame, tuples
 
@@ -66,6 +77,46 @@ def test_an_edit_at_any_place_joins_or_splits_its_neighbours_rightly(encoders):
             assert copy.tokens[1] == len(ids_of(edited))
 
 
+def test_patches_and_edits_can_take_turns_on_one_tree(encoders):
+    (encoder, ids_of), random = encoders, Random(5)
+    text, tree = "", TokenTree.over([])
+    for turn in range(400):
+        starts = sorted(random.choices(range(len(text) + 1), k=random.randint(1, 6)))
+        edits, expected = [], text
+        for start, limit in reversed(list(zip(starts, [*starts[1:], len(text)]))):
+            end = min(start + random.choice([0, 1, 2, 700]), limit)
+            new = "".join(random.choices(FRAGMENTS, k=random.choice([0, 1, 3, 300])))
+            edits.insert(0, (start, end, new))
+            expected = expected[:start] + new + expected[end:]
+        if turn % 2:
+            _, tree, _ = edit_text(encoder, text, tree, edits)
+        else:
+            patch_tree(encoder, tree, patches_for(text, edits))
+        text = expected
+        assert (tree.chars[1], tree.tokens[1]) == (len(text), len(ids_of(text)))
+
+
+def test_a_patch_holds_only_the_words_around_its_edits():
+    edits = [(4, 7, "2"), (8, 8, "x"), (25, 26, "")]
+    assert patches_for("one two three four five sixth seven", edits) == [
+        (3, " two three", " 2 xthree"),
+        (23, " sixth", " sxth"),
+    ]
+
+
+def test_patched_trees_count_the_texts_that_the_same_edits_give(spark, count):
+    path, rules = tokenizer_file(COUNTING_TOKENIZER), {"a+": "", r"\s[a-e]": "_", r"\Z": " end"}
+    texts = {1: prose(Random(6), 3000), 2: "ab" * 2000, 3: None, 4: " \n"}
+    documents = documents_of(spark, texts)
+    trees = store(token_trees(documents, path))
+    edited = apply_edits(documents, trees, pattern_edits(documents, rules), path)
+    patched = apply_patches(trees, pattern_patches(documents, rules), path)
+    assert sorted(tuples(patched, "doc_id", "n_tokens", "n_edits")) == sorted(
+        (doc_id, count(text), n_edits)
+        for doc_id, text, n_edits in tuples(edited, "doc_id", "text", "n_edits")
+    )
+
+
 def test_a_stale_tree_is_refused(encoders):
     with pytest.raises(ValueError, match="another version"):
         edit_text(encoders[0], "text", TokenTree.over([]), [])
