@@ -1,29 +1,35 @@
 """The corpus operators with production settings, each applied to a folder of tables.
 
-The folder holds ``documents.parquet``, and for some queries ``pages``, ``labels`` or ``benchmark``.
-Results carry digests instead of texts, so that two runs are cheap to compare. Call the operators
-themselves for the texts, spans and token ids; their docstrings also define the odd cases.
+The folder holds ``documents.parquet``, and for some queries ``pages``, ``labels``, ``benchmark`` or
+``embeddings``. Results carry digests instead of texts, so that two runs are cheap to compare. Call
+the operators themselves for the texts, spans and token ids; their docstrings define the odd cases.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulscope.llm.clustering import assign_clusters, fit_centroids, integer_vectors
 from haulscope.llm.corpus import WHITESPACE, document_texts, read_corpus_table
 from haulscope.llm.decontamination import benchmark_overlap
 from haulscope.llm.encoding import tokenizer_file
 from haulscope.llm.exact_dedup import exact_duplicates, without_whitespace
+from haulscope.llm.filter_audit import Repeats, audit_orders, subset_survivors
 from haulscope.llm.line_dedup import remove_boilerplate
 from haulscope.llm.near_dedup import Similarity, near_duplicates
 from haulscope.llm.packing import pack_pieces, token_pieces
 from haulscope.llm.personal_data import personal_data_spans
 from haulscope.llm.personal_data_rules import KINDS
+from haulscope.llm.sharding import SlotMaps, measured_records, place_records, rebalance
 from haulscope.llm.steps import store
 from haulscope.llm.substring_dedup import remove_repeated_passages
 from haulscope.llm.token_counts import apply_patches, pattern_patches, token_trees
 from haulscope.llm.toxicity import model_from_labels, score_severity
 from haulscope.llm.url_filter import Rule, judge_urls, looks_like_spam
+from haulscope.sources.scratch import scratch_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -152,3 +158,50 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     kept_words = F.trim(F.regexp_replace("text", irregular_gap, " "))
     kept_sha256 = F.sha2(kept_words, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 16, its squared distance, and a digest of the centroid."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = integer_vectors(embeddings, dimensions=64, scale=64)
+    centroids = fit_centroids(vectors)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    centroid_sha256 = F.lit(digests).cast("array<string>")[F.col("cluster")]
+    return assign_clusters(vectors, centroids).withColumn("centroid_sha256", centroid_sha256)
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what five quality filters remove at each step of all their 120 orders."""
+    text, words = F.coalesce("text", F.lit("")), F.col("words")
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)) < F.size(words),
+        "C": 100.0 * F.regexp_count(text, F.lit("[A-Z]")) > 3.0 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats(text),
+    }
+    labels = read_corpus_table(spark, folder, "labels").selectExpr(
+        "doc_id", "quality = 1 AS good", "toxic = 1 AS toxic"
+    )
+    worded = documents.withColumn("words", F.array_remove(F.split(text, f"[{WHITESPACE}]+"), ""))
+    survivors = subset_survivors(worded, filters, F.col("lang"), labels)
+    return audit_orders(survivors, list(filters), ["good", "toxic"])
+
+
+def balanced_shards(spark: SparkSession, folder: str, map_dir: str | None = None) -> DataFrame:
+    """Each document's shard among 8 of equal bytes, and its place there."""
+    records = measured_records(read_corpus_table(spark, folder, "documents"))
+    maps = SlotMaps(spark, map_dir or scratch_path(spark, "slot-maps"))
+    slot_map = rebalance(records, maps, n_shards=8)
+    return place_records(records, slot_map).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(slot_map.version).alias("map_version"),
+    )

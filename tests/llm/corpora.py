@@ -15,15 +15,17 @@ from pyspark.sql.types import StructType
 from tests.support import frame
 
 SCHEMAS = {
-    "documents": "doc_id long, text string, source string",
-    "labels": "doc_id long, toxic int",
+    "documents": "doc_id long, text string, source string, lang string",
+    "labels": "doc_id long, toxic int, quality int",
+    "embeddings": "vec_id long, embedding array<float>",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "count row value name kept keep_id identity node start end offset piece length site words "
-    "score grade token window n_words listed_id host path rule verdict template contaminated"
+    "score grade token window n_words listed_id host path rule verdict template contaminated "
+    "vector cluster distance nearest part word labels size slot shard position"
 ).split()
 
 
@@ -56,7 +58,7 @@ def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """Nulls in every column, empty and very long texts, ties, copies and repeated rows."""
+    """Nulls in every column, empty texts, one over a megabyte, ties, copies and repeated rows."""
     random = Random(7)
     passage, item, story = prose(random, 70), prose(random, 20), prose(random, 200)
     texts = [
@@ -76,7 +78,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         story.replace(" ", "\n", 3),
         with_changed_words(random, story, 2),
         with_changed_words(random, story, 40),
-        f"{prose(random, 30_000)} {passage} {item}",
+        f"{prose(random, 230_000)} {passage} {item}",
         "x" * 20_000,
         "1 " * 9_000,
         "1 " * 60,
@@ -85,8 +87,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         *(f"{prose(random, 8)}\n  All rights reserved \n\n{prose(random, 3)}" for _ in range(6)),
         *(f"{prose(random, 8)} grawlix {prose(random, 3)}" for _ in range(6)),
     ]
-    documents = [(n - 3, text, f"site{n % 7}" if n % 7 else None) for n, text in enumerate(texts)]
-    labels = [(doc_id, int("grawlix" in (text or ""))) for doc_id, text, _ in documents]
+    documents = [
+        (n - 3, text, f"site{n % 7}" if n % 7 else None, ["en", None, "", "de"][n % 4])
+        for n, text in enumerate(texts)
+    ]
+    labels = [(n, int("grawlix" in (text or "")), n % 2) for n, text, *_ in documents]
     pages = [
         (1, "HTTP://WWW.Example.NET/en/1?x=/de/", "<p>fine</p>"),
         (2, None, None),
@@ -94,8 +99,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         (4, "http://a.example.com/" + "deep/" * 5000, ""),
     ]
     return {
-        "documents": [*documents, documents[11], (None, story, None), (4, "a lesser text", "x")],
-        "labels": [*labels, labels[-1], (None, 1), (5, None), (999, 1)],
+        "documents": [*documents, documents[11], (None, story, None, "fr"), (4, "less", "x", "es")],
+        "labels": [*labels, labels[-1], (None, 1, 1), (5, None, None), (999, 1, 1)],
         "benchmark": [(10, item), (9, item), (9, item), (2, None), (3, "?"), (None, "two words")],
         "pages": [*pages, pages[0], (None, "http://example.org/", "")],
     }

@@ -16,6 +16,8 @@ WITHOUT_PYTHON = [
     queries.exact_duplicate_groups,
     queries.boilerplate_removal,
     queries.toxicity_severity,
+    queries.embedding_clusters,
+    queries.balanced_shards,
 ]
 WITH_PYTHON = [
     queries.token_counts,
@@ -23,6 +25,7 @@ WITH_PYTHON = [
     queries.near_duplicate_groups,
     queries.benchmark_contamination,
     queries.repeated_passage_removal,
+    queries.filter_order_audit,
 ]
 
 
@@ -37,7 +40,8 @@ def test_empty_tables_give_no_rows_and_only_some_queries_need_python(spark, empt
 @pytest.mark.parametrize("query", list(filter(equivalent_sql, WITHOUT_PYTHON + WITH_PYTHON)))
 def test_query_equals_its_sql(spark, query):
     folder, connection = sample_data("sf0.001"), duckdb.connect()
-    connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    for name in ("documents", "labels"):
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     assert_same_as_sql(query(spark, folder), connection, equivalent_sql(query))
 
 
