@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,15 @@ class Location:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
+        return cls(spark, unquote(uri))
+
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its scheme and with special characters escaped."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
