@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from haulscope.functions.text import look_up
 from haulscope.operators.summaries import null_values, summarize_each, text_chars, with_total_row
 from haulscope.schema import EXPECTED_ROWS, SOURCE_TABLES
-from haulscope.session import concurrently
-from haulscope.sources.catalog import Source, has_table, read_table
-from haulscope.sources.csv_files import csv_paths, physical_lines, read_csv_table, write_csv_table
+from haulscope.sources.catalog import Source, has_table, read_table, source_tables
+from haulscope.sources.csv_files import physical_lines, read_csv_table
+from haulscope.sources.csv_folders import CsvFolder
+from haulscope.sources.csv_output import UNFINISHED, write_csv_tables
 from haulscope.sources.csv_records import count_lines
 from haulscope.sources.published import Output
 
@@ -32,12 +33,8 @@ def export_tables_csv(
     The check is published as ``export_summary`` and the sum of all rows as ``export_total``.
     """
     output = Output(spark, output_dir)
-    export_dir = f"{output.path}/csv"
-
-    def export(name: str) -> None:
-        write_csv_table(read_table(spark, source, name), f"{export_dir}/{name}")
-
-    concurrently(spark, export, SOURCE_TABLES)
+    export_dir, tables = f"{output.path}/csv", source_tables(spark, source)
+    write_csv_tables(spark, {f"{export_dir}/{name}": rows for name, rows in tables.items()})
     summary = output.publish("export_summary", check_csv_export(spark, export_dir, targets))
     output.publish("export_total", summary.agg(F.sum("rows_exported").alias("rows_exported")))
     return summary
@@ -46,21 +43,20 @@ def export_tables_csv(
 def check_csv_export(
     spark: SparkSession, source: str, targets: Mapping[str, int] = EXPECTED_ROWS
 ) -> DataFrame:
-    """Measure an export's files: each table is OK, LOW on rows, or MISSING altogether."""
+    """Measure an export's files: each table is OK, LOW on rows, UNFINISHED or MISSING."""
     targets = EXPECTED_ROWS | dict(targets)
-    paths = {name: csv_paths(spark, source, name) for name in SOURCE_TABLES}
-    contents = {
-        name: read_csv_table(spark, paths[name], SOURCE_TABLES[name].struct) for name in paths
-    }
+    folder = CsvFolder(spark, source)
+    contents = {name: read_csv_table(folder, table) for name, table in SOURCE_TABLES.items()}
 
     def figures(name: str, rows: DataFrame) -> list[Column]:
         target = F.lit(targets[name]).cast("bigint")
+        files, state = F.lit(len(folder.files[name])), F.lit(folder.states.get(name))
         return [
             F.count("*").alias("rows_exported"),
             null_values(rows),
             text_chars(rows),
             target.alias("target_rows"),
-            _status(F.lit(len(paths[name])), F.count("*"), target).alias("status"),
+            _status(files, F.count("*"), target, state).alias("status"),
         ]
 
     return summarize_each(contents, "table_name", figures)
@@ -72,26 +68,48 @@ def check_csv_files(
     """Before a load, count each table's files and data lines: OK, LOW on lines, or MISSING.
 
     The source holds ``csv_lines`` or ordinary CSV files. Nothing is parsed, so every line after a
-    file's first counts. A file without any line does not count as a file.
+    file's first counts. A table whose export was stopped midway is UNFINISHED, whatever its lines.
     """
+    files, states = dict.fromkeys(SOURCE_TABLES, 0), dict.fromkeys(SOURCE_TABLES, "")
     if has_table(spark, source, "csv_lines"):
         sizes = count_lines(read_table(spark, source, "csv_lines"))
     else:
-        files = physical_lines(spark, source).groupBy("table_name", "path").count()
-        sizes = files.selectExpr("table_name", "1 AS files", "count - 1 AS data_lines")
-
-    is_table = F.col("table_name").isin(*SOURCE_TABLES)
-    target = look_up(F.col("table_name"), EXPECTED_ROWS | dict(targets))
+        folder = CsvFolder(spark, source)
+        files = {name: len(paths) for name, paths in folder.files.items()}
+        states |= folder.states
+        lines = physical_lines(folder).groupBy("table_name", "path").count()
+        sizes = lines.selectExpr("table_name", "0L AS files", "count - 1 AS data_lines")
+
+    name = F.col("table_name")
+    is_table, target = name.isin(*SOURCE_TABLES), look_up(name, EXPECTED_ROWS | dict(targets))
     tables = spark.range(1).select(F.explode(F.lit(list(SOURCE_TABLES))).alias("table_name"))
     counts = (
         sizes.where(is_table)
         .withColumn("target_rows", F.lit(0))
-        .union(tables.select("table_name", F.lit(0), F.lit(0), target))
+        .union(tables.select(name, look_up(name, files), F.lit(0), target))
     )
-    status = _status(F.col("files"), F.col("data_lines"), F.col("target_rows"))
+    figures = map(F.col, ["files", "data_lines", "target_rows"])
+    status = _status(*figures, look_up(name, states))
     return with_total_row(counts, "table_name").withColumn("status", F.when(is_table, status))
 
 
-def _status(files: Column, rows: Column, target: Column) -> Column:
-    is_complete = rows * 100 >= target * COMPLETE_PERCENT
-    return F.when(files == 0, "MISSING").when(is_complete, "OK").otherwise("LOW")
+def list_csv_files(spark: SparkSession, source: str) -> DataFrame:
+    """Show what a load makes of each file of a folder: ``read``, ``not_text`` or ``no_table``."""
+    folder = CsvFolder(spark, source)
+    unreadable = set(folder.unreadable)
+    rows = [
+        (path, name, "not_text" if path in unreadable else "read")
+        for name, paths in folder.files.items()
+        for path in paths
+    ]
+    rows += [(path, None, "no_table") for path in folder.strays]
+    return spark.createDataFrame(rows, "path string, table_name string, outcome string")
+
+
+def _status(files: Column, rows: Column, target: Column, export_state: Column) -> Column:
+    return (
+        F.when(export_state == UNFINISHED, "UNFINISHED")
+        .when(files == 0, "MISSING")
+        .when(rows * 100 >= target * COMPLETE_PERCENT, "OK")
+        .otherwise("LOW")
+    )

@@ -35,6 +35,7 @@ from haulscope.sources.csv_records import (
     good_lines,
     split_lines,
 )
+from haulscope.sources.csv_spans import MAX_RECORD_LINES
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
@@ -65,15 +66,19 @@ def restore_tables_from_csv(
     source: str,
     output_dir: str | None = None,
     load_time: datetime | None = None,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> DataFrame:
     """Replace all nine tables from a folder of CSV files whose quoted fields may span lines.
 
     The rules are those of the full refresh, and times may have fractions of a second, so whatever
     was exported can be loaded again. A refused record is kept whole in ``rejected_lines``. The
     report, ``restore_summary``, is measured on the written tables.
+
+    A record that is cut off within quotes is refused once, and reading goes on at the next sound
+    record. A record of more than ``max_record_lines`` lines counts as cut off there.
     """
     output = Output(spark, output_dir)
-    records = materialize(read_csv_folder(spark, source, multiline=True))
+    records = materialize(read_csv_folder(spark, source, max_record_lines))
     extract = check_extract(records, SOURCE_TABLES.values(), load_time, fractions=True)
     written, quarantine = _publish_tables(extract, output)
     rejected = dict(quarantine.groupBy("table_name").count().collect())

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,12 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The files that the rows are read from, fetched in one call rather than one for each."""
+    as_json = rows.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return sorted(map(unquote, json.loads(as_json.writeValueAsString(rows._jdf.inputFiles()))))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the stored size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,4 +1,4 @@
-"""CSV files on disk: reading a folder as numbered lines, and writing tables without loss."""
+"""Reading the CSV files of a folder: as numbered lines, or as the rows of a well-formed export."""
 
 from __future__ import annotations
 
@@ -6,181 +6,97 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
-from pyspark.sql.window import WindowSpec
 
+from haulscope.operators.joins import attach
 from haulscope.operators.ordering import number_rows
 from haulscope.operators.summaries import no_rows, union_all
-from haulscope.schema import CSV_LINES, SOURCE_TABLES
-from haulscope.sources.files import Location, TemporaryFolder
+from haulscope.schema import CSV_LINES, TableSchema
+from haulscope.sources.csv_folders import CsvFolder
+from haulscope.sources.csv_output import DIALECT, OWN_FILES
+from haulscope.sources.csv_spans import whole_records
 from haulscope.sources.scratch import materialize
 
-LINES_PER_CHUNK = 100_000
-RECORDS_PER_FILE = 100_000
 
-# Further names under which a table's files may be delivered.
-FILE_ALIASES = {"customer_orders": ["orders"]}
+def read_csv_table(folder: CsvFolder, table: TableSchema) -> DataFrame:
+    """The rows of well-formed files whose columns are in the order of the schema.
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"'}
-
-# A line that ends within a quoted field. A quote opens a field only as its first character, so a
-# stray one elsewhere spoils its own record and no other.
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-
-
-def write_csv_table(rows: DataFrame, folder: str) -> None:
-    """Write the rows as ``part-0000001.csv`` and so on; empty text as ``""``, null as nothing.
-
-    The files of an earlier export are written over once all new ones are complete, and any beyond
-    the new ones keep only the header. Nothing in the folder is removed, and no other file touched.
+    In a folder that an export has written, these are the export's own files.
     """
-    spark = rows.sparkSession
-    target, drafts = Location(spark, folder), TemporaryFolder(spark, f"{folder}/..")
-    parts = drafts / "parts"
-    # Cast to text, a time gets a fraction of a second only if it has one.
-    times = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
-    try:
-        rows.withColumns({name: F.col(name).cast("string") for name in times}).write.options(
-            **_DIALECT,
-            maxRecordsPerFile=RECORDS_PER_FILE,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        ).csv(parts.path)
-        target.make_folder()
-        written = enumerate(sorted(parts.names_descending("part-*.csv")), start=1)
-        contents = {f"part-{number:07d}.csv": parts / name for number, name in written}
-        for name in set(target.names_descending(f"part-{'[0-9]' * 7}.csv")) - set(contents):
-            contents[name] = drafts / name
-            contents[name].create_text(",".join(rows.columns) + "\n")
-        for name, draft in contents.items():
-            draft.write_over(target / name)
-    finally:
-        drafts.remove()
-
-
-def read_csv_table(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """The rows of well-formed files whose columns are in the order of the schema."""
-    if not paths:
-        return no_rows(spark, schema)
+    if not folder.files[table.name]:
+        return no_rows(folder.spark, table.struct)
     # Unquoted empty fields are always null. Naming a null marker that no text equals stops Spark
     # from reading "" as null too.
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(paths)
-
+    options = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid4().hex}
+    if table.name in folder.states:
+        options["pathGlobFilter"] = OWN_FILES
+    reader = folder.spark.read.format("csv").schema(table.struct).options(**options)
+    return folder.read(table.name, reader)
 
-def csv_paths(spark: SparkSession, folder: str, table_name: str) -> list[str]:
-    """Patterns for those of a table's files that exist: ``<table>.csv`` and ``<table>/*.csv``."""
-    names = [table_name, *FILE_ALIASES.get(table_name, [])]
-    patterns = [pattern for name in names for pattern in (f"{name}.csv", f"{name}/*.csv")]
-    parent = Location(spark, folder)
-    return [f"{folder}/{pattern}" for pattern in patterns if any(parent.names_descending(pattern))]
 
-
-def physical_lines(spark: SparkSession, folder: str) -> DataFrame:
+def physical_lines(folder: CsvFolder) -> DataFrame:
     """The lines of all tables' files, cut at LF, each with its ``path`` and its place there."""
-    columns = "table_name string, path string, block long, serial long, line_text string"
+    columns = "serial long, table_name string, path string, block long, line_text string"
     tables = [
-        spark.read.text(paths, lineSep="\n").select(
+        lines.select(
+            F.monotonically_increasing_id().alias("serial"),
             F.lit(name).alias("table_name"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
-        for name in SOURCE_TABLES
-        if (paths := csv_paths(spark, folder, name))
+        for name, lines in folder.lines().items()
     ]
-    return union_all(tables) if tables else no_rows(spark, columns)
+    return union_all(tables) if tables else no_rows(folder.spark, columns)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+def read_csv_folder(spark: SparkSession, path: str, max_record_lines: int = 1) -> DataFrame:
     """The CSV files of a folder in the shape of ``csv_lines``. A line ends with LF or CR LF.
 
-    Files are numbered in the order of their paths. Large files are read in parallel blocks, and a
-    line's number is its place in its block plus the lines of the blocks before. With ``multiline``,
-    the lines that a quoted field spans are joined, and ``line_no`` counts records.
+    If a record may have several lines, those that a quoted field spans are joined. A folder without
+    any table, with a file that is not text or with an unfinished export is an error.
     """
-    if not any(csv_paths(spark, folder, name) for name in SOURCE_TABLES):
-        raise FileNotFoundError(f"{folder} holds neither csv_lines nor a CSV file of any table")
-    lines = materialize(physical_lines(spark, folder))
+    folder = CsvFolder(spark, path)
+    folder.require_whole()
+    lines = _numbered_lines(folder)
+    records = whole_records(lines, max_record_lines) if max_record_lines > 1 else lines
+    text = F.col("line_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", without_return)
+
+
+def _numbered_lines(folder: CsvFolder) -> DataFrame:
+    """Number the files in the order of their paths, and the lines within each.
+
+    Large files are read in parallel blocks, and a line's number is its place in its block plus the
+    lines of the blocks before. A file that cannot be split, such as a gzip file, is one block: it
+    is unpacked once, and all later steps work on its stored lines in parallel. An empty file is
+    given a blank header, so that it counts as a file.
+    """
+    lines = materialize(physical_lines(folder))
     blocks = materialize(
-        lines.groupBy("path", "block").agg(
+        lines.groupBy("table_name", "path", "block").agg(
             F.count("*").alias("lines"), F.max("serial").alias("last_serial")
         )
     )
-    files = number_rows(blocks.select("path").distinct(), ["path"]).rows
+    files = number_rows(blocks.select("table_name", "path").distinct(), ["path"])
     last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    shifts = blocks.join(files, "path").select(
+    shifts = blocks.join(files.rows, "path").select(
         "path",
         "block",
         F.col("position").alias("file_id"),
         (last_line_no - F.col("last_serial")).alias("shift"),
     )
     numbered = (
-        lines.join(materialize(shifts), ["path", "block"])
+        attach(lines, materialize(shifts), ["path", "block"])
         .withColumn("line_no", F.col("serial") + F.col("shift"))
         .select(*CSV_LINES.columns)
     )
-    records = _whole_records(numbered) if multiline else numbered
-    text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("line_text", without_return)
-
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, without reading any file from its start in one task.
-
-    Each chunk of lines is worked through twice at once: as if it began outside quotes, and as if
-    inside. One row per chunk then settles which is true, and how many records come before it.
-    """
-    chunk_no = F.expr(f"line_no div {LINES_PER_CHUNK}")
-    in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-    ends = {
-        "chunk": chunk_no,
-        "if_outside": F.col("line_text").rlike(_ENDS_IN_QUOTES),
-        "if_inside": F.concat(F.lit('"'), "line_text").rlike(_ENDS_IN_QUOTES),
-    }
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    cases = ["if_outside", "if_inside"]
-    traced = materialize(
-        _carried_through(lines.withColumns(ends), in_chunk).withColumns(
-            {f"done_{case}": F.count_if(~F.col(case)).over(before) for case in cases}
-        )
-    )
-
-    chunks = traced.groupBy("file_id", "chunk").agg(
-        *(F.max_by(case, "line_no").alias(case) for case in cases),
-        *(F.count_if(~F.col(case)).alias(f"done_{case}") for case in cases),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("chunk")
-    done = F.when(F.col("is_inside"), F.col("done_if_inside")).otherwise(F.col("done_if_outside"))
-    starts = (
-        _carried_through(chunks, in_file)
-        .withColumn("is_inside", F.lag("if_outside", default=False).over(in_file))
-        .withColumn("earlier", F.sum(done).over(in_file) - done)
-        .select("file_id", "chunk", "is_inside", "earlier")
-    )
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    return (
-        traced.join(materialize(starts), ["file_id", "chunk"])
-        .groupBy("file_id", F.col("earlier") + done + 1, "table_name")
-        .agg(F.array_join(parts, "\n"))
-        .toDF(*CSV_LINES.columns)
-    )
-
-
-def _carried_through(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn whether each step ends in quotes, by how it starts, into that by how the first starts.
-
-    A step keeps the state, flips it, or sets it whatever it was.
-    """
-    outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
-        .withColumn("last_set", last_set.over(in_order))
-        .withColumn("if_outside", F.coalesce("last_set", F.lit(False)) != flipped)
-        .withColumn("if_inside", F.coalesce("last_set", F.lit(True)) != flipped)
-        .drop("flipped", "last_set")
-    )
+    if files.count == sum(map(len, folder.files.values())):
+        return numbered
+
+    with_lines, next_id = dict(files.rows.groupBy("table_name").count().collect()), files.count + 1
+    for name, listed in folder.files.items():
+        first_id, next_id = next_id, next_id + len(listed) - with_lines.get(name, 0)
+        ids = folder.spark.range(first_id, next_id, numPartitions=1)
+        numbered = numbered.union(ids.select("id", F.lit(1), F.lit(name), F.lit("")))
+    return numbered

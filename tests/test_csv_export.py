@@ -1,12 +1,17 @@
 import csv
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from haulscope import jobs
 from haulscope.schema import SOURCE_TABLES
-from haulscope.sources.csv_files import read_csv_table, write_csv_table
+from haulscope.sources import csv_output
+from haulscope.sources.csv_files import read_csv_table
+from haulscope.sources.csv_folders import CsvFolder
+from haulscope.sources.csv_output import write_csv_table
 from tests.support import bag, csv_file, published, sample_data, stored_rows, tuples
 
 
@@ -21,8 +26,9 @@ def plainly_read(folder: str) -> list[dict]:
 def test_the_files_of_a_rerun_give_back_every_table_exactly(spark, sample, awkward, out):
     jobs.export_tables_csv(spark, sample, out)
     jobs.export_tables_csv(spark, awkward, out)
+    folder = CsvFolder(spark, f"{out}/csv")
     for name, table in SOURCE_TABLES.items():
-        exported = read_csv_table(spark, [f"{out}/csv/{name}"], table.struct)
+        exported = read_csv_table(folder, table)
         assert bag(exported) == bag(stored_rows(awkward, name))
     all_rows = sum(len(stored_rows(awkward, name)) for name in SOURCE_TABLES)
     assert tuples(published(spark, out, "export_total")) == [(all_rows,)]
@@ -40,9 +46,9 @@ def test_an_export_loads_back_into_the_same_tables(spark, out, tmp_path):
 
 
 def test_an_export_with_line_breaks_is_restored_exactly(spark, awkward, out, monkeypatch):
-    monkeypatch.setattr("haulscope.sources.csv_files.LINES_PER_CHUNK", 3)
+    monkeypatch.setattr("haulscope.sources.csv_spans.LINES_PER_CHUNK", 3)
     jobs.export_tables_csv(spark, awkward, out)
-    jobs.restore_tables_from_csv(spark, f"{out}/csv", out)
+    jobs.restore_tables_from_csv(spark, f"{out}/csv", out, max_record_lines=4)
     for name in SOURCE_TABLES:
         rows = stored_rows(awkward, name)
         fitting = (row for row in rows if len(row.get("product_name", "")) <= 150)
@@ -60,7 +66,7 @@ def test_a_restore_rejects_bad_records_whole(spark, tmp_path, out, monkeypatch,
         'b,3,5" nail,c,',
         'c,4,"",c,',
     ]
-    monkeypatch.setattr("haulscope.sources.csv_files.LINES_PER_CHUNK", chunk)
+    monkeypatch.setattr("haulscope.sources.csv_spans.LINES_PER_CHUNK", chunk)
     (tmp_path / "products.csv").write_bytes("\r\n".join(records).encode())
     report = tuples(jobs.restore_tables_from_csv(spark, str(tmp_path), out))
     assert len(report) == 9 and ("products", 2, 2, 9, 19, 1) in report
@@ -79,8 +85,13 @@ def test_a_carriage_return_within_a_field_ends_no_line(spark, tmp_path):
     assert tuples(loaded, "product_name", "product_category") == [("x\ry", "c")]
 
 
-def test_files_have_a_header_and_at_most_100000_records_also_after_a_rerun(spark, out):
-    write_csv_table(spark.range(0, 200_001, numPartitions=1), out)
+@pytest.mark.parametrize("first_schemes", [csv_output.ARROW_SCHEMES, {}])
+def test_files_have_a_header_and_at_most_100000_records_also_after_a_rerun(
+    spark, out, first_schemes
+):
+    out += "/a folder of é"
+    with patch.object(csv_output, "ARROW_SCHEMES", first_schemes):
+        write_csv_table(spark.range(0, 200_001, numPartitions=1), out)
     contents = [file.read_bytes() for file in Path(out).glob("*.csv")]
     assert sorted(text.count(b"\n") - 1 for text in contents) == [1, 100_000, 100_000]
     assert all(text.startswith(b"id\n") and b"\r" not in text for text in contents)
@@ -88,6 +99,57 @@ def test_files_have_a_header_and_at_most_100000_records_also_after_a_rerun(spark
     Path(out, "notes.txt").write_text("not the export's")
     write_csv_table(spark.range(7, 8, numPartitions=1), out)
     assert plainly_read(out) == [{"id": "7"}] and Path(out, "notes.txt").exists()
+    assert tuples(spark.read.csv(f"{out}/*.csv", header=True)) == [("7",)]
+
+
+def test_the_driver_makes_no_call_per_file(spark, out, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, {}
+    for records_per_file in (100, 1):
+        monkeypatch.setattr(csv_output, "RECORDS_PER_FILE", records_per_file)
+        with patch.object(client, "send_command", wraps=client.send_command) as send:
+            write_csv_table(spark.range(0, 300, numPartitions=3), f"{out}/{records_per_file}")
+        calls[records_per_file] = sum(call.args[0].startswith("c\n") for call in send.mock_calls)
+    assert len(list(Path(out, "1").glob("*.csv"))) == 300 and calls[1] < calls[100] + 50
+    assert plainly_read(f"{out}/1") == [{"id": str(number)} for number in range(300)]
+
+
+def test_repeated_tasks_put_each_file_in_place_once(spark, out, monkeypatch):
+    move = csv_output._move_in_tasks
+
+    def move_twice(moves):
+        fixed = spark.createDataFrame(moves.toArrow())
+        move(fixed.limit(2))
+        move(fixed)
+
+    monkeypatch.setattr(csv_output, "_move_in_tasks", move_twice)
+    write_csv_table(spark.range(0, 4, numPartitions=4), out)
+    assert plainly_read(out) == [{"id": str(number)} for number in range(4)]
+
+
+def test_a_stopped_export_is_unfinished_until_it_is_run_again(spark, source, out):
+    rows = spark.read.parquet(f"{source(products=[{}] * 4)}/products.parquet")
+    doomed = rows.where("if(product_id = 4, raise_error('stop'), true)")
+
+    def statuses() -> set[str]:
+        checks = (jobs.check_csv_export, jobs.check_csv_files)
+        reports = (check(spark, out, {"products": 4}) for check in checks)
+        return {report.where("table_name = 'products'").first().status for report in reports}
+
+    with pytest.raises(PySparkException, match="stop"):
+        write_csv_table(doomed, f"{out}/products")
+    assert statuses() == {"UNFINISHED"}
+
+    write_csv_table(rows, f"{out}/products")
+    with pytest.raises(PySparkException, match="stop"):
+        write_csv_table(doomed, f"{out}/products")
+    assert statuses() == {"OK"}
+
+    with patch.object(csv_output, "_move_in_tasks", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            write_csv_table(rows, f"{out}/products")
+    assert statuses() == {"UNFINISHED"}
+    with pytest.raises(ValueError, match="products .* is unfinished"):
+        jobs.restore_tables_from_csv(spark, out)
 
 
 def test_exports_are_ok_low_or_missing(spark, source, out):
