@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: the folder of each partition, by the partition's name."""
+    """One version of a table. A folder is listed as its partition, plus ``+<n>`` if appended."""
 
     schema: dict
     folders: dict[str, str]
@@ -84,11 +84,18 @@ class Table:
         """What the writer of this version recorded along with it."""
         return self._manifest.notes if self._manifest else {}
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._current().schema)
+
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold this version's files, or those of some of its partitions."""
-        folders = self._current().folders
-        wanted = folders if partitions is None else map(str, partitions)
-        return [f"{self.path}/{folders[name]}" for name in wanted if name in folders]
+        wanted = set(map(str, partitions or ()))
+        return [
+            f"{self.path}/{folder}"
+            for name, folder in self._current().folders.items()
+            if partitions is None or name.partition("+")[0] in wanted
+        ]
 
     def unused_folders(self) -> list[str]:
         """Folders of wholly superseded or unfinished writes, for a retention job to clear."""
@@ -97,31 +104,63 @@ class Table:
         return sorted(f"{self.path}/{name}" for name in names if name not in in_use)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        schema, folders = StructType.fromJson(self._current().schema), self.folders(partitions)
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if folders := self.folders(partitions):
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the written files."""
-        folder = f"data-{uuid4().hex}"
-        rows.write.options(**self._write_options).parquet(f"{self.path}/{folder}")
-        self._commit(Manifest(rows.schema.jsonValue(), {"all": folder}, notes))
+        self.commit(self.draft(rows, **notes))
         return self.read()
 
+    def draft(
+        self, rows: DataFrame, write: Callable[[DataFrame, str], None] | None = None, **notes
+    ) -> Manifest:
+        """Write a whole new version, which no reader sees until it is committed."""
+        folder = f"data-{uuid4().hex}"
+        if write:
+            write(rows, f"{self.path}/{folder}")
+        else:
+            rows.write.options(**self._write_options).parquet(f"{self.path}/{folder}")
+        return Manifest(rows.schema.jsonValue(), {"all": folder}, notes)
+
     def replace_partitions(
         self, rows: DataFrame, partition: Column, emptied: Collection[int] = (), **notes
     ) -> None:
         """Replace the numbered partitions that ``rows`` fall in or that are ``emptied``."""
+        added = self._write_partitions(rows, partition)
+        gone = {*map(str, emptied), *added}
+        folders = self._manifest.folders if self._manifest else {}
+        kept = {name: folders[name] for name in folders if name.partition("+")[0] not in gone}
+        self.commit(Manifest(rows.schema.jsonValue(), kept | added, notes))
+
+    def append_partitions(self, rows: DataFrame, partition: Column, **notes) -> None:
+        """Add ``rows`` to their numbered partitions, without reading or writing any earlier row."""
+        folders = dict(self._manifest.folders) if self._manifest else {}
+        for name, folder in self._write_partitions(rows, partition).items():
+            folders[f"{name}+{self._last_version + 1}"] = folder
+        self.commit(Manifest(rows.schema.jsonValue(), folders, notes))
+
+    def commit(self, manifest: Manifest) -> None:
+        """Make a written version the one that readers see."""
+        # Upkeep between two runs of a stream keeps the mark of the last batch in the table.
+        unmarked = self._batch_id is None and self._manifest is not None
+        manifest = replace(
+            manifest, batch_id=self._manifest.batch_id if unmarked else self._batch_id
+        )
+        version, before = self._last_version + 1, set(self.folders() if self._manifest else ())
+        manifest_file(self.spark, self.path, version).create_text(json.dumps(asdict(manifest)))
+        self._last_version, self._manifest = version, manifest
+        self.written |= set(self.folders()) - before
+        self.superseded |= before - set(self.folders())
+        log.info("Published version %d of %s", version, self.path)
+
+    def _write_partitions(self, rows: DataFrame, partition: Column) -> dict[str, str]:
         folder = f"data-{uuid4().hex}"
         dealt = rows.withColumn("_part", partition).hint("rebalance", "_part")
         dealt.write.parquet(f"{self.path}/{folder}", partitionBy="_part")
-        folders = dict(self._manifest.folders) if self._manifest else {}
-        for number in emptied:
-            folders.pop(str(number), None)
-        for name in Location(self.spark, f"{self.path}/{folder}").names_descending("_part=*"):
-            folders[name.removeprefix("_part=")] = f"{folder}/{name}"
-        self._commit(Manifest(rows.schema.jsonValue(), folders, notes))
+        names = Location(self.spark, f"{self.path}/{folder}").names_descending("_part=*")
+        return {name.removeprefix("_part="): f"{folder}/{name}" for name in names}
 
     def _current(self) -> Manifest:
         if self._manifest is None:
@@ -139,19 +178,6 @@ class Table:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
-    def _commit(self, manifest: Manifest) -> None:
-        # Upkeep between two runs of a stream keeps the mark of the last batch in the table.
-        unmarked = self._batch_id is None and self._manifest is not None
-        manifest = replace(
-            manifest, batch_id=self._manifest.batch_id if unmarked else self._batch_id
-        )
-        version, before = self._last_version + 1, set(self.folders() if self._manifest else ())
-        manifest_file(self.spark, self.path, version).create_text(json.dumps(asdict(manifest)))
-        self._last_version, self._manifest = version, manifest
-        self.written |= set(self.folders()) - before
-        self.superseded |= before - set(self.folders())
-        log.info("Published version %d of %s", version, self.path)
-
 
 class Output:
     """The folder in which a job publishes its tables.

@@ -44,7 +44,8 @@ class TouchedBlocks:
         self._table.replace_partitions(rows, self._block, self._numbers, **notes)
 
     def append(self, rows: DataFrame) -> None:
-        self.replace(self.read(rows.schema).unionByName(rows))
+        """Add ``rows`` as files of their own; those of earlier batches stay as they are."""
+        self._table.append_partitions(rows, self._block, ids_per_block=self._width)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, **notes) -> None:
         """Take out the rows that agree with a row of ``keys`` in its columns, and add ``rows``."""

@@ -19,6 +19,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -100,7 +101,7 @@ def csv_file(file_id: int, table_name: str, *lines: str) -> list[dict]:
 @contextmanager
 def stopping_at(table: str, batch_id: int | None = None, committed: bool = False) -> Iterator[None]:
     """Make the job in the block stop when it commits a table: just before, or just after."""
-    commit = Table._commit
+    commit = Table.commit
 
     def interrupted(self: Table, manifest) -> None:
         is_due = self.path.endswith(f"/{table}") and self._batch_id == batch_id
@@ -109,7 +110,7 @@ def stopping_at(table: str, batch_id: int | None = None, committed: bool = False
         if is_due:
             raise InterruptedError("stopped by the test")
 
-    with patch.object(Table, "_commit", interrupted):
+    with patch.object(Table, "commit", interrupted):
         with pytest.raises((OSError, StreamingQueryException), match="stopped by the test"):
             yield
 
@@ -133,6 +134,16 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(struct)), struct)
 
 
+def plan_of(rows: DataFrame) -> str:
+    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return rows._jdf.queryExecution().explainString(mode)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in ALL_TABLES:

@@ -14,17 +14,7 @@ from haulscope.plans.dashboard.refresh import STANDALONE_PANELS
 from haulscope.plans.quality.validation import run_checks
 from haulscope.session import stored_bytes, using_settings
 from haulscope.sources.catalog import read_tables
-from tests.support import bag
-
-
-def plan_of(rows) -> str:
-    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return rows._jdf.queryExecution().explainString(mode)
-
-
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import bag, largest_task_share, plan_of
 
 
 @pytest.fixture

@@ -55,6 +55,15 @@ def test_only_the_partitions_written_or_emptied_are_replaced(spark, out):
     assert sorted(tuples(spark.read.parquet(*table.folders()))) == contents(spark, out)
 
 
+def test_appended_rows_belong_to_their_partition_until_it_is_replaced(spark, out):
+    table = Table(spark, out)
+    for value in "ab":
+        table.append_partitions(pairs(spark, (1, value), (10, value)), F.col("k"))
+    assert sorted(tuples(table.read([1]))) == [(1, "a"), (1, "b")] and not table.superseded
+    table.replace_partitions(pairs(spark, (1, "c")), F.col("k"))
+    assert contents(spark, out) == [(1, "c"), (10, "a"), (10, "b")]
+
+
 def test_the_last_of_many_versions_is_found(spark, out):
     for number in range(9):
         Table(spark, out).replace(spark.range(0), number=number)

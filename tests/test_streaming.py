@@ -66,6 +66,23 @@ def test_each_scan_is_passed_on_once_despite_a_stop(spark, awkward, out):
     assert len(list(Path(out).glob("_streams/*/checkpoint/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "per_run"),
+    [
+        (jobs.stream_dedupe_scans, "distinct_scans", 2),
+        (jobs.stream_pickup_to_delivery, "pickup_to_delivery", 1),
+    ],
+)
+def test_an_append_writes_only_its_new_rows(spark, tmp_path, out, job, table, per_run):
+    for shipment_id in (1, 2):
+        steps = enumerate(["picked", "delivered"], start=10 * shipment_id)
+        rows = scans(*((n, shipment_id, step, "2024-01-01 00:00:00") for n, step in steps))
+        land_file(tmp_path, "delivery_events", rows)
+        assert job(spark, str(tmp_path), out).count() == shipment_id * per_run
+    ever_written = spark.read.parquet(*map(str, Path(out, table).rglob("*.parquet")))
+    assert ever_written.count() == 2 * per_run
+
+
 def test_a_delivery_may_arrive_in_an_earlier_run_than_its_pickup(spark, tmp_path, out):
     def run(*rows):
         land_file(tmp_path, "delivery_events", scans(*rows))
