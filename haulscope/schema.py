@@ -1,4 +1,4 @@
-"""The logistics data model: nine source tables and two raw feeds.
+"""The logistics data model: nine source tables and three raw feeds.
 
 The loader, the audits and the database sink all take their rules from these declarations.
 """
@@ -215,6 +215,16 @@ SHIPMENT_CORRECTIONS = TableSchema(
     ),
 )
 
+# Shipment rows as another writer offers them, before any of their rules is checked.
+STAGED_SHIPMENTS = TableSchema(
+    "staged_shipments",
+    (
+        Field("staged_row_id", BIGINT, required=True),
+        Field("batch_id", BIGINT, required=True),
+        *(Field(field.name, field.type) for field in SHIPMENTS.fields),
+    ),
+)
+
 CSV_LINES = TableSchema(
     "csv_lines",
     (
@@ -239,7 +249,12 @@ SOURCE_TABLES = {
         DELIVERY_EVENTS,
     )
 }
-ALL_TABLES = SOURCE_TABLES | {feed.name: feed for feed in (SHIPMENT_CORRECTIONS, CSV_LINES)}
+FEEDS = {feed.name: feed for feed in (SHIPMENT_CORRECTIONS, STAGED_SHIPMENTS, CSV_LINES)}
+ALL_TABLES = SOURCE_TABLES | FEEDS
+
+# The tables that grow with the business, and those of them whose rows belong to a shipment.
+SHIPMENT_DETAILS = ("order_shipments", "shipment_items", "delivery_events")
+FACT_TABLES = ("customer_orders", "shipments", *SHIPMENT_DETAILS)
 
 # Row counts of a complete extract: the default yardstick of the row-count and export checks.
 EXPECTED_ROWS = {

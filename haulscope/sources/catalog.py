@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from haulscope.schema import ALL_TABLES, SOURCE_TABLES
+from haulscope.sources.buckets import Buckets
 from haulscope.sources.files import Location
 from haulscope.sources.published import Table, manifest_file
 
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         return source[name].select(*schema.columns)
     if is_published(spark, source, name):
-        return Table(spark, f"{source}/{name}").read().select(*schema.columns)
+        return _published_rows(Table(spark, f"{source}/{name}")).select(*schema.columns)
     return spark.read.schema(schema.struct).parquet(parquet_path(source, name))
 
 
@@ -49,3 +50,9 @@ def is_published(spark: SparkSession, folder: str, name: str) -> bool:
 
 def parquet_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
+
+
+def _published_rows(table: Table) -> DataFrame:
+    if layout := table.notes.get("buckets"):
+        return Buckets(**layout).read(table.spark, table.schema, *table.folders())
+    return table.read()
