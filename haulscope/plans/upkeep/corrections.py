@@ -13,6 +13,7 @@ from haulscope.operators.summaries import union_all
 from haulscope.plans.dashboard.cost import monthly_cost
 from haulscope.schema import SHIPMENTS
 from haulscope.sources.catalog import Source, read_tables
+from haulscope.sources.integrity import replace_if_sound
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
@@ -33,13 +34,17 @@ def upsert_shipment_corrections(
     Returns the merged rows with their ``outcome``: inserted, updated or unchanged. The newest
     correction of each shipment is remembered in ``applied_corrections``, so an older one that comes
     with a later feed changes nothing.
+
+    If a correction to be applied has a null required value or an overlong text, ``IntegrityError``
+    is raised and both tables stay as they were.
     """
     shipments, feed = read_tables(spark, source, "shipments", "shipment_corrections")
     output = Output(spark, output_dir)
     folders = {output.path} if isinstance(source, Mapping) else {output.path, source}
     earlier = [Output(spark, folder).table(APPLIED) for folder in folders]
     corrections = union_all([feed, *(table.read() for table in earlier if table.exists())])
-    applied = output.publish(APPLIED, newest_corrections(corrections))
+    newest = newest_corrections(corrections)
+    applied = replace_if_sound(output.table(APPLIED), newest, SHIPMENTS, has_unique_keys=True)
 
     changed = materialize(_changed_rows(shipments, applied))
     untouched = shipments.join(changed, "shipment_id", "left_anti")

@@ -11,12 +11,13 @@ from haulscope.plans.dashboard.delivery import promised_deliveries
 from haulscope.plans.upkeep.corrections import VERSION_ORDER, newest_corrections
 from haulscope.schema import SHIPMENT_CORRECTIONS
 from haulscope.sources.catalog import Source, read_table
+from haulscope.sources.integrity import Gate, broken_rules, row_rules
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 from haulscope.streaming.blocks import TouchedBlocks
 from haulscope.streaming.runner import StreamJob
 
-CURRENT, MONTHLY = "current_shipments", "on_time_rate"
+CURRENT, MONTHLY, REFUSED = "current_shipments", "on_time_rate", "refused_corrections"
 COUNTS = ["total_delivered", "on_time"]
 
 
@@ -26,7 +27,8 @@ def stream_on_time_rate(
     """Upsert corrections into ``current_shipments``, and keep the monthly ``on_time_rate`` in step.
 
     Both tables start from the stored shipments. After that a batch only subtracts the versions it
-    replaces and adds the new ones; a correction older than the version held is ignored.
+    replaces and adds the new ones; a correction older than the version held is ignored. One with a
+    null required value or an overlong text goes to ``refused_corrections``, and the stream goes on.
     """
     job = StreamJob(spark, "on_time_rate", output_dir, every)
     shipments = read_table(spark, source, "shipments")
@@ -41,7 +43,19 @@ def stream_on_time_rate(
     return job.output.table(MONTHLY).read()
 
 
-def _apply_corrections(corrections: DataFrame, output: Output) -> None:
+def _sound_corrections(batch: DataFrame, output: Output) -> DataFrame:
+    gate = Gate(batch, SHIPMENT_CORRECTIONS)
+    corrections = materialize(gate.rows)
+    if not gate.violations():
+        return corrections
+    checked = corrections.withColumn("broken_rules", broken_rules(row_rules(SHIPMENT_CORRECTIONS)))
+    is_sound = F.size("broken_rules") == 0
+    output.table(REFUSED).append_partitions(checked.where(~is_sound), F.lit(0))
+    return checked.where(is_sound).drop("broken_rules")
+
+
+def _apply_corrections(batch: DataFrame, output: Output) -> None:
+    corrections = _sound_corrections(batch, output)
     current = TouchedBlocks(output.table(CURRENT), corrections.select("shipment_id"))
     monthly = output.table(MONTHLY)
     whole_row = F.struct(*SHIPMENT_CORRECTIONS.columns)

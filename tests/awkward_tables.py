@@ -39,6 +39,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "shipment_items": [draw.item() for _ in range(2000)],
         "delivery_events": [draw.scan() for _ in range(1000)],
         "shipment_corrections": corrections + draw.sample(corrections, 20),
+        "staged_shipments": [draw.staged_shipment() for _ in range(500)],
     }
 
 
@@ -168,6 +169,20 @@ class _Draws(random.Random):
             "delay_reason": self.category(("none", *schema.DELAY_REASONS), None),
         }
 
+    def staged_shipment(self) -> dict:
+        """One batch has a third of the rows; most others are so small that they are accepted."""
+        at_a_limit = [
+            *({name: None} for name in ("shipment_id", "origin_warehouse_id", "shipment_date")),
+            *({"carrier": "😀" * 30}, {"carrier": "x" * 30 + " "}, {"shipment_status": "é" * 21}),
+            {"shipment_id": None, "actual_delivery": "x" * 21},
+        ]
+        return {
+            **self.shipment(),
+            "batch_id": self.id_among(200),
+            "shipment_id": self.id_among(SHIPMENTS + 100),
+            **(self.choice(at_a_limit) if self.random() < 0.1 else {}),
+        }
+
     def correction(self, number: int) -> dict:
         return {
             **self.shipment(),
