@@ -25,6 +25,7 @@ CONVERTERS: dict[str, Callable[[str], object]] = {
     "date": date.fromisoformat,
     "datetime | None": datetime.fromisoformat,
     "Mapping[str, int]": json.loads,
+    "Mapping[str, float]": json.loads,
 }
 
 
