@@ -61,6 +61,7 @@ from haulscope.plans.insights.service import (
 )
 from haulscope.plans.models.delivery import predict_delivery_days, predict_late_delivery
 from haulscope.plans.models.forecast import forecast_daily_orders
+from haulscope.plans.models.order_law import fit_order_power_law
 from haulscope.plans.models.pricing import impute_shipment_cost
 from haulscope.plans.models.segments import segment_customers
 from haulscope.plans.network.groups import duplicate_customer_clusters, order_shipment_groups
@@ -70,6 +71,7 @@ from haulscope.plans.planning.demand import (
     seasonal_order_plan,
     warehouse_throughput_shares,
 )
+from haulscope.plans.planning.departures import match_orders_to_departures
 from haulscope.plans.planning.ledger import stock_movement_ledger
 from haulscope.plans.planning.replenishment import reorder_list
 from haulscope.plans.planning.transit import estimate_transit_dates, expected_event_chains
@@ -92,10 +94,23 @@ from haulscope.plans.quality.panels import (
     quality_summary,
     quality_weight_mismatches,
 )
+from haulscope.plans.quality.profile import profile_source_columns
 from haulscope.plans.quality.trend import quality_trend_monthly
 from haulscope.plans.quality.validation import validate_quality_checks, validate_row_counts
+from haulscope.plans.storage.by_month import dashboard_between, store_facts_by_month
+from haulscope.plans.storage.by_shipment import (
+    look_up_shipment,
+    store_and_trace_orders,
+    trace_orders,
+)
 from haulscope.plans.synthesis.dataset import generate_test_dataset
-from haulscope.plans.transfer.csv_export import check_csv_export, check_csv_files, export_tables_csv
+from haulscope.plans.synthesis.skew import redraw_order_skew
+from haulscope.plans.transfer.csv_export import (
+    check_csv_export,
+    check_csv_files,
+    export_tables_csv,
+    list_csv_files,
+)
 from haulscope.plans.transfer.csv_load import (
     load_and_validate_extract,
     load_csv_full_refresh,
@@ -111,6 +126,7 @@ from haulscope.plans.upkeep.catalogue import (
     merge_duplicate_skus,
     recompute_stock_status,
 )
+from haulscope.plans.upkeep.checked_writes import commit_checked_batches, write_checked_table
 from haulscope.plans.upkeep.corrections import (
     refresh_corrected_cost_months,
     upsert_shipment_corrections,
@@ -145,12 +161,14 @@ __all__ = [
     "check_csv_files",
     "clean_shipments",
     "co_shipped_product_pairs",
+    "commit_checked_batches",
     "cost_by_carrier_route",
     "cost_trend_monthly",
     "customer_cohort_retention",
     "daily_in_transit_backlog",
     "damaged_product_trace",
     "dangling_reference_audit",
+    "dashboard_between",
     "dashboard_refresh",
     "delay_rate_monthly",
     "delay_reasons_by_route",
@@ -165,6 +183,7 @@ __all__ = [
     "failed_delivery_reasons",
     "fastest_warehouse_routes",
     "fill_product_attributes",
+    "fit_order_power_law",
     "forecast_daily_orders",
     "freight_cost_audit",
     "freight_cost_per_order",
@@ -175,6 +194,7 @@ __all__ = [
     "impute_shipment_cost",
     "inventory_turnover_by_category",
     "link_orders_to_shipments",
+    "list_csv_files",
     "load_and_validate_extract",
     "load_csv_full_refresh",
     "load_csv_rejected_lines",
@@ -182,6 +202,8 @@ __all__ = [
     "load_inventory_csv",
     "load_products_csv",
     "load_tables_to_database",
+    "look_up_shipment",
+    "match_orders_to_departures",
     "merge_duplicate_skus",
     "merge_tracking_status",
     "on_time_rate_monthly",
@@ -197,6 +219,7 @@ __all__ = [
     "predict_late_delivery",
     "primary_delay_reason_by_season",
     "product_abc_classes",
+    "profile_source_columns",
     "quality_duplicate_skus",
     "quality_impossible_dates",
     "quality_missing_events",
@@ -209,6 +232,7 @@ __all__ = [
     "quality_weight_mismatches",
     "query_dashboard_views",
     "recompute_stock_status",
+    "redraw_order_skew",
     "refresh_corrected_cost_months",
     "renumber_events",
     "reorder_list",
@@ -222,6 +246,8 @@ __all__ = [
     "shipment_version_history",
     "stock_movement_ledger",
     "stockout_rate_by_category",
+    "store_and_trace_orders",
+    "store_facts_by_month",
     "stream_csv_shipments",
     "stream_daily_delays",
     "stream_dedupe_scans",
@@ -232,6 +258,7 @@ __all__ = [
     "stream_stalled_shipments",
     "text_date_audit",
     "top_customers_by_orders",
+    "trace_orders",
     "upsert_shipment_corrections",
     "utilization_by_warehouse_type",
     "validate_quality_checks",
@@ -239,4 +266,5 @@ __all__ = [
     "warehouse_throughput_shares",
     "warehouse_utilization",
     "weighted_shipment_sample",
+    "write_checked_table",
 ]
