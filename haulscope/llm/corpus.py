@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulscope.llm.steps import store
 from haulscope.operators.joins import broadcast_if_small
 from haulscope.sources.catalog import parquet_path
 
 # The space and the control characters 9 to 13: what separates words unless an operator says more.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+ROW_BYTES = 64
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet_path(folder, name))
@@ -21,14 +25,16 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
     A row with a null id is left out, because no result could name it. Of rows that share an id,
     the one whose ``content`` sorts last stands for all, so a repeated row counts once. Only the id
-    column is shuffled unless an id really repeats.
+    column is shuffled, and the whole rows of those ids that really repeat.
     """
     identified = rows.where(F.col(key).isNotNull())
-    if identified.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = identified.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return identified
-    row = F.struct("*")
-    chosen = F.max_by(row, F.struct(content, F.to_json(row)))
-    return identified.groupBy(key).agg(chosen.alias("row")).select("row.*")
+    repeated, row = broadcast_if_small(store(repeated)), F.struct(identified["*"])
+    chosen = F.max_by(row, F.struct(content, F.to_json(row))).alias("row")
+    resolved = identified.join(repeated, key, "left_semi").groupBy(key).agg(chosen).select("row.*")
+    return store(resolved).unionByName(identified.join(repeated, key, "left_anti"))
 
 
 def document_texts(documents: DataFrame, *others: str) -> DataFrame:
@@ -39,6 +45,18 @@ def document_texts(documents: DataFrame, *others: str) -> DataFrame:
     )
 
 
+def with_document_lists(texts: DataFrame, stored: DataFrame, element_bytes: int) -> DataFrame:
+    """Join a stored table of ``doc_id`` and one list to the texts; a missing list is null.
+
+    Lists of positions compress so well that their files say little about their size. The table is
+    therefore broadcast only if its rows and elements, counted, fit into ``MAX_BROADCAST_BYTES``.
+    """
+    (column,) = set(stored.columns) - {"doc_id"}
+    row_bytes = ROW_BYTES + element_bytes * F.size(column).cast("bigint")
+    fits = (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return texts.join(stored.hint("broadcast" if fits else "merge"), "doc_id", "left")
+
+
 def only_documents(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is listed. They are not shuffled while the list is small."""
     return rows.join(broadcast_if_small(stored_ids.select("doc_id")), "doc_id", "left_semi")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.llm.corpus import WHITESPACE, document_texts
+from haulscope.llm.corpus import WHITESPACE, document_texts, with_document_lists
 from haulscope.llm.steps import store, stores_result
-from haulscope.operators.joins import attach, broadcast_if_small
+from haulscope.operators.joins import attach
 
 MIN_SITES = 5
 SKETCH_BITS = 12
@@ -39,7 +39,7 @@ def remove_boilerplate(
     sited = documents.select("doc_id", "text", F.col(site).alias("site"))
     texts = document_texts(sited, "site")
     cuts = _boilerplate_places(texts, min_sites, sketch_bits)
-    marked = texts.join(broadcast_if_small(cuts), "doc_id", "left").withColumn("lines", _lines())
+    marked = with_document_lists(texts, cuts, element_bytes=4).withColumn("lines", _lines())
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     remainder = F.array_join(F.transform(staying, lambda place: F.col("lines")[place]), "\n")
     n_lines = F.when(F.col("text") == "", 0).otherwise(F.size("lines"))

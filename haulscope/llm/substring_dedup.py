@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulscope.llm.corpus import WHITESPACE, document_texts, only_documents
+from haulscope.llm.corpus import WHITESPACE, document_texts, only_documents, with_document_lists
 from haulscope.llm.recompression import window_anchors
 from haulscope.llm.steps import map_row_stream, map_slices, store, stores_result, tuples_of
 from haulscope.llm.words import VERBATIM, Words, count_up, digest
-from haulscope.operators.joins import attach, broadcast_if_small
+from haulscope.operators.joins import attach
 
 WINDOW_WORDS = 50
 STRETCHES_PER_GROUP = 500
@@ -44,7 +44,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     texts = document_texts(documents)
     passages = _passages(texts, window_words, STRETCHES_PER_GROUP)
     cuts = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
-    marked = texts.join(broadcast_if_small(cuts), "doc_id", "left")
+    marked = with_document_lists(texts, store(cuts), element_bytes=40)
     schema = "doc_id bigint, text string, n_words bigint, n_removed bigint"
     return map_slices(marked, _remove_in_slice, schema)
 

@@ -1,7 +1,34 @@
+from collections import defaultdict
+
+from haulscope.llm.corpus import WHITESPACE, with_document_lists
 from haulscope.llm.line_dedup import remove_boilerplate
 from haulscope.llm.queries import boilerplate_removal
+from haulscope.llm.steps import store
+from haulscope.session import is_small
 from tests.llm.brute_force import sha256
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, stored_rows, tuples
+
+
+def test_removal_equals_counting_the_sites_of_every_line(spark, sample):
+    rows, sites, expected = stored_rows(sample, "documents"), defaultdict(set), []
+    lines = {row["doc_id"]: row["text"].split("\n") if row["text"] else [] for row in rows}
+    for row in rows:
+        for content in filter(None, (line.strip(WHITESPACE) for line in lines[row["doc_id"]])):
+            sites[content].add(row["source"])
+    for doc_id, own in sorted(lines.items()):
+        kept = [line for line in own if len(sites[line.strip(WHITESPACE)]) < 5]
+        expected.append((doc_id, len(own), len(own) - len(kept), sha256("\n".join(kept))))
+    assert sorted(tuples(boilerplate_removal(spark, sample))) == expected
+    assert any(n_removed for _, _, n_removed, _ in expected)
+
+
+def test_a_small_file_of_large_lists_is_not_broadcast(spark):
+    texts = spark.range(10**9).toDF("doc_id")
+    for n_lists, is_broadcast in [(10, True), (1000, False)]:
+        ids = spark.range(n_lists).toDF("doc_id")
+        lists = store(ids.selectExpr("doc_id", "array_repeat(0, 1000) AS cuts"))
+        plan = plan_of(with_document_lists(texts, lists, element_bytes=40))
+        assert is_small(lists) and ("Broadcast" in plan) == is_broadcast
 
 
 def test_odd_rows_lose_only_the_line_that_many_sites_have(spark, odd_corpus, odd_texts):
