@@ -1,12 +1,14 @@
 """Toxicity as cumulative-link ordinal regression (McCullagh, 1980) on the words of a text.
 
 A text's score is the sum of the weights of its distinct words. All grades share these weights and
-differ by ordered thresholds: ``P(grade > k) = sigmoid(score - thresholds[k])``. Stems count as
-further words, which carries what is learnt over to forms that no labelled document has.
-
-No weight is negative, so an abusive word cannot be hidden by padding it with harmless text. An L1
-penalty keeps few words, so length alone does not raise a score. The fit reads a bounded sample of
-the labelled documents; scoring is one projection over all of them.
+differ by ordered thresholds: ``P(grade > k) = sigmoid(score - thresholds[k])``. Each distinct word
+also adds the weights of its stems, which carries what is learnt over to forms that no labelled
+document has.
+
+No weight is negative and none depends on the rest of the text, so adding words never lowers a
+score. Every word and stem of the examples may get a weight; an L1 penalty keeps only those that
+earn one. The fit reads a bounded sample of the labelled documents, and scoring is one projection
+over all of them.
 """
 
 from __future__ import annotations
@@ -25,17 +27,13 @@ from haulscope.llm.corpus import document_texts, one_row_per_id
 from haulscope.llm.steps import store
 
 MAX_EXAMPLES = 20_000
-MAX_WORDS = 4_000
-MIN_EXCESS = 2.5
-# A stem is the start of a longer word. It counts once for each distinct word that has it, up to a
-# point. Long texts have any stem by chance, so one such word in so many is not counted.
-STEM_CHARS = 5
-MAX_STEM_COUNT = 8
-WORDS_PER_CHANCE_STEM = 150
-# Examples whose smallest word hashes agree this far are copies or near copies, and count once.
-SIGNATURE_HASHES = 4
+# A stem is the start of a longer word, of one of these lengths.
+STEM_LENGTHS = (4, 5)
 # What one unit of weight must gain in log-likelihood.
 PENALTY = 0.5
+# What a word must gain to have a weight at all: a fixed price, and so many standard errors of its
+# count in harmless texts. Thus common words pay more, and length alone does not raise a score.
+ENTRY_PRICE, ENTRY_ERRORS = 2.0, 4.0
 # The share of words hidden in each step of a fit to yes-or-no labels. Insults come in company, and
 # without this the commonest few would explain the whole sample and leave the others no weight.
 DROPOUT = 0.65
@@ -73,13 +71,10 @@ class SeverityModel:
         """The sum of the weights of the distinct words in the column ``text``, and their stems."""
         known = _literals(list(self.weights), "string")
         weights = F.map_from_arrays(known, _literals(list(self.weights.values()), "double"))
-        starts = sorted({word[:STEM_CHARS] for word in self.weights})
-
-        def candidates(words: Column) -> Column:
-            likely = F.filter(words, lambda word: word.substr(1, STEM_CHARS).isin(starts))
-            return _once(likely, lambda few: _with_stems(few, F.size(words)))
-
-        found = F.filter(_once(_words(), candidates), lambda word: word.isin(*self.weights))
+        shortest = min(STEM_LENGTHS)
+        starts = sorted({word[:shortest] for word in self.weights})
+        likely = F.filter(_words(), lambda word: word.substr(1, shortest).isin(starts))
+        found = F.filter(_once(likely, _with_stems), lambda word: word.isin(*self.weights))
         return F.aggregate(found, F.lit(0.0), lambda total, word: total + weights[word])
 
     def rejects(self, score: Column, reject_above: float) -> Column:
@@ -89,12 +84,9 @@ class SeverityModel:
 
 
 def labelled_examples(
-    documents: DataFrame,
-    grades: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_words: int = MAX_WORDS,
+    documents: DataFrame, grades: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> Examples:
-    """At most ``max_examples`` graded documents, as bags of the ``max_words`` most telling words.
+    """At most ``max_examples`` graded documents, as bags of the words that repay their entry price.
 
     ``grades`` has ``doc_id`` and ``grade``: 0 for harmless, and small whole numbers above it for
     rising severity. Null and negative grades and those of unknown documents are ignored. Of several
@@ -109,17 +101,10 @@ def labelled_examples(
         .orderBy(ticket("doc_id", DEFAULT_SEED, "toxicity"))
         .limit(max_examples)
     )
-    worded = texts.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "grade", _words().alias("words")
-    )
-    hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
-    sample = store(
-        worded.groupBy("grade", F.slice(hashes, 1, SIGNATURE_HASHES).alias("signature"))
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words"))
-        .withColumn("words", _with_stems(F.col("words"), F.size("words")))
-    )
-    usage = sample.select("doc_id", "grade", F.explode("words").alias("word"))
-    vocabulary = _telling_words(sample, max_words)
+    worded = texts.join(F.broadcast(chosen), "doc_id")
+    sample = store(worded.select("doc_id", "grade", _words().alias("words")))
+    usage = sample.select("doc_id", "grade", F.explode(_with_stems(F.col("words"))).alias("word"))
+    vocabulary = _telling_words(usage, sample.agg(F.avg(F.signum("grade"))).first()[0] or 0.0)
 
     numbered = documents.sparkSession.range(1).select(
         F.posexplode(_literals(vocabulary, "string")).alias("column", "word")
@@ -143,13 +128,13 @@ def split_by_intensity(examples: Examples) -> Examples:
     is_toxic = examples.grades > 0
     if not is_toxic.any():
         return examples
-    scores = examples.scores(_fit(examples, PENALTY, DROPOUT)[0])
+    scores = examples.scores(_fit(examples, _thinned_prices(examples), DROPOUT)[0])
     median = np.median(np.repeat(scores[is_toxic], examples.counts[is_toxic]))
     return replace(examples, grades=is_toxic * (1 + (scores > median)))
 
 
 def fit_severity_model(
-    examples: Examples, penalty: float = PENALTY, dropout: float = 0.0
+    examples: Examples, penalty: float | np.ndarray = PENALTY, dropout: float = 0.0
 ) -> SeverityModel:
     """The penalised maximum-likelihood model. Without a toxic example, nothing is toxic to it."""
     weights, thresholds = _fit(examples, penalty, dropout)
@@ -157,11 +142,13 @@ def fit_severity_model(
     return SeverityModel(used, thresholds.tolist())
 
 
-def model_from_labels(documents: DataFrame, labels: DataFrame) -> SeverityModel:
+def model_from_labels(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> SeverityModel:
     """A three-grade model from ``doc_id`` and ``toxic``, which is 1, 0 or null for unknown."""
     grades = labels.select("doc_id", F.col("toxic").cast("int").alias("grade"))
-    examples = split_by_intensity(labelled_examples(documents, grades))
-    return fit_severity_model(examples, dropout=DROPOUT)
+    examples = split_by_intensity(labelled_examples(documents, grades, max_examples))
+    return fit_severity_model(examples, _thinned_prices(examples), DROPOUT)
 
 
 def score_severity(
@@ -198,20 +185,14 @@ def _words() -> Column:
     return F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"))
 
 
-def _with_stems(words: Column, n_in_text: Column) -> Column:
-    """The distinct words, followed by each stem, written ``stem-``, as often as it counts."""
-    by_chance = (n_in_text / WORDS_PER_CHANCE_STEM).cast("int")
+def _with_stems(words: Column) -> Column:
+    """The words, followed by the stems of each, which are written ``stem-``."""
 
-    def counted(stems: Column) -> Column:
-        def counts(stem: Column, place: Column) -> Column:
-            saturated = stem.eqNullSafe(F.get(stems, place - by_chance - MAX_STEM_COUNT))
-            return stem.eqNullSafe(F.get(stems, place - by_chance)) & ~saturated
+    def stems(length: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > length)
+        return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit("-")))
 
-        return F.filter(stems, counts)
-
-    longer = F.filter(words, lambda word: F.length(word) > STEM_CHARS)
-    stems = F.transform(longer, lambda word: F.concat(word.substr(1, STEM_CHARS), F.lit("-")))
-    return F.concat(words, _once(F.sort_array(stems), counted))
+    return F.concat(words, *map(stems, STEM_LENGTHS))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -225,21 +206,25 @@ def _literals(values: list, data_type: str) -> Column:
     return listed.cast(f"array<{data_type}>")
 
 
-def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
-    """The words whose documents exceed the sample's toxic share by the most standard errors."""
-    toxic_share = F.avg((F.col("grade") > 0).cast("int")).alias("share")
-    overall = sample.agg(toxic_share).scalar()
-    error = F.sqrt(overall * (1 - overall) / F.col("uses"))
-    best = (
-        sample.select("grade", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("uses"), toxic_share)
-        .withColumn("excess", F.try_divide(F.col("share") - overall, error))
-        .where(f"word != '' AND uses > 1 AND excess >= {MIN_EXCESS}")
-        .orderBy(F.desc("excess"), "word")
-        .limit(max_words)
-    )
-    return [row.word for row in best.collect()]
+def _entry_price(harmless_uses: Column | np.ndarray, toxic_share: float) -> Column | np.ndarray:
+    odds = toxic_share / (1 - toxic_share) if toxic_share < 1 else 0.0
+    return ENTRY_PRICE + ENTRY_ERRORS * (harmless_uses * odds) ** 0.5
+
+
+def _thinned_prices(examples: Examples) -> np.ndarray:
+    """The entry prices as penalties for a fit that sees only a share of the words."""
+    harmless = examples.counts * (examples.grades == 0)
+    uses = np.bincount(examples.columns, harmless[examples.rows], len(examples.vocabulary))
+    return (1 - DROPOUT) * _entry_price(uses, 1 - harmless.sum() / max(examples.counts.sum(), 1))
+
+
+def _telling_words(usage: DataFrame, toxic_share: float) -> list[str]:
+    """The words along which the likelihood, from no weights at all, rises faster than the price."""
+    harmless_uses = F.count_if(F.col("grade") == 0)
+    slope = F.count("*") * (1 - toxic_share) - harmless_uses
+    repays = (slope > _entry_price(harmless_uses, toxic_share)).alias("repays")
+    telling = usage.groupBy("word").agg(repays).where("repays AND word != ''")
+    return sorted(row.word for row in telling.collect())
 
 
 def _as_examples(vocabulary: list[str], cells: pa.Table) -> Examples:
@@ -253,7 +238,9 @@ def _as_examples(vocabulary: list[str], cells: pa.Table) -> Examples:
     )
 
 
-def _fit(examples: Examples, penalty: float, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+def _fit(
+    examples: Examples, penalty: float | np.ndarray, dropout: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds, with words hidden at random; then the thresholds again, with none.
 
     The parameters are the weights, the first threshold, and the positive gaps to the later ones.
@@ -262,7 +249,7 @@ def _fit(examples: Examples, penalty: float, dropout: float) -> tuple[np.ndarray
     if not n_thresholds:
         return np.zeros(n_words), np.zeros(0)
     random = np.random.default_rng(DEFAULT_SEED)
-    costs = np.repeat([penalty, 0], [n_words, n_thresholds])
+    costs = np.append(np.full(n_words, penalty), np.zeros(n_thresholds))
     lowest = np.repeat([0, -np.inf, MIN_GAP], [n_words, 1, n_thresholds - 1])
 
     def thinned_slope(parameters: np.ndarray) -> np.ndarray:

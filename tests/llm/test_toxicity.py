@@ -1,3 +1,5 @@
+import math
+import re
 from random import Random
 
 import numpy as np
@@ -40,13 +42,49 @@ def test_a_few_hundred_labels_find_most_toxic_documents(spark):
     assert outcomes[False, True] < 0.01 * outcomes[False, False]
 
 
-def test_a_stem_counts_per_distinct_word_beyond_chance_until_it_saturates(spark):
+def plain_score(text: str, weights: dict[str, float]) -> float:
+    words = set(re.findall(r"[^\W_]+", text.lower()))
+    stems = [f"{word[:length]}-" for word in words for length in (4, 5) if len(word) > length]
+    return sum(weights.get(feature, 0) for feature in [*words, *stems])
+
+
+def test_scores_equal_plain_python_and_padding_never_lowers_one(spark, sample, sample_texts):
+    tables = (read_corpus_table(spark, sample, name) for name in ("documents", "labels"))
+    model, padding = model_from_labels(*tables), " ".join(map(str, range(1500)))
+    texts = sample_texts | {-1 - n: f"{text} {padding}" for n, text in sample_texts.items()}
+    scored = score_severity(documents_of(spark, texts), model)
+    severities = dict(tuples(scored, "doc_id", "expected_severity"))
+    scores = {doc_id: plain_score(text, model.weights) for doc_id, text in texts.items()}
+    assert severities == pytest.approx(
+        {n: sum(1 / (1 + math.exp(cut - scores[n])) for cut in model.thresholds) for n in texts}
+    )
+    assert all(severities[-1 - n] >= severities[n] for n in sample_texts)
+    assert max(severities.values()) > 1.5
+
+
+def test_a_stem_counts_once_for_every_distinct_word(spark):
     # These invented words stand for the forms of one insult.
     forms, filler = [f"grawl{n}" for n in range(20)], [f"w{n}" for n in range(300)]
     words = {1: ["grawl"], 2: forms[:3] * 2, 3: forms[:3] + filler, 4: forms, 5: forms[:1] + filler}
     documents = documents_of(spark, {doc_id: " ".join(text) for doc_id, text in words.items()})
     scores = documents.select("doc_id", SeverityModel({"grawl-": 1.0}, [0.0]).score().alias("sum"))
-    assert dict(tuples(scores)) == {1: 0, 2: 3, 3: 1, 4: 8, 5: 0}
+    assert dict(tuples(scores)) == {1: 0, 2: 3, 3: 3, 4: 20, 5: 1}
+
+
+def test_labels_on_one_template_give_a_working_model(spark):
+    # The invented word stands for an insult.
+    template = prose(Random(3), 300)
+    texts = {n: f"{template} {n} {'grawlix' * (n % 2)}" for n in range(600)}
+    documents = documents_of(spark, texts)
+    labels = frame(spark, "doc_id long, toxic int", [(n, n % 2) for n in range(400)])
+    scored = score_severity(documents, model_from_labels(documents, labels))
+    assert sorted(tuples(scored, "doc_id", "toxic")) == [(n, n % 2 == 1) for n in texts]
+
+
+def test_a_tie_with_the_limit_is_not_toxic(spark):
+    model, documents = SeverityModel({"a": 2.0, "b": 0.5}, [2.0]), {1: "a", 2: "a b"}
+    scored = score_severity(documents_of(spark, documents), model, reject_above=0.5)
+    assert sorted(tuples(scored, "doc_id", "toxic")) == [(1, False), (2, True)]
 
 
 def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
