@@ -12,7 +12,8 @@ A sketch cannot tell apart thousands of documents that are variants of one text,
 mostly of one passage, and their lists are too long to pair up. Those documents are listed again
 with nothing left out of their sketches, which bounds every overlap exactly. Each is compared with
 one central member of its lists, and after that only with members of other groups that the bound
-still allows. No list is capped.
+still allows. Lists that would still give many pairs are split by further values; see
+:mod:`haulscope.llm.long_lists`. No list is capped.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulscope.llm.corpus import document_texts, only_documents, without_documents
+from haulscope.llm.long_lists import as_pairs, pairs_across, within_reach
 from haulscope.llm.steps import map_slices, store, stores_result, tuples_of
 from haulscope.llm.words import LOWER_CASE, Words, digest
 from haulscope.operators.components import connected_components
@@ -113,11 +115,12 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
         return connected_components(links_among(store(pairs.distinct())))
 
     crowded_texts = only_documents(texts, store(crowded.select("doc_id").distinct()))
-    relisted = _rarest_values(_sketches(crowded_texts, similarity.shingle_words, None), needed)
+    whole_sets = _sketches(crowded_texts, similarity.shingle_words, None)
+    relisted = _rarest_values(whole_sets, needed)
     tried = store(pairs.union(_pairs_with_centres(relisted, similarity)).distinct())
     components = connected_components(links_among(tried))
-    untried = _pairs_across(components, relisted, similarity).join(tried, tried.columns, "anti")
-    late_links = links_among(store(untried))
+    across = pairs_across(components, relisted, whole_sets, similarity)
+    late_links = links_among(store(across.join(tried, tried.columns, "anti")))
     if late_links.isEmpty():
         return components
     return connected_components(components.union(late_links))
@@ -178,47 +181,7 @@ def _pairs_with_centres(lists: DataFrame, similarity: Similarity) -> DataFrame:
     centrality = F.struct(F.col("remaining") / F.col("n_shingles"), F.bitwise_not("doc_id"))
     centres = lists.groupBy("value").agg(F.max_by(member, centrality).alias("centre"))
     met = attach(lists, store(centres.select("value", "centre.*")), "value")
-    return _as_pairs(met.where(_within_reach(similarity)))
-
-
-def _pairs_across(components: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of a list that lie in different components and whose overlap could suffice.
-
-    The bound is tested once per tier: the members of a list that agree in size, in remaining values
-    and in their component or lack of one. Only members outside a list's main component look for
-    partners, so a list that is already connected costs nothing.
-    """
-    members = attach(lists, components.toDF("doc_id", "component"), "doc_id", "left")
-    traits = ["value", "n_shingles", "remaining", "component"]
-    members = store(members.withColumn("tier", F.xxhash64(*traits)))
-    tiers = store(members.groupBy("tier", *traits).count())
-    largest = F.struct(F.col("component").isNotNull(), "count", "component")
-    mains = store(tiers.groupBy("value").agg(F.max_by("component", largest).alias("main")))
-
-    outsiders = attach(members.drop("tier"), mains, "value").where(_apart("component", "main"))
-    others = tiers.select("tier", "value", *(F.col(n).alias(f"other_{n}") for n in traits[1:]))
-    reachable = attach(outsiders, others, "value", like=members).where(
-        _apart("component", "other_component") & _within_reach(similarity)
-    )
-    partners = members.select("tier", F.col("doc_id").alias("other_doc_id"))
-    met = attach(reachable.select("doc_id", "tier"), partners, "tier", like=members)
-    return _as_pairs(met).distinct()
-
-
-def _apart(component: str, other: str) -> Column:
-    """A document without a component is apart from every other one."""
-    return F.coalesce(F.col(component) != F.col(other), F.lit(True))
-
-
-def _within_reach(similarity: Similarity) -> Column:
-    most_shared = F.least("remaining", "other_remaining")
-    return similarity.allows(most_shared, F.col("n_shingles"), F.col("other_n_shingles"))
-
-
-def _as_pairs(met: DataFrame) -> DataFrame:
-    ends = ["doc_id", "other_doc_id"]
-    pairs = met.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    return pairs.where("low < high")
+    return as_pairs(met.where(within_reach(similarity)))
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:

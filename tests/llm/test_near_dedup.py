@@ -55,6 +55,24 @@ def test_large_groups_are_not_paired_up(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+def test_pages_from_a_stock_of_paragraphs_are_not_paired_up(spark, monkeypatch):
+    random, compared, plausible = Random(4), {}, near_dedup._plausible
+    stock = [prose(random, 30) for _ in range(30)]
+
+    def counting(pairs, *others):
+        compared[len(texts)] = compared.get(len(texts), 0) + pairs.count()
+        return plausible(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_plausible", counting)
+    for n_pages in (1600, 400):
+        pages = [random.sample(stock, 10) for _ in range(n_pages)]
+        pages += [page[1:] for page in pages[::40]] + [page[::-1] for page in pages[1::40]]
+        texts = dict(enumerate(map(" ".join, pages)))
+        found = groups_of(spark, texts, Similarity(3, 85))
+    assert found == near_groups(texts, 3, 85) and sum(not row[3] for row in found) >= 20
+    assert compared[1680] < 6 * compared[420] and compared[1680] < 20 * 1680
+
+
 def test_a_sketch_too_small_for_the_threshold_is_refused():
     with pytest.raises(ValueError, match="too small"):
         Similarity(min_percent=30, sketch_size=16)
