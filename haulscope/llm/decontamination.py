@@ -55,7 +55,8 @@ def benchmark_overlap(
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     schema = "item_id string, window string, width int, tokens array<bigint>"
     windows = store(map_slices(items, partial(_window_slice, window_words), schema))
-    prefixes = _rarest_shingles(windows, texts, contained_percent)
+    item_sets, members = _item_sets(windows)
+    prefixes = _rarest_shingles(item_sets, texts, contained_percent)
 
     probe = "struct<token: bigint, position: bigint, lead: bigint, context: string>"
     probed = store(
@@ -66,7 +67,8 @@ def benchmark_overlap(
         )
     )
     occurrences = _occurrences(probed.select("doc_id", "n_words", F.inline("probes")), prefixes)
-    sources = attach(occurrences, windows.select("window", "item_id").distinct(), "window")
+    met = occurrences.select("doc_id", "item_set").distinct()
+    sources = attach(met, members, "item_set", like=occurrences)
     found = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
     n_hit = F.coalesce("n_hit", F.lit(0))
@@ -83,6 +85,21 @@ def benchmark_overlap(
     )
 
 
+def _item_sets(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window with the ``item_set`` that has it, and each set's ``item_id`` rows.
+
+    All windows of a passage that many items share have the same set. A document is first reduced to
+    its distinct sets, and so meets these items once and not once per window. A set is named by 120
+    bits of its members' SHA-256 digests, combined in an aggregation.
+    """
+    digest = F.sha2("item_id", 256)
+    parts = (F.conv(digest.substr(start, 15), 16, 10).cast("bigint") for start in (1, 16))
+    name = F.concat_ws(":", *(F.hex(F.bit_xor(part)) for part in parts)).alias("item_set")
+    named = store(windows.distinct().groupBy("window", "width", "tokens").agg(name))
+    owners = attach(windows.select("item_id", "window"), named, "window")
+    return named, store(owners.select("item_set", "item_id").distinct())
+
+
 class _Screen(NamedTuple):
     """The shingle widths in use, and a bitmap that has the bit of every wanted token set."""
 
@@ -118,10 +135,9 @@ def _rarest_shingles(windows: DataFrame, texts: DataFrame, contained_percent: in
     """The prefix of each distinct window: one more shingle than an occurrence may lack."""
     needed = F.greatest(F.ceil(F.size("tokens") * contained_percent / 100), F.lit(1))
     shingles = store(
-        windows.drop("item_id")
-        .distinct()
-        .select(
+        windows.select(
             "window",
+            "item_set",
             "width",
             F.size("tokens").alias("n_shingles"),
             needed.alias("needed"),
@@ -139,7 +155,7 @@ def _rarest_shingles(windows: DataFrame, texts: DataFrame, contained_percent: in
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``doc_id``, ``window``, ``start`` and ``end`` of the matches that pass bounds and check."""
+    """``doc_id``, ``item_set``, ``start`` and ``end`` of the matches that pass bounds and check."""
     length = F.col("n_shingles") + F.col("width") - 1
     start = F.col("position") - F.col("offset")
     is_long_enough = F.col("n_words") >= length
@@ -148,7 +164,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     stretch = F.slice(F.split("context", " "), F.col("lead") - F.col("offset") + 1, length)
     verified = met.where(_shingles_in_place(stretch, F.split("window", " ")) >= F.col("needed"))
     return store(
-        verified.select("doc_id", "window", start.alias("start"), (start + length).alias("end"))
+        verified.select("doc_id", "item_set", start.alias("start"), (start + length).alias("end"))
     )
 
 

@@ -1,5 +1,6 @@
 from random import Random
 
+from haulscope.llm import decontamination
 from haulscope.llm.decontamination import benchmark_overlap
 from haulscope.llm.queries import benchmark_contamination
 from tests.llm.brute_force import contamination
@@ -20,7 +21,7 @@ def test_items_of_every_length_in_texts_of_few_distinct_words(cluster_like, tmp_
     texts = {n: prose(random, random.randrange(80), 2 + n % 3) for n in range(80)}
     items = [(n, " ".join(texts[n].split()[-(n % 16 + 3) :])) for n in range(40)]
     items += [(100, "O"), (101, "i, i")]
-    rows = [(doc_id, text, None) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None, None) for doc_id, text in texts.items()]
     folder = write_corpus(tmp_path, documents=rows, benchmark=items)
     found = benchmark_contamination(cluster_like, folder)
     assert sorted(tuples(found)) == contamination(texts, items)
@@ -40,6 +41,22 @@ def test_five_percent_is_enough_and_partial_containment_is_optional(spark):
     ]
 
 
+def test_an_instruction_that_all_items_share_joins_each_document_to_them_once(spark, monkeypatch):
+    random, joined_rows, attach = Random(6), [], decontamination.attach
+    instruction = prose(random, 40)
+    items = frame(spark, ITEMS, [(n, f"{instruction} q{n} {prose(random, 9)}") for n in range(200)])
+    texts = {n: f"{prose(random, 20)} {instruction} {instruction}" for n in range(50)}
+
+    def counting(*arguments, **options):
+        joined_rows.append((joined := attach(*arguments, **options)).count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "attach", counting)
+    overlap = benchmark_overlap(documents_of(spark, texts), items)
+    assert set(tuples(overlap.selectExpr("n_hit", "size(item_ids)"))) == {(80, 200)}
+    assert max(joined_rows) < 3 * 50 * 200
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     overlap = benchmark_overlap(documents_of(spark, {1: "some text"}), frame(spark, ITEMS, []))
     assert tuples(overlap) == [(1, 2, 0, [], False)]
