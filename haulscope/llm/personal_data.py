@@ -16,12 +16,14 @@ from haulscope.llm.personal_data_rules import (
     Detector,
     labeler_votes,
     per_detector,
+    span_categories,
     span_traits,
 )
 from haulscope.llm.steps import store
-from haulscope.llm.weak_supervision import learn_from_votes
+from haulscope.llm.weak_supervision import category_log_odds, learn_from_votes
 
 CONTEXT_CHARS = 32
+N_BUCKETS = 512
 
 
 def personal_data_spans(documents: DataFrame, accept_above: float = 0.5) -> DataFrame:
@@ -30,30 +32,37 @@ def personal_data_spans(documents: DataFrame, accept_above: float = 0.5) -> Data
     Positions count code points from 0, and the end is exclusive. Certain spans are always returned:
     e-mail addresses, IPv4 addresses, card numbers of 16 to 19 digits that pass the Luhn test, and
     international phone numbers of 8 to 15 digits. The classifier adds the other candidates whose
-    probability exceeds ``accept_above``, unless they overlap a certain span.
+    probability exceeds ``accept_above``, unless they overlap a certain span. Added spans that
+    overlap each other become one, which has the kind of the likeliest, and at a tie of the longest.
 
     Null and empty texts have no spans, and long ones are read whole. A row without an id is left
     out, a repeated id counts once, other columns are ignored, and an empty table gives no rows.
     """
-    votes, traits = labeler_votes(), span_traits()
+    votes, traits, categories = labeler_votes(), span_traits(), span_categories(N_BUCKETS)
     is_certain = per_detector(lambda detector: detector.is_certain())
     candidates = store(
         _candidates(document_texts(documents))
         .withColumn("digits", F.regexp_replace("value", "[^0-9]+", ""))
-        .withColumns({"is_certain": is_certain, **votes, **traits})
+        .withColumns({"is_certain": is_certain, **votes, **traits, **categories})
         .drop("before", "after", "digits")
     )
     # A value that is copied into a million documents is still one piece of evidence.
     evidence = candidates.select("detector", F.xxhash64("value"), *votes, *traits).distinct()
     classifier = learn_from_votes(evidence, "detector", len(DETECTORS), list(votes), list(traits))
 
-    scored = candidates.withColumn("probability", classifier.probability("detector"))
+    has_vote = F.greatest(*map(F.abs, votes)) > 0
+    by_votes = classifier.probability("detector").alias("probability")
+    voted = candidates.where(has_vote)
+    judged = voted.select("detector", F.xxhash64("value"), *categories, by_votes).distinct()
+    shifts = (category_log_odds(judged, "detector", name, N_BUCKETS) for name in categories)
+    fallback = classifier.probability_without_votes("detector", sum(shifts))
+
+    scored = candidates.withColumn("probability", F.when(has_vote, by_votes).otherwise(fallback))
     accepted = scored.where(F.col("is_certain") | (F.col("probability") > accept_above))
-    kind = per_detector(lambda detector: F.lit(detector.kind)).alias("kind")
-    return (
+    return _without_overlaps(
         accepted.withColumn("is_covered", _overlaps_certain_span())
         .where("is_certain OR NOT is_covered")
-        .select("doc_id", kind, "start", "end", "value", "is_certain", "probability")
+        .withColumn("kind", per_detector(lambda detector: F.lit(detector.kind)))
     )
 
 
@@ -111,3 +120,25 @@ def _overlaps_certain_span() -> Column:
     starts = F.when(F.col("is_certain"), F.col("start"))
     next_start = F.min(starts).over(document.orderBy(F.desc("start")))
     return F.coalesce((reach > F.col("start")) | (next_start < F.col("end")), F.lit(False))
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Join each run of overlapping added spans. Certain spans stay exactly as they were found."""
+    start, end = F.col("start"), F.col("end")
+    in_order = Window.partitionBy("doc_id", "is_certain").orderBy(start, end, "detector")
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.when(F.col("is_certain"), 0).otherwise(F.greatest(reach - start, F.lit(0)))
+    new_part = F.struct(start, end, F.substr("value", F.col("covered") + 1).alias("text"))
+    return (
+        spans.withColumn("covered", covered.cast("int"))
+        .withColumn("run", F.count_if(F.col("covered") == 0).over(in_order))
+        .groupBy("doc_id", "is_certain", "run")
+        .agg(
+            F.max_by("kind", F.struct("probability", end - start, "kind")).alias("kind"),
+            F.min(start).alias("start"),
+            F.max(end).alias("end"),
+            F.array_join(F.sort_array(F.collect_list(new_part))["text"], "").alias("value"),
+            F.max("probability").alias("probability"),
+        )
+        .select("doc_id", "kind", "start", "end", "value", "is_certain", "probability")
+    )

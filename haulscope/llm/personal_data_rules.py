@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 # Gazetteers: common given names, last words of names that are no person's, mail providers, and
 # mailboxes that belong to a role.
 GIVEN_NAMES = (
-    "Ahmed Ana Anna Antonio Carlos Carmen Daniel David Elizabeth Emma Fatima Hans James Jane Jean "
-    "Jennifer John José Juan Julia Laura Linda Lucas Luis Maria María Marie Mary Michael Mohammed "
-    "Olga Paul Peter Pierre Priya Robert Sarah Sophie Thomas Ursula Wei William Wolfgang Yuki"
+    "Ahmed Aisha Alejandro Alexander Ali Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony "
+    "Antonio Barbara Brian Camille Carlos Carmen Catherine Charles Chloé Christine Christopher "
+    "Claire Claudia Daniel David Diego Dmitri Elena Elizabeth Emily Emma Eric Eva Fatima Fernando "
+    "Francisco François George Giulia Giuseppe Hannah Hans Helen Hiroshi Ibrahim Isabel Ivan "
+    "James Jane Javier Jean Jennifer Jessica John Jorge José Joseph Juan Julia Jürgen Karen Kevin "
+    "Klaus Laura Linda Lisa Louis Lucas Lucía Luis Manuel Marco Margaret Maria María Marie Martin "
+    "Mary Matthew Mehmet Michael Michel Miguel Mohammed Monika Nathalie Nicolas Olga Oliver Olivia "
+    "Omar Pablo Patricia Paul Pedro Peter Philippe Pierre Priya Rahul Richard Robert Sabine Sandra "
+    "Sarah Sofia Sophie Stefan Steven Susan Thomas Ursula Wei William Wolfgang Yuki"
 )
 IMPERSONAL_WORDS = "Bank City Company Foundation Group Inc License Ltd Public States University"
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton web yahoo"
@@ -26,6 +32,9 @@ ROLE_MAILBOXES = "admin contact info no-reply noreply postmaster sales support w
 # Words that come before a person's name, and words that introduce a number that is nobody's.
 TITLES = "Dear Dr Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms Prof Señor Señora"
 IMPERSONAL_CUES = "build checksum commit hash invoice isbn md5 order release serial sha version"
+# The kinds of street: those that follow its name, and those that come before it.
+STREET_ENDS = "Ave Avenue Blvd Boulevard Court Drive Lane Rd Road St Street Way"
+STREET_STARTS = "[Aa]venida [Aa]venue [Bb]oulevard [Cc]alle [Rr]ue"
 
 NEVER = "(?!)"
 
@@ -73,7 +82,7 @@ class Detector(NamedTuple):
     """One way to find candidates of a kind, and what the labelers know about that kind.
 
     Attributes:
-        hint: A single character that every match has; texts without it are not searched.
+        hint: A quick pattern that every text with a match has; the others are not searched.
         is_certain: Whether a match is personal data whatever the labelers say.
         is_well_formed: The format labeler's test; where it gives null, the labeler abstains.
         listed, excluded: What the gazetteers look for in the value, to vote yes and no.
@@ -91,6 +100,9 @@ class Detector(NamedTuple):
 
 
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono téléphone"
+_IP_CUES = "address client host ip login"
+_PASSWORD_CUES = "contraseña passphrase passwd password passwort pwd"
+_NAME_WORD = r"\p{Lu}\p{Ll}++"
 
 DETECTORS = (
     Detector(
@@ -107,7 +119,7 @@ DETECTORS = (
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         hint="[0-9]",
-        cues="address client host ip login",
+        cues=_IP_CUES,
         is_well_formed=_is_address,
         is_certain=_is_address,
         excluded=r"^(?:0|10|127|192\.168|255)\.",
@@ -168,6 +180,33 @@ DETECTORS = (
         listed=f"^{_any_of(GIVEN_NAMES)} ",
         excluded=rf" {_any_of(IMPERSONAL_WORDS)}\z",
     ),
+    Detector(
+        "ip",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])",
+        hint=":",
+        cues=_IP_CUES,
+        is_well_formed=_has_form(r"^(?:\w+:){7}\w+\z|^(?=.*[0-9])(?:\w+:)+(?::\w+)+\z"),
+        excluded="(?i)^fe80:",
+    ),
+    Detector(
+        "address",
+        rf"(?<![\w.,-])[0-9]{{1,5}}+[a-z]?,? (?:(?:{_NAME_WORD} ){{1,3}}{_any_of(STREET_ENDS)}\b"
+        rf"|{_any_of(STREET_STARTS)}(?: \p{{Ll}}{{2,3}}){{0,2}}(?: {_NAME_WORD}){{1,3}})"
+        rf"|(?<!\p{{L}})(?:\p{{Lu}}\p{{Ll}}{{2,20}}(?:straße|strasse|weg|platz|allee)"
+        rf"|{_any_of(STREET_STARTS)}(?: {_NAME_WORD}){{1,3}},?) [0-9]{{1,4}}+[a-z]?\b",
+        hint="[0-9]",
+        cues="address adresse anschrift deliver dirección lives ship",
+        is_well_formed=_has_form(r"(?<![0-9])[1-9]"),
+    ),
+    Detector(
+        "secret",
+        r"(?<=[:=\"' ])(?<=[:=][ \"']{0,2})"
+        rf"(?<=(?iu:{_any_of(_PASSWORD_CUES)})[\"']? ?[:=] ?[\"']?)[^\s\"']{{4,}}+",
+        hint="[:=]",
+        cues=_PASSWORD_CUES,
+        is_well_formed=_has_form(r"^(?![$<{*%])"),
+        excluded=r"(?i)^(?:[$<{*%]|(?:none|null|required|x+)\W*\z)",
+    ),
 )
 
 KINDS = tuple(dict.fromkeys(detector.kind for detector in DETECTORS))
@@ -219,3 +258,15 @@ def span_traits() -> dict[str, Column]:
         "is_short": F.length(value) < 8,
         "is_grouped": value.rlike("[ -]"),
     }
+
+
+def span_categories(n_buckets: int) -> dict[str, Column]:
+    """Hashed into buckets: the word before a candidate, and the shape of its characters."""
+    shape = F.col("value")
+    for characters, symbol in {r"\p{Ll}++": "a", r"\p{Lu}++": "A", "[0-9]": "9"}.items():
+        shape = F.regexp_replace(shape, characters, symbol)
+    word = F.lower(F.substring_index(F.rtrim("before"), " ", -1))
+    return {
+        "word_before": F.pmod(F.hash(word), n_buckets),
+        "shape": F.pmod(F.hash(shape), n_buckets),
+    }

@@ -7,6 +7,9 @@ the example's other traits stand in for a labeler that abstains.
 
 Spark counts all examples by their combination of group, votes and traits. The number of these
 cells is bounded by the number of columns, not of rows, and the fits iterate over the cells only.
+
+Where all labelers abstain, the classifier falls back on hashed categories, such as the word before
+a span. Their weights come from the examples on which there were votes.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ PRIOR_ACCURACY = 0.8
 PRIOR_VOTES = 20
 # Labelers are taken to be better than chance, and neither they nor a group's base rate infallible.
 ACCURACY_RANGE = (0.55, 0.98)
-BASE_RATE_RANGE = (0.1, 0.7)
+BASE_RATE_RANGE = (0.1, 0.5)
+# The highest log-odds of an example about which no labeler and no category says anything.
+UNVOTED_LOG_ODDS = -1.0
 EM_STEPS = 100
 NEWTON_STEPS = 50
 
@@ -37,9 +42,15 @@ class VoteClassifier:
     weights: dict[str, float]
 
     def probability(self, group: str) -> Column:
-        intercept = F.lit(self.intercepts)[F.col(group)]
+        return 1 / (1 + F.exp(-self._log_odds(group)))
+
+    def probability_without_votes(self, group: str, by_categories: Column) -> Column:
+        prior = F.least(self._log_odds(group), F.lit(UNVOTED_LOG_ODDS))
+        return 1 / (1 + F.exp(-prior - by_categories))
+
+    def _log_odds(self, group: str) -> Column:
         terms = (F.col(name).cast("int") * weight for name, weight in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, intercept)))
+        return sum(terms, F.lit(self.intercepts)[F.col(group)])
 
 
 def learn_from_votes(
@@ -72,6 +83,24 @@ def learn_from_votes(
     )
 
 
+def category_log_odds(examples: DataFrame, group: str, category: str, n_buckets: int) -> Column:
+    """By how much a row's bucket of ``category`` shifts the odds in its group, as in naive Bayes.
+
+    An example counts as positive if its ``probability`` is over a half. A bucket starts from the
+    odds of its group with the weight of ``PRIOR_VOTES`` examples, so a rare one shifts little.
+    """
+    accepted = F.count_if(F.col("probability") > 0.5)
+    sums = examples.groupBy(group, category).agg(accepted, F.count("*"))
+    groups, buckets, totals, counts = np.array(sums.collect(), np.int64).reshape(-1, 4).T
+    positive, seen = np.zeros((2, groups.max(initial=0) + 1, n_buckets))
+    positive[groups, buckets], seen[groups, buckets] = totals, counts
+    usual = (positive.sum(axis=1, keepdims=True) + 1) / (seen.sum(axis=1, keepdims=True) + 2)
+    shifts = _logit((positive + PRIOR_VOTES * usual) / (seen + PRIOR_VOTES)) - _logit(usual)
+    listed = F.split(F.lit(" ".join(f"{shift:.3f}" for shift in shifts.ravel())), " ")
+    index = F.col(group) * n_buckets + F.col(category)
+    return F.zeroifnull(F.get(listed.cast("array<double>"), index))
+
+
 def _estimate_accuracies(
     groups: np.ndarray, votes: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from haulscope.llm.personal_data import masking_edits, personal_data_spans
 from haulscope.llm.queries import personal_data
 from haulscope.llm.weak_supervision import learn_from_votes
 from tests.llm.brute_force import CERTAIN_PATTERNS, certain_spans, sha256
-from tests.llm.corpora import documents_of
+from tests.llm.corpora import documents_of, prose
 from tests.support import frame, tuples
 
 
@@ -17,7 +17,8 @@ def test_certain_spans_equal_brute_force_and_are_among_all_spans(spark, corpus):
     folder, texts = corpus
     rows = sorted(tuples(personal_data(spark, folder)))
     assert [row[0] for row in rows] == list(texts)
-    for doc_id, *counts, base_sha256, spans in rows:
+    for doc_id, *counts, base_sha256, spans, n_spans, has_personal_data in rows:
+        assert (n_spans, has_personal_data) == (spans.count(":") / 2, bool(spans))
         expected = certain_spans(texts[doc_id])
         written = [":".join(map(str, span)) for span in expected]
         assert counts == [[span[0] for span in expected].count(kind) for kind in CERTAIN_PATTERNS]
@@ -54,6 +55,52 @@ def test_the_classifier_adds_what_labelers_support_and_leaves_decoys(spark, samp
     assert sorted(found) == sorted((f"<{kind}>", value) for kind, _, value in wanted)
 
 
+def test_recall_and_precision_of_each_added_kind(spark):
+    random, texts, planted = Random(2), {}, set()
+
+    def number(form: str) -> str:
+        choices = {"#": "123456789", "%": "0123456789abcdef"}
+        return "".join(random.choice(choices.get(char, char)) for char in form)
+
+    def word() -> str:
+        return prose(random, 1, 10**7).title() + "n"
+
+    def plant(kind: str | None, contexts: list[str], value: str) -> None:
+        before, after = f"{prose(random, 9)} {random.choice(contexts)} and so".split("{}")
+        texts[len(texts)] = before + value + after
+        planted.update([(len(texts) - 1, kind, len(before), value)] if kind else [])
+
+    for _ in range(60):
+        plant("name", ["met {}", "Dear {},"], f"{random.choice(['Olga', 'Diego'])} {word()}")
+        plant("name", ["met {}", "Mrs {}"], f"{word()} {word()}")
+        plant(None, ["near {}", "under {}"], f"{word()} {random.choice(['City', 'Group', word()])}")
+        plant("phone", ["{}", "tel {}"], number(random.choice(["(2##) ###-####", "3##-###-####"])))
+        plant("national_id", ["SSN {}", "{}"], number("1##-##-####"))
+        plant("bank_account", ["IBAN {}", "{}"], number("DE## #### #### #### #### ##"))
+        plant("ip", ["from {}", "[{}]"], number(random.choice(["2%%:%::%#", "2%%%" + ":%%%" * 7])))
+        plant("address", ["lives at {}.", "{},"], f"{number('##')} {word()} Street")
+        plant("address", ["{},"], random.choice([f"{word()}straße 7", f"12 rue de la {word()}"]))
+        plant("secret", ['password = "{}"', "pwd: {}"], f"{word()}{number('#')}!x")
+        plant("secret", ["token={}", "Bearer {}"], number("a#" + "%" * 30))
+        plant(None, ["commit {}", "order {}"], number(random.choice(["a#" + "%" * 38, "#" * 12])))
+        plant(None, ["at {}", "password: <{}>"], number(random.choice(["1#:2#:3#", "19##"])))
+    spans = personal_data_spans(documents_of(spark, texts))
+    found = set(tuples(spans, "doc_id", "kind", "start", "value"))
+    # The digits of one account number in ten pass as a card number, and that span is certain.
+    cards = {doc_id for doc_id, text in texts.items() if certain_spans(text)}
+    found, planted = ({span for span in side if span[0] not in cards} for side in (found, planted))
+    for kind in {span[1] for span in found | planted}:
+        own_found, own_planted = ({s for s in side if s[1] == kind} for side in (found, planted))
+        assert len(own_found & own_planted) >= 0.95 * max(len(own_found), len(own_planted)), kind
+
+
+def test_added_spans_that_overlap_become_one(spark):
+    texts = {1: "ship to 12 Maria Lane Avenue", 2: "password=a1b2c3d4e5f6g7h8i9j0k1!z"}
+    spans = personal_data_spans(documents_of(spark, texts))
+    found = sorted(tuples(spans, "doc_id", "start", "end", "value"))
+    assert found == [(1, 8, 28, "12 Maria Lane Avenue"), (2, 9, 33, texts[2][9:])]
+
+
 def test_reliabilities_are_learnt_without_labels_and_beat_a_majority_vote(spark):
     random, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.6, 0.6, 0.6])
     truth = random.random(6000) < 0.4
