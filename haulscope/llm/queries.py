@@ -21,14 +21,15 @@ from haulscope.llm.filter_audit import Repeats, audit_orders, subset_survivors
 from haulscope.llm.line_dedup import remove_boilerplate
 from haulscope.llm.near_dedup import Similarity, near_duplicates
 from haulscope.llm.packing import pack_pieces, token_pieces
+from haulscope.llm.page_labels import with_junk_label
 from haulscope.llm.personal_data import personal_data_spans
 from haulscope.llm.personal_data_rules import KINDS
 from haulscope.llm.sharding import SlotMaps, measured_records, place_records, rebalance
 from haulscope.llm.steps import store
 from haulscope.llm.substring_dedup import remove_repeated_passages
 from haulscope.llm.token_counts import apply_patches, pattern_patches, token_trees
-from haulscope.llm.toxicity import model_from_labels, score_severity
-from haulscope.llm.url_filter import Rule, judge_urls, looks_like_spam
+from haulscope.llm.toxicity import MAX_EXAMPLES, model_from_labels, score_severity
+from haulscope.llm.url_filter import Rule, judge_urls
 from haulscope.sources.scratch import scratch_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -83,6 +84,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
             *(F.count_if(is_certain & (F.col("kind") == kind)).alias(kind) for kind in counted),
             listed(F.when(is_certain, span)).alias("certain"),
             listed(span).alias("spans"),
+            F.count("*").alias("n_spans"),
         )
     )
     doc_ids = documents.select("doc_id").dropna().distinct()
@@ -91,14 +93,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(F.zeroifnull(kind).alias(f"n_{kind}") for kind in counted),
         F.sha2(F.coalesce("certain", F.lit("")), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"),
+        F.zeroifnull("n_spans").alias("n_spans"),
+        found["n_spans"].isNotNull().alias("has_personal_data"),
     )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page's URL, by the fixed rules or by templates learnt from content."""
-    pages = read_corpus_table(spark, folder, "pages")
-    labelled = pages.select("page_id", "url", looks_like_spam(F.col("html")).alias("is_bad"))
-    return judge_urls(labelled, URL_RULES)
+    return judge_urls(with_junk_label(read_corpus_table(spark, folder, "pages")), URL_RULES)
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -121,10 +123,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(documents, Similarity(shingle_words=3, min_percent=85))
 
 
-def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_severity(
+    spark: SparkSession, folder: str, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Each document's expected severity, from 0 to 2, by a model fitted to the ``labels`` table."""
     documents = read_corpus_table(spark, folder, "documents")
-    model = model_from_labels(documents, read_corpus_table(spark, folder, "labels"))
+    model = model_from_labels(documents, read_corpus_table(spark, folder, "labels"), max_examples)
     return score_severity(documents, model)
 
 

@@ -1,9 +1,13 @@
 """Judging URLs by fixed rules and by a learnt tree of path templates for each host.
 
 Numbers and long hexadecimal ids in a path become wildcards at once. The tree is then grown from
-the host down, one level per Spark step. At each node a segment keeps a branch of its own only if
-its labels go significantly against the majority of its siblings'. All others, among them names and
-slugs that are too rare to tell, merge into the branch ``*`` and pool their subtrees.
+the host down, to any depth. At each node a segment keeps a branch of its own only if its labels go
+significantly against the majority of its siblings'. Such branches merge with each other where their
+labels do not differ significantly. All other segments, among them names and slugs that are too rare
+to tell, merge into the branch ``*``. Merged branches pool their subtrees.
+
+One Spark pass takes every node down to the next level at which a segment stands out. So the number
+of passes follows the number of splits along a path, and not its length.
 
 Each path ends in one template. A template is rejected if its share of bad labels, smoothed towards
 that of the rest of its host, is high enough. The tree grows from counts per distinct path shape.
@@ -15,18 +19,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulscope.functions.text import ascii_lower
 from haulscope.llm.corpus import one_row_per_id
 from haulscope.llm.steps import store
 from haulscope.operators.joins import attach
-
-# Words that mark a page as gambling, pill, pornography or link spam.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra")
-# Five words in a row that each end in a repeated symbol.
-GARBLED_TEXT = r"([!#$%&*])\1(?:\S{0,40}+ \S{0,40}?([!#$%&*]|&amp;)\2){4}"
+from haulscope.operators.summaries import union_all
 
 
 class Rule(NamedTuple):
@@ -42,30 +42,19 @@ class TreeSettings:
     """How the templates are learnt.
 
     Attributes:
-        max_depth: Levels of the tree; on the last one the rest of a path is a single segment.
         min_labels: The fewest labelled pages with which a segment can keep its own branch.
         min_errors: By how many standard errors its share of bad pages must differ from the rest.
-        smoothing: The weight, in labels, of the host's share in a template's, and of the overall
-            share in a host's.
+        smoothing: The weight, in labels, of the host's share in a template's, of the overall share
+            in a host's, and of a share of 0 in the overall one.
         reject_above: The smoothed share of bad pages above which a template is rejected.
     """
 
-    max_depth: int = 6
     min_labels: int = 5
     min_errors: float = 3.0
     smoothing: float = 4.0
     reject_above: float = 0.6
 
 
-def looks_like_spam(html: Column) -> Column:
-    """A cheap label for a fetched page, from its content; null if there is none."""
-    lowered = F.lower(html)
-    spam_word = F.lit(False)
-    for word in SPAM_WORDS:
-        spam_word |= lowered.contains(word) & lowered.rlike(rf"\b{word}\b")
-    return spam_word | html.rlike(GARBLED_TEXT)
-
-
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
@@ -78,15 +67,12 @@ def judge_urls(
     no labels at all, or at a tie with the limit, a template is allowed. A row without an id is left
     out, a repeated id counts once, other columns are ignored, and an empty table gives no rows.
     """
-    parsed = store(_parsed(pages, settings.max_depth))
+    parsed = store(_parsed(pages))
     shapes = parsed.groupBy("shape", "host", "segments").agg(
         F.count("is_bad").alias("labels"), F.count_if("is_bad").alias("bad")
     )
-    shapes = store(shapes.withColumn("template", F.col("host")))
-    for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
-        shapes = _grow(shapes, level, settings)
-
-    judged = attach(parsed.drop("segments"), _bad_shares(shapes, settings.smoothing), "shape")
+    shares = _bad_shares(_with_templates(shapes, settings), settings.smoothing)
+    judged = attach(parsed.drop("segments"), shares, "shape")
     rule = _longest_rule(rules)
     learnt = F.when(F.col("bad_share") > settings.reject_above, "block").otherwise("allow")
     return judged.select(
@@ -100,7 +86,7 @@ def judge_urls(
     )
 
 
-def _parsed(pages: DataFrame, max_depth: int) -> DataFrame:
+def _parsed(pages: DataFrame) -> DataFrame:
     """Host and path; and with wildcards for ids, the path's ``segments`` and both as ``shape``."""
 
     def part(group: int) -> Column:
@@ -112,33 +98,73 @@ def _parsed(pages: DataFrame, max_depth: int) -> DataFrame:
     )
     long_id = r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{12,}+(?![A-Za-z])"
     general = F.regexp_replace(F.regexp_replace("path", long_id, "{id}"), "[0-9]+", "{n}")
-    segments = F.slice(F.split(general, "/", max_depth + 1), 2, max_depth)
+    segments = F.filter(F.split(general, "/"), lambda _, place: place > 0)
     return located.withColumns({"shape": F.concat("host", general), "segments": segments})
 
 
-def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each template by its path's segment on this level if it stands out, else by ``*``."""
-    branch = F.concat("template", F.lit("/"), F.get("segments", level))
-    stepping = shapes.withColumn("branch", F.coalesce(branch, "shape"))
-    branches = store(_tally(stepping.where(branch.isNotNull()), "branch", "template"))
-    parents = _tally(branches, "template").toDF("template", "all_labels", "all_bad")
-    tested = attach(branches.where(F.col("labels") >= settings.min_labels), parents, "template")
+def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Grow the tree. While a shape is in it, its ``template`` covers ``depth`` of its segments."""
+    n_segments, level = F.size("segments"), F.col("level")
+
+    def with_wildcards_to(depth: Column) -> Column:
+        return F.concat("template", F.repeat(F.lit("/*"), depth - F.col("depth")))
+
+    growing, grown = store(shapes.withColumns({"template": F.col("host"), "depth": F.lit(0)})), []
+    while not (standing := _standing_out(growing, settings)).isEmpty():
+        splits = store(standing.groupBy("template").agg(F.min(level).alias("level")))
+        branches = _merged(attach(standing, splits, ["template", "level"]), settings.min_errors)
+        stepping = attach(growing, splits, "template", "left")
+        goes_on = F.coalesce(level < n_segments, F.lit(False))
+        grown.append(stepping.where(~goes_on).drop("level"))
+
+        turning = stepping.where(goes_on).withColumn("segment", F.get("segments", level))
+        named = attach(turning, branches, ["template", "segment"], "left", like=growing)
+        extended = F.concat_ws("/", with_wildcards_to(level), F.coalesce("branch", F.lit("*")))
+        deeper = named.withColumns({"template": extended, "depth": level + 1})
+        growing = store(deeper.select(growing.columns))
+    return store(union_all([*grown, growing]).withColumn("template", with_wildcards_to(n_segments)))
+
+
+def _standing_out(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Below each ``template``, on every ``level``, the segments that go against their siblings."""
+    node = ["template", "level"]
+    steps = shapes.select("*", F.posexplode("segments").alias("level", "segment"))
+    branches = store(_tally(steps.where("labels > 0 AND level >= depth"), "segment", *node))
+    parents = _tally(branches, *node).toDF(*node, "all_labels", "all_bad")
+    tested = attach(branches.where(F.col("labels") >= settings.min_labels), parents, node)
 
     # A two-proportion z-test against all siblings together. It is one-sided, because branches that
     # agree with the node's majority differ from the pool only through those that do not.
     labels, pooled = F.col("labels"), F.try_divide("all_bad", "all_labels")
     variance = labels * pooled * (1 - pooled) * (1 - F.try_divide(labels, "all_labels"))
     surplus = (F.col("bad") - labels * pooled) * F.when(pooled > 0.5, -1).otherwise(1)
-    stands_out = (variance > 0) & (surplus > settings.min_errors * F.sqrt(variance))
-    own = store(tested.where(stands_out).select("branch", F.lit(True).alias("is_own")))
+    return store(tested.where((variance > 0) & (surplus > settings.min_errors * F.sqrt(variance))))
+
+
+def _merged(siblings: DataFrame, min_errors: float) -> DataFrame:
+    """The ``branch`` of each segment: itself, or as in ``{ads+2}`` the first of those merged.
 
-    extended = (
-        F.when(branch.isNull(), F.col("template"))
-        .when(F.col("is_own"), branch)
-        .otherwise(F.concat("template", F.lit("/*")))
+    Siblings are pooled by their percentage of bad pages, which leaves a node at most 101 rows.
+    Neighbouring pools stay in one branch unless a two-proportion z-test tells them apart.
+    """
+    banded = siblings.withColumn("percent", F.expr("100 * bad div labels"))
+    rising = Window.partitionBy("template").orderBy("percent")
+    bad, labels = F.col("bad"), F.col("labels")
+    lower_bad, lower_labels = F.lag(bad).over(rising), F.lag(labels).over(rising)
+    pooled = (bad + lower_bad) / (labels + lower_labels)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / labels + 1 / lower_labels))
+    together = Window.partitionBy("template", "number")
+    first, others = F.min("first").over(together), F.sum("size").over(together) - 1
+    branch = F.when(others == 0, first).otherwise(F.format_string("{%s+%d}", first, others))
+    pools = (
+        banded.groupBy("template", "percent")
+        .agg(*_sums(), F.min("segment").alias("first"), F.count("*").alias("size"))
+        .withColumn("differs", bad / labels - lower_bad / lower_labels > min_errors * error)
+        .withColumn("number", F.count_if("differs").over(rising))
+        .select("template", "percent", branch.alias("branch"))
     )
-    marked = attach(stepping, own, "branch", "left")
-    return store(marked.withColumn("template", extended).select(shapes.columns))
+    named = attach(banded, pools, ["template", "percent"])
+    return store(named.select("template", "segment", "branch"))
 
 
 def _bad_shares(shapes: DataFrame, smoothing: float) -> DataFrame:
@@ -149,7 +175,7 @@ def _bad_shares(shapes: DataFrame, smoothing: float) -> DataFrame:
 
     bad, labels = F.col("bad"), F.col("labels")
     templates = store(_tally(shapes, "template", "host"))
-    overall = templates.agg(F.sum(bad) / (F.sum(labels) + 1)).scalar()
+    overall = templates.agg(F.sum(bad) / (F.sum(labels) + smoothing)).scalar()
     hosts = _tally(templates, "host").toDF("host", "host_labels", "host_bad")
     rest_of_host = smoothed(F.col("host_bad") - bad, F.col("host_labels") - labels, overall)
     shares = attach(templates, hosts, "host").select(
@@ -159,7 +185,11 @@ def _bad_shares(shapes: DataFrame, smoothing: float) -> DataFrame:
 
 
 def _tally(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
+    return rows.groupBy(*keys).agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    return [F.sum("labels").alias("labels"), F.sum("bad").alias("bad")]
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

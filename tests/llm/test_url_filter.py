@@ -1,10 +1,17 @@
-from pyspark.sql import functions as F
+import math
+from collections import defaultdict
+from html import escape
+from itertools import pairwise
+from random import Random
 
+from haulscope.llm.page_labels import with_junk_label
 from haulscope.llm.queries import URL_RULES, url_verdicts
-from haulscope.llm.url_filter import judge_urls, looks_like_spam
-from tests.support import bag, frame, sample_data, tuples
+from haulscope.llm.url_filter import TreeSettings, judge_urls
+from tests.llm.corpora import prose
+from tests.support import bag, frame, stored_rows, tuples
 
 PAGES = "page_id long, url string, is_bad boolean"
+HTML_PAGES = "page_id long, url string, html string"
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -63,16 +70,103 @@ def test_odd_rows(spark, odd_corpus):
     ]
 
 
-def test_content_labels(spark):
+def plain_templates(name: str, pages: list[tuple], level: int = 0) -> dict[int, str]:
+    """The tree one level at a time, for pages given as id, segments and label."""
+    found = {page[0]: name for page in pages if len(page[1]) == level}
+    by_segment = defaultdict(list)
+    for page in pages:
+        if len(page[1]) > level:
+            by_segment[page[1][level]].append(page)
+
+    def tally(segments) -> tuple[int, int]:
+        labels = [page[2] for segment in segments for page in by_segment[segment]]
+        return labels.count(True), len(labels) - labels.count(None)
+
+    def errors_above(these, those) -> float:
+        (bad, size), (other_bad, other_size) = tally(these), tally(those)
+        pooled = (bad + other_bad) / (size + other_size)
+        if not other_size or pooled in (0, 1):
+            return 0
+        error = math.sqrt(pooled * (1 - pooled) * (1 / size + 1 / other_size))
+        return (bad / size - other_bad / other_size) / error
+
+    all_bad, all_labels = tally(by_segment)
+    side, pools, groups = -1 if 2 * all_bad > all_labels else 1, defaultdict(list), []
+    for segment in by_segment:
+        bad, size = tally([segment])
+        if size >= 5 and side * errors_above([segment], set(by_segment) - {segment}) > 3:
+            pools[100 * bad // size].append(segment)
+    for lower, percent in pairwise([None, *sorted(pools)]):
+        groups += [[]] if lower is None or errors_above(pools[percent], pools[lower]) > 3 else []
+        groups[-1] += pools[percent]
+    branches = {f"{{{min(g)}+{len(g) - 1}}}" if len(g) > 1 else g[0]: g for g in groups}
+    for branch, segments in (branches | {"*": set(by_segment).difference(*groups)}).items():
+        if below := [page for segment in segments for page in by_segment[segment]]:
+            found |= plain_templates(f"{name}/{branch}", below, level + 1)
+    return found
+
+
+def test_the_tree_equals_one_grown_level_by_level(cluster_like):
+    random, pages = Random(1), []
+    for page_id in range(4000):
+        path = random.choices("uvwxyzpq", k=random.randrange(9))
+        risks = {(0, "u"): 0.5, (0, "v"): 0.5, (0, "w"): 0.95, (3, "x"): 0.9, (6, "y"): 0.9}
+        risk = max([0.02, *(risks.get(step, 0) for step in enumerate(path))])
+        pages.append((page_id, path, random.random() < risk if page_id % 9 else None))
+    rows = [(n, "/".join(["http://a.example", *path]), is_bad) for n, path, is_bad in pages]
+    found = dict(tuples(judge_urls(frame(cluster_like, PAGES, rows)), "page_id", "template"))
+    assert found == plain_templates("a.example", pages)
+    assert {"a.example/{u+1}", "a.example/w", "a.example/*/*/*/x"} < set(found.values())
+
+
+def test_a_bad_branch_is_blocked_at_any_depth(spark):
+    urls = [
+        (f"http://depth{depth}.example/{'a/' * depth}{section}/{slug}", section == "promo")
+        for depth in (1, 7, 300)
+        for section in ("news", "help", "promo")
+        for slug in "abcdefghij"
+    ]
+    judged = judge_urls(frame(spark, PAGES, [(n, *page) for n, page in enumerate(urls)]))
+    assert bag(judged.select(judged.path.contains("promo"), "verdict")) == {
+        (True, "block"): 30,
+        (False, "allow"): 60,
+    }
+
+
+def test_a_tie_with_the_limit_is_allowed(spark):
+    pages = frame(spark, PAGES, [(n, "http://a.example/", n < 2) for n in range(3)])
+    for limit, verdict in [(0.625, "allow"), (0.624, "block")]:
+        judged = judge_urls(pages, settings=TreeSettings(smoothing=1.0, reject_above=limit))
+        assert bag(judged, "bad_share", "verdict") == {(0.625, verdict): 3}
+
+
+def test_only_the_main_text_labels_a_page(spark):
     # The garbled text is made up for the test.
-    garbled = "a%%% b&amp;&amp; c## d** e$$"
-    labels = {"Best CASINO!": True, "spills": False, garbled: True, None: None}
-    pages = frame(spark, "html string", [(html,) for html in labels])
-    assert dict(tuples(pages.select("html", looks_like_spam(F.col("html"))))) == labels
+    story, garbled = prose(Random(2), 60), "word%%% salad&amp;&amp;&amp; " * 30
+    around = f"<nav>Adult education</nav>{{}}<footer>We never send spam {garbled}</footer>"
+    labels = {
+        around.format(f"<p>{story} casino</p><script>'</p>{garbled}'</script>"): False,
+        around.format(f"<div>{garbled}</div><ARTICLE>{story}</ARTICLE>{garbled}"): False,
+        around.format(f"{story * 9}<main>{garbled}</main>"): True,
+        around.format(story.upper()): True,
+        around.format("again " * 50): True,
+        f"stub <!-- {story}": True,
+        f"<p>{story * 4000}": False,
+        None: None,
+    }
+    pages = frame(spark, HTML_PAGES, [(n, None, html) for n, html in enumerate(labels)])
+    found = sorted(tuples(with_junk_label(pages), "page_id", "is_bad"))
+    assert found == list(enumerate(labels.values()))
 
 
-def test_spam_hosts_of_the_sample_are_blocked_and_hardly_any_others(spark):
-    learnt = url_verdicts(spark, sample_data("sf0.1")).where("rule IS NULL")
-    outcomes = bag(learnt.select(F.col("host").rlike("adult|bets|casino|pills|spam"), "verdict"))
-    assert outcomes[True, "block"] > 50 * outcomes[True, "allow"]
-    assert outcomes[False, "allow"] > 50 * outcomes[False, "block"]
+def test_unfetched_urls_are_judged_as_people_judged_their_sections(spark, sample, sample_texts):
+    """The truth is the sample's quality labels, which neither the labeller nor the tree sees."""
+    sections, rows, truth = {0: ["tags", "print"], 1: ["news", "blog", "wiki", "docs"]}, [], {}
+    for n, quality in tuples(stored_rows(sample, "labels"), "doc_id", "quality"):
+        url = f"http://site.example/{n % 7}/{sections[quality][n % len(sections[quality])]}/{n}"
+        rows.append((n, url, f"<p>{escape(sample_texts[n])}</p>" if n % 5 else None))
+        truth[n] = "allow" if quality else "block"
+    judged = judge_urls(with_junk_label(frame(spark, HTML_PAGES, rows))).where("page_id % 5 = 0")
+    verdicts = tuples(judged, "page_id", "verdict")
+    assert all(verdict == truth[n] for n, verdict in verdicts)
+    assert {verdict for _, verdict in verdicts} == {"allow", "block"}
