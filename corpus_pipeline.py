@@ -11,6 +11,8 @@ gives an empty result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,16 @@ from haulscope.llm.exact_dedup import exact_duplicates
 from haulscope.llm.near_dedup import near_duplicates
 from haulscope.llm.packing import pack_pieces, token_pieces
 from haulscope.llm.queries import PACKING_TOKENIZER
-from haulscope.llm.steps import store
-from haulscope.llm.toxicity import model_from_labels, without_toxic
+from haulscope.llm.steps import apply_in_turn, store
+from haulscope.llm.toxicity import MAX_EXAMPLES, model_from_labels, without_toxic
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_toxic(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Drop what a model fitted to the folder's labelled documents rejects; without any, nothing."""
-    model = model_from_labels(
-        read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels")
-    )
+    documents, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = model_from_labels(documents, labels, max_examples)
     return without_toxic(docs, model)
 
 
@@ -65,11 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written as Parquet, and the next reads that."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each is written as Parquet, and the next reads that.
+
+    A stage's files are freed once the next is written, so at most two copies exist at a time.
+    """
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return apply_in_turn(read_corpus_table(spark, sf_dir, "documents"), stages)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

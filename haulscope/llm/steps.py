@@ -51,6 +51,19 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
+def apply_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Store each step's result for the next to read, and then free all that came before it."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with short_lived_scratch(spark):
+            rows = _write(step(rows), f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        previous = folder
+    return rows
+
+
 def map_slices(
     rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], schema: str
 ) -> DataFrame:

@@ -1,10 +1,13 @@
+from collections import defaultdict
 from random import Random
 
 import corpus_pipeline
 from haulscope.llm.corpus import read_corpus_table
+from haulscope.llm.encoding import pack_ids
 from haulscope.llm.steps import store
 from tests.llm import brute_force
 from tests.llm.corpora import odd_tables, prose, write_corpus
+from tests.llm.test_packing import ids_by_document
 from tests.support import tuples
 
 
@@ -22,18 +25,29 @@ def test_each_stage_drops_what_its_operator_rejects_among_odd_rows(spark, odd_co
         assert kept.schema == docs.schema and set(tuples(kept)) < set(tuples(docs))
         docs, texts = kept, {doc_id: texts[doc_id] for doc_id in kept_ids(texts)}
         assert sorted(row.doc_id for row in docs.collect()) == list(texts)
-    pieces = corpus_pipeline.pack_sequences(spark, docs, odd_corpus)
-    assert sorted(row.doc_id for row in pieces.where("piece = 0").collect()) == list(texts)
 
+    pieces = corpus_pipeline.pack_sequences(spark, docs, odd_corpus).toArrow().to_pylist()
+    restored, filled = defaultdict(bytes), defaultdict(int)
+    for doc_id, _, ids in sorted(tuples(pieces, "doc_id", "piece", "token_ids")):
+        restored[doc_id] += ids
+    assert restored == {n: pack_ids(ids) for n, ids in ids_by_document(texts).items()}
+    for sequence_id, offset, length in sorted(tuples(pieces, "sequence_id", "offset", "length")):
+        assert offset == filled[sequence_id] <= 2048 - length
+        filled[sequence_id] += length
 
-def test_a_copy_survives_when_its_original_went_in_an_earlier_stage(spark, tmp_path):
+
+def test_a_copy_survives_its_original_and_only_the_last_files_stay(spark, tmp_path, monkeypatch):
     random = Random(1)
     texts = [f"{prose(random, 100)} {'grawlix' * (n % 2)}" for n in range(20)]
     texts.append(texts[1].removesuffix("grawlix"))
-    documents = [(n, text, None) for n, text in enumerate(texts)]
-    folder = write_corpus(tmp_path, documents=documents, labels=[(n, n % 2) for n in range(20)])
+    documents = [(n, text, None, None) for n, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=documents, labels=[(n, n % 2, 1) for n in range(20)])
+    shared = tmp_path / "shared"
+    for module in ("llm.steps", "sources.scratch"):
+        monkeypatch.setattr(f"haulscope.{module}.shared_folder", lambda spark: str(shared))
     packed = corpus_pipeline.run(spark, folder)
     assert sorted(row.doc_id for row in packed.collect()) == list(range(0, 21, 2))
+    assert {file.as_uri() for file in shared.rglob("*.parquet")} == set(packed.inputFiles())
 
 
 def test_an_empty_corpus_passes_all_stages(spark, empty_corpus):

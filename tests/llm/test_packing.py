@@ -16,7 +16,7 @@ from haulscope.llm.packing import (
 )
 from haulscope.llm.queries import PACKING_TOKENIZER, packed_pieces
 from tests.llm.corpora import documents_of, prose
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def ids_by_document(texts: dict[int, str]) -> dict[int, list[int]]:
@@ -53,6 +53,27 @@ def test_sequences_of_several_shards_give_back_every_document(spark):
     assert sorted(restored) == [(n, pack_ids(ids)) for n, ids in ids_by_document(texts).items()]
 
 
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_placement_equals_trying_every_sequence_for_every_piece(spark, rule):
+    limits = SequenceLimits(64, documents=4, attention_share=0.5, weights=(1, 2, 4), rule=rule)
+    lengths, rooms, expected = Random(3).choices(range(1, 50), k=300), [], []
+
+    def misfit(room: list[int], demand: list[int]) -> float:
+        terms = zip(limits.weights, room, demand, limits.capacities)
+        return sum(w * ((r - d) ** 2 if rule == "norm" else -r * d) / c**2 for w, r, d, c in terms)
+
+    for doc_id, length in sorted(enumerate(lengths), key=lambda piece: -piece[1]):
+        demand = [length, 1, length**2]
+        fitting = [n for n, room in enumerate(rooms) if all(map(int.__le__, demand, room))]
+        chosen = min(fitting, key=lambda n: misfit(rooms[n], demand), default=len(rooms))
+        rooms += [] if fitting else [list(limits.capacities)]
+        expected.append((doc_id, chosen, 64 - rooms[chosen][0]))
+        rooms[chosen] = [left - taken for left, taken in zip(rooms[chosen], demand)]
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    packed = pack_pieces(frame(spark, "doc_id long, piece int, length long", rows), limits)
+    assert sorted(tuples(packed, "doc_id", "sequence_id", "offset")) == sorted(expected)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_holds(rule):
     limits = SequenceLimits(100, documents=4, attention_share=0.3, weights=(1, 1, 1), rule=rule)

@@ -50,7 +50,7 @@ def test_a_new_shard_takes_about_its_share_and_old_versions_stay(spark, out):
     assert rebalance(records, maps, 8, tolerance=0.005) == eight
 
     nine = rebalance(records, maps, 9, tolerance=0.005)
-    moves = Counter(shard for (shard,) in tuples(records_to_move(records, eight, nine), "new_shard"))
+    moves = Counter(row.new_shard for row in records_to_move(records, eight, nine).collect())
     assert moves.total() == pytest.approx(30_000 / 9, rel=0.35) and moves[8] > 0.97 * moves.total()
     seven = rebalance(records, maps, 7, tolerance=0.005)
     for slot_map in (eight, nine, seven):
@@ -73,8 +73,8 @@ def test_no_slot_could_narrow_a_gap_after_an_edit(slots, n_shards):
 
 
 def test_written_shards_hold_each_document_once(spark, odd_corpus, odd_texts, out):
-    documents, slot_map = read_corpus_table(spark, odd_corpus, "documents"), SlotMap(1, 2, [0, 1, 1])
-    write_shards(documents, slot_map, out)
+    slot_map = SlotMap(1, 2, [0, 1, 1])
+    write_shards(read_corpus_table(spark, odd_corpus, "documents"), slot_map, out)
     written = spark.read.parquet(out)
     assert sorted((n, text or "") for n, text in tuples(written, "doc_id", "text")) == list(
         odd_texts.items()
