@@ -129,7 +129,7 @@ def test_counts_equal_those_of_the_tokenizer(spark, corpus, count):
 
 
 def test_the_query_counts_the_cleaned_text(spark, tmp_path, count):
-    rows = [(1, "no. 123456789012 won%%% big!!!", None), (2, "plain", None)]
+    rows = [(1, "no. 123456789012 won%%% big!!!", None, None), (2, "plain", None, None)]
     found = token_counts(spark, write_corpus(tmp_path, documents=rows))
     assert sorted(tuples(found, "doc_id", "n_tokens_edited", "n_edits")) == [
         (1, count("no. <number> won big!"), 3),
