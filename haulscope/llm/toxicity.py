@@ -253,13 +253,17 @@ def _fit(
     lowest = np.repeat([0, -np.inf, MIN_GAP], [n_words, 1, n_thresholds - 1])
 
     def thinned_slope(parameters: np.ndarray) -> np.ndarray:
-        shown = random.random(len(examples.rows)) >= dropout
+        shown = np.flatnonzero(random.random(len(examples.rows)) >= dropout)
         thinned = replace(examples, rows=examples.rows[shown], columns=examples.columns[shown])
         return _gradient(thinned, *np.split(parameters, [n_words])) + costs
 
     start = np.repeat([0.0, 1.0], [n_words, n_thresholds])
     weights, gaps = np.split(_descend(thinned_slope, start, lowest), [n_words])
-    gaps = _descend(lambda at: _gradient(examples, weights, at)[n_words:], gaps, lowest[n_words:])
+
+    # The weights are now fixed, so each example can stand as one word that weighs its whole score.
+    scores, each = examples.scores(weights), np.arange(len(examples.grades))
+    scored = replace(examples, rows=each, columns=each)
+    gaps = _descend(lambda at: _gradient(scored, scores, at)[len(each) :], gaps, lowest[n_words:])
     return weights, np.cumsum(gaps)
 
 
