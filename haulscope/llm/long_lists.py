@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from haulscope.llm.corpus import only_documents
 from haulscope.llm.steps import store
 from haulscope.operators.joins import attach
-from haulscope.operators.summaries import union_all
 
 if TYPE_CHECKING:
     from haulscope.llm.near_dedup import Similarity
