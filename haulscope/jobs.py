@@ -97,12 +97,17 @@ from haulscope.plans.quality.panels import (
 from haulscope.plans.quality.profile import profile_source_columns
 from haulscope.plans.quality.trend import quality_trend_monthly
 from haulscope.plans.quality.validation import validate_quality_checks, validate_row_counts
-from haulscope.plans.storage.by_month import dashboard_between, store_facts_by_month
+from haulscope.plans.storage.by_month import (
+    correct_facts_by_month,
+    dashboard_between,
+    store_facts_by_month,
+)
 from haulscope.plans.storage.by_shipment import (
     look_up_shipment,
     store_and_trace_orders,
     trace_orders,
 )
+from haulscope.plans.storage.compaction import compact_table
 from haulscope.plans.synthesis.dataset import generate_test_dataset
 from haulscope.plans.synthesis.skew import redraw_order_skew
 from haulscope.plans.transfer.csv_export import (
@@ -162,6 +167,8 @@ __all__ = [
     "clean_shipments",
     "co_shipped_product_pairs",
     "commit_checked_batches",
+    "compact_table",
+    "correct_facts_by_month",
     "cost_by_carrier_route",
     "cost_trend_monthly",
     "customer_cohort_retention",

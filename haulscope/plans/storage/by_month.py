@@ -9,21 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.dates import month_of
-from haulscope.operators.joins import attach
-from haulscope.operators.summaries import no_rows, null_values, union_all
+from haulscope.operators.summaries import null_values, union_all
 from haulscope.plans.dashboard.refresh import dashboard_refresh
 from haulscope.plans.storage.masters import MASTER_TABLES, publish_facts
+from haulscope.plans.upkeep.corrections import apply_corrections
 from haulscope.schema import FACT_TABLES, SOURCE_TABLES
 from haulscope.sources.catalog import Source, has_table, read_table
-from haulscope.sources.files import Location
+from haulscope.sources.layouts import NO_MONTH, MonthlyTable, partition_of
 from haulscope.sources.published import Manifest, Output, Table
 
-OWN_DAYS = {"customer_orders": "order_date", "shipments": "shipment_date"}
 FIRST_DAY, LAST_DAY = date(2024, 2, 10), date(2024, 11, 20)
 
 
@@ -38,20 +38,36 @@ def store_facts_by_month(
 
     The two days affect only the report: ``rows_in_range`` is what a read between them gives.
     """
-    shipments = read_table(spark, source, "shipments")
-    shipment_days = shipments.select("shipment_id", F.col("shipment_date").alias("day"))
+    output = Output(spark, output_dir)
+    _store(output, source)
+    return union_all(_measured(output, name, first_day, last_day) for name in FACT_TABLES)
+
 
-    def draft(name: str, table: Table) -> Manifest:
-        rows = read_table(spark, source, name)
-        if name in OWN_DAYS:
-            dated = rows.withColumn("day", F.col(OWN_DAYS[name]))
-        else:
-            dated = attach(rows, shipment_days, "shipment_id", "left")
-        return table.draft(dated.withColumn("month", month_of("day")), _write, by_month=True)
+def correct_facts_by_month(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the shipment corrections to the facts stored by month, writing only the months due.
 
+    The first run stores the source's facts; later ones read only its ``shipment_corrections``. A
+    shipment that gets another date takes its links, items and scans along, and a new one takes
+    those that waited for it under the null month. The report has each stored month's rows, first
+    and last day, and whether this run has ``rewritten`` it.
+    """
     output = Output(spark, output_dir)
-    publish_facts(output, source, draft)
-    return union_all(_measured(output, name, first_day, last_day) for name in FACT_TABLES)
+    if not all(output.table(name).notes.get("by_month") for name in FACT_TABLES):
+        _store(output, source)
+    before = {name: set(output.table(name).folders()) for name in FACT_TABLES}
+    apply_corrections(output, output.path, read_table(spark, source, "shipment_corrections"))
+
+    def report(name: str) -> DataFrame:
+        table = output.table(name)
+        written = [partition_of(folder) for folder in set(table.folders()) - before[name]]
+        is_written = F.coalesce(F.col("month").cast("string"), F.lit(NO_MONTH)).isin(written)
+        figures = [F.count("*").alias("row_count"), F.min("day").alias("first_day")]
+        months = table.read().groupBy("month").agg(*figures, F.max("day").alias("last_day"))
+        return months.select(F.lit(name).alias("table_name"), "*", is_written.alias("rewritten"))
+
+    return union_all(map(report, FACT_TABLES))
 
 
 def facts_between(spark: SparkSession, store: str, first_day: date, last_day: date) -> Source:
@@ -85,10 +101,15 @@ def dashboard_between(
     return dashboard_refresh(spark, facts_between(spark, source, first_day, last_day), output_dir)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    """Large months are shared by several tasks. In order of day, a part of a month is cheap too."""
-    in_order = rows.hint("rebalance", "month").sortWithinPartitions("month", "day", rows.columns[0])
-    in_order.write.parquet(path, partitionBy="month")
+def _store(output: Output, source: Source) -> None:
+    facts = {name: read_table(output.spark, source, name) for name in FACT_TABLES}
+    dating = uuid4().hex
+
+    def draft(name: str) -> Manifest:
+        table = MonthlyTable(output, name)
+        return table.draft(table.dealt(facts[name], facts["shipments"]), dating)
+
+    publish_facts(output, source, draft)
 
 
 def _source(spark: SparkSession, store: str, chosen: Callable[[Table], DataFrame]) -> Source:
@@ -102,14 +123,10 @@ def _source(spark: SparkSession, store: str, chosen: Callable[[Table], DataFrame
 
 
 def _between(table: Table, first_day: date, last_day: date) -> DataFrame:
-    (root,) = table.folders()
-    months = Location(table.spark, root).names_descending("month=????-??-01")
-    first, last = f"month={first_day.replace(day=1)}", f"month={last_day}"
-    folders = [f"{root}/{month}" for month in months if first <= month <= last]
-    if not folders:
-        return no_rows(table.spark, table.schema)
-    rows = table.spark.read.schema(table.schema).option("basePath", root).parquet(*folders)
-    return rows.where(F.col("day").between(first_day.isoformat(), last_day.isoformat()))
+    months = map(partition_of, table.folders())
+    first, last = first_day.replace(day=1).isoformat(), last_day.isoformat()
+    rows = table.read([month for month in months if first <= month <= last])
+    return rows.where(F.col("day").between(first_day.isoformat(), last))
 
 
 def _measured(output: Output, name: str, first_day: date, last_day: date) -> DataFrame:

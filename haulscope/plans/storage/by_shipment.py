@@ -21,6 +21,7 @@ from haulscope.schema import FACT_TABLES, SHIPMENT_DETAILS
 from haulscope.session import concurrently, stored_bytes
 from haulscope.sources.buckets import Buckets
 from haulscope.sources.catalog import Source, read_table
+from haulscope.sources.layouts import BucketedTable
 from haulscope.sources.published import Manifest, Output, Table
 
 KEY = "shipment_id"
@@ -41,13 +42,13 @@ def store_and_trace_orders(
     the number of ``buckets`` follows the size of the largest table. See :func:`trace_orders`.
     """
     facts = {name: read_table(spark, source, name) for name in FACT_TABLES}
-    count = buckets or _bucket_count(facts)
+    output, count = Output(spark, output_dir), buckets or _bucket_count(facts)
 
-    def draft(name: str, table: Table) -> Manifest:
+    def draft(name: str) -> Manifest:
         layout = Buckets(KEY if name in BY_SHIPMENT else "order_id", count)
-        return table.draft(facts[name], layout.write, buckets=layout._asdict())
+        table = BucketedTable(output, name, layout)
+        return table.draft(table.dealt(facts[name]))
 
-    output = Output(spark, output_dir)
     publish_facts(output, source, draft)
     return trace_orders(spark, output.path)
 

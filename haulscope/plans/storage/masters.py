@@ -7,12 +7,12 @@ from collections.abc import Callable
 from haulscope.schema import FACT_TABLES, SOURCE_TABLES
 from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, has_table, read_table
-from haulscope.sources.published import Manifest, Output, Table
+from haulscope.sources.published import Manifest, Output
 
 MASTER_TABLES = tuple(name for name in SOURCE_TABLES if name not in FACT_TABLES)
 
 
-def publish_facts(output: Output, source: Source, draft: Callable[[str, Table], Manifest]) -> None:
+def publish_facts(output: Output, source: Source, draft: Callable[[str], Manifest]) -> None:
     """Replace the five fact tables, and copy beside them those of the other four that there are.
 
     Nothing is committed until all is written, so a stop before that leaves every previous table.
@@ -24,7 +24,7 @@ def publish_facts(output: Output, source: Source, draft: Callable[[str, Table],
 
     def write(name: str) -> Manifest:
         if name in FACT_TABLES:
-            return draft(name, tables[name])
+            return draft(name)
         return tables[name].draft(read_table(spark, source, name))
 
     for name, manifest in zip(names, concurrently(spark, write, names)):

@@ -36,6 +36,7 @@ from haulscope.sources.csv_records import (
     split_lines,
 )
 from haulscope.sources.csv_spans import MAX_RECORD_LINES
+from haulscope.sources.layouts import replace_tables
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
@@ -148,7 +149,7 @@ def load_csv_table(
         table_name: extract.rows_of(table),
         f"{table_name}_{QUARANTINE}": extract.rejected,
     }
-    return Output(spark, output_dir).publish_all(tables)[table_name]
+    return replace_tables(Output(spark, output_dir), tables)[table_name]
 
 
 def extract_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -206,7 +207,7 @@ def check_extract(
 def _publish_tables(extract: Extract, output: Output) -> tuple[dict[str, DataFrame], DataFrame]:
     """The nine tables and the quarantine, as written."""
     tables = {name: extract.rows_of(table) for name, table in SOURCE_TABLES.items()}
-    written = output.publish_all({QUARANTINE: extract.rejected, **tables})
+    written = replace_tables(output, {QUARANTINE: extract.rejected, **tables})
     return written, written.pop(QUARANTINE)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.text import ascii_upper
 from haulscope.operators.joins import attach
 from haulscope.sources.catalog import Source, read_table, read_tables
+from haulscope.sources.layouts import replace_tables
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ def merge_duplicate_skus(
 
     # The catalogue goes last, so that a stop in between leaves no row pointing to nothing.
     output = Output(spark, output_dir)
-    output.publish_all({"shipment_items": repointed(items), "inventory": repointed(inventory)})
+    replace_tables(output, {"shipment_items": repointed(items), "inventory": repointed(inventory)})
     output.publish("products", products.join(merges, "product_id", "left_anti"))
 
     report = merges

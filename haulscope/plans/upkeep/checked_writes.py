@@ -18,10 +18,12 @@ from haulscope.sources.integrity import (
     MAX_LENGTH,
     REQUIRED,
     UNIQUE,
+    append_if_sound,
     broken_rules,
     replace_if_sound,
     row_rules,
 )
+from haulscope.sources.layouts import MonthlyTable, laid_out, upsert_rows
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
@@ -42,17 +44,28 @@ def write_checked_table(
     ``replace`` makes them the whole table, ``insert`` adds them, and ``upsert`` lets them take the
     place of stored rows with their keys. If the result had a repeated key, a null in a required
     column or an overlong text, ``IntegrityError`` is raised and the table stays as it was.
+
+    The table keeps its buckets or months. An insert into a published table writes only the new
+    rows, and an upsert into one stored by month only their months.
     """
     if mode not in MODES:
         raise ValueError(f"The mode is one of {', '.join(MODES)}, not {mode}")
     schema = SOURCE_TABLES[table_name]
     rows = read_table(spark, source, table_name).to(schema.struct)
-    if mode != "replace" and has_table(spark, output_dir, table_name):
+    table = laid_out(Output(spark, output_dir), table_name)
+    if mode == "replace" or not has_table(spark, output_dir, table_name):
+        replace_if_sound(table, rows, schema)
+    elif mode == "insert" and table.exists():
+        append_if_sound(table, rows, schema)
+    elif isinstance(table, MonthlyTable):
+        sound = replace_if_sound(Output(spark, None).table(table_name), rows, schema)
+        table.upsert(sound, schema.key)
+    else:
         kept = read_table(spark, output_dir, table_name)
         if mode == "upsert":
             kept = kept.join(rows.select(schema.key).distinct(), schema.key, "left_anti")
-        rows = kept.unionByName(rows)
-    return replace_if_sound(Output(spark, output_dir).table(table_name), rows, schema)
+        replace_if_sound(table, kept.unionByName(rows), schema)
+    return read_table(spark, output_dir, table_name)
 
 
 def commit_checked_batches(
@@ -83,8 +96,7 @@ def commit_checked_batches(
     quarantine.replace(refused)
 
     newest = last_per_key(accepted, ["shipment_id"], ["batch_id"]).select(*SHIPMENTS.columns)
-    untouched = shipments.join(newest, "shipment_id", "left_anti")
-    output.publish("shipments", untouched.unionByName(newest))
+    upsert_rows(output, source, "shipments", newest)
     return output.publish("batch_report", report)
 
 

@@ -12,8 +12,9 @@ from haulscope.operators.latest import last_per_key
 from haulscope.operators.summaries import union_all
 from haulscope.plans.dashboard.cost import monthly_cost
 from haulscope.schema import SHIPMENTS
-from haulscope.sources.catalog import Source, read_tables
+from haulscope.sources.catalog import Source, read_table, read_tables
 from haulscope.sources.integrity import replace_if_sound
+from haulscope.sources.layouts import upsert_rows
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
@@ -38,8 +39,14 @@ def upsert_shipment_corrections(
     If a correction to be applied has a null required value or an overlong text, ``IntegrityError``
     is raised and both tables stay as they were.
     """
-    shipments, feed = read_tables(spark, source, "shipments", "shipment_corrections")
-    output = Output(spark, output_dir)
+    feed = read_table(spark, source, "shipment_corrections")
+    return apply_corrections(Output(spark, output_dir), source, feed)
+
+
+def apply_corrections(output: Output, source: Source, feed: DataFrame) -> DataFrame:
+    """:func:`upsert_shipment_corrections` for a feed that does not lie beside the shipments."""
+    spark = output.spark
+    shipments = read_table(spark, source, "shipments")
     folders = {output.path} if isinstance(source, Mapping) else {output.path, source}
     earlier = [Output(spark, folder).table(APPLIED) for folder in folders]
     corrections = union_all([feed, *(table.read() for table in earlier if table.exists())])
@@ -47,10 +54,9 @@ def upsert_shipment_corrections(
     applied = replace_if_sound(output.table(APPLIED), newest, SHIPMENTS, has_unique_keys=True)
 
     changed = materialize(_changed_rows(shipments, applied))
+    upsert_rows(output, source, "shipments", changed.drop("outcome"))
     untouched = shipments.join(changed, "shipment_id", "left_anti")
-    merged = untouched.withColumn("outcome", F.lit("unchanged")).unionByName(changed)
-    output.publish("shipments", merged.drop("outcome"))
-    return merged
+    return untouched.withColumn("outcome", F.lit("unchanged")).unionByName(changed)
 
 
 def _changed_rows(shipments: DataFrame, newest: DataFrame) -> DataFrame:

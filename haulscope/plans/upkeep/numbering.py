@@ -10,6 +10,7 @@ from haulscope.operators.ordering import number_rows, rank_in_group
 from haulscope.operators.skew import hot_keys
 from haulscope.session import concurrently
 from haulscope.sources.catalog import Source, read_table, read_tables
+from haulscope.sources.layouts import laid_out
 from haulscope.sources.published import Output
 
 
@@ -23,10 +24,8 @@ def renumber_events(
     events = read_table(spark, source, "delivery_events")
     order = ["shipment_id", F.asc_nulls_last("event_timestamp"), "event_id"]
     numbered = number_rows(events, order).rows.withColumnRenamed("position", "new_event_id")
-    Output(spark, output_dir).publish(
-        "delivery_events",
-        numbered.withColumn("event_id", F.col("new_event_id")).drop("new_event_id"),
-    )
+    renumbered = numbered.withColumn("event_id", F.col("new_event_id")).drop("new_event_id")
+    laid_out(Output(spark, output_dir), "delivery_events").replace(renumbered)
     ids = numbered.select("event_id", "shipment_id", "new_event_id")
     steps = rank_in_group(ids, "shipment_id", ["new_event_id"], hot_keys(events, "shipment_id"))
     return steps.select(*ids.columns, F.col("group_rank").alias("step_no"))

@@ -12,6 +12,7 @@ from haulscope.plans.items import item_weights
 from haulscope.plans.routes import route_is_known, with_route
 from haulscope.schema import SHIPMENTS, SHIPMENT_STATUSES
 from haulscope.sources.catalog import Source, read_tables
+from haulscope.sources.layouts import laid_out
 from haulscope.sources.published import Output
 from haulscope.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def backfill_shipment_weights(
     weights = item_weights(items, products, "left").withColumn("total_weight", weight)
     before = shipments.withColumnRenamed("total_weight", "old_weight")
     reweighed = materialize(before.join(weights.drop("item_weight"), "shipment_id", "left"))
-    Output(spark, output_dir).publish("shipments", reweighed.select(*SHIPMENTS.columns))
+    laid_out(Output(spark, output_dir), "shipments").replace(reweighed.select(*SHIPMENTS.columns))
     return reweighed.select("shipment_id", "old_weight", "total_weight")
 
 
@@ -81,7 +82,7 @@ def merge_tracking_status(
         .withColumns({name: F.coalesce(f"new.{name}", name) for name in changed})
         .drop("new")
     )
-    Output(spark, output_dir).publish("shipments", merged)
+    laid_out(Output(spark, output_dir), "shipments").replace(merged)
     return updates
 
 

@@ -26,22 +26,27 @@ class Buckets(NamedTuple):
     column: str
     count: int
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """A bucket is one file, unless a hot key makes it so large that several tasks share it."""
-        spark = rows.sparkSession
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """A bucket goes to one task, unless a hot key makes it so large that several share it."""
         bucket = F.pmod(F.hash(self.column), self.count)
-        dealt = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+
+    def write(self, dealt: DataFrame, path: str) -> None:
+        spark = dealt.sparkSession
         writer = dealt.write.bucketBy(self.count, self.column).sortBy(self.column)
         with _passing_entry(spark) as name:
             writer.saveAsTable(name, "parquet", path=_absolute(spark, path))
 
-    def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-        location = _absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    def read(self, spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
+        """Sibling folders as one table. A table has one location, so a pattern names them all."""
+        parents, _, names = zip(*(folder.rpartition("/") for folder in folders))
+        pattern = names[0] if len(names) == 1 else f"{{{','.join(names)}}}"
+        parent = _absolute(spark, parents[0]).replace("\\", "\\\\").replace("'", "\\'")
         with _passing_entry(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
                 f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.count} BUCKETS "
-                f"LOCATION '{location}'"
+                f"LOCATION '{parent}/{pattern}'"
             )
             return spark.table(name)
 

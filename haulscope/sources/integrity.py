@@ -6,7 +6,8 @@ new files, and the files are committed only if there are none.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.logistics import is_true
 from haulscope.schema import TableSchema
 from haulscope.sources.files import Location
-from haulscope.sources.published import Table
+from haulscope.sources.published import Manifest, Table
 
 # The kinds of rule. A rule is named by its kind and its column, as in ``required:shipment_date``.
 REQUIRED, MAX_LENGTH, UNIQUE = "required", "max_length", "unique"
@@ -64,17 +65,44 @@ def replace_if_sound(
     No metric of single rows can show that a key repeats. Unless the caller's plan ensures that it
     ``has_unique_keys``, that one column is therefore read back from the new files.
     """
-    gate = Gate(rows, schema)
+    table.commit(_sound_draft(table, rows, schema, None if has_unique_keys else lambda keys: keys))
+    return table.read().select(*rows.columns)
+
+
+def append_if_sound(table: Table, rows: DataFrame, schema: TableSchema) -> None:
+    """Add ``rows`` to a table, or raise :class:`IntegrityError` and leave it as it was.
+
+    Only the new rows are written. Of the stored ones only the key is read, and only within the span
+    of the new keys, so that new ids let the scan skip nearly all the table.
+    """
+    stored = table.read().select(schema.key)
+
+    def with_taken_keys(keys: DataFrame) -> DataFrame:
+        span = keys.agg(F.min(schema.key), F.max(schema.key)).first()
+        return keys.union(stored.where(F.col(schema.key).between(*span)).intersect(keys))
+
+    table.append(replace(_sound_draft(table, rows, schema, with_taken_keys), notes=table.notes))
+
+
+def _sound_draft(
+    table: Table,
+    rows: DataFrame,
+    schema: TableSchema,
+    rival_keys: Callable[[DataFrame], DataFrame] | None,
+) -> Manifest:
+    """``rival_keys`` turns the written keys into all those that must differ from each other."""
+    gate = Gate(table.dealt(rows), schema)
     draft = table.draft(gate.rows)
-    (folder,) = (f"{table.path}/{name}" for name in draft.folders.values())
+    # All files of a draft lie below one new folder; without rows, a partitioned draft lists none.
+    folders = {f"{table.path}/{name.partition('/')[0]}" for name in draft.folders.values()}
     violations = gate.violations()
-    if not has_unique_keys:
-        keys = table.spark.read.schema(rows.schema).parquet(folder).select(schema.key).dropna()
-        shared = keys.groupBy(schema.key).count().where("count > 1")
+    if folders and rival_keys:
+        keys = table.spark.read.schema(rows.schema).parquet(*folders).select(schema.key).dropna()
+        shared = rival_keys(keys).groupBy(schema.key).count().where("count > 1")
         if repeated := shared.agg(F.sum("count")).first()[0]:
             violations[f"{UNIQUE}:{schema.key}"] = repeated
     if violations:
-        Location(table.spark, folder).remove()
+        for folder in folders:
+            Location(table.spark, folder).remove()
         raise IntegrityError(schema.name, violations)
-    table.commit(draft)
-    return table.read()
+    return draft

@@ -88,7 +88,7 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
-    def folders(self, partitions: Collection[int] | None = None) -> list[str]:
+    def folders(self, partitions: Collection[int | str] | None = None) -> list[str]:
         """The folders that hold this version's files, or those of some of its partitions."""
         wanted = set(map(str, partitions or ()))
         return [
@@ -103,14 +103,22 @@ class Table:
         names = Location(self.spark, self.path).names_descending("data-*")
         return sorted(f"{self.path}/{name}" for name in names if name not in in_use)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        if folders := self.folders(partitions):
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        return no_rows(self.spark, self.schema)
+    def read(self, partitions: Collection[int | str] | None = None) -> DataFrame:
+        if not (folders := self.folders(partitions)):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if self.notes.get("by_month"):
+            # Lets Spark take the months from the names of folders that different writes have made.
+            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*folders)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows as the writing tasks must get them, which matters only for some layouts."""
+        return rows
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the written files."""
-        self.commit(self.draft(rows, **notes))
+        self.commit(self.draft(self.dealt(rows), **notes))
         return self.read()
 
     def draft(
@@ -136,10 +144,14 @@ class Table:
 
     def append_partitions(self, rows: DataFrame, partition: Column, **notes) -> None:
         """Add ``rows`` to their numbered partitions, without reading or writing any earlier row."""
-        folders = dict(self._manifest.folders) if self._manifest else {}
-        for name, folder in self._write_partitions(rows, partition).items():
-            folders[f"{name}+{self._last_version + 1}"] = folder
-        self.commit(Manifest(rows.schema.jsonValue(), folders, notes))
+        folders = self._write_partitions(rows, partition)
+        self.append(Manifest(rows.schema.jsonValue(), folders, notes))
+
+    def append(self, draft: Manifest) -> None:
+        """Commit written rows in addition to the earlier ones."""
+        earlier = self._manifest.folders if self._manifest else {}
+        added = {f"{name}+{self._last_version + 1}": path for name, path in draft.folders.items()}
+        self.commit(replace(draft, folders=earlier | added))
 
     def commit(self, manifest: Manifest) -> None:
         """Make a written version the one that readers see."""
