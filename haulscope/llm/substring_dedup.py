@@ -7,7 +7,9 @@ of the window. Consecutive windows with one anchor form a *stretch*.
 2. Only the stretches of shared anchors are cut out of the texts. They meet by anchor, where their
    windows are compared word for word.
 3. An anchor with very many stretches is split into groups. The windows that are the first within
-   their group then meet once more, by their SHA-256 digests, in an aggregation.
+   their group then meet once more: by a hash, and those that share it by their words.
+
+A hash thus only rules repeats out. Every removed window has been compared in full.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ from haulscope.operators.joins import attach
 WINDOW_WORDS = 50
 STRETCHES_PER_GROUP = 500
 
+_FINDINGS = (
+    "doc_id bigint, start bigint, end bigint, words binary, "
+    "undecided array<struct<hash: bigint, place: bigint, offset: int, length: int>>"
+)
 _WORD_AND_GAP = re.compile(f"[^{WHITESPACE}]+[{WHITESPACE}]*")
 
 
@@ -81,13 +87,27 @@ def _passages(texts: DataFrame, width: int, stretches_per_group: int) -> DataFra
         .repartition("anchor", "group")
         .sortWithinPartitions("anchor", "group", "doc_id")
     )
-    schema = "doc_id bigint, start bigint, end bigint, digest binary"
-    findings = store(map_row_stream(met, partial(_compare_stretches, width), schema))
+    findings = store(map_row_stream(met, partial(_compare_stretches, width), _FINDINGS))
+    settled = findings.where("undecided IS NULL").select("doc_id", "start", "end")
+    across_groups = _repeats_across_groups(findings.where("undecided IS NOT NULL"), width)
+    return _merged(settled.union(across_groups))
+
 
-    undecided = findings.where("digest IS NOT NULL")
-    later = attach(undecided, store(_in_several_documents(undecided, "digest")), "digest")
-    repeats = later.where("doc_id > first_id").select(findings.columns)
-    return _merged(findings.where("digest IS NULL").union(repeats))
+def _repeats_across_groups(stretches: DataFrame, width: int) -> DataFrame:
+    """The ``undecided`` windows that an earlier document has too.
+
+    A window's words are many times the size of its hash, so they are cut out of their stretch only
+    where another document has the same hash.
+    """
+    hashed = stretches.select("doc_id", "start", F.inline("undecided"))
+    suspects = attach(hashed, store(_in_several_documents(hashed, "hash")), "hash", "left_semi")
+    windows = suspects.join(stretches, ["doc_id", "start"]).select(
+        "doc_id", "place", "hash", F.substr("words", "offset", "length").alias("window")
+    )
+    windows = store(windows)
+    holders = windows.groupBy("hash", "window").agg(F.min("doc_id").alias("first_id"))
+    later = attach(windows, store(holders), ["hash", "window"]).where("doc_id > first_id")
+    return later.select("doc_id", "place", F.col("place") + width)
 
 
 def _shared_stretches(texts: DataFrame, width: int, stretches_per_group: int) -> DataFrame:
@@ -132,24 +152,31 @@ def _cut_slice(width: int, batch: pa.RecordBatch) -> list:
 
 
 def _compare_stretches(width: int, stretches: Iterator[tuple]) -> Iterator[tuple]:
-    """Repeated ranges of words; and with a digest, windows that another group may have earlier."""
+    """Repeated ranges of words; and stretches with windows that another group may have earlier."""
     for (_, _, groups), members in groupby(stretches, itemgetter(0, 1, 2)):
         first_holders: dict[bytes, int] = {}
         for *_, doc_id, first, text in members:
             if first_holders.setdefault(text, doc_id) < doc_id:
-                yield doc_id, first, first + text.count(b" ") + 1, None
+                yield doc_id, first, first + text.count(b" ") + 1, None, None
                 continue
             offsets = list(accumulate((len(word) + 1 for word in text.split(b" ")), initial=0))
             windows = [text[start : end - 1] for start, end in zip(offsets, offsets[width:])]
-            repeated = []
+            repeated, undecided = [], []
             for place, window in enumerate(windows, first):
                 if first_holders.setdefault(window, doc_id) < doc_id:
                     repeated.append(place)
                 elif groups > 1:
-                    yield doc_id, place, place + width, digest(window)
+                    offset = offsets[place - first] + 1
+                    undecided.append((_hash(window), place, offset, len(window)))
             # All windows of a stretch overlap, so the repeated ones cover one range.
             if repeated:
-                yield doc_id, repeated[0], repeated[-1] + width, None
+                yield doc_id, repeated[0], repeated[-1] + width, None, None
+            if undecided:
+                yield doc_id, first, None, text, undecided
+
+
+def _hash(window: bytes) -> int:
+    return int.from_bytes(digest(window)[:8], "little", signed=True)
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

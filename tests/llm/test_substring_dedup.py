@@ -5,11 +5,16 @@ import pytest
 
 from haulscope.llm.queries import repeated_passage_removal
 from haulscope.llm.recompression import window_anchors
-from haulscope.llm.substring_dedup import remove_repeated_passages, repeated_passages
+from haulscope.llm.substring_dedup import (
+    _FINDINGS,
+    _repeats_across_groups,
+    remove_repeated_passages,
+    repeated_passages,
+)
 from haulscope.llm.words import VERBATIM, Words
 from tests.llm.brute_force import sha256, without_repeats
 from tests.llm.corpora import documents_of, prose
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def patchwork(random: Random, vocabulary: int, n_texts: int) -> list[str]:
@@ -60,6 +65,13 @@ def test_split_anchors_lose_no_repeat(cluster_like):
     ]
 
 
+def test_windows_of_different_groups_are_not_taken_for_equal_by_their_hash(spark):
+    texts = {1: "é a b", 2: "é a c", 3: "ö a b", 4: "ö a c", 5: "ö a d"}
+    rows = [(n, 10, None, text.encode(), [(7, 11, 4, 3)]) for n, text in texts.items()]
+    repeats = _repeats_across_groups(frame(spark, _FINDINGS, rows), width=2)
+    assert sorted(tuples(repeats)) == [(3, 11, 13), (4, 11, 13)]
+
+
 def test_the_rest_keeps_its_spacing_and_repeats_within_a_text_stay(spark):
     texts = {1: "a b c a b c", 2: "\tx\n\na  b\nc y  z\n"}
     cleaned = remove_repeated_passages(documents_of(spark, texts), window_words=3)
