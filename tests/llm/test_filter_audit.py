@@ -16,7 +16,7 @@ from haulscope.llm.filter_audit import (
 )
 from haulscope.llm.queries import filter_order_audit
 from tests.llm.brute_force import words_of
-from tests.llm.corpora import documents_of
+from tests.llm.corpora import documents_of, write_corpus
 from tests.support import frame, stored_rows, tuples
 
 
@@ -62,6 +62,20 @@ def test_the_audit_equals_applying_the_filters_in_every_order(cluster_like, corp
     assert sorted(tuples(audit)) == filtered_one_by_one(folder, texts)
 
 
+def test_a_document_right_at_a_limit_passes(spark, tmp_path):
+    def distinct(count: int) -> str:
+        return "".join(f"w{n}\x0b" for n in range(count))
+
+    at_limit = {"A": distinct(200), "B": distinct(100) * 2, "C": "ABC" + "😀" * 96 + "É"}
+    beyond = {"A": distinct(199), "B": distinct(100) * 2 + "w0", "C": "ABC" + "😀" * 96}
+    texts = {f"{name}0": at_limit[name] for name in "ABC"}
+    texts |= {f"{name}1": beyond[name] for name in "ABC"}
+    rows = [(n, text, None, part) for n, (part, text) in enumerate(texts.items())]
+    audit = filter_order_audit(spark, write_corpus(tmp_path, documents=rows))
+    own_filter_first = audit.where("step = 1 AND left(filter_order, 1) = left(part, 1)")
+    assert set(tuples(own_filter_first, "part", "removed")) == {(p, int(p[1])) for p in texts}
+
+
 @given(st.lists(st.integers(-(2**31), 2**31 - 1), max_size=200), st.integers(1, 40))
 def test_carry_save_adders_count_every_bit_position(values, copies):
     counts = positional_popcount(np.array(values * copies, np.int32))

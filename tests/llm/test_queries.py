@@ -40,7 +40,7 @@ def test_empty_tables_give_no_rows_and_only_some_queries_need_python(spark, empt
 @pytest.mark.parametrize("query", list(filter(equivalent_sql, WITHOUT_PYTHON + WITH_PYTHON)))
 def test_query_equals_its_sql(spark, query):
     folder, connection = sample_data("sf0.001"), duckdb.connect()
-    for name in ("documents", "labels"):
+    for name in ("documents", "labels", "embeddings"):
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     assert_same_as_sql(query(spark, folder), connection, equivalent_sql(query))
 
