@@ -101,13 +101,15 @@ def _repeats_across_groups(stretches: DataFrame, width: int) -> DataFrame:
     """
     hashed = stretches.select("doc_id", "start", F.inline("undecided"))
     suspects = attach(hashed, store(_in_several_documents(hashed, "hash")), "hash", "left_semi")
-    windows = suspects.join(stretches, ["doc_id", "start"]).select(
-        "doc_id", "place", "hash", F.substr("words", "offset", "length").alias("window")
+    held = store(
+        suspects.join(stretches.hint("merge"), ["doc_id", "start"])
+        .groupBy("doc_id", F.substr("words", "offset", "length").alias("window"))
+        .agg(F.min("place").alias("first"), F.collect_list("place").alias("places"))
     )
-    windows = store(windows)
-    holders = windows.groupBy("hash", "window").agg(F.min("doc_id").alias("first_id"))
-    later = attach(windows, store(holders), ["hash", "window"]).where("doc_id > first_id")
-    return later.select("doc_id", "place", F.col("place") + width)
+    earliest = held.groupBy("window").agg(F.min(F.struct("doc_id", "first")).alias("holder"))
+    later = held.join(earliest.select("holder.*"), ["doc_id", "first"], "left_anti")
+    starts = later.select("doc_id", F.explode("places").alias("start"))
+    return starts.withColumn("end", F.col("start") + width)
 
 
 def _shared_stretches(texts: DataFrame, width: int, stretches_per_group: int) -> DataFrame:
