@@ -46,13 +46,16 @@ def fit_centroids(
 
     They start as the vectors with the lowest SHA-256 of ``<seed>:<vec_id>``, in that order. With
     fewer vectors than clusters there is one centroid per vector, and with none there is none. A
-    centroid stays where it is if no vector chooses it, or if a sum of its vectors exceeds 64 bits.
+    centroid stays where it is if no vector chooses it. Means are exact however large their sums.
     """
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = vectors.select(draw.alias("draw"), "vector").orderBy("draw")
     centroids = [row.vector for row in drawn.take(n_clusters)]
+    sum_type = _sum_type(vectors)
     for _ in range(n_rounds):
-        moved = _means(vectors, centroids)
+        moved = list(centroids)
+        for cluster, size, *totals in _cluster_sums(vectors, centroids, sum_type).collect():
+            moved[cluster] = [int(total) // size for total in totals]
         if moved == centroids:
             break
         centroids = moved
@@ -80,15 +83,22 @@ def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     )
 
 
-def _means(vectors: DataFrame, centroids: Centroids) -> Centroids:
-    moved = list(centroids)
+def _sum_type(vectors: DataFrame) -> str:
+    """The cheapest type in which no sum of components can overflow."""
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    size, lowest, highest = vectors.agg(F.count("*"), *map(F.zeroifnull, extremes)).first()
+    return "bigint" if size * max(-lowest, highest) <= LARGEST_LONG else "decimal(38,0)"
+
+
+def _cluster_sums(vectors: DataFrame, centroids: Centroids, sum_type: str) -> DataFrame:
+    """Each chosen cluster, its size, and one sum per dimension.
+
+    Spark generates code only for aggregates within ``spark.sql.codegen.maxFields``, 100 by default.
+    A plain sum of integers takes one field, where one that guards against overflow takes two.
+    """
     dimensions = range(len(centroids[0]) if centroids else 0)
-    sums = (F.expr(f"try_sum(vector[{index}])") for index in dimensions)
-    clusters = vectors.groupBy(_nearest(centroids)["cluster"]).agg(F.count("*"), *sums)
-    for cluster, size, *totals in clusters.collect():
-        if None not in totals:
-            moved[cluster] = [total // size for total in totals]
-    return moved
+    sums = (F.expr(f"sum(CAST(vector[{index}] AS {sum_type}))") for index in dimensions)
+    return vectors.groupBy(_nearest(centroids)["cluster"]).agg(F.count("*"), *sums)
 
 
 def _nearest(centroids: Centroids) -> Column:

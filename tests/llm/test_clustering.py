@@ -1,13 +1,20 @@
 import math
+import re
 from random import Random
 
 import pytest
 
-from haulscope.llm.clustering import assign_clusters, fit_centroids, integer_vectors
+from haulscope.llm.clustering import (
+    _cluster_sums,
+    _sum_type,
+    assign_clusters,
+    fit_centroids,
+    integer_vectors,
+)
 from haulscope.llm.queries import embedding_clusters
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import write_corpus
-from tests.support import frame, stored_rows, tuples
+from tests.support import frame, plan_of, stored_rows, tuples
 
 
 def plain_clusters(folder: str) -> list[tuple]:
@@ -67,3 +74,16 @@ def test_figures_beyond_64_bits_are_null_and_stop_nothing(spark):
         (3, 0, None, None, None),
         (4, 0, None, None, None),
     ]
+
+
+def test_means_are_exact_where_their_sums_exceed_64_bits(spark):
+    points = [[2**62 + n * n, -(2**63) + n * n] for n in range(4)]
+    vectors = frame(spark, "vec_id long, vector array<long>", list(enumerate(points)))
+    assert fit_centroids(vectors, n_clusters=1) == [[sum(column) // 4 for column in zip(*points)]]
+
+
+def test_the_column_sums_run_as_generated_code_on_both_sides_of_the_shuffle(spark):
+    vectors = frame(spark, "vec_id long, vector array<long>", [(n, [n] * 64) for n in range(5)])
+    sums = _cluster_sums(vectors, [[0] * 64, [3] * 64], _sum_type(vectors))
+    assert sorted(row[:3] for row in sums.collect()) == [(0, 2, 1), (1, 3, 9)]
+    assert len(re.findall(r"\* HashAggregate", plan_of(sums))) == 2
