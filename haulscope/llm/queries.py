@@ -27,7 +27,8 @@ from haulscope.llm.personal_data_rules import KINDS
 from haulscope.llm.sharding import SlotMaps, measured_records, place_records, rebalance
 from haulscope.llm.steps import store
 from haulscope.llm.substring_dedup import remove_repeated_passages
-from haulscope.llm.token_counts import apply_patches, pattern_patches, token_trees
+from haulscope.llm.token_counts import apply_patches, pattern_patches
+from haulscope.llm.token_ledger import TokenLedger
 from haulscope.llm.toxicity import MAX_EXAMPLES, model_from_labels, score_severity
 from haulscope.llm.url_filter import Rule, judge_urls
 from haulscope.sources.scratch import scratch_path
@@ -46,11 +47,21 @@ URL_RULES = (
 )
 
 
-def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's tokens before and after the clean-up, which encodes only what it touches."""
+def token_counts(
+    spark: SparkSession,
+    folder: str,
+    tokenizer_dir: str | None = None,
+    ledger_dir: str | None = None,
+) -> DataFrame:
+    """Each document's tokens before and after the clean-up, which encodes only what it touches.
+
+    The trees are kept in ``ledger_dir``, where a later run finds those of unchanged texts.
+    """
     documents = read_corpus_table(spark, folder, "documents")
     tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
-    trees = store(token_trees(documents, tokenizer))
+    ledger = TokenLedger(spark, ledger_dir or scratch_path(spark, "token-trees"), tokenizer)
+    ledger.refresh(documents)
+    trees = ledger.trees()
     edited = apply_patches(trees, store(pattern_patches(documents, CLEAN_UP)), tokenizer)
     changes = edited.select(
         "doc_id", F.col("n_tokens").alias("after"), "n_edits", "n_chars_encoded"
