@@ -108,6 +108,7 @@ from haulscope.plans.storage.by_shipment import (
     trace_orders,
 )
 from haulscope.plans.storage.compaction import compact_table
+from haulscope.plans.storage.peak_days import review_peak_days
 from haulscope.plans.synthesis.dataset import generate_test_dataset
 from haulscope.plans.synthesis.skew import redraw_order_skew
 from haulscope.plans.transfer.csv_export import (
@@ -244,6 +245,7 @@ __all__ = [
     "renumber_events",
     "reorder_list",
     "restore_tables_from_csv",
+    "review_peak_days",
     "run_sql_statements",
     "sampled_quality_rates",
     "schema_constraint_audit",

@@ -7,7 +7,7 @@ whole shipments. The rows of unknown shipments have no day, and lie under a null
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from uuid import uuid4
 
@@ -54,7 +54,7 @@ def correct_facts_by_month(
     and last day, and whether this run has ``rewritten`` it.
     """
     output = Output(spark, output_dir)
-    if not all(output.table(name).notes.get("by_month") for name in FACT_TABLES):
+    if not _is_by_month(output):
         _store(output, source)
     before = {name: set(output.table(name).folders()) for name in FACT_TABLES}
     apply_corrections(output, output.path, read_table(spark, source, "shipment_corrections"))
@@ -83,10 +83,24 @@ def facts_on_days(spark: SparkSession, store: str, days: DataFrame) -> Source:
 
     Spark works out their months while the query runs, and reads only those.
     """
+    return _source(spark, store, lambda table: on_days(table, days))
+
+
+def on_days(table: Table, days: DataFrame) -> DataFrame:
+    """The rows of the ``days`` in one table stored by month, with their ``day`` and ``month``."""
     # Spark prunes by a table only if that is filtered. The calendar bounds the broadcast.
     wanted = days.toDF("day").where(F.col("day").between(f"{date.min}", f"{date.max}")).distinct()
     wanted = F.broadcast(wanted.withColumn("month", month_of("day")))
-    return _source(spark, store, lambda table: table.read().join(wanted, ["month", "day"], "semi"))
+    return table.read().join(wanted, ["month", "day"], "semi")
+
+
+def monthly_store(spark: SparkSession, source: Source, output_dir: str | None = None) -> Output:
+    """The source itself if it is stored by month, and else a new such copy in ``output_dir``."""
+    if not isinstance(source, Mapping) and _is_by_month(stored := Output(spark, source)):
+        return stored
+    output = Output(spark, output_dir)
+    _store(output, source)
+    return output
 
 
 def dashboard_between(
@@ -101,6 +115,10 @@ def dashboard_between(
     return dashboard_refresh(spark, facts_between(spark, source, first_day, last_day), output_dir)
 
 
+def _is_by_month(output: Output) -> bool:
+    return all(output.table(name).notes.get("by_month") for name in FACT_TABLES)
+
+
 def _store(output: Output, source: Source) -> None:
     facts = {name: read_table(output.spark, source, name) for name in FACT_TABLES}
     dating = uuid4().hex

@@ -19,7 +19,9 @@ from tests.support import (
     duckdb_over,
     largest_task_share,
     plan_of,
+    records,
     stored_rows,
+    tuples,
 )
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -123,6 +125,38 @@ def test_days_that_a_query_finds_prune_the_months_while_it_runs(spark, awkward,
     assert bag(items) == bag(rows_by_day(awkward, "shipment_items", wanted.__contains__)) != {}
 
 
+def test_peak_days_count_whole_shipments_and_read_only_their_months(spark, source, out):
+    days = ["2024-01-31"] * 2 + ["2024-03-01"] * 2 + ["2024-01-30"]
+    folder = source(
+        shipments=[{"shipment_date": day} for day in days],
+        customer_orders=[{"order_date": day} for day in days[1:]],
+        order_shipments=records("order_id shipment_id", (7, 1), (7, 1), (7, 2), (8, 2), (9, 3)),
+        shipment_items=records(
+            "shipment_id quantity condition_on_arrival",
+            *[(1, 5, None), (2, 3, "missing"), (2, -9, "damaged")],
+            *[(3, 50, "good"), (5, 70, "good")],
+        ),
+        delivery_events=records(
+            "shipment_id event_type delay_reason event_timestamp",
+            *[(1, "failed", "weather", "2024-03-01 10:00:00")] * 2,
+            *[(shipment_id, "picked", None, None) for shipment_id in (2, 3, 99)],
+        ),
+    )
+    assert tuples(jobs.review_peak_days(spark, folder, out, top=2)) == [
+        (date(2024, 1, 31), 2, 1, 2, 8, 3, 2, 1, 1),
+        (date(2024, 3, 1), 2, 2, 1, 50, 0, 1, 0, 0),
+    ]
+
+    with using_settings(spark, FIXED_PLANS | NO_BROADCASTS):
+        busiest = jobs.review_peak_days(spark, out, top=1)
+        assert [row.day for row in busiest.collect()] == [date(2024, 1, 31)]
+    leaves = busiest._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(index).metrics() for index in range(leaves.size())]
+    months = [of.apply("numPartitions").value() for of in metrics if of.contains("numPartitions")]
+    assert months == [1, 1, 1, 1]
+    assert any(f"{out}/shipment_items/" in file for file in busiest.inputFiles())
+
+
 def test_a_folder_that_is_not_stored_by_month_is_refused(spark, by_shipment):
     with pytest.raises(ValueError, match="not stored by month"):
         jobs.dashboard_between(spark, by_shipment, first_day=date.min, last_day=date.max)
