@@ -177,9 +177,9 @@ def check_extract(
     """For each primary key the first good line, and every other line once with its reason.
 
     One aggregation over all tables finds the winners, the bad lines and the contested keys. Only
-    the lines of those keys, usually few, are checked again to name the losers.
+    tables with such keys are read again, and only those keys' lines checked, to name the losers.
     """
-    split = split_lines(lines, materialize(file_layouts(lines, tables)), tables)
+    layouts = materialize(file_layouts(lines, tables))
     is_bad, place = F.col("reason").isNotNull(), F.struct(*LINE_ORDER)
     contents = F.struct(
         *LINE_ORDER,
@@ -188,20 +188,26 @@ def check_extract(
         F.when(~is_bad, F.col("cells")).alias("cells"),
     )
     firsts = materialize(
-        check_lines(split, tables, load_time, fractions)
+        check_lines(split_lines(lines, layouts, tables), tables, load_time, fractions)
         .groupBy("key", "table_name", F.when(is_bad, place))
         .agg(F.min(contents).alias("first"), F.max(place).alias("last"))
         .select("key", "first.*", "last", "table_name"),
         partition_by="table_name",
     )
-    contested = firsts.where(place != F.col("last")).select("key", "table_name", place.alias("won"))
-    rivals = attach(split, materialize(contested), ["key", "table_name"])
+    faulty = firsts.where(is_bad).select(*REJECT_COLUMNS)
+    contested = materialize(
+        firsts.where(place != F.col("last")).select("key", "table_name", place.alias("won"))
+    )
+    names = contested.agg(F.collect_set("table_name")).first()[0]
+    if not (disputed := [table for table in tables if table.name in names]):
+        return Extract(firsts, faulty)
+    rivals = attach(split_lines(lines, layouts, disputed), contested, ["key", "table_name"])
     losers = (
-        check_lines(rivals.where(place > F.col("won")), tables, load_time, fractions)
+        check_lines(rivals.where(place > F.col("won")), disputed, load_time, fractions)
         .fillna({"reason": "duplicate_key"})
         .select(*REJECT_COLUMNS)
     )
-    return Extract(firsts, firsts.where(is_bad).select(*REJECT_COLUMNS).union(losers).distinct())
+    return Extract(firsts, faulty.union(losers).distinct())
 
 
 def _publish_tables(extract: Extract, output: Output) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -6,6 +7,7 @@ import pytest
 
 from haulscope import jobs
 from haulscope.equivalent_sql import equivalent_sql
+from haulscope.plans.transfer.csv_load import check_extract, extract_lines
 from haulscope.schema import BIGINT, DATE, FLAG, INT, SOURCE_TABLES, TIME
 from haulscope.session import using_settings
 from haulscope.sources.csv_files import read_csv_folder
@@ -16,6 +18,7 @@ from tests.support import (
     bag,
     csv_file,
     duckdb_over,
+    plan_of,
     published,
     stopping_at,
     stored_rows,
@@ -139,6 +142,21 @@ def test_the_first_reason_that_applies_is_given(spark, source):
     ]
 
 
+@pytest.mark.parametrize(("second_key", "losers"), [(2, []), (1, [(1, 3, "duplicate_key")])])
+def test_only_tables_with_a_contested_key_are_read_again(spark, source, second_key, losers):
+    stock, links = "inventory_id,warehouse_id,product_id", "order_shipment_id,order_id,shipment_id"
+    lines = csv_file(1, "inventory", stock, "1,1,1", f"{second_key},1,1")
+    lines += csv_file(2, "order_shipments", links, "1,1,1", "1,x,1")
+    rejected = check_extract(
+        extract_lines(spark, source(csv_lines=lines + lines)), SOURCE_TABLES.values()
+    ).rejected
+    found = sorted(tuples(rejected, "file_id", "line_no", "reason"))
+    assert found == [*losers, (2, 3, "bad_value")]
+    scans = re.findall(r"csv_lines.parquet\]\nPushedFilters: (.*)", plan_of(rejected))
+    assert bool(scans) == bool(losers)
+    assert all("EqualTo(table_name,inventory)" in filters for filters in scans)
+
+
 def test_integers_are_repaired_but_text_is_not(spark, source):
     header = "supplierID,product_id,sku,product_name,product_category,unitCost"
     lines = csv_file(1, "products", header, '181.0,-4.0,3.0,"Drill v2.0, 12""",tools,-2.675')
