@@ -24,6 +24,7 @@ from haulscope.operators.summaries import (
 )
 from haulscope.plans.quality.validation import validate_quality_checks
 from haulscope.schema import SOURCE_TABLES, TableSchema
+from haulscope.session import small_tasks
 from haulscope.sources.catalog import Source, has_table, read_table
 from haulscope.sources.csv_files import read_csv_folder
 from haulscope.sources.csv_records import (
@@ -33,14 +34,18 @@ from haulscope.sources.csv_records import (
     count_lines,
     file_layouts,
     good_lines,
+    is_header,
     split_lines,
 )
 from haulscope.sources.csv_spans import MAX_RECORD_LINES
 from haulscope.sources.layouts import replace_tables
 from haulscope.sources.published import Output
-from haulscope.sources.scratch import materialize
+from haulscope.sources.scratch import materialize, materialize_packed
 
 QUARANTINE = "rejected_lines"
+KEYS_PER_TASK = 1_000_000
+
+_ROW_KEY = ["key", "table_name"]
 
 
 def load_csv_full_refresh(
@@ -79,7 +84,7 @@ def restore_tables_from_csv(
     record. A record of more than ``max_record_lines`` lines counts as cut off there.
     """
     output = Output(spark, output_dir)
-    records = materialize(read_csv_folder(spark, source, max_record_lines))
+    records = read_csv_folder(spark, source, max_record_lines)
     extract = check_extract(records, SOURCE_TABLES.values(), load_time, fractions=True)
     written, quarantine = _publish_tables(extract, output)
     rejected = dict(quarantine.groupBy("table_name").count().collect())
@@ -176,38 +181,68 @@ def check_extract(
 ) -> Extract:
     """For each primary key the first good line, and every other line once with its reason.
 
-    One aggregation over all tables finds the winners, the bad lines and the contested keys. Only
-    tables with such keys are read again, and only those keys' lines checked, to name the losers.
+    The lines are checked and stored where they lie, and only their keys are shuffled to find the
+    repeated ones. Only tables in which different lines contest a key are read again, and only
+    those keys' lines checked, to name the losers.
     """
-    layouts = materialize(file_layouts(lines, tables))
+    # Stored first, or Spark may try every line as a header before it knows the line's number.
+    headers = materialize(lines.where(is_header()).distinct())
+    layouts = materialize(file_layouts(headers, tables))
     is_bad, place = F.col("reason").isNotNull(), F.struct(*LINE_ORDER)
-    contents = F.struct(
-        *LINE_ORDER,
-        "reason",
-        F.when(is_bad, F.col("line_text")).alias("line_text"),
-        F.when(~is_bad, F.col("cells")).alias("cells"),
-    )
-    firsts = materialize(
-        check_lines(split_lines(lines, layouts, tables), tables, load_time, fractions)
-        .groupBy("key", "table_name", F.when(is_bad, place))
-        .agg(F.min(contents).alias("first"), F.max(place).alias("last"))
-        .select("key", "first.*", "last", "table_name"),
+    checked = materialize_packed(
+        check_lines(split_lines(lines, layouts, tables), tables, load_time, fractions).select(
+            # Tells the copies of one line apart.
+            F.monotonically_increasing_id().alias("serial"),
+            "key",
+            *LINE_ORDER,
+            "reason",
+            F.when(is_bad, F.col("line_text")).alias("line_text"),
+            F.when(~is_bad, F.col("cells")).alias("cells"),
+            "table_name",
+        ),
         partition_by="table_name",
     )
-    faulty = firsts.where(is_bad).select(*REJECT_COLUMNS)
-    contested = materialize(
-        firsts.where(place != F.col("last")).select("key", "table_name", place.alias("won"))
+    good, faulty = checked.where(~is_bad), checked.where(is_bad).select(*REJECT_COLUMNS)
+    with small_tasks(lines.sparkSession, 1 + checked.count() // KEYS_PER_TASK):
+        repeated = materialize(good.groupBy(*_ROW_KEY).count().where("count > 1").drop("count"))
+        if not (names := _table_names(repeated)):
+            return Extract(good, faulty.distinct())
+        has_repeats = F.col("table_name").isin(names)
+        firsts = materialize(_first_lines(good.where(has_repeats), repeated))
+
+    is_first = (place == F.col("won")) & (F.col("serial") == F.col("won_serial"))
+    winners = good.where(~has_repeats).union(
+        attach(good.where(has_repeats), firsts, _ROW_KEY, "left")
+        .where(F.col("won").isNull() | is_first)
+        .select(good.columns)
     )
-    names = contested.agg(F.collect_set("table_name")).first()[0]
+    contested = materialize(firsts.where("is_contested").select(*_ROW_KEY, "won"))
+    names = _table_names(contested)
     if not (disputed := [table for table in tables if table.name in names]):
-        return Extract(firsts, faulty)
-    rivals = attach(split_lines(lines, layouts, disputed), contested, ["key", "table_name"])
+        return Extract(winners, faulty.distinct())
+    rivals = attach(split_lines(lines, layouts, disputed), contested, _ROW_KEY)
     losers = (
         check_lines(rivals.where(place > F.col("won")), disputed, load_time, fractions)
         .fillna({"reason": "duplicate_key"})
         .select(*REJECT_COLUMNS)
     )
-    return Extract(firsts, faulty.union(losers).distinct())
+    return Extract(winners, faulty.union(losers).distinct())
+
+
+def _first_lines(good: DataFrame, repeated: DataFrame) -> DataFrame:
+    """For each repeated key the line that has ``won``, and whether any other line has that key."""
+    place = F.struct(*LINE_ORDER)
+    candidate = F.struct(place.alias("won"), F.col("serial").alias("won_serial"))
+    return (
+        attach(good, repeated, _ROW_KEY, "left_semi")
+        .groupBy(*_ROW_KEY)
+        .agg(F.min(candidate).alias("first"), F.max(place).alias("last"))
+        .select(*_ROW_KEY, "first.*", (F.col("first.won") != F.col("last")).alias("is_contested"))
+    )
+
+
+def _table_names(rows: DataFrame) -> list[str]:
+    return rows.agg(F.collect_set("table_name")).first()[0]
 
 
 def _publish_tables(extract: Extract, output: Output) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -17,6 +17,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 9
+# Compressed bytes. Sorted or counted in memory, the same rows take some twenty times as many.
+SMALL_TASK_BYTES = 8 * 1024 * 1024
 
 # No result depends on these; they are what the jobs are tuned for.
 RECOMMENDED_SETTINGS = {
@@ -83,6 +85,23 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, partitions: int = 1) -> Iterator[None]:
+    """Within a block, read in small parts and shuffle into at least ``partitions``.
+
+    Given a number that follows the input, a sort or an aggregation gets more tasks as the input
+    grows, rather than larger ones. Only actions that run inside the block are affected.
+    """
+    split_bytes = min(spark._jconf.filesMaxPartitionBytes(), SMALL_TASK_BYTES)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SMALL_TASK_BYTES),
+        "spark.sql.shuffle.partitions": str(max(shuffle_partitions(spark), partitions)),
+    }
+    with using_settings(spark, settings):
+        yield
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

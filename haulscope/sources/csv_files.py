@@ -14,7 +14,7 @@ from haulscope.schema import CSV_LINES, TableSchema
 from haulscope.sources.csv_folders import CsvFolder
 from haulscope.sources.csv_output import DIALECT, OWN_FILES
 from haulscope.sources.csv_spans import whole_records
-from haulscope.sources.scratch import materialize
+from haulscope.sources.scratch import materialize, materialize_packed
 
 
 def read_csv_table(folder: CsvFolder, table: TableSchema) -> DataFrame:
@@ -72,7 +72,7 @@ def _numbered_lines(folder: CsvFolder) -> DataFrame:
     is unpacked once, and all later steps work on its stored lines in parallel. An empty file is
     given a blank header, so that it counts as a file.
     """
-    lines = materialize(physical_lines(folder))
+    lines = materialize_packed(physical_lines(folder))
     blocks = materialize(
         lines.groupBy("table_name", "path", "block").agg(
             F.count("*").alias("lines"), F.max("serial").alias("last_serial")

@@ -7,7 +7,8 @@ starts. Either way it ends after ``max_lines``, so that no row can hold the rest
 
 No file is read from its start in one task. Every line works out where its record would end *if* one
 started there, which depends only on the lines nearby. A line that no such span covers must start a
-record, and the few other starts follow from those.
+record, and the few other starts follow from those. A chunk of lines that no open quote can reach
+consists of whole records already, and is neither shuffled nor stored again.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark.sql import functions as F
 from haulscope.operators.chains import nodes_on_chains
 from haulscope.operators.joins import attach
 from haulscope.schema import CSV_LINES
+from haulscope.session import small_tasks
 from haulscope.sources.csv_records import is_header
-from haulscope.sources.scratch import materialize
+from haulscope.sources.scratch import materialize, materialize_packed
 
 MAX_RECORD_LINES = 10_000
 LINES_PER_CHUNK = 250_000
+LINES_PER_TASK = 500_000
+
+_CHUNK_KEY = ["file_id", "chunk"]
 
 # A line that ends within a quoted field. A quote opens a field only as its first character, so a
 # stray one elsewhere spoils its own record and no other.
@@ -36,8 +41,21 @@ def whole_records(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFr
     """The records of gaplessly numbered lines, each under the number of its first line.
 
     Every line goes into exactly one record, so nothing is lost even where the quoting is broken.
+    The lines are read several times, so they should be stored; the result then need not be.
     """
-    traced = materialize(_with_spans(lines, max_lines))
+    line_no = F.col("line_no")
+    reach = F.explode(F.sequence(_chunk_of(line_no), _chunk_of(line_no + (max_lines - 1))))
+    spanned = materialize(lines.where(_opens()).select("file_id", reach.alias("chunk")).distinct())
+    if spanned.isEmpty():
+        return lines.select(*CSV_LINES.columns)
+    with small_tasks(lines.sparkSession, 1 + lines.count() // LINES_PER_TASK):
+        records = _records_of(materialize_packed(_with_spans(lines, spanned, max_lines)))
+    plain = attach(lines.withColumn("chunk", _chunk_of(line_no)), spanned, _CHUNK_KEY, "left_anti")
+    return plain.select(*CSV_LINES.columns).union(records)
+
+
+def _records_of(traced: DataFrame) -> DataFrame:
+    """Find the lines at which a record does start, and join each with the rest of its span."""
     is_covered, is_long = F.col("is_covered"), F.col("last_line") > F.col("line_no")
 
     def place(line_no: Column) -> Column:
@@ -60,23 +78,26 @@ def whole_records(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFr
         traced.where(is_long | is_covered)
         .join(owners, ["file_id", "line_no"])
         .groupBy("file_id", "first_line", "table_name")
-        .agg(F.array_join(parts, "\n"))
+        .agg(F.array_join(parts, "\n").alias("line_text"))
     )
-    return traced.where(~is_long & ~is_covered).select(*CSV_LINES.columns).union(joined)
+    single = traced.where(~is_long & ~is_covered).select(*CSV_LINES.columns)
+    return single.union(materialize_packed(joined))
 
 
-def _with_spans(lines: DataFrame, max_lines: int) -> DataFrame:
+def _with_spans(lines: DataFrame, spanned: DataFrame, max_lines: int) -> DataFrame:
     """Add the ``last_line`` of a record starting here, and whether an earlier span ``is_covered``.
 
-    Each chunk of lines is given the lines around it on which its own spans depend.
+    Only the ``spanned`` chunks are kept. Each is given the lines around it on which its own spans
+    depend.
     """
     line_no, text = F.col("line_no"), F.col("line_text")
     widths = lines.where(is_header()).select("file_id", _commas_in(text).alias("header_commas"))
     continued = F.concat(F.lit('"'), text)
     chunks = F.sequence(_chunk_of(line_no - 2 * max_lines), _chunk_of(line_no + max_lines))
-    measured = attach(lines, materialize(widths), "file_id").withColumns(
+    nearby = attach(lines.withColumn("chunk", F.explode(chunks)), spanned, _CHUNK_KEY, "left_semi")
+    measured = attach(nearby, materialize(widths.distinct()), "file_id").withColumns(
         {
-            "opens": ~is_header() & text.contains('"') & text.rlike(_ENDS_IN_QUOTES),
+            "opens": _opens(),
             "closes": text.contains('"') & ~continued.rlike(_ENDS_IN_QUOTES),
             "commas_if_first": _separators(text),
             "commas_if_later": F.when(text.contains('"'), _separators(continued)).otherwise(0),
@@ -99,8 +120,7 @@ def _with_spans(lines: DataFrame, max_lines: int) -> DataFrame:
     )
     last_line = F.when(~opens, line_no).when(is_sound, F.col("closing.line_no"))
     return (
-        measured.withColumn("chunk", F.explode(chunks))
-        .withColumn("commas_after", F.zeroifnull(F.sum("commas_if_later").over(after)))
+        measured.withColumn("commas_after", F.zeroifnull(F.sum("commas_if_later").over(after)))
         .withColumn("closing", F.last(closing, ignorenulls=True).over(after))
         .withColumn("last_line", last_line.otherwise(cut_off_at))
         .withColumn("is_covered", F.zeroifnull(F.max("last_line").over(before)) >= line_no)
@@ -109,6 +129,11 @@ def _with_spans(lines: DataFrame, max_lines: int) -> DataFrame:
     )
 
 
+def _opens() -> Column:
+    text = F.col("line_text")
+    return ~is_header() & text.contains('"') & text.rlike(_ENDS_IN_QUOTES)
+
+
 def _separators(text: Column) -> Column:
     """The commas outside quotes. A badly quoted line has more than a sound record could."""
     unquoted = F.regexp_replace(text, r'"[^"]*+(?:"|\z)', "")

@@ -11,9 +11,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulscope.session import runs_locally
+from haulscope.session import runs_locally, using_settings
 from haulscope.sources.files import TemporaryFolder
 
+# Version 2 stores ascending numbers as differences, so that line numbers take next to no space.
+_PACKED = {"compression": "zstd", "parquet.writer.version": "v2"}
+MAX_OPEN_FILES = 16
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 _lock = Lock()
@@ -59,6 +63,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_packed(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``materialize``, for a result as large as the input: it is stored in far less space.
+
+    A task keeps a file open for each of the few values of ``partition_by``, and so sorts no rows.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    with using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}):
+        rows.write.save(path, "parquet", partitionBy=partition_by, **_PACKED)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)

@@ -7,11 +7,13 @@ import zlib
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulscope import jobs
 from haulscope.operators.chains import nodes_on_chains
 from haulscope.sources.csv_spans import whole_records
+from haulscope.sources.scratch import scratch_path, short_lived_scratch
 from tests.support import arrow_table, bag, csv_file, frame, published, tuples
 
 HEADER = "product_id,sku,product_name,product_category"
@@ -132,6 +134,35 @@ def test_broken_files_are_cut_into_records_as_by_reading_them_from_the_start(
     ]
 
 
+def scratch_files(spark) -> list[Path]:
+    return list(Path(scratch_path(spark, "any")).parent.rglob("*.parquet"))
+
+
+def test_a_restore_stores_less_on_the_way_than_its_files_hold(spark, tmp_path, out):
+    files = {
+        "products/a": products(*range(50_000)),
+        "products/b": products(7) + b'-1,s,"two\nlines",c\n',
+    }
+    folder = deliver(tmp_path / "in", files)
+    with short_lived_scratch(spark):
+        report = jobs.restore_tables_from_csv(spark, folder, out).where("table_name = 'products'")
+        stored = sum(file.stat().st_size for file in scratch_files(spark))
+    assert tuples(report, "rows_loaded", "rows_rejected", "multiline_rows") == [(50_001, 1, 1)]
+    assert 0 < stored < sum(map(len, files.values()))
+
+
+def test_only_the_chunks_that_an_open_quote_can_reach_are_stored_again(spark, monkeypatch):
+    # The quoted field starts in the last line of one chunk and ends in the next chunk.
+    lines = ["a,b", *['1,"x"'] * 497, '2,"one', "two", 'three"', *["3,y"] * 500]
+    rows = spark.createDataFrame(arrow_table("csv_lines", csv_file(1, "products", *lines)))
+    monkeypatch.setattr("haulscope.sources.csv_spans.LINES_PER_CHUNK", 10)
+    with short_lived_scratch(spark):
+        found = sorted(tuples(whole_records(rows, 5), "line_no", "line_text"))
+        stored = sum(pq.read_metadata(file).num_rows for file in scratch_files(spark))
+    assert found == records_one_by_one(lines, 5)
+    assert 20 <= stored < 30
+
+
 def test_only_the_nodes_after_an_entry_are_on_its_chain(spark):
     links = spark.range(14).selectExpr("id AS node", "id + 2 AS next")
     reached = nodes_on_chains(frame(spark, "node long", [(3,), (99,)]), links)
