@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulscope.operators.summaries import union_all
+from haulscope.session import small_tasks
 from haulscope.sources.catalog import Source, source_tables
+from haulscope.sources.scratch import materialize
+
+# A task holds about 150 bytes for each different value among its cells.
+CELLS_PER_TASK = 4_000_000
 
 # A cell keeps its value in the slot of its own kind, and so compares as its type does.
 SLOTS = {
@@ -32,10 +37,39 @@ def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table is read once, and its cells are counted by value before they are shuffled.
+    """Each column is read once, and its cells are counted by value before the values are shuffled.
 
     So a dominant value costs one row per task, and the values of a large column are spread out.
+    On both sides of that shuffle the number of tasks follows the number of cells. A table that
+    cannot be read in small enough parts is dealt out first.
     """
+    spark = next(iter(tables.values())).sparkSession
+    with small_tasks(spark):
+        sizes = _cell_counts(tables).collect()
+    dealt = dict(tables)
+    for name, cells, most_in_a_task in sizes:
+        if most_in_a_task > CELLS_PER_TASK:
+            whole_row = (f"`{column}`" for column in tables[name].columns)
+            dealt[name] = tables[name].repartition(1 + cells // CELLS_PER_TASK, *whole_row)
+    with small_tasks(spark, 1 + sum(size.cells for size in sizes) // CELLS_PER_TASK):
+        return materialize(_profile(dealt))
+
+
+def _cell_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table that has rows, with its ``cells`` and the most in one task. No column is read."""
+    widths = union_all(
+        rows.select(
+            F.lit(name).alias("table_name"),
+            F.spark_partition_id().alias("task"),
+            F.lit(len(rows.columns)).alias("cells"),
+        )
+        for name, rows in tables.items()
+    )
+    tasks = widths.groupBy("table_name", "task").agg(F.sum("cells").alias("cells"))
+    return tasks.groupBy("table_name").agg(F.sum("cells").alias("cells"), F.max("cells"))
+
+
+def _profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     names: list[tuple[str, str]] = []
     cells = []
     for table_name, rows in tables.items():

@@ -11,10 +11,11 @@ from haulscope.operators.joins import attach
 from haulscope.operators.ordering import rank_in_group
 from haulscope.operators.skew import hot_keys
 from haulscope.plans.dashboard.refresh import STANDALONE_PANELS
+from haulscope.plans.quality import profile
 from haulscope.plans.quality.validation import run_checks
 from haulscope.session import stored_bytes, using_settings
 from haulscope.sources.catalog import read_tables
-from tests.support import bag, largest_task_share, plan_of
+from tests.support import bag, largest_task_share, plan_of, tuples
 
 
 @pytest.fixture
@@ -73,6 +74,32 @@ def test_the_validation_run_reads_and_shuffles_the_shipments_once(cluster_like,
     assert plan.count("hashpartitioning(shipment_id") == 3
 
 
+@pytest.mark.parametrize("size", [3000, 9000])
+def test_a_larger_table_is_profiled_in_more_tasks_rather_than_larger_ones(
+    cluster_like, monkeypatch, out, size
+):
+    monkeypatch.setattr(profile, "CELLS_PER_TASK", 500, raising=False)
+    rows = cluster_like.range(size, numPartitions=1).selectExpr("id", "nullif(id % 3, 0) AS rest")
+    context, settings = cluster_like.sparkContext, cluster_like.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", out)
+    try:
+        found = tuples(profile.profile_columns({"numbers": rows}))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(found) == [
+        ("numbers", "id", size, 0, size, "0", str(size - 1), "0", 1),
+        ("numbers", "rest", size, size // 3, 2, "1", "2", "1", size // 3),
+    ]
+    assert cluster_like.conf.getAll == settings
+
+    tracker = context.statusTracker()
+    own_jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(out))
+    stages = filter(None, map(tracker.getStageInfo, {n for job in own_jobs for n in job.stageIds}))
+    tasks = [stage.numTasks for stage in stages if stage.numCompletedTasks]
+    # The stages that count the cells by value, add up those counts, and sum up each column.
+    assert sum(count >= 2 * size / 500 for count in tasks) == 3
+
+
 def test_a_key_column_is_sampled_for_hot_keys_only_once(cluster_like, skewed):
     assert hot_keys(skewed, "key") == [7]
     with patch.object(type(skewed), "sample", side_effect=AssertionError):
