@@ -10,7 +10,7 @@ from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.operators.joins import attach
@@ -189,8 +189,10 @@ def check_extract(
     headers = materialize(lines.where(is_header()).distinct())
     layouts = materialize(file_layouts(headers, tables))
     is_bad, place = F.col("reason").isNotNull(), F.struct(*LINE_ORDER)
+    stored = Observation()
     checked = materialize_packed(
-        check_lines(split_lines(lines, layouts, tables), tables, load_time, fractions).select(
+        check_lines(split_lines(lines, layouts, tables), tables, load_time, fractions)
+        .select(
             # Tells the copies of one line apart.
             F.monotonically_increasing_id().alias("serial"),
             "key",
@@ -199,11 +201,12 @@ def check_extract(
             F.when(is_bad, F.col("line_text")).alias("line_text"),
             F.when(~is_bad, F.col("cells")).alias("cells"),
             "table_name",
-        ),
+        )
+        .observe(stored, F.count("*").alias("lines")),
         partition_by="table_name",
     )
     good, faulty = checked.where(~is_bad), checked.where(is_bad).select(*REJECT_COLUMNS)
-    with small_tasks(lines.sparkSession, 1 + checked.count() // KEYS_PER_TASK):
+    with small_tasks(lines.sparkSession, 1 + stored.get["lines"] // KEYS_PER_TASK):
         repeated = materialize(good.groupBy(*_ROW_KEY).count().where("count > 1").drop("count"))
         if not (names := _table_names(repeated)):
             return Extract(good, faulty.distinct())

@@ -41,22 +41,52 @@ def whole_records(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFr
     """The records of gaplessly numbered lines, each under the number of its first line.
 
     Every line goes into exactly one record, so nothing is lost even where the quoting is broken.
-    The lines are read several times, so they should be stored; the result then need not be.
+    The lines are read several times, so they should be stored; the result then need not be. Its
+    headers are kept apart, so a filter for them reads no other line.
+    """
+    outline = materialize(_outline(lines, max_lines))
+    headers = outline.where(is_header()).select(*CSV_LINES.columns)
+    line_count, open_tables = outline.agg(
+        F.sum("count"), F.collect_set(F.when(F.col("reach").isNotNull(), F.col("table_name")))
+    ).first()
+    records = lines.select(*CSV_LINES.columns)
+    if open_tables:
+        spanned = materialize(
+            outline.select("file_id", F.explode("reach").alias("chunk")).distinct()
+        )
+        # Lets the scan skip the stored lines of tables in which no quote is left open.
+        candidates = lines.where(F.col("table_name").isin(open_tables))
+        with small_tasks(lines.sparkSession, 1 + line_count // LINES_PER_TASK):
+            traced = _with_spans(candidates, headers, spanned, max_lines)
+            rejoined = _records_of(materialize_packed(traced, ["is_long", "is_covered"]))
+        chunked = lines.withColumn("chunk", _chunk_of(F.col("line_no")))
+        plain = attach(chunked, spanned, _CHUNK_KEY, "left_anti")
+        records = plain.select(*CSV_LINES.columns).union(rejoined)
+    return records.where(~is_header()).union(headers)
+
+
+def _outline(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Each file in a few rows: its header, and the ``count`` of its other lines by ``reach``.
+
+    That is the list of chunks which a line's open quote can reach, or null if it leaves none open.
     """
     line_no = F.col("line_no")
-    reach = F.explode(F.sequence(_chunk_of(line_no), _chunk_of(line_no + (max_lines - 1))))
-    spanned = materialize(lines.where(_opens()).select("file_id", reach.alias("chunk")).distinct())
-    if spanned.isEmpty():
-        return lines.select(*CSV_LINES.columns)
-    with small_tasks(lines.sparkSession, 1 + lines.count() // LINES_PER_TASK):
-        records = _records_of(materialize_packed(_with_spans(lines, spanned, max_lines)))
-    plain = attach(lines.withColumn("chunk", _chunk_of(line_no)), spanned, _CHUNK_KEY, "left_anti")
-    return plain.select(*CSV_LINES.columns).union(records)
+    reach = F.sequence(_chunk_of(line_no), _chunk_of(line_no + (max_lines - 1)))
+    return lines.groupBy(
+        "file_id",
+        "table_name",
+        F.when(is_header(), line_no).alias("line_no"),
+        F.when(is_header(), F.col("line_text")).alias("line_text"),
+        F.when(_opens(), reach).alias("reach"),
+    ).count()
 
 
 def _records_of(traced: DataFrame) -> DataFrame:
-    """Find the lines at which a record does start, and join each with the rest of its span."""
-    is_covered, is_long = F.col("is_covered"), F.col("last_line") > F.col("line_no")
+    """Find the lines at which a record does start, and join each with the rest of its span.
+
+    ``traced`` is partitioned by its two flags, so each step reads only the lines that it needs.
+    """
+    is_covered, is_long = F.col("is_covered"), F.col("is_long")
 
     def place(line_no: Column) -> Column:
         return F.struct("file_id", line_no.alias("line_no"))
@@ -84,14 +114,16 @@ def _records_of(traced: DataFrame) -> DataFrame:
     return single.union(materialize_packed(joined))
 
 
-def _with_spans(lines: DataFrame, spanned: DataFrame, max_lines: int) -> DataFrame:
+def _with_spans(
+    lines: DataFrame, headers: DataFrame, spanned: DataFrame, max_lines: int
+) -> DataFrame:
     """Add the ``last_line`` of a record starting here, and whether an earlier span ``is_covered``.
 
-    Only the ``spanned`` chunks are kept. Each is given the lines around it on which its own spans
-    depend.
+    A record of several lines ``is_long``. Only the ``spanned`` chunks are kept. Each is given the
+    lines around it on which its own spans depend.
     """
     line_no, text = F.col("line_no"), F.col("line_text")
-    widths = lines.where(is_header()).select("file_id", _commas_in(text).alias("header_commas"))
+    widths = headers.select("file_id", _commas_in(text).alias("header_commas"))
     continued = F.concat(F.lit('"'), text)
     chunks = F.sequence(_chunk_of(line_no - 2 * max_lines), _chunk_of(line_no + max_lines))
     nearby = attach(lines.withColumn("chunk", F.explode(chunks)), spanned, _CHUNK_KEY, "left_semi")
@@ -125,7 +157,8 @@ def _with_spans(lines: DataFrame, spanned: DataFrame, max_lines: int) -> DataFra
         .withColumn("last_line", last_line.otherwise(cut_off_at))
         .withColumn("is_covered", F.zeroifnull(F.max("last_line").over(before)) >= line_no)
         .where(F.col("chunk") == _chunk_of(line_no))
-        .select(*CSV_LINES.columns, "last_line", "is_covered")
+        .withColumn("is_long", F.col("last_line") > line_no)
+        .select(*CSV_LINES.columns, "last_line", "is_long", "is_covered")
     )
 
 

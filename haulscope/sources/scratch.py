@@ -63,7 +63,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_packed(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize_packed(rows: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
     """Like ``materialize``, for a result as large as the input: it is stored in far less space.
 
     A task keeps a file open for each of the few values of ``partition_by``, and so sorts no rows.

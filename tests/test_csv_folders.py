@@ -6,15 +6,21 @@ import re
 import zlib
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from haulscope import jobs
 from haulscope.operators.chains import nodes_on_chains
+from haulscope.session import input_files
+from haulscope.sources import csv_spans
+from haulscope.sources.catalog import read_table
+from haulscope.sources.csv_files import read_csv_folder
+from haulscope.sources.csv_records import is_header
 from haulscope.sources.csv_spans import whole_records
 from haulscope.sources.scratch import scratch_path, short_lived_scratch
-from tests.support import arrow_table, bag, csv_file, frame, published, tuples
+from tests.support import arrow_table, bag, csv_file, frame, plan_of, published, tuples
 
 HEADER = "product_id,sku,product_name,product_category"
 
@@ -163,6 +169,48 @@ def test_only_the_chunks_that_an_open_quote_can_reach_are_stored_again(spark, mo
     assert 20 <= stored < 30
 
 
+def test_lines_are_outlined_once_and_traced_only_in_tables_with_an_open_quote(spark, source):
+    rows = csv_file(1, "products", "a,b", '1,"one', 'two"') + csv_file(2, "inventory", "a", '"1"')
+    lines = read_table(spark, source(csv_lines=rows), "csv_lines")
+    with (
+        patch.object(csv_spans, "materialize", wraps=csv_spans.materialize) as store,
+        patch.object(csv_spans, "materialize_packed", wraps=csv_spans.materialize_packed) as pack,
+    ):
+        found = sorted(tuples(whole_records(lines), "file_id", "line_no", "line_text"))
+    assert found == [(1, 1, "a,b"), (1, 2, '1,"one\ntwo"'), (2, 1, "a"), (2, 2, '"1"')]
+    plans = "".join(plan_of(call.args[0]) for call in store.mock_calls + pack.mock_calls)
+    scans = re.findall(r"csv_lines.parquet\]\n(.*)", plans)
+    assert len(scans) == 2 and "EqualTo(table_name,products)" in scans[1]
+
+
+@pytest.mark.parametrize("record", [b"2,s,name,c\n", b'2,s,"two\nlines",c\n'])
+def test_the_headers_of_whole_records_are_read_without_the_other_lines(spark, tmp_path, record):
+    records = read_csv_folder(spark, deliver(tmp_path, {"products.csv": products(1) + record}), 5)
+    headers = records.where(is_header())
+    assert tuples(headers, "line_text") == [(HEADER,)]
+    assert len({Path(file).parent for file in input_files(headers)}) == 1
+
+
+def test_a_restore_copes_with_empty_files_blank_lines_and_null_or_repeated_keys(
+    spark, tmp_path, out
+):
+    # The last three records of the third file are deliberately corrupted for the test.
+    files = {
+        "products/a": b"",
+        "products/b": products(),
+        "products/c": products(1) + b'2,s,"a\n\nb",c\n1,s,"x\ny",c\n,s,"no\nkey",c\n\n',
+        "customers.csv": b"",
+    }
+    report = jobs.restore_tables_from_csv(spark, deliver(tmp_path / "in", files), out)
+    counts = tuples(report, "table_name", "rows_loaded", "rows_rejected", "multiline_rows")
+    assert len(counts) == 9 and [row for row in counts if any(row[1:])] == [("products", 2, 3, 1)]
+    assert sorted(tuples(published(spark, out, "rejected_lines"), "line_no", "reason")) == [
+        (6, "duplicate_key"),
+        (8, "missing_required"),
+        (10, "bad_shape"),
+    ]
+
+
 def test_only_the_nodes_after_an_entry_are_on_its_chain(spark):
     links = spark.range(14).selectExpr("id AS node", "id + 2 AS next")
     reached = nodes_on_chains(frame(spark, "node long", [(3,), (99,)]), links)
