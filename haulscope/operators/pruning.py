@@ -15,7 +15,8 @@ def near_ids_of(rows: DataFrame, column: str) -> Column:
     """A filter of a few id ranges that cover ``rows``, by which a scan skips most of a table.
 
     The ids are reduced to the spans of a bounded number of blocks, and the widest gaps between
-    those are left out. So a stray id adds a range of its own, and not all ids up to it.
+    those are left out. So a stray id adds a range of its own, and not all ids up to it. The filter
+    also runs on every row that is read, so a gap that would skip next to nothing stays in.
     """
     for low_bits in range(8, 64, 6):
         blocks = rows.groupBy(F.shiftright(column, low_bits)).agg(F.min(column), F.max(column))
@@ -24,8 +25,19 @@ def near_ids_of(rows: DataFrame, column: str) -> Column:
             break
     if not spans:
         return F.lit(False)
+    negligible = sum(high - low + 1 for low, high in spans) // MAX_BLOCKS
     gaps = [(earlier[1], later[0]) for earlier, later in pairwise(spans)]
+    gaps = [(before, after) for before, after in gaps if after - before - 1 > negligible]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
-    ends = sorted([spans[0][0], *(end for gap in widest for end in gap), spans[-1][1]])
-    ranges = zip(ends[::2], ends[1::2])
-    return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges))
+    within_ends = f"{column} >= {spans[0][0]} AND {column} <= {spans[-1][1]}"
+    return F.expr(f"{within_ends} AND {_outside(sorted(widest), column)}")
+
+
+def _outside(gaps: list[tuple[int, int]], column: str) -> str:
+    """SQL for an id in none of the sorted gaps, as a binary search that a scan can still use."""
+    if not gaps:
+        return "true"
+    middle = len(gaps) // 2
+    before, after = gaps[middle]
+    lower, upper = _outside(gaps[:middle], column), _outside(gaps[middle + 1 :], column)
+    return f"({column} <= {before} AND {lower} OR {column} >= {after} AND {upper})"
