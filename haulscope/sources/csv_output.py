@@ -9,7 +9,7 @@ The file ``_EXPORT`` says ``finished`` only while the folder holds one whole exp
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import cache
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from haulscope.functions.text import look_up
 from haulscope.operators.summaries import union_all
 from haulscope.session import concurrently
 from haulscope.sources.files import Location, TemporaryFolder
@@ -45,7 +46,7 @@ def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> No
             exports.append(_Export(rows, folder))
             clean_up.callback(exports[-1].drafts.remove)
         concurrently(spark, _Export.draft, exports)
-        moves = union_all(concurrently(spark, _Export.moves, exports))
+        moves = _moves(spark, exports)
         for export in exports:
             export.mark(UNFINISHED)
         if all(export.target.uri.partition(":")[0] in ARROW_SCHEMES for export in exports):
@@ -68,6 +69,9 @@ class _Export:
         self.target = Location(self.spark, folder)
         self.drafts = TemporaryFolder(self.spark, f"{folder}/..")
         self.parts = self.drafts / "parts"
+        # The unique name of the drafts' folder, by which a draft's path tells its export.
+        self.key = self.drafts.path.rpartition("/")[2]
+        self.header = ",".join(rows.columns) + "\n"
 
     def draft(self) -> None:
         self.target.make_folder()
@@ -85,34 +89,47 @@ class _Export:
             ignoreTrailingWhiteSpace=False,
         ).csv(self.parts.path)
 
-    def moves(self) -> DataFrame:
-        """For each file ``name`` that is new or already there, its ``draft`` if it has one."""
-
-        def names(folder: Location, pattern: str) -> DataFrame:
-            files = self.spark.read.load(folder.path, "binaryFile", pathGlobFilter=pattern)
-            return files.select(F.substring_index("path", "/", -1).alias("name"))
-
-        task, chunk = (
-            F.regexp_extract("name", r"^part-([0-9]+)-.*c([0-9]+)\.csv$", group).cast("int")
-            for group in (1, 2)
-        )
-        drafted = names(self.parts, "part-*.csv").select(
-            F.format_string("part-%07d-%05d.csv", task, chunk).alias("name"),
-            F.col("name").alias("draft"),
-        )
-        return drafted.join(names(self.target, OWN_FILES), "name", "full").withColumns(
-            {
-                "drafts": F.lit(self.parts.uri),
-                "target": F.lit(self.target.uri),
-                "header": F.lit(",".join(self.rows.columns) + "\n"),
-            }
-        )
+    def earlier_files(self) -> DataFrame:
+        files = _listing(self.spark, [self.target], OWN_FILES)
+        return files.select(F.lit(self.key).alias("export"), "name")
 
     def mark(self, state: str) -> None:
         (self.drafts / MARKER).create_text(state)
         (self.drafts / MARKER).write_over(self.target / MARKER)
 
 
+def _moves(spark: SparkSession, exports: Sequence[_Export]) -> DataFrame:
+    """For each file ``name`` that is new or already there, its ``draft`` if it has one.
+
+    All exports share one scan of their drafts and one join with their earlier files.
+    """
+    task, chunk = (
+        F.regexp_extract("name", r"^part-([0-9]+)-.*c([0-9]+)\.csv$", group).cast("int")
+        for group in (1, 2)
+    )
+    drafted = _listing(spark, [export.parts for export in exports], "part-*.csv").select(
+        F.split_part("path", F.lit("/"), F.lit(-3)).alias("export"),
+        F.format_string("part-%07d-%05d.csv", task, chunk).alias("name"),
+        F.col("name").alias("draft"),
+    )
+    earlier = union_all(concurrently(spark, _Export.earlier_files, exports))
+    key = F.col("export")
+    return drafted.join(earlier, ["export", "name"], "full").withColumns(
+        {
+            "drafts": look_up(key, {export.key: export.parts.uri for export in exports}),
+            "target": look_up(key, {export.key: export.target.uri for export in exports}),
+            "header": look_up(key, {export.key: export.header for export in exports}),
+        }
+    )
+
+
+def _listing(spark: SparkSession, folders: Sequence[Location], pattern: str) -> DataFrame:
+    """The ``path`` and ``name`` of each matching file. No file is opened."""
+    paths = [folder.path for folder in folders]
+    files = spark.read.load(paths, "binaryFile", pathGlobFilter=pattern)
+    return files.select("path", F.substring_index("path", "/", -1).alias("name"))
+
+
 def _move_in_tasks(moves: DataFrame) -> None:
     # Nested, the function travels with its code, so the executors need not have this library.
     def put_in_place(own_moves: Iterable[Row]) -> None:

@@ -1,4 +1,5 @@
 import csv
+import re
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -11,8 +12,17 @@ from haulscope.schema import SOURCE_TABLES
 from haulscope.sources import csv_output
 from haulscope.sources.csv_files import read_csv_table
 from haulscope.sources.csv_folders import CsvFolder
-from haulscope.sources.csv_output import write_csv_table
-from tests.support import bag, csv_file, published, sample_data, stored_rows, tuples
+from haulscope.sources.csv_output import write_csv_table, write_csv_tables
+from tests.support import (
+    bag,
+    csv_file,
+    frame,
+    plan_of,
+    published,
+    sample_data,
+    stored_rows,
+    tuples,
+)
 
 
 def plainly_read(folder: str) -> list[dict]:
@@ -113,6 +123,32 @@ def test_the_driver_makes_no_call_per_file(spark, out, monkeypatch):
     assert plainly_read(f"{out}/1") == [{"id": str(number)} for number in range(300)]
 
 
+def test_all_folders_share_one_scan_of_drafts_and_one_join(spark, out):
+    tables = {f"{out}/{number}": spark.range(number, numPartitions=1) for number in range(4)}
+    with patch.object(csv_output, "_move_in_tasks") as move:
+        write_csv_tables(spark, tables)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(*move.call_args.args), re.MULTILINE)
+    assert steps.count("Exchange") == 2 and steps.count("Scan") == 1 + len(tables)
+
+
+@pytest.mark.parametrize("schemes", [csv_output.ARROW_SCHEMES, {}])
+def test_folders_written_together_keep_their_own_rows_and_headers(spark, out, schemes):
+    odd = frame(spark, "id long, note string", [(1, "a"), (1, "a"), (None, ""), (2, None)])
+    shrinks, empties, is_new = (f"{out}/{parent}/table" for parent in ("a=1", "b é", "c"))
+    ids = spark.range(3, numPartitions=3)
+    with patch.object(csv_output, "ARROW_SCHEMES", schemes):
+        write_csv_tables(spark, {shrinks: odd.repartition(4), empties: ids})
+        write_csv_tables(spark, {shrinks: odd.coalesce(1), empties: ids.limit(0), is_new: ids})
+
+    def texts(folder: str) -> list[str]:
+        return [file.read_text() for file in sorted(Path(folder).glob("*.csv"))]
+
+    first, *surplus = texts(shrinks)
+    assert first == 'id,note\n1,a\n1,a\n,""\n2,\n' and set(surplus) == {"id,note\n"}
+    assert texts(empties) == ["id\n"] * 3
+    assert texts(is_new) == ["id\n0\n", "id\n1\n", "id\n2\n"]
+
+
 def test_repeated_tasks_put_each_file_in_place_once(spark, out, monkeypatch):
     move = csv_output._move_in_tasks
 
